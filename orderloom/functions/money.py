@@ -11,6 +11,9 @@ from orderloom.functions.columns import ColumnOrName, column, wide
 
 FEES = ("service_fee", "add_fee", "shipping_cost", "insurance_cost")
 
+# A generous bound on the relative error of a dozen operations in double precision.
+FLOAT_ERROR = 1e-14
+
 
 def gross() -> Column:
     """Price times quantity."""
@@ -60,13 +63,22 @@ def prorate(amount: Column, weight: Column, total_weight: Column) -> Column:
     return (millionths + rest) * F.expr("0.000001")
 
 
-def net_sales(total_gross: ColumnOrName) -> Column:
-    """The line after discount, tax and its share of the header's fees, in cents.
+def net_sales(total_gross: ColumnOrName, line_share: ColumnOrName) -> Column:
+    """The line after discount, tax and its share of the header's fees, rounded to cents.
 
-    It is null if the discount, the tax or the share is unknown.
+    It is null if the discount, the tax or the share is unknown. Exact division is slow, so
+    floating point decides wherever its error cannot reach the next half cent.
     """
     own = (gross() - F.col("disc_amount") + F.col("tax_amount")).cast("decimal(36,6)")
-    return wide(F.round(own + prorate(net_fees(), gross(), column(total_gross)), 2), 2)
+    fees = net_fees()
+    own_cents = own.cast("double") * 100
+    fee_cents = fees.cast("double") * column(line_share) * 100
+    cents = own_cents + fee_cents
+    error_bound = (F.abs(own_cents) + F.abs(fee_cents)) * FLOAT_ERROR
+    is_in_doubt = F.abs(cents - F.rint(cents)) + error_bound >= 0.5
+    exact = F.round(own + prorate(fees, gross(), column(total_gross)), 2)
+    quick = F.rint(cents).cast("bigint") * F.expr("0.01")
+    return wide(F.when(is_in_doubt, exact).otherwise(quick), 2)
 
 
 def rounded_cost(cost: ColumnOrName = "cost") -> Column:

@@ -1,12 +1,12 @@
 """A stored table of order milestones, kept current from batches of the status log."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import named
-from orderloom.functions.times import next_month, utc_instant, utc_month
+from orderloom.functions.times import utc_month
 from orderloom.operators.milestones import MILESTONES, latest_times
-from orderloom.sources.scratch import scratch_folder
+from orderloom.sources.scratch import materialize, scratch_folder, scratch_scope
 from orderloom.sources.stored import BatchTable
 from orderloom.sources.tables import Source, Tables
 
@@ -15,42 +15,54 @@ class MilestoneTable:
     """One row per order: its nine milestones, its number of log rows and the last arrival."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._table = BatchTable(spark, path, keys=["salesorder_id"])
-        self._from_log = latest_times() + named(
-            log_rows=F.count("*"), last_logged_at=F.max("logged_at")
-        )
-        self._combined = [F.expr(f"max({name}) AS {name}") for name in MILESTONES] + named(
-            log_rows=F.sum("log_rows"), last_logged_at=F.max("last_logged_at")
-        )
 
     def upsert(self, batch: str, log_rows: DataFrame) -> None:
         """Insert the batch's new orders and update the known ones. A replay changes nothing."""
-        if self._table.has_applied(batch):
-            return
-        orders = log_rows.groupBy("salesorder_id").agg(*self._from_log)
-        if self._table.exists:
-            known = self._table.read(only=orders.select("salesorder_id"))
-            orders = orders.unionByName(known).groupBy("salesorder_id").agg(*self._combined)
-        self._table.apply(batch, orders)
+        self._merge(batch, _summarise(log_rows))
+
+    def upsert_by_month(self, log: DataFrame) -> None:
+        """Upsert each month of arrival that is not applied yet, reading the log only once."""
+        month = utc_month("logged_at").cast("string")
+        pending = log.where(~month.isin(self._table.applied_batches))
+        with scratch_scope(self._spark):
+            summaries = materialize(_summarise(pending, month.alias("month")), partition_by="month")
+            for (batch,) in sorted(summaries.select("month").distinct().collect()):
+                self._merge(batch, summaries.where(F.col("month") == batch).drop("month"))
+        if not self._table.exists:
+            self.upsert("empty log", log)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def _merge(self, batch: str, orders: DataFrame) -> None:
+        if self._table.exists:
+            latest = [f"max({name}) AS {name}" for name in MILESTONES]
+            latest.append("zeroifnull(max(log_rows)) + sum(new_rows) AS log_rows")
+            latest.append("max(last_logged_at) AS last_logged_at")
+            orders = (
+                orders.withColumnRenamed("log_rows", "new_rows")
+                .unionByName(self._table.versions(orders), allowMissingColumns=True)
+                .groupBy("salesorder_id")
+                .agg(*map(F.expr, latest))
+            )
+        self._table.apply(batch, orders)
+
+
+def _summarise(log: DataFrame, *further_keys: Column) -> DataFrame:
+    return log.groupBy("salesorder_id", *further_keys).agg(
+        *latest_times(), *named(log_rows=F.count("*"), last_logged_at=F.max("logged_at"))
+    )
+
 
 def order_status_upsert(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Upsert the status log by month of arrival, skipping the months already applied.
+    """Upsert the status log month by month into a stored table, and return that table.
 
     A month is applied once, so ``source`` should hold only months that are complete.
     """
-    log = Tables.open(spark, source).salesorder_status
     table = MilestoneTable(spark, output or scratch_folder(spark, "milestones"))
-    months = sorted(month for (month,) in log.select(utc_month("logged_at")).distinct().collect())
-    if not months:
-        table.upsert("empty log", log)
-    arrival = F.col("logged_at")
-    for month in months:
-        in_month = (arrival >= utc_instant(month)) & (arrival < utc_instant(next_month(month)))
-        table.upsert(f"{month:%Y-%m}", log.where(in_month))
+    table.upsert_by_month(Tables.open(spark, source).salesorder_status)
     return table.read()

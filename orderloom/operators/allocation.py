@@ -15,14 +15,13 @@ def with_allocation(rows: DataFrame, total_gross: str = "total_gross") -> DataFr
 
     Each row holds a line, its header's fees, and the gross over which these are spread.
     """
-    priced = rows.withColumns(
+    return rows.withColumn("share", money.share(total_gross)).withColumns(
         {
-            "share": money.share(total_gross),
             "line_total": money.line_total(),
-            "net_sales": money.net_sales(total_gross),
+            "net_sales": money.net_sales(total_gross, "share"),
+            **{fee: money.allocated_fee(fee, "share") for fee in money.FEES},
         }
     )
-    return priced.withColumns({fee: money.allocated_fee(fee, "share") for fee in money.FEES})
 
 
 def allocate_order_fees(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -49,12 +48,12 @@ def apportion_cents(
         return (F.abs(F.zeroifnull(amount)) * 100).cast("decimal(18,0)")
 
     def divide(rows: DataFrame) -> DataFrame:
-        shares = {}
+        floors, losses = {}, {}
         for amount in amounts:
             weighted = cents(amount) * weight
-            shares[f"{amount}_floor"] = F.call_function("div", weighted, total_weight)
-            shares[f"{amount}_loss"] = -(weighted % total_weight)
-        return rows.withColumns(shares)
+            floors[f"{amount}_floor"] = F.call_function("div", weighted, total_weight)
+            losses[f"{amount}_loss"] = F.col(f"{amount}_floor") * total_weight - weighted
+        return rows.withColumns(floors).withColumns(losses)
 
     def settled(amount: str) -> Column:
         gets_one_more = F.col(f"{amount}_rank") <= cents(amount) - F.col(f"{amount}_dealt")

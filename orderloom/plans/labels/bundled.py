@@ -9,10 +9,10 @@ from orderloom.functions.stores import BrandRule
 from orderloom.operators.bundles import with_components
 from orderloom.operators.picking import order_picks, picks_of_known_lines, with_pick_date
 from orderloom.plans.defaults import BRANDS
+from orderloom.plans.labels import merging
 from orderloom.plans.labels.blocks import printable_items
-from orderloom.plans.labels.merging import in_print_order, merge_rows, order_heads, requested_rows
 from orderloom.skew.groups import Groups
-from orderloom.skew.joins import expand_join, skew_join
+from orderloom.skew.joins import expand_join, prefilter, skew_join
 from orderloom.sources.tables import Tables
 
 # The columns that the bundle label template expects, in its order.
@@ -31,6 +31,9 @@ RECORD_TEXTS = {
     "logo_shipper": "logo_dropoff",
 }
 
+_ROW_KEY = ["line", "tracking", "district_code", "texts", "head", "component"]
+_SUMS = ["qty_in_base", "berat", "qty_bundle"]
+
 
 def bundle_labels(tables: Tables, requests: DataFrame, brands: BrandRule = BRANDS) -> DataFrame:
     """The label rows of all sound requests, sorted by request and order number.
@@ -40,23 +43,20 @@ def bundle_labels(tables: Tables, requests: DataFrame, brands: BrandRule = BRAND
     ``_master`` columns are filled on the first row of each item code only, so that the printed
     table does not repeat them.
     """
-    rows = requested_rows(requests, _lines(tables), _heads(tables))
-    # The order's tracking number counts only through the tracking that it yields for a line.
-    rows = rows.withColumn("tracking_number", F.col("head.tracking_number")).withColumns(
+    all_lines = tables.salesorder_detail
+    tables = merging.cut_to_requests(tables, requests)
+    picks = prefilter(tables.picklist_detail, requests, "salesorder_id")
+    lines = _lines(tables, picks_of_known_lines(picks, all_lines))
+    district = ("district_cd", "record.city_code", "record.district_code")
+    rows = merging.requested_rows(requests, lines, _heads(tables)).withColumns(
         {
-            "head": F.col("head").dropFields("tracking_number"),
             "tracking": shipping.tracking(header_first=True),
-            "district_code": shipping.district_label(
-                "head.district_cd", "record.city_code", "record.district_code"
-            ),
+            "district_code": shipping.district_label(*district),
         }
     )
-    labels = merge_rows(
-        rows,
-        RECORD_TEXTS,
-        sums=["qty_in_base", "berat", "qty_bundle"],
-        further_keys=["tracking", "district_code", "component"],
-    )
+    sizes = merging.label_sizes(tables, requests, picks, F.expr("lines * greatest(picklists, 1D)"))
+    labels = Groups.split(rows, merging.LABEL, sizes)
+    labels = merging.merge_rows(labels, _ROW_KEY, RECORD_TEXTS, sums=_SUMS)
     is_first_of_code = F.expr("previous IS NULL OR previous.item_code IS DISTINCT FROM item_code")
     printed = {
         "logo_store": brands.brand("store_name"),
@@ -66,7 +66,7 @@ def bundle_labels(tables: Tables, requests: DataFrame, brands: BrandRule = BRAND
         "is_bundle": items.bundle_flag(),
         "sum_qty": items.packed_quantity(),
     }
-    rows = in_print_order(tables, _numbered(labels)).select("*", "component.*")
+    rows = merging.in_print_order(tables, _numbered(labels), _ROW_KEY).select("*", "component.*")
     return rows.withColumns(printed).select(COLUMNS)
 
 
@@ -77,14 +77,13 @@ def _numbered(labels: Groups) -> Groups:
     merged row of a bundle then lists the same components by rising id, so a row continues the
     one before exactly if the item stays and that id rises.
     """
-    order = ["line", "tracking", "district_code", "texts", "head", "component"]
     continues = F.expr(
         "previous.item_id = line.item_id"
         " AND previous.bom_composition_id < component.bom_composition_id"
     )
-    return labels.scan(
-        order, previous=["line.item_code", "line.item_id", "component.bom_composition_id"]
-    ).scan(order, running={"row_number": F.when(continues, 0).otherwise(1)})
+    compared = ["line.item_code", "line.item_id", "component.bom_composition_id"]
+    labels = labels.scan(_ROW_KEY, previous=compared)
+    return labels.scan(_ROW_KEY, running={"row_number": F.when(continues, 0).otherwise(1)})
 
 
 def _heads(tables: Tables) -> DataFrame:
@@ -96,11 +95,10 @@ def _heads(tables: Tables) -> DataFrame:
         "is_dropshipper",
         text.or_empty("dropshipper").alias("dropshipper"),
     )
-    return order_heads(
+    return merging.order_heads(
         tables,
         with_pick_date(tables.salesorder_header, tables.picklist_detail),
         "pick_date",
-        "tracking_number",
         *named(
             **payment.bundle_layout_amounts(),
             dropshipper=text.dropshipper_name(),
@@ -109,11 +107,10 @@ def _heads(tables: Tables) -> DataFrame:
     )
 
 
-def _lines(tables: Tables) -> DataFrame:
-    picks = order_picks(picks_of_known_lines(tables.picklist_detail, tables.salesorder_detail))
+def _lines(tables: Tables, picks: DataFrame) -> DataFrame:
     catalogue = printable_items(tables.item, tables.master_data)
     catalogue = with_components(catalogue, tables.item, tables.bom_composition)
-    lines = expand_join(tables.salesorder_detail, picks, "salesorder_id")
+    lines = expand_join(tables.salesorder_detail, order_picks(picks), "salesorder_id")
     line = F.struct(
         "item_code",
         "item_id",

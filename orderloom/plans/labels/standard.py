@@ -7,9 +7,10 @@ from orderloom.functions import payment, shipping, text
 from orderloom.functions.columns import named, wide
 from orderloom.functions.items import line_weight
 from orderloom.operators.picking import line_picks
+from orderloom.plans.labels import merging
 from orderloom.plans.labels.blocks import printable_items, with_extra_info
-from orderloom.plans.labels.merging import in_print_order, merge_rows, order_heads, requested_rows
-from orderloom.skew.joins import expand_join, skew_join
+from orderloom.skew.groups import Groups
+from orderloom.skew.joins import expand_join, prefilter, skew_join
 from orderloom.sources.tables import Tables
 
 # The columns that the standard label template expects, in its order.
@@ -30,6 +31,9 @@ RECORD_TEXTS = {
     "shipping_service": "shipping_service",
 }
 
+_ROW_KEY = ["line", "texts", "head"]
+_LINE_ID = "salesorder_detail_id"
+
 
 def standard_labels(tables: Tables, requests: DataFrame, key_prefix: str = "") -> DataFrame:
     """The label rows of all sound requests, sorted by request and order number.
@@ -38,9 +42,13 @@ def standard_labels(tables: Tables, requests: DataFrame, key_prefix: str = "") -
     ``key_prefix`` is what a marketplace puts before its own keys in the JSON of orders and
     stores.
     """
-    rows = requested_rows(requests, _lines(tables), _heads(tables, key_prefix))
-    labels = merge_rows(rows, RECORD_TEXTS, sums=["qty_in_base", "berat"])
-    labels = labels.number(["line", "texts", "head"], "row_number")
+    tables = merging.cut_to_requests(tables, requests)
+    picks = prefilter(tables.picklist_detail, tables.salesorder_detail, _LINE_ID)
+    rows = merging.requested_rows(requests, _lines(tables, picks), _heads(tables, key_prefix))
+    sizes = merging.label_sizes(tables, requests, picks, F.expr("lines + picklists"))
+    labels = Groups.split(rows, merging.LABEL, sizes)
+    labels = merging.merge_rows(labels, _ROW_KEY, RECORD_TEXTS, sums=["qty_in_base", "berat"])
+    labels = labels.number(_ROW_KEY, "row_number")
     printed = {
         "qty_in_base": wide("qty_in_base", 4),
         "note": text.clean_note(),
@@ -49,11 +57,12 @@ def standard_labels(tables: Tables, requests: DataFrame, key_prefix: str = "") -
         "is_instant": shipping.instant_flag(),
         "store_logo": text.or_empty("store_logo"),
     }
-    return in_print_order(tables, labels, key_prefix).withColumns(printed).select(COLUMNS)
+    rows = merging.in_print_order(tables, labels, _ROW_KEY, key_prefix)
+    return rows.withColumns(printed).select(COLUMNS)
 
 
 def _heads(tables: Tables, key_prefix: str) -> DataFrame:
-    return order_heads(
+    return merging.order_heads(
         tables,
         with_extra_info(tables.salesorder_header, key_prefix),
         "buyer_shipping_cost",
@@ -73,9 +82,9 @@ def _heads(tables: Tables, key_prefix: str) -> DataFrame:
     )
 
 
-def _lines(tables: Tables) -> DataFrame:
-    picks = line_picks(tables.picklist_detail, tables.master_data).drop("salesorder_id")
-    lines = expand_join(tables.salesorder_detail, picks, "salesorder_detail_id")
+def _lines(tables: Tables, picks: DataFrame) -> DataFrame:
+    picks = line_picks(picks, tables.master_data).drop("salesorder_id")
+    lines = expand_join(tables.salesorder_detail, picks, _LINE_ID)
     lines = skew_join(lines, printable_items(tables.item, tables.master_data), "item_id")
     line = F.struct(
         "item_code",

@@ -7,7 +7,7 @@ from orderloom.functions import money
 from orderloom.functions.columns import named, wide
 from orderloom.operators.allocation import allocate_order_fees, apportion_cents
 from orderloom.operators.costs import ledger_costs, with_average_cost, with_ledger_cost
-from orderloom.skew.groups import Groups
+from orderloom.skew.groups import Groups, sampled_sizes
 from orderloom.skew.joins import skew_join
 from orderloom.sources.tables import Source, Tables
 
@@ -36,7 +36,7 @@ def fee_allocation_cents(spark: SparkSession, source: Source) -> DataFrame:
     fees = tables.salesorder_header.select("salesorder_id", *money.FEES)
     charged = skew_join(lines, fees.join(totals, "salesorder_id"), "salesorder_id")
     return apportion_cents(
-        Groups.split(charged, ["salesorder_id"], sized_by=lines),
+        Groups.split(charged, ["salesorder_id"], sampled_sizes(lines, ["salesorder_id"])),
         money.FEES,
         weight=F.expr("IF(order_weight > 0, weight, 1)"),
         total_weight=F.expr("IF(order_weight > 0, order_weight, line_count)"),

@@ -171,13 +171,14 @@ def approx_frequent_items(
             F.count("*").alias("line_count"),
         )
     )
-    merged = sketches.agg(
+    # Sketches cannot be combined if there are none, and then a grouped aggregate has no row.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {TRACKED_ITEMS}) AS sketch"),
         F.sum("line_count").alias("line_count"),
     )
+    most_items = int(2 / min_share)
     return (
-        merged.where("line_count > 0")
-        .selectExpr("line_count", f"inline(approx_top_k_estimate(sketch, {int(2 / min_share)}))")
+        merged.selectExpr("line_count", f"inline(approx_top_k_estimate(sketch, {most_items}))")
         .where(F.col("count") >= F.col("line_count") * (0.75 * min_share))
         .selectExpr("item AS item_id", "count AS line_estimate")
     )

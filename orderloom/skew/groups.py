@@ -28,30 +28,35 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys whose groups would fill more than half a shuffle partition, or None.
+def _min_hot_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+
+
+def sampled_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A sample of the keys, each with the number of ``rows`` that it stands for."""
+    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_GROUP / _min_hot_rows(rows))
+    return rows.select(*keys).sample(fraction, seed=0).withColumn("rows", F.lit(1 / fraction))
+
+
+def find_hot_keys(sizes: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The keys whose summed ``rows`` would fill more than half a shuffle partition, or None.
 
     There are at most two such keys per partition, so they are safe to collect and broadcast.
-    Sizes are estimated from a sample; a misjudged group is only slower.
     """
-    spark = rows.sparkSession
-    min_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    most_keys = 2 * _shuffle_partitions(rows)
-    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_GROUP / min_rows)
-    sample = rows.select(*keys).sample(fraction, seed=0)
+    most_keys = 2 * _shuffle_partitions(sizes)
     largest = (
-        sample.groupingSets([keys, []], *keys)
-        .agg(F.count("*").alias("_rows"), F.grouping_id().alias("_is_total"))
-        .where(F.col("_rows") >= min_rows * fraction)
-        .orderBy(F.desc("_is_total"), F.desc("_rows"))
+        sizes.groupingSets([keys, []], *keys)
+        .agg(F.sum("rows").alias("rows"), F.grouping_id().alias("is_total"))
+        .where(F.col("rows") >= _min_hot_rows(sizes))
+        .orderBy(F.desc("is_total"), F.desc("rows"))
         .limit(most_keys + 1)
         .toArrow()
     )
-    total, *sizes = largest["_rows"].to_pylist() or [0]
-    hot_count = sum(size * most_keys > total for size in sizes)
+    total, *group_rows = largest["rows"].to_pylist() or [0]
+    hot_count = sum(rows * most_keys > total for rows in group_rows)
     if not hot_count:
         return None
-    return spark.createDataFrame(largest.slice(1, hot_count).select(keys), sample.schema)
+    return sizes.sparkSession.createDataFrame(largest.slice(1, hot_count).select(keys))
 
 
 @dataclass(frozen=True)
@@ -63,12 +68,13 @@ class Groups:
     hot: DataFrame | None
 
     @classmethod
-    def split(
-        cls, rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None
-    ) -> Groups:
-        """Divide ``rows``. ``sized_by`` is a cheaper frame with about the same group sizes."""
+    def split(cls, rows: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None) -> Groups:
+        """Divide ``rows`` by a sample of them, or by ``sizes`` if they are costly to compute.
+
+        An estimate is enough, because a misjudged group is only slower.
+        """
         keys = list(keys)
-        hot_keys = find_hot_keys(rows if sized_by is None else sized_by, keys)
+        hot_keys = find_hot_keys(sampled_sizes(rows, keys) if sizes is None else sizes, keys)
         if hot_keys is None:
             return cls(keys, rows, None)
         ordinary, hot = (

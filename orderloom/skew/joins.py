@@ -86,11 +86,16 @@ def repeat_rows(rows: DataFrame, times: str, keys: Keys) -> DataFrame:
     )
 
 
-def prefilter(table: DataFrame, wanted: DataFrame) -> DataFrame:
+def is_worth_prefiltering(table: DataFrame, wanted: DataFrame) -> bool:
+    """Whether ``wanted`` can be broadcast while ``table`` would have to be shuffled."""
+    return not is_small(table) and is_small(wanted)
+
+
+def prefilter(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Cut a large table down to the keys in a small frame, ahead of a join that would shuffle it.
 
-    If ``wanted`` is too large to broadcast, or the table is small anyway, nothing is cut.
+    Where that is not worth it, the table is returned whole.
     """
-    if is_small(table) or not is_small(wanted):
+    if not is_worth_prefiltering(table, wanted):
         return table
-    return table.join(F.broadcast(wanted.distinct()), wanted.columns, "left_semi")
+    return table.join(F.broadcast(wanted.select(key).distinct()), key, "left_semi")

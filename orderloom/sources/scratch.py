@@ -48,11 +48,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             Folder(spark, path).remove()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once and read them back, with a lineage that outlives any executor."""
     spark = spark or rows.sparkSession
     path = scratch_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

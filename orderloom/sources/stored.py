@@ -150,23 +150,29 @@ class BatchTable(_CommittedTable):
         batches = [*self.applied_batches, str(batch)][-self.REMEMBERED_BATCHES :]
         self._commit(parts, marked.schema, {**notes, "batches": batches})
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, if wanted ``only`` for a frame of distinct keys."""
-        rows = self._current(list(self._record["parts"].values()), only)
-        return rows.where("_deleted IS NOT TRUE").drop("_version", "_deleted")
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._visible(self._current(list(self._record["parts"].values())))
+
+    def versions(self, keys: DataFrame) -> DataFrame:
+        """The current rows of some distinct keys, and possibly rows that these have replaced.
 
-    def _current(self, folders: list[str], only: DataFrame | None = None) -> DataFrame:
-        def load(some: list[str]) -> DataFrame:
-            rows = self._load(some)
-            if only is None:
-                return rows
-            return skew_join(rows, only, self.keys, "left_semi", null_safe=True)
+        This is cheaper than ``read``, and enough where values only grow.
+        """
+        rows = self._visible(self._load(self._record["parts"].values()))
+        return skew_join(rows, keys.select(self.keys), self.keys, "left_semi", null_safe=True)
+
+    @staticmethod
+    def _visible(rows: DataFrame) -> DataFrame:
+        return rows.where("_deleted IS NOT TRUE").drop("_version", "_deleted")
 
+    def _current(self, folders: list[str]) -> DataFrame:
+        rows = self._load(folders)
         if len(folders) < 2 or not self.keys:
-            return load(folders)
+            return rows
         # The oldest part, by far the largest, replaces nothing and need not be aggregated.
-        newest = load(folders[1:]).groupBy(self.keys).agg(F.max("_version").alias("_newest"))
-        rows = skew_join(load(folders), newest, self.keys, "left", null_safe=True)
+        newest = self._load(folders[1:]).groupBy(self.keys).agg(F.max("_version").alias("_newest"))
+        rows = skew_join(rows, newest, self.keys, "left", null_safe=True)
         return rows.where("_newest IS NULL OR _version = _newest").drop("_newest")
 
     def _fold_newest_parts(self) -> None:

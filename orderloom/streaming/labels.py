@@ -29,7 +29,7 @@ class ShippingLabelStream(StreamJob):
 
     def store(self, changes: DataFrame, batch: int) -> None:
         tables = self.static_tables()
-        orders = prefilter(tables.salesorder_header, changes.select("salesorder_id"))
+        orders = prefilter(tables.salesorder_header, changes, "salesorder_id")
         orders = orders.select("salesorder_id", order_no().alias("order_no"))
         checked = materialize(with_reject_reason(changes, orders))
         self.table("quarantine", self.QUARANTINE_KEYS).apply(batch, rejected(checked))

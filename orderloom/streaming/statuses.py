@@ -1,6 +1,8 @@
 """Jobs on the stream of order actions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import named
@@ -49,22 +51,23 @@ class WarehouseThroughputStream(StreamJob):
         table = self.table("hours", self.KEYS)
         orders = self.static_tables().salesorder_header.select("salesorder_id", "location_id")
         hours = (
-            skew_join(changes, prefilter(orders, changes.select(ORDER)), ORDER, "left")
+            skew_join(changes, prefilter(orders, changes, "salesorder_id"), ORDER, "left")
             .withColumn("hour_start", utc_hour("created_date"))
             .groupBy(self.KEYS)
             .agg(*[F.count_if(is_action(step)).alias(name) for name, step in self.COUNTS.items()])
         )
         if table.exists:
-            hours = (
-                hours.unionByName(table.read(only=hours.select(self.KEYS)))
-                .groupBy(self.KEYS)
-                .agg(*[F.sum(name).alias(name) for name in self.COUNTS])
-            )
+            hours = materialize(hours)
+            stored = self._per_hour(table.versions(hours), F.max)
+            hours = self._per_hour(hours.unionByName(stored), F.sum)
         table.apply(batch, hours)
 
     def result(self) -> DataFrame:
         return self.table("hours", self.KEYS).read()
 
+    def _per_hour(self, hours: DataFrame, aggregate: Callable[[str], Column]) -> DataFrame:
+        return hours.groupBy(self.KEYS).agg(*[aggregate(name).alias(name) for name in self.COUNTS])
+
 
 class OverdueOrdersStream(StreamJob):
     """Alerts for the orders that were not handled within ``allowed_hours`` of their payment.
@@ -79,7 +82,7 @@ class OverdueOrdersStream(StreamJob):
     allowed_hours = 24
 
     def changes(self, log: DataFrame) -> DataFrame:
-        def first(*milestones: str):
+        def first(*milestones: str) -> Column:
             return F.min(F.when(is_action(*milestones), F.col("created_date")))
 
         return log.groupBy(ORDER).agg(
@@ -97,7 +100,7 @@ class OverdueOrdersStream(StreamJob):
         latest = F.greatest(F.max("latest_micros"), F.lit(old_clock).cast("bigint"))
         clock = changes.agg(latest).first()[0]
 
-        def due_before(micros: int | None):
+        def due_before(micros: int | None) -> Column:
             return F.col("deadline") < F.timestamp_micros(F.lit(micros).cast("bigint"))
 
         unhandled = F.expr("handled_date IS NULL OR handled_date > deadline")
