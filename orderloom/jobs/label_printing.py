@@ -10,7 +10,7 @@ from orderloom.operators.requests import rejected, with_reject_reason
 from orderloom.plans.defaults import BRANDS
 from orderloom.plans.labels.bundled import bundle_labels
 from orderloom.plans.labels.standard import standard_labels
-from orderloom.sources.scratch import scratch_folder
+from orderloom.sources.scratch import materialize, scratch_folder
 from orderloom.sources.stored import StoredTable
 from orderloom.sources.tables import Source, Tables
 
@@ -68,6 +68,6 @@ def _screened(
 ) -> Tables:
     tables = Tables.open(spark, source)
     if requests is not None:
-        tables = tables.replace(label_request=requests)
+        tables = tables.replace(label_request=materialize(requests))
     label_request_rejects(spark, tables, quarantine)
     return tables

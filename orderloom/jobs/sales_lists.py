@@ -16,6 +16,8 @@ from orderloom.sources.scratch import materialize, scratch_folder, scratch_scope
 from orderloom.sources.stored import BatchTable, StoredTable
 from orderloom.sources.tables import Source, Tables
 
+MONTHS_PER_PASS = 12
+
 
 def sales_list(
     spark: SparkSession, source: Source, output: str | None = None, scope: Scope = SCOPE
@@ -51,7 +53,7 @@ def sales_list_backfill(
     source: Source,
     output: str | None = None,
     scope: Scope = SCOPE,
-    months_per_pass: int = 12,
+    months_per_pass: int = MONTHS_PER_PASS,
 ) -> DataFrame:
     """Write the list's unfinished months, and return control totals of all stored months.
 

@@ -24,14 +24,14 @@ def with_allocation(rows: DataFrame, total_gross: str = "total_gross") -> DataFr
     )
 
 
-def allocate_order_fees(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """The lines of ``orders``, with their order's columns and its fees spread by value.
+def allocate_fees(lines: DataFrame, headers: DataFrame, key: str = "salesorder_id") -> DataFrame:
+    """The lines of some ``headers``, with their header's columns and its fees spread by value.
 
-    The totals come from an aggregate and not from a window, which would need each order's
+    The totals come from an aggregate and not from a window, which would need each document's
     lines in one task.
     """
-    totals = lines.groupBy("salesorder_id").agg(F.sum(money.gross()).alias("total_gross"))
-    return with_allocation(skew_join(lines, orders.join(totals, "salesorder_id"), "salesorder_id"))
+    totals = lines.groupBy(key).agg(F.sum(money.gross()).alias("total_gross"))
+    return with_allocation(skew_join(lines, headers.join(totals, key), key))
 
 
 def apportion_cents(

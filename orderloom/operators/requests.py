@@ -35,6 +35,32 @@ def record_order_id(record: Column) -> Column:
     return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("bigint"))
 
 
+def requests_of_call(order_ids: DataFrame, records: str | None, request_id: int = 1) -> DataFrame:
+    """The request rows of a call that sends one JSON list of ``records`` for all its orders.
+
+    Each order gets the records that name it. If the list is malformed, every order gets it
+    unchanged, so that the whole call is rejected and nothing is printed with data missing.
+    """
+    call = order_ids.sparkSession.range(1).select(F.lit(records).cast("string").alias("label_list"))
+    lists = (
+        call.select(F.explode(record_list()).alias("record"))
+        .groupBy(record_order_id(F.col("record")).alias("salesorder_id"))
+        .agg(F.to_json(F.sort_array(F.collect_list("record"))).alias("label_list"))
+    )
+    if_malformed = call.where(record_list().isNull()).scalar()
+    return (
+        order_ids.selectExpr("bigint(salesorder_id) AS salesorder_id")
+        .distinct()
+        .join(lists, "salesorder_id", "left")
+        .select(
+            F.lit(request_id).cast("bigint").alias("request_id"),
+            "salesorder_id",
+            F.current_timestamp().alias("requested_at"),
+            F.coalesce("label_list", if_malformed).alias("label_list"),
+        )
+    )
+
+
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """Each request row once. Rows with the same request and order are redeliveries."""
     return requests.select(*REQUEST_KEY, "label_list").distinct()

@@ -1,4 +1,4 @@
-"""Ids and statuses that lead nowhere."""
+"""Ids and statuses that lead nowhere, and orders that exist twice."""
 
 from functools import reduce
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import named, sum_or_zero
+from orderloom.functions.text import order_no
 from orderloom.operators.master import with_channel_status
 from orderloom.operators.selection import is_sold
+from orderloom.skew.joins import skew_join
 from orderloom.sources.schemas import SCHEMAS
 from orderloom.sources.tables import Source, Tables
 
@@ -44,6 +46,41 @@ def unmapped_channel_statuses(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def duplicate_orders(spark: SparkSession, source: Source) -> DataFrame:
+    """The orders that were imported again, each with the first import, ``original_id``.
+
+    Two orders are the same if channel, short number, time of sale and total agree. If both
+    count as sales, ``is_counted_twice`` warns that every sales figure includes the copy.
+    """
+    tables = Tables.open(spark, source)
+    identity = ["source", "order_no", "transaction_date", "grand_total"]
+    orders = with_channel_status(tables.salesorder_header, tables.master_data).withColumns(
+        {"order_no": order_no(), "sold_id": F.when(is_sold(), F.col("salesorder_id"))}
+    )
+    repeated = (
+        orders.groupBy(identity)
+        .agg(
+            *named(
+                imports=F.count("*"),
+                original_id=F.min("salesorder_id"),
+                first_sold_id=F.min("sold_id"),
+            )
+        )
+        .where("imports > 1")
+    )
+    return (
+        skew_join(orders, repeated, identity)
+        .where("salesorder_id > original_id")
+        .selectExpr(
+            "salesorder_id",
+            "original_id",
+            "salesorder_no",
+            "grand_total",
+            "(sold_id > first_sold_id) IS TRUE AS is_counted_twice",
+        )
+    )
+
+
 def broken_references(spark: SparkSession, source: Source) -> DataFrame:
     """Per foreign key, the rows where it is null or dangling, which reports drop or leave blank.
 

@@ -45,3 +45,29 @@ def stock_running_balance(spark: SparkSession, source: Source) -> DataFrame:
         "item_id",
         *named(balance_qty=wide("balance_qty", 4), balance_amount=wide("balance_amount", 4)),
     )
+
+
+def stock_shortfalls(spark: SparkSession, source: Source) -> DataFrame:
+    """The items whose stock in a warehouse has been below zero: how often, how far, since when.
+
+    Goods were sold there before they were booked in, so their cost in the ledger is a guess.
+    """
+    shelf = ["location_id", "item_id"]
+    movements = Tables.open(spark, source).item_movement.where("item_id IS NOT NULL AND qty != 0")
+    movements = movements.select(*shelf, "item_movement_id", "created_date", "qty")
+    cards = Groups.split(movements, shelf).scan(
+        ["created_date", "item_movement_id"], running={"balance": F.col("qty")}
+    )
+    return (
+        cards.rows()
+        .groupBy(shelf)
+        .agg(
+            *named(
+                shortfall_count=F.expr("count_if(balance < 0 AND balance - qty >= 0)"),
+                first_short_date=F.expr("min(created_date) FILTER (WHERE balance < 0)"),
+                lowest_qty=wide(F.min("balance"), 4),
+                closing_qty=wide(F.sum("qty"), 4),
+            )
+        )
+        .where("shortfall_count > 0")
+    )

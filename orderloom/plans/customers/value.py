@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions import money
 from orderloom.functions.columns import named
 from orderloom.functions.times import utc_month
-from orderloom.operators.allocation import allocate_order_fees
+from orderloom.operators.allocation import allocate_fees
 from orderloom.operators.costs import with_ledger_cost
 from orderloom.operators.selection import sold_orders
 from orderloom.sources.tables import Source, Tables
@@ -17,7 +17,7 @@ def customer_value(spark: SparkSession, source: Source) -> DataFrame:
     tables = Tables.open(spark, source)
     orders = sold_orders(tables.salesorder_header, tables.master_data)
     sales = (
-        allocate_order_fees(tables.salesorder_detail, orders)
+        allocate_fees(tables.salesorder_detail, orders)
         .groupBy("contact_id")
         .agg(F.sum("net_sales").alias("net_sales"))
     )

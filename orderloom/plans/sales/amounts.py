@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import money
 from orderloom.functions.columns import named, wide
-from orderloom.operators.allocation import allocate_order_fees, apportion_cents
+from orderloom.operators.allocation import allocate_fees, apportion_cents
 from orderloom.operators.costs import ledger_costs, with_average_cost, with_ledger_cost
+from orderloom.operators.selection import direct_lines
 from orderloom.skew.groups import Groups, sampled_sizes
 from orderloom.skew.joins import skew_join
 from orderloom.sources.tables import Source, Tables
@@ -15,11 +16,24 @@ from orderloom.sources.tables import Source, Tables
 def line_net_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Every line of a known order, with its share of the order's fees and its net sales."""
     tables = Tables.open(spark, source)
-    return allocate_order_fees(tables.salesorder_detail, tables.salesorder_header).select(
+    return allocate_fees(tables.salesorder_detail, tables.salesorder_header).select(
         "salesorder_detail_id", "salesorder_id", "share", *money.FEES, "line_total", "net_sales"
     )
 
 
+def direct_invoice_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """The invoice lines that bill no order line, with their fee shares and net sales.
+
+    Together with the order lines these are all sales, each once. As in the sales list, the
+    direct lines of a mixed invoice carry all its fees.
+    """
+    tables = Tables.open(spark, source)
+    lines = allocate_fees(direct_lines(tables.invoice_detail), tables.invoice_header, "invoice_id")
+    return lines.select(
+        "invoice_detail_id", "invoice_id", "share", *money.FEES, "line_total", "net_sales"
+    )
+
+
 def fee_allocation_cents(spark: SparkSession, source: Source) -> DataFrame:
     """Each order's four fees split over its lines in cents that add up exactly, for booking.
 

@@ -119,8 +119,8 @@ def sales_list_positional(spark: SparkSession, source: Source, scope: Scope = SC
 
 
 def with_headings(rows: DataFrame) -> DataFrame:
-    """The list under its printed headings."""
-    return rows.select(*HEADINGS).toDF(*HEADINGS.values())
+    """The list under its printed headings. Further columns keep their names."""
+    return rows.withColumnsRenamed(HEADINGS)
 
 
 def _order_half(tables: Tables, scope: Scope) -> _Half:

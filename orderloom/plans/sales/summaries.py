@@ -9,7 +9,7 @@ from orderloom.functions import money
 from orderloom.functions.columns import named, sum_or_zero, wide
 from orderloom.functions.text import has_booking
 from orderloom.functions.times import utc_day, utc_month
-from orderloom.operators.allocation import allocate_order_fees
+from orderloom.operators.allocation import allocate_fees
 from orderloom.operators.costs import with_ledger_cost
 from orderloom.operators.master import with_channel_name
 from orderloom.operators.selection import direct_lines, only_orders, sold_orders
@@ -30,7 +30,7 @@ def daily_channel_sales(spark: SparkSession, source: Source) -> DataFrame:
     keys = ["sale_day", "source", "store_id"]
     # Orders and lines are counted side by side, so that orders without lines are not lost.
     order_rows = orders.select(*keys, *named(is_line=F.lit(False), is_booked=has_booking()))
-    line_rows = allocate_order_fees(tables.salesorder_detail, orders).selectExpr(
+    line_rows = allocate_fees(tables.salesorder_detail, orders).selectExpr(
         *keys, "true AS is_line", "qty_in_base", "net_sales"
     )
     measures = {
@@ -84,7 +84,7 @@ def top_items_by_store(spark: SparkSession, source: Source, top: int = 10) -> Da
     orders = orders.where("store_id IS NOT NULL AND transaction_date IS NOT NULL")
     keys = ["store_id", "sale_month", "item_id"]
     sales = (
-        allocate_order_fees(tables.salesorder_detail, orders)
+        allocate_fees(tables.salesorder_detail, orders)
         .withColumn("sale_month", utc_month("transaction_date"))
         .groupBy(*keys, "salesorder_id")
         .agg(F.sum("net_sales").alias("net_sales"))

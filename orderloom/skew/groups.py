@@ -69,19 +69,21 @@ class Groups:
 
     @classmethod
     def split(cls, rows: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None) -> Groups:
-        """Divide ``rows`` by a sample of them, or by ``sizes`` if they are costly to compute.
+        """Divide ``rows`` by estimated group sizes. A misjudged group is only slower.
 
-        An estimate is enough, because a misjudged group is only slower.
+        Rows that are cheap to compute are sampled. For costly ones pass ``sizes``, a frame of
+        the keys and a number of ``rows``; they are then computed only once.
         """
         keys = list(keys)
         hot_keys = find_hot_keys(sampled_sizes(rows, keys) if sizes is None else sizes, keys)
         if hot_keys is None:
             return cls(keys, rows, None)
-        ordinary, hot = (
-            skew_join(rows, F.broadcast(hot_keys), keys, how, null_safe=True)
-            for how in ("left_anti", "left_semi")
-        )
-        return cls(keys, ordinary, hot)
+        marks = F.broadcast(hot_keys.withColumn("_hot", F.lit(1)))
+        marked = skew_join(rows, marks, keys, "left", null_safe=True)
+        if sizes is not None:
+            marked = materialize(marked, partition_by="_hot")
+        ordinary, hot = marked.where("_hot IS NULL"), marked.where("_hot IS NOT NULL")
+        return cls(keys, ordinary.drop("_hot"), hot.drop("_hot"))
 
     def map(self, ordinary: Step | None = None, hot: Step | None = None) -> Groups:
         """Transform either kind of group, or both."""

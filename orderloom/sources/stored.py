@@ -148,7 +148,7 @@ class BatchTable(_CommittedTable):
             marked = marked.where("_deleted IS NOT TRUE")
         parts = {**self._record["parts"], str(version): self._write(marked, str(batch))}
         batches = [*self.applied_batches, str(batch)][-self.REMEMBERED_BATCHES :]
-        self._commit(parts, marked.schema, {**notes, "batches": batches})
+        self._commit(parts, marked.schema, {**notes, "batches": batches, "keys": self.keys})
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -191,3 +191,11 @@ class BatchTable(_CommittedTable):
             rows = rows.where("_deleted IS NOT TRUE")
         parts[str(self._record["version"] + 1)] = self._write(rows.hint("rebalance"), "folded")
         self._commit(parts, rows.schema, {})
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that a job has stored."""
+    table = StoredTable(spark, path)
+    if "keys" in table.notes:
+        return BatchTable(spark, path, table.notes["keys"]).read()
+    return table.read()

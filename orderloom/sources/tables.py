@@ -14,7 +14,7 @@ class Tables:
     """A tenant's tables as attributes, each opened and checked on first use."""
 
     def __init__(self, read: Callable[[str], DataFrame]):
-        self._read = read
+        self.read = read
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
@@ -38,7 +38,7 @@ class Tables:
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
-            self._opened[table] = conform(self._read(table), table)
+            self._opened[table] = conform(self.read(table), table)
         return self._opened[table]
 
     def __getattr__(self, table: str) -> DataFrame:
