@@ -1 +1 @@
-SELECT * EXCLUDE (doc_type, doc_id) FROM sales_list_by_document
+SELECT * FROM sales_list_rows

@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import utc_day
@@ -62,7 +62,7 @@ def order_volume_forecast(
     )
 
 
-def _days(first: date, last: date):
+def _days(first: date, last: date) -> Column:
     return F.sequence(F.lit(first), F.lit(last))
 
 

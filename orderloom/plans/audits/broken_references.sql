@@ -44,7 +44,9 @@ WITH counts (ref_column, row_count, filled, matched) AS (
     FROM picklist_detail
     UNION ALL
     SELECT 'item.item_group_id', count(*), count(item_group_id),
-        count(*) FILTER (item_group_id IN (SELECT master_id FROM master_data WHERE kind = 'item_group'))
+        count(*) FILTER (
+            item_group_id IN (SELECT master_id FROM master_data WHERE kind = 'item_group')
+        )
     FROM item
     UNION ALL
     SELECT 'bom_composition.item_id', count(*), count(item_id),

@@ -2,11 +2,11 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions import money
-from orderloom.functions.columns import named, sum_or_zero, wide
+from orderloom.functions.columns import named, sum_or_zero
 from orderloom.functions.text import has_booking
 from orderloom.functions.times import utc_day, utc_month
 from orderloom.operators.allocation import allocate_fees
@@ -137,7 +137,7 @@ def item_margin_abc(
         total={"earned_in_all": earned},
     )
 
-    def starts_within(share: Decimal):
+    def starts_within(share: Decimal) -> Column:
         numerator, denominator = share.as_integer_ratio()
         return (F.col("earned_so_far") - earned) * denominator < F.col("earned_in_all") * numerator
 

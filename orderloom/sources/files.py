@@ -1,5 +1,6 @@
 """Small file operations on whichever file system Spark uses for a path."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -12,7 +13,7 @@ class Folder:
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._resolve("").getFileSystem(configuration)
 
-    def _resolve(self, name: str):
+    def _resolve(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")
 
     def names(self, inside: str) -> list[str]:

@@ -1,6 +1,8 @@
-"""Comparing a Spark result with the same query's SQL definition, run by DuckDB."""
+"""Comparing Spark results with their SQL definitions, run by DuckDB, and reading plans."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -51,3 +53,15 @@ def _close(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-11, abs_tol=1e-11)
     return a == b
+
+
+def planned(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The plan after adaptive execution has run it."""
+    rows.toArrow()
+    return planned(rows).split("== Initial Plan ==")[0]

@@ -1,10 +1,14 @@
+import itertools
 import os
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from orderloom import build_session
+from orderloom.sources.files import Folder
+from orderloom.sources.scratch import scratch_scope
 from tests.tenants import write_messy_tenant, write_tenant
 
 
@@ -57,3 +61,30 @@ def settings(spark):
                     spark.conf.set(key, value)
 
     return changed
+
+
+@pytest.fixture(autouse=True)
+def clean_scratch(spark):
+    with scratch_scope(spark):
+        yield
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """Expect the ``with`` block to be stopped when its n-th write is done but not committed."""
+
+    @contextmanager
+    def stopping(n):
+        commit, numbers = Folder.create_text, itertools.count(1)
+
+        def commit_or_stop(*args, **kwargs):
+            if next(numbers) == n:
+                raise InterruptedError("stopped by the test")
+            commit(*args, **kwargs)
+
+        stops = pytest.raises((InterruptedError, StreamingQueryException), match="by the test")
+        with monkeypatch.context() as patch, stops:
+            patch.setattr(Folder, "create_text", commit_or_stop)
+            yield
+
+    return stopping

@@ -61,7 +61,7 @@ CHOICES = {
     "channel_status": ["paid", "paid", "paid", "void", "Void", "new", ""],
     "action_id": ["120", "300", "600", "700", "800", "900", "999", "912", "50", "0120", "999 "],
     "payment_method": ["NON COD", "X NON COD", "Cash\non🌿Delivery", "cod", "Bayar di Tempat", ""],
-    "note": ["a b", " a  b​", "a\r\nb\n", "‌‍", "\t", "a b", '"q",\\', ""],
+    "note": ["a b", " a\u00a0 b\u200b", "a\r\nb\n", "\u200c\u200d", "\t", "a\u2003b", '"q",\\', ""],
     "extra_info": [
         '{"cod_mutual_check": true, "pickup_code": 12}',
         '{"cod_mutual_check": " Ye ", "pickup_code": "P\\u00e9"}',
@@ -101,8 +101,8 @@ class _Mess:
         return None if self.random.random() < 0.08 else value
 
     def number(self) -> str | None:
-        rare = self.random.random() < 0.2
-        return self.maybe(self.random.choice(NUMBERS) if rare else f"N-{self.random.randint(2, 90)}")
+        usual = f"N-{self.random.randint(2, 90)}"
+        return self.maybe(self.random.choice(NUMBERS) if self.random.random() < 0.2 else usual)
 
     def time(self) -> datetime:
         hours = self.random.choice([0, 0, 1, 24, self.random.uniform(0, 300)])
@@ -205,7 +205,9 @@ def write_messy_tenant(folder: Path, seed: int) -> Path:
             },
         ),
         "salesorder_detail": rows(
-            "salesorder_detail", lines, lambda: {"salesorder_id": key(orders), "item_id": ref(items)}
+            "salesorder_detail",
+            lines,
+            lambda: {"salesorder_id": key(orders), "item_id": ref(items)},
         ),
         "salesorder_status": rows(
             "salesorder_status",
