@@ -57,27 +57,24 @@ def sales_list_backfill(
 ) -> DataFrame:
     """Write the list's unfinished months, and return control totals of all stored months.
 
-    Every pass reads the lines, log and ledger again, because a document number's fees may be
-    spread over several months. Fewer ``months_per_pass`` therefore cost more reading, and lose
-    less work when the job is stopped.
+    A month is finished once its part of the table is committed. Since a document number's fees
+    may be spread over several months, computing any month reads the whole period. A pass
+    therefore computes several, and each is then gathered into files of its own and committed.
+    Fewer ``months_per_pass`` cost more reading, and lose less work when the job is stopped.
     """
     table = StoredTable(spark, output or scratch_folder(spark, "sales-list-backfill"))
     if table.notes.get("scope", scope.describe()) != scope.describe():
         raise ValueError(f"this backfill was started for {table.notes['scope']}")
-    finished = table.notes.get("finished_months", [])
-    pending = [month for month in _months(scope) if str(month) not in finished]
+    pending = [month for month in map(str, _months(scope)) if month not in table.part_names]
 
-    rows = sales_list_rows(spark, source, scope)
     sale_month = utc_month("transaction_date")
     for start in range(0, len(pending), months_per_pass):
         months = pending[start : start + months_per_pass]
-        finished = [*finished, *map(str, months)]
-        table.replace_divided(
-            rows.where(sale_month.isin(months)),
-            sale_month.cast("string"),
-            finished_months=finished,
-            scope=scope.describe(),
-        )
+        rows = sales_list_rows(spark, source, scope).withColumn("month", sale_month.cast("string"))
+        with scratch_scope(spark):
+            staged = materialize(rows.where(F.col("month").isin(months)), partition_by="month")
+            parts = {month: staged.where(F.col("month") == month).drop("month") for month in months}
+            table.replace_parts(parts, scope=scope.describe())
 
     totals = named(
         row_count=F.count("*"),

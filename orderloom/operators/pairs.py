@@ -22,8 +22,7 @@ def frequent_pairs(members: DataFrame, min_count: int, block_items: int = BLOCK_
 
     Baskets of up to ``block_items`` items are cheap and hold nothing back.
     """
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    members = materialize(skew_join(members, sizes, "basket"))
+    members = materialize(_with_size(members))
     in_large = members.where(F.col("size") > block_items)
 
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
@@ -34,12 +33,9 @@ def frequent_pairs(members: DataFrame, min_count: int, block_items: int = BLOCK_
         .agg(F.collect_list("basket").alias("held_from"))
     )
     held_back = materialize(held_back)
-    shown = (
-        skew_join(in_large, held_back, "item", "left")
-        .where("array_contains(held_from, basket) IS NOT TRUE")
-        .drop("held_from")
-        .unionByName(members.where(F.col("size") <= block_items))
-    )
+    kept = skew_join(in_large, held_back, "item", "left")
+    kept = kept.where("array_contains(held_from, basket) IS NOT TRUE").select("basket", "item")
+    shown = members.where(F.col("size") <= block_items).unionByName(_with_size(kept))
 
     seen = materialize(_pairs_by_block(shown, block_items).groupBy(PAIR).count())
     return (
@@ -50,6 +46,11 @@ def frequent_pairs(members: DataFrame, min_count: int, block_items: int = BLOCK_
     )
 
 
+def _with_size(members: DataFrame) -> DataFrame:
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    return skew_join(members, sizes, "basket")
+
+
 def _pairs_by_block(members: DataFrame, block_items: int) -> DataFrame:
     """One row per basket and pair in it, made from tiles of two blocks of bounded size.
 

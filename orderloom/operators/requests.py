@@ -29,6 +29,11 @@ def record_list() -> Column:
     return F.get(F.filter(parsed, lambda records: F.forall(records, F.isnotnull)), 0)
 
 
+def record_count() -> Column:
+    """The number of records in ``label_list``: 0 without a list, null for a malformed one."""
+    return F.when(F.isnull("label_list"), 0).otherwise(F.array_size(record_list()))
+
+
 def record_order_id(record: Column) -> Column:
     """The order that a record names, if that is a 64-bit integer, as number or as digits."""
     text = record["salesorder_id"]

@@ -53,10 +53,24 @@ def sold_orders(orders: DataFrame, master: DataFrame) -> DataFrame:
     return with_channel_status(orders, master).where(is_sold())
 
 
+def within_period(documents: DataFrame, scope: Scope) -> DataFrame:
+    period = utc_instant(scope.date_from), utc_instant(scope.date_to)
+    return documents.where(F.col("transaction_date").between(*period))
+
+
+def id_range_of_period(documents: DataFrame, key: str, scope: Scope) -> Column:
+    """A condition on ``key`` that all documents of the period meet.
+
+    Lines and log rows carry no date of sale, but ids rise with time. With this condition their
+    scans skip the files of other periods; where ids do not rise it merely skips nothing.
+    """
+    first, last = within_period(documents, scope).agg(F.min(key), F.max(key)).first()
+    return F.col(key).between(F.lit(first), F.lit(last))
+
+
 def within_scope(documents: DataFrame, master: DataFrame, scope: Scope) -> DataFrame:
     """The orders or invoices of the scope's period and warehouses."""
-    period = utc_instant(scope.date_from), utc_instant(scope.date_to)
-    dated = documents.where(F.col("transaction_date").between(*period))
+    dated = within_period(documents, scope)
     if scope.location_ids is None:
         return lookup(dated, entries(master, "location"), "location_id", "left_semi")
     return dated.where(F.col("location_id").isin(list(scope.location_ids)))

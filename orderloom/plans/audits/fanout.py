@@ -70,19 +70,18 @@ def label_quantity_audit(spark: SparkSession, source: Source) -> DataFrame:
             F.expr("sum(qty_in_base * coalesce(picks, 1)) FILTER (WHERE prints) AS printed"),
         )
     )
-    records = (
-        requests.request_records(requests.distinct_requests(tables.label_request))
-        .groupBy(requests.REQUEST_KEY)
-        .agg(F.count("*").alias("records"))
-    )
+    sent = requests.distinct_requests(tables.label_request)
+    records = sent.withColumn("records", requests.record_count())
     labels = skew_join(records, _short_numbers(tables), "salesorder_id")
+    is_sound = F.isnotnull("records")
+    printed = F.expr("printed * greatest(records, 1)")
     return (
         skew_join(labels, per_record, "salesorder_id")
         .groupBy("request_id", "order_no", "item_code")
         .agg(
             *named(
-                ordered_qty=sum_or_zero("ordered", 4),
-                printed_qty=sum_or_zero(F.col("printed") * F.col("records"), 4),
+                ordered_qty=sum_or_zero(F.when(is_sound, F.col("ordered")), 4),
+                printed_qty=sum_or_zero(F.when(is_sound, printed), 4),
             )
         )
         .where("ordered_qty != printed_qty")

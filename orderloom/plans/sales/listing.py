@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import money
 from orderloom.functions.text import yes_no
+from orderloom.operators import selection
 from orderloom.operators.allocation import with_allocation
 from orderloom.operators.bundles import expand_lines, rows_per_line
 from orderloom.operators.costs import ledger_costs
 from orderloom.operators.master import with_channel_name, with_name
 from orderloom.operators.milestones import with_milestones
-from orderloom.operators.selection import Scope, direct_lines, reportable, within_scope
+from orderloom.operators.selection import Scope
 from orderloom.plans.defaults import SCOPE
 from orderloom.skew.joins import repeat_rows, skew_join
 from orderloom.sources.tables import Source, Tables
@@ -74,6 +75,18 @@ POSITIONAL_SHIFT = {
     "item_name_bundle": "item_name",
 }
 
+_INPUTS = (
+    "salesorder_header",
+    "salesorder_detail",
+    "salesorder_status",
+    "invoice_header",
+    "invoice_detail",
+    "item_movement",
+    "item",
+    "bom_composition",
+    "contact",
+    "master_data",
+)
 _MILESTONES = ("finish_pack_date", "paid_date", "rts_date", "start_pick_date")
 _DOCUMENT = ["doc_id", "is_invoice"]
 _NUMBER = ["doc_no", "is_invoice"]
@@ -83,7 +96,7 @@ _Half = tuple[DataFrame, DataFrame]
 
 def sales_list_rows(spark: SparkSession, source: Source, scope: Scope = SCOPE) -> DataFrame:
     """The whole list: order lines and direct invoice lines."""
-    tables = Tables.open(spark, source)
+    tables = Tables.open(spark, source).check(spark, *_INPUTS)
     rows = _list_rows(tables, _order_half(tables, scope), _invoice_half(tables, scope))
     return rows.select(*HEADINGS)
 
@@ -106,7 +119,7 @@ def sales_list_positional(spark: SparkSession, source: Source, scope: Scope = SC
     On invoice rows five item columns are shifted, and the milestones are those of whichever
     order happens to have the invoice's id. Amounts are the same as in the regular list.
     """
-    tables = Tables.open(spark, source)
+    tables = Tables.open(spark, source).check(spark, *_INPUTS)
     invoices, lines = _invoice_half(tables, scope)
     invoices = with_milestones(
         invoices.drop(*_MILESTONES), tables.salesorder_status, *_MILESTONES, on="doc_id"
@@ -124,23 +137,25 @@ def with_headings(rows: DataFrame) -> DataFrame:
 
 
 def _order_half(tables: Tables, scope: Scope) -> _Half:
-    orders = reportable(tables.salesorder_header, tables.master_data, scope)
-    orders = with_milestones(orders, tables.salesorder_status, *_MILESTONES)
+    in_period = selection.id_range_of_period(tables.salesorder_header, "salesorder_id", scope)
+    orders = selection.reportable(tables.salesorder_header, tables.master_data, scope)
+    orders = with_milestones(orders, tables.salesorder_status.where(in_period), *_MILESTONES)
     key = ("salesorder_id AS doc_id", "false AS is_invoice")
     return (
         orders.selectExpr("*", *key, "salesorder_no AS doc_no"),
-        tables.salesorder_detail.selectExpr("*", *key),
+        tables.salesorder_detail.where(in_period).selectExpr("*", *key),
     )
 
 
 def _invoice_half(tables: Tables, scope: Scope) -> _Half:
-    invoices = within_scope(tables.invoice_header, tables.master_data, scope)
+    in_period = selection.id_range_of_period(tables.invoice_header, "invoice_id", scope)
+    invoices = selection.within_scope(tables.invoice_header, tables.master_data, scope)
     key = ("invoice_id AS doc_id", "true AS is_invoice")
     unknown = [f"timestamp(NULL) AS {name}" for name in _MILESTONES]
     unknown += ["string(NULL) AS status_mp", "string(NULL) AS wms_status"]
     return (
         invoices.selectExpr("*", *key, "invoice_no AS doc_no", *unknown),
-        direct_lines(tables.invoice_detail).selectExpr("*", *key),
+        selection.direct_lines(tables.invoice_detail).where(in_period).selectExpr("*", *key),
     )
 
 

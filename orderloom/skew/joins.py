@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.orderloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
+PREFILTER_RATIO = 20
 COPIES_PER_TASK = 65_536
 
 Keys = str | Sequence[str]
@@ -58,10 +59,14 @@ def expand_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     return skew_join(left, right, keys).unionByName(unmatched, allowMissingColumns=True)
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the size that Spark derives from the frame's files allows a broadcast."""
     limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= int(limit)
+    return _estimated_bytes(rows) <= int(limit)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
@@ -87,8 +92,10 @@ def repeat_rows(rows: DataFrame, times: str, keys: Keys) -> DataFrame:
 
 
 def is_worth_prefiltering(table: DataFrame, wanted: DataFrame) -> bool:
-    """Whether ``wanted`` can be broadcast while ``table`` would have to be shuffled."""
-    return not is_small(table) and is_small(wanted)
+    """Whether ``wanted`` can be broadcast, and ``table`` is many times larger and cannot."""
+    if is_small(table) or not is_small(wanted):
+        return False
+    return _estimated_bytes(table) > PREFILTER_RATIO * _estimated_bytes(wanted)
 
 
 def prefilter(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -47,3 +47,6 @@ class Folder:
 
     def remove(self) -> None:
         self._system.delete(self._resolve(""), True)
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._resolve(""))

@@ -51,10 +51,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(
     rows: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None
 ) -> DataFrame:
-    """Compute ``rows`` once and read them back, with a lineage that outlives any executor."""
+    """Compute ``rows`` once and read them back, with a lineage that outlives any executor.
+
+    The files go when the enclosing ``scratch_scope`` ends, or else with the application.
+    """
     spark = spark or rows.sparkSession
     path = scratch_folder(spark, "step")
     rows.write.parquet(path, partitionBy=partition_by)
+    if _made_in_scope.get() is None:
+        Folder(spark, path).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(path)
 
 

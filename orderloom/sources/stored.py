@@ -8,7 +8,7 @@ as it was, and no file is ever overwritten or removed. A table has one writer at
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -44,13 +44,13 @@ class _CommittedTable:
 
     def obsolete_folders(self) -> list[str]:
         """Replaced and half-written data, which a retention job may clear between runs."""
-        used = {folder.split("/")[1] for folder in self._record["parts"].values()}
-        unused = sorted(set(self._folder.names("data")) - used)
-        return [f"{self._folder.path}/data/{name}" for name in unused]
+        written = {f"data/{name}" for name in self._folder.names("data")}
+        unused = written - set(self._record["parts"].values())
+        return [f"{self._folder.path}/{folder}" for folder in sorted(unused)]
 
-    def _write(self, rows: DataFrame, label: str, *partition_by: str) -> str:
+    def _write(self, rows: DataFrame, label: str) -> str:
         folder = f"data/{uuid4().hex}-{quote(label, safe='')}"
-        rows.write.parquet(f"{self._folder.path}/{folder}", partitionBy=partition_by or None)
+        rows.write.parquet(f"{self._folder.path}/{folder}")
         return folder
 
     def _load(self, folders: Iterable[str]) -> DataFrame:
@@ -91,22 +91,15 @@ class StoredTable(_CommittedTable):
     def replace(self, rows: DataFrame) -> None:
         self._commit({"all": self._write(rows, "all")}, rows.schema, {})
 
-    def replace_parts(self, parts: Mapping[str, DataFrame]) -> None:
-        """Write several parts side by side, so that small ones do not leave the cluster idle."""
+    def replace_parts(self, parts: Mapping[str, DataFrame], **notes) -> None:
+        """Commit each part in turn. A few are written at once, to keep the cluster busy."""
         write = inheritable_thread_target(self._spark)(self._write)
-        with ThreadPoolExecutor(self.CONCURRENT_WRITES) as pool:
+        pool = ThreadPoolExecutor(self.CONCURRENT_WRITES)
+        try:
             for name, folder in zip(parts, pool.map(write, parts.values(), parts)):
-                self._commit({**self._record["parts"], name: folder}, parts[name].schema, {})
-
-    def replace_divided(self, rows: DataFrame, part: Column, **notes) -> None:
-        """Divide ``rows`` by the text ``part`` and replace the parts that occur in them."""
-        folder = self._write(rows.withColumn("part", part), "parts", "part")
-        written = {
-            unquote(name.removeprefix("part=")): f"{folder}/{name}"
-            for name in self._folder.names(folder)
-            if name.startswith("part=")
-        }
-        self._commit({**self._record["parts"], **written}, rows.schema, notes)
+                self._commit({**self._record["parts"], name: folder}, parts[name].schema, notes)
+        finally:
+            pool.shutdown(cancel_futures=True)
 
 
 class BatchTable(_CommittedTable):

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from os import PathLike
+from concurrent.futures import ThreadPoolExecutor
+from os import PathLike, fspath
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.sources.schemas import SCHEMAS, conform
 
+FILES_PER_BATCH = 5000
+
 
 class Tables:
     """A tenant's tables as attributes, each opened and checked on first use."""
@@ -36,6 +40,12 @@ class Tables:
             raise ValueError(f"no such tables: {', '.join(unknown)}")
         return Tables(lambda table: frames[table] if table in frames else self[table])
 
+    def check(self, spark: SparkSession, *tables: str) -> Tables:
+        """Open and check several tables now, side by side, as listing large ones takes time."""
+        with ThreadPoolExecutor(len(tables)) as pool:
+            list(pool.map(inheritable_thread_target(spark)(self.__getitem__), tables))
+        return self
+
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
             self._opened[table] = conform(self.read(table), table)
@@ -50,12 +60,11 @@ class Tables:
 Source = str | PathLike | Tables
 
 
-def read_stream(
-    spark: SparkSession, folder: str | PathLike, table: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Follow ``<folder>/<table>.parquet`` as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def read_stream(spark: SparkSession, folder: str | PathLike, table: str) -> DataFrame:
+    """Follow ``<folder>/<table>.parquet`` as a stream with the table's declared schema.
+
+    A backlog is worked off in batches of bounded size.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", FILES_PER_BATCH)
     # A stream takes a plain path only for a folder; as a glob it may also name a single file.
-    return reader.parquet(f"{folder}/{{{table}.parquet}}")
+    return reader.parquet(f"{fspath(folder)}/{{{table}.parquet}}")

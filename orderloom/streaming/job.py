@@ -29,7 +29,6 @@ class StreamJob(ABC):
     """
 
     inputs: Sequence[str]
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, source: Source, output: str | None = None):
         self.spark = spark
@@ -57,7 +56,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.changes(*streams)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self._handle_batch)

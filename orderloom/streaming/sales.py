@@ -19,7 +19,6 @@ class DailyOrderTotalsStream(StreamJob):
     """Sold orders and their totals per day and channel. A late order corrects its own day."""
 
     inputs = ("salesorder_header",)
-    output_mode = "update"
 
     KEYS = ["sale_day", "source"]
 
@@ -50,7 +49,6 @@ class OrderProfitStream(StreamJob):
     """Each order's cost and gross profit. Only the numbers whose cost changed are looked up."""
 
     inputs = ("item_movement",)
-    output_mode = "update"
 
     KEYS = ["salesorder_id"]
 

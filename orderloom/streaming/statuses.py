@@ -20,7 +20,6 @@ class OrderStatusStream(StreamJob):
     """Every order's milestones and its current action."""
 
     inputs = ("salesorder_status",)
-    output_mode = "update"
 
     def changes(self, log: DataFrame) -> DataFrame:
         return pivot_milestones(log).withColumn("current_action", current_action())
@@ -46,7 +45,15 @@ class WarehouseThroughputStream(StreamJob):
 
     def changes(self, log: DataFrame) -> DataFrame:
         counted = is_action(*self.COUNTS.values()) & F.isnotnull("created_date")
-        return log.where(counted).select("salesorder_id", "action_id", "created_date").distinct()
+        # An event is new if only this batch has had it. Unlike dropping duplicates, an aggregate
+        # collapses the copies of an event before they are shuffled.
+        return (
+            log.where(counted)
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy("salesorder_id", "action_id", "created_date")
+            .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+            .where("is_new")
+        )
 
     def store(self, changes: DataFrame, batch: int) -> None:
         table = self.table("hours", self.KEYS)
@@ -79,7 +86,6 @@ class OverdueOrdersStream(StreamJob):
     """
 
     inputs = ("salesorder_status",)
-    output_mode = "update"
     allowed_hours = 24
 
     def changes(self, log: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def test_frequent_items(spark, folder):
 def test_frequent_items_among_far_more_than_the_sketch_tracks(spark, tenant):
     tables = Tables.open(spark, tenant())
     item = "CASE WHEN id % 200 = 0 THEN -1 WHEN id % 410 = 1 THEN -2 ELSE id END AS item_id"
-    lines = spark.range(400_000).selectExpr(item)
+    lines = spark.range(400_000, numPartitions=300).selectExpr(item)
     lines = tables.salesorder_detail.unionByName(lines, allowMissingColumns=True)
     found = approx_frequent_items(spark, tables.replace(salesorder_detail=lines)).collect()
     assert dict(found) == {-1: pytest.approx(2000, abs=1000)}

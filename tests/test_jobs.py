@@ -39,9 +39,9 @@ def test_tenants_stay_apart_and_rerun_alone(spark, messy, tmp_path, tmp_path_fac
 
 def test_backfill_resumes_after_a_stop_in_mid_write(spark, messy, tmp_path, stop_before_commit):
     with stop_before_commit(2):
-        sales_lists.sales_list_backfill(spark, messy, tmp_path, months_per_pass=10)
+        sales_lists.sales_list_backfill(spark, messy, tmp_path, months_per_pass=2)
     stopped = StoredTable(spark, tmp_path)
-    assert stopped.part_names == ["2024-01-01", "2024-10-01"]
+    assert stopped.part_names == ["2024-01-01"]
     assert len(stopped.obsolete_folders()) == 1
 
     for _ in range(2):

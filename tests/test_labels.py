@@ -3,6 +3,7 @@
 import json
 from itertools import groupby
 
+import pyarrow.parquet as pq
 import pytest
 
 from orderloom import read_stored
@@ -11,6 +12,7 @@ from orderloom.jobs.label_printing import shipping_label, shipping_label_bundle
 from orderloom.operators.requests import requests_of_call
 from orderloom.plans.labels.blocks import label_records
 from orderloom.skew.joins import BROADCAST_LIMIT_SETTING
+from orderloom.sources.schemas import SCHEMAS
 from tests.comparing import assert_same_rows, defined
 from tests.tenants import write_tenant
 
@@ -160,12 +162,16 @@ def test_record_ids_must_be_whole_64_bit_numbers(spark, tenant):
 
 
 @pytest.mark.parametrize("job", [shipping_label, shipping_label_bundle])
-def test_few_requests_to_a_large_tenant_give_the_same_sorted_rows(spark, data_dir, settings, job):
-    folder = data_dir / "sf0.01"
-    only_requests_are_small = (folder / "label_request.parquet").stat().st_size
-    with settings({BROADCAST_LIMIT_SETTING: only_requests_are_small}):
-        rows = job(spark, folder).toArrow()
-    assert_same_rows(rows, defined(job.__name__, folder))
+def test_few_requests_to_a_large_tenant(spark, data_dir, tmp_path, settings, job):
+    for table in SCHEMAS:
+        rows = pq.read_table(data_dir / "sf0.1" / f"{table}.parquet")
+        rows = rows[:300] if table == "label_request" else rows
+        pq.write_table(rows, tmp_path / f"{table}.parquet")
+    with settings({BROADCAST_LIMIT_SETTING: 200_000}):
+        labels = job(spark, tmp_path)
+        rows = labels.toArrow()
+    assert not any("salesorder_header" in path for path in labels.inputFiles())
+    assert_same_rows(rows, defined(job.__name__, tmp_path))
 
     by_request = [list(group) for _, group in groupby(rows.to_pylist(), lambda r: r["request_id"])]
     assert len(by_request) == len(rows["request_id"].unique())

@@ -39,6 +39,12 @@ def test_period_payment_and_retention_reach_the_scan(plan):
     assert "Or(Not(EqualNullSafe(source,64)),GreaterThanOrEqual(transaction_date" in filters
 
 
+def test_period_reaches_the_scans_of_lines_and_log_as_a_range_of_ids(plan):
+    scans = re.findall(r"FileScan .*_(?:detail|status)\.parquet.*", plan(sales_list_rows))
+    assert len(scans) == 5
+    assert all(re.search(r"GreaterThanOrEqual\((salesorder|invoice)_id", scan) for scan in scans)
+
+
 def test_only_the_needed_actions_are_read_from_the_log(plan):
     assert "EqualTo(action_id,999)" in plan(ship_deadline_report)
 

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from orderloom.streaming import labels, sales, statuses
+from orderloom.streaming.job import STATE_SETTINGS
 from tests.comparing import assert_same_rows, defined
 from tests.tenants import arrow_table
 
@@ -83,6 +84,12 @@ def test_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_row(spark, tmp_pat
     assert alerts_after(1, "900", "2024-03-02 10:00") == []
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, messy, tmp_path):
+    sales.stream_daily_order_totals(spark, messy, tmp_path)
+    assert any((tmp_path / "checkpoint" / "state").rglob("*.changelog"))
+    assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
+
+
 def test_order_is_unbilled_until_its_invoice_arrives(spark, tmp_path):
     inbox = Inbox(tmp_path / "in", sales.OrderInvoiceMatchStream.inputs)
 
