@@ -120,8 +120,8 @@ def _labels(spark: SparkSession, args: Namespace) -> None:
 
 
 def _milestones(spark: SparkSession, args: Namespace) -> None:
-    """upsert the status log's new months into a table of milestones"""
-    order_status_upsert(spark, _tenant(spark, args), args.output)
+    """upsert the status log's newly finished months into a table of milestones"""
+    order_status_upsert(spark, _tenant(spark, args), args.output, datetime.now(UTC).date())
 
 
 def _buyer_sketches(spark: SparkSession, args: Namespace) -> None:

@@ -1,6 +1,8 @@
 """Answering print requests: label rows for the sound ones, a quarantine for the others."""
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +10,10 @@ from pyspark.sql import functions as F
 from orderloom.functions.stores import BrandRule
 from orderloom.operators.requests import rejected, with_reject_reason
 from orderloom.plans.defaults import BRANDS
+from orderloom.plans.labels import merging
 from orderloom.plans.labels.bundled import bundle_labels
 from orderloom.plans.labels.standard import standard_labels
+from orderloom.session import side_by_side
 from orderloom.sources.scratch import materialize, scratch_folder
 from orderloom.sources.stored import StoredTable
 from orderloom.sources.tables import Source, Tables
@@ -44,8 +48,8 @@ def shipping_label(
 
     Without ``requests``, all of the tenant's logged requests are answered.
     """
-    tables = _screened(spark, source, requests, quarantine)
-    return standard_labels(tables, tables.label_request, key_prefix)
+    layout = partial(standard_labels, key_prefix=key_prefix)
+    return _answer(spark, source, requests, quarantine, layout)
 
 
 def shipping_label_bundle(
@@ -59,15 +63,21 @@ def shipping_label_bundle(
 
     Without ``requests``, all of the tenant's logged requests are answered.
     """
-    tables = _screened(spark, source, requests, quarantine)
-    return bundle_labels(tables, tables.label_request, brands)
+    return _answer(spark, source, requests, quarantine, partial(bundle_labels, brands=brands))
 
 
-def _screened(
-    spark: SparkSession, source: Source, requests: DataFrame | None, quarantine: str | None
-) -> Tables:
+def _answer(
+    spark: SparkSession,
+    source: Source,
+    requests: DataFrame | None,
+    quarantine: str | None,
+    layout: Callable[[Tables, DataFrame], DataFrame],
+) -> DataFrame:
     tables = Tables.open(spark, source)
     if requests is not None:
         tables = tables.replace(label_request=materialize(requests))
-    label_request_rejects(spark, tables, quarantine)
-    return tables
+    tables.check(spark, "label_request", *merging.INPUTS)
+    screening = partial(label_request_rejects, spark, tables, quarantine)
+    with side_by_side(spark, [screening, partial(layout, tables, tables.label_request)], 2) as done:
+        _, labels = done
+    return labels

@@ -1,10 +1,12 @@
 """A stored table of order milestones, kept current from batches of the status log."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import named
-from orderloom.functions.times import utc_month
+from orderloom.functions.times import utc_instant, utc_month
 from orderloom.operators.milestones import MILESTONES, latest_times
 from orderloom.sources.scratch import materialize, scratch_folder, scratch_scope
 from orderloom.sources.stored import BatchTable
@@ -57,12 +59,16 @@ def _summarise(log: DataFrame, *further_keys: Column) -> DataFrame:
 
 
 def order_status_upsert(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, today: date | None = None
 ) -> DataFrame:
     """Upsert the status log month by month into a stored table, and return that table.
 
-    A month is applied once, so ``source`` should hold only months that are complete.
+    A month is applied only once. For a log that is still growing give ``today``, so that its
+    month waits until it is over.
     """
+    log = Tables.open(spark, source).salesorder_status
+    if today:
+        log = log.where(F.col("logged_at") < utc_instant(today.replace(day=1)))
     table = MilestoneTable(spark, output or scratch_folder(spark, "milestones"))
-    table.upsert_by_month(Tables.open(spark, source).salesorder_status)
+    table.upsert_by_month(log)
     return table.read()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.times import utc_instant
 from orderloom.operators.master import entries, with_channel_status
-from orderloom.skew.joins import lookup, skew_join
+from orderloom.skew.joins import is_small, lookup, skew_join
 
 
 @dataclass(frozen=True)
@@ -62,8 +62,11 @@ def id_range_of_period(documents: DataFrame, key: str, scope: Scope) -> Column:
     """A condition on ``key`` that all documents of the period meet.
 
     Lines and log rows carry no date of sale, but ids rise with time. With this condition their
-    scans skip the files of other periods; where ids do not rise it merely skips nothing.
+    scans skip the files of other periods; where ids do not rise it merely skips nothing. For a
+    small tenant it is not worth finding out.
     """
+    if is_small(documents):
+        return F.lit(True)
     first, last = within_period(documents, scope).agg(F.min(key), F.max(key)).first()
     return F.col(key).between(F.lit(first), F.lit(last))
 

@@ -1,31 +1,44 @@
 """Ids and statuses that lead nowhere, and orders that exist twice."""
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import named, sum_or_zero
 from orderloom.functions.text import order_no
-from orderloom.operators.master import with_channel_status
+from orderloom.operators.master import entries, with_channel_status
 from orderloom.operators.selection import is_sold
 from orderloom.skew.joins import skew_join
 from orderloom.sources.schemas import SCHEMAS
 from orderloom.sources.tables import Source, Tables
 
-# Per table, its referring columns and their targets: a table, or a kind of master data.
-FOREIGN_KEYS = {
-    "salesorder_header": {"contact_id": "contact", "store_id": "store", "location_id": "location"},
-    "salesorder_detail": {"salesorder_id": "salesorder_header", "item_id": "item"},
-    "invoice_detail": {
-        "invoice_id": "invoice_header",
-        "item_id": "item",
-        "salesorder_detail_id": "salesorder_detail",
-    },
-    "picklist_detail": {"salesorder_detail_id": "salesorder_detail", "bin_id": "bin"},
-    "item": {"item_group_id": "item_group"},
-    "bom_composition": {"item_id": "item"},
-}
+
+class ForeignKey(NamedTuple):
+    """A column and what it refers to: a table's own id, or a kind of master data."""
+
+    table: str
+    column: str
+    target: str
+
+
+FOREIGN_KEYS = (
+    ForeignKey("salesorder_header", "contact_id", "contact"),
+    ForeignKey("salesorder_header", "store_id", "store"),
+    ForeignKey("salesorder_header", "location_id", "location"),
+    ForeignKey("salesorder_detail", "salesorder_id", "salesorder_header"),
+    ForeignKey("salesorder_detail", "item_id", "item"),
+    ForeignKey("invoice_detail", "invoice_id", "invoice_header"),
+    ForeignKey("invoice_detail", "item_id", "item"),
+    ForeignKey("invoice_detail", "salesorder_detail_id", "salesorder_detail"),
+    ForeignKey("picklist_detail", "salesorder_detail_id", "salesorder_detail"),
+    ForeignKey("picklist_detail", "bin_id", "bin"),
+    ForeignKey("item", "item_group_id", "item_group"),
+    ForeignKey("bom_composition", "item_id", "item"),
+)
+
+_TARGETS = sorted({key.target for key in FOREIGN_KEYS})
 
 
 def unmapped_channel_statuses(spark: SparkSession, source: Source) -> DataFrame:
@@ -84,43 +97,38 @@ def duplicate_orders(spark: SparkSession, source: Source) -> DataFrame:
 def broken_references(spark: SparkSession, source: Source) -> DataFrame:
     """Per foreign key, the rows where it is null or dangling, which reports drop or leave blank.
 
-    All keys are checked in one join, after each has been reduced to its distinct values.
+    All keys are checked in one join, after each has been reduced to its distinct values. Keys
+    and targets travel as their positions, which shuffle faster than their names.
     """
     tables = Tables.open(spark, source)
-    used = _stacked([_referring_values(tables, table) for table in FOREIGN_KEYS])
-    used = used.groupBy("ref_column", "target", "id").count()
-
-    targets = sorted({target for keys in FOREIGN_KEYS.values() for target in keys.values()})
-    master_kinds = [target for target in targets if target not in SCHEMAS]
-    existing = [
-        tables[target].selectExpr(f"'{target}' AS target", f"{SCHEMAS[target].names[0]} AS id")
-        for target in targets
-        if target in SCHEMAS
-    ]
-    existing.append(
-        tables.master_data.where(F.col("kind").isin(master_kinds)).select("kind", "master_id")
-    )
-    checked = used.join(
-        _stacked(existing).withColumn("found", F.lit(True)), ["target", "id"], "left"
+    referring = sorted({key.table for key in FOREIGN_KEYS})
+    tables.check(spark, *referring)
+    used = _stacked([_referring_ids(tables, table) for table in referring])
+    existing = _stacked([_target_ids(tables, target) for target in _TARGETS])
+    checked = used.groupBy("key", "target", "id").count().join(existing, ["target", "id"], "left")
+    counts = checked.groupBy("key").agg(
+        F.sum("count").alias("row_count"),
+        F.expr("sum(count) FILTER (WHERE id IS NULL) AS null_count"),
+        F.expr("sum(count) FILTER (WHERE id IS NOT NULL AND found IS NULL) AS dangling_count"),
     )
+    names = F.lit([f"{key.table}.{key.column}" for key in FOREIGN_KEYS])
+    every_key = spark.tvf.posexplode(names).toDF("key", "ref_column")
+    return every_key.join(counts, "key", "left").drop("key").fillna(0)
 
-    names = [f"{table}.{column}" for table, keys in FOREIGN_KEYS.items() for column in keys]
-    even_if_empty = spark.tvf.explode(F.lit(names)).selectExpr("col AS ref_column", "0L AS count")
-    return (
-        checked.unionByName(even_if_empty, allowMissingColumns=True)
-        .groupBy("ref_column")
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.expr("sum(IF(id IS NULL, count, 0)) AS null_count"),
-            F.expr("sum(IF(id IS NULL OR found, 0, count)) AS dangling_count"),
-        )
-    )
+
+def _referring_ids(tables: Tables, table: str) -> DataFrame:
+    rows = [
+        f"{position}, {_TARGETS.index(key.target)}, {key.column}"
+        for position, key in enumerate(FOREIGN_KEYS)
+        if key.table == table
+    ]
+    return tables[table].selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (key, target, id)")
 
 
-def _referring_values(tables: Tables, table: str) -> DataFrame:
-    keys = FOREIGN_KEYS[table]
-    rows = ", ".join(f"'{table}.{column}', '{target}', {column}" for column, target in keys.items())
-    return tables[table].selectExpr(f"stack({len(keys)}, {rows}) AS (ref_column, target, id)")
+def _target_ids(tables: Tables, target: str) -> DataFrame:
+    rows = tables[target] if target in SCHEMAS else entries(tables.master_data, target)
+    own_id = rows.columns[0]
+    return rows.selectExpr(f"{_TARGETS.index(target)} AS target", f"{own_id} AS id", "1 AS found")
 
 
 def _stacked(frames: list[DataFrame]) -> DataFrame:

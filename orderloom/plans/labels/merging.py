@@ -23,6 +23,16 @@ from orderloom.sources.tables import Tables
 
 LABEL = ["request_id", "order_no"]
 
+# The tables that both layouts read, besides the requests.
+INPUTS = (
+    "salesorder_header",
+    "salesorder_detail",
+    "picklist_detail",
+    "item",
+    "contact",
+    "master_data",
+)
+
 
 def cut_to_requests(tables: Tables, requests: DataFrame) -> Tables:
     """For a few requests to a large tenant, just their orders, lines and contacts.

@@ -1,13 +1,25 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for, and sharing it among threads."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark reports only the average size of a task's shuffle blocks,
+    # which would hide a hot key from the skew join. This keeps the outliers exact.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Report rows are costly for their size, so even a small tenant's should use all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One label plan has about as many generated classes as the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column makes the wide reports slow to declare.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -25,3 +37,18 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def side_by_side(spark: SparkSession, tasks: Iterable[Callable], limit: int) -> Iterator[Iterator]:
+    """Start the tasks, at most ``limit`` at a time, and give the block their results in order.
+
+    Leaving the block waits for the running tasks and drops those that have not started.
+    """
+    pool = ThreadPoolExecutor(limit)
+    try:
+        inheriting = [inheritable_thread_target(spark)(task) for task in tasks]
+        futures = [pool.submit(copy_context().run, task) for task in inheriting]
+        yield (future.result() for future in futures)
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -7,15 +7,15 @@ as it was, and no file is ever overwritten or removed. A table has one writer at
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from urllib.parse import quote
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.session import side_by_side
 from orderloom.skew.joins import skew_join
 from orderloom.sources.files import Folder
 
@@ -93,13 +93,10 @@ class StoredTable(_CommittedTable):
 
     def replace_parts(self, parts: Mapping[str, DataFrame], **notes) -> None:
         """Commit each part in turn. A few are written at once, to keep the cluster busy."""
-        write = inheritable_thread_target(self._spark)(self._write)
-        pool = ThreadPoolExecutor(self.CONCURRENT_WRITES)
-        try:
-            for name, folder in zip(parts, pool.map(write, parts.values(), parts)):
+        writes = [partial(self._write, rows, name) for name, rows in parts.items()]
+        with side_by_side(self._spark, writes, self.CONCURRENT_WRITES) as folders:
+            for name, folder in zip(parts, folders):
                 self._commit({**self._record["parts"], name: folder}, parts[name].schema, notes)
-        finally:
-            pool.shutdown(cancel_futures=True)
 
 
 class BatchTable(_CommittedTable):

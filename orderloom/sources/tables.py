@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from os import PathLike, fspath
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.session import side_by_side
 from orderloom.sources.schemas import SCHEMAS, conform
 
 FILES_PER_BATCH = 5000
@@ -42,8 +42,9 @@ class Tables:
 
     def check(self, spark: SparkSession, *tables: str) -> Tables:
         """Open and check several tables now, side by side, as listing large ones takes time."""
-        with ThreadPoolExecutor(len(tables)) as pool:
-            list(pool.map(inheritable_thread_target(spark)(self.__getitem__), tables))
+        openings = [partial(self.__getitem__, table) for table in tables]
+        with side_by_side(spark, openings, len(tables)) as opened:
+            list(opened)
         return self
 
     def __getitem__(self, table: str) -> DataFrame:

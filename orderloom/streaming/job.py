@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from orderloom.sources.files import Folder
 from orderloom.sources.scratch import materialize, scratch_folder, scratch_scope
 from orderloom.sources.stored import BatchTable
 from orderloom.sources.tables import Source, Tables, read_stream
@@ -52,6 +53,9 @@ class StreamJob(ABC):
 
         Without ``streams``, the job follows the files of its input tables in ``source``.
         """
+        written = Folder(self.spark, self.output).names("")
+        if written and "checkpoint" not in written:
+            raise FileExistsError(f"{self.output} is not empty, and has no checkpoint to resume")
         streams = streams or [read_stream(self.spark, self.source, name) for name in self.inputs]
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.text import order_no
 from orderloom.operators.requests import rejected, with_reject_reason
-from orderloom.plans.labels.merging import LABEL
+from orderloom.plans.labels.merging import INPUTS, LABEL
 from orderloom.plans.labels.standard import standard_labels
 from orderloom.skew.joins import prefilter, skew_join
 from orderloom.sources.scratch import materialize
@@ -28,7 +28,7 @@ class ShippingLabelStream(StreamJob):
         return requests.drop("requested_at")
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        tables = self.static_tables()
+        tables = self.static_tables().check(self.spark, *INPUTS)
         orders = prefilter(tables.salesorder_header, changes, "salesorder_id")
         orders = orders.select("salesorder_id", order_no().alias("order_no"))
         checked = materialize(with_reject_reason(changes, orders))

@@ -82,7 +82,9 @@ def test_refresh_replaces_only_touched_documents(spark, messy, tmp_path, stop_be
 
 
 def test_milestone_upsert_survives_stops_and_replays(spark, messy, tmp_path, stop_before_commit):
-    with stop_before_commit(3):
+    so_far = order_status_upsert(spark, messy, tmp_path, today=date(2024, 10, 5)).toArrow()
+    assert max(so_far["last_logged_at"].to_pylist()) < at("2024-10-01")
+    with stop_before_commit(2):
         order_status_upsert(spark, messy, tmp_path)
     order_status_upsert(spark, messy, tmp_path)
     table = MilestoneTable(spark, tmp_path)

@@ -10,6 +10,7 @@ from orderloom.plans.labels.standard import standard_labels
 from orderloom.plans.orders.state import booking_flag, reportable_orders
 from orderloom.plans.sales.listing import sales_list_invoices, sales_list_rows
 from orderloom.plans.sales.summaries import top_items_by_store
+from orderloom.skew.joins import BROADCAST_LIMIT_SETTING
 from tests.comparing import planned
 
 
@@ -39,8 +40,9 @@ def test_period_payment_and_retention_reach_the_scan(plan):
     assert "Or(Not(EqualNullSafe(source,64)),GreaterThanOrEqual(transaction_date" in filters
 
 
-def test_period_reaches_the_scans_of_lines_and_log_as_a_range_of_ids(plan):
-    scans = re.findall(r"FileScan .*_(?:detail|status)\.parquet.*", plan(sales_list_rows))
+def test_period_reaches_the_scans_of_lines_and_log_as_a_range_of_ids(plan, settings):
+    with settings({BROADCAST_LIMIT_SETTING: 0}):
+        scans = re.findall(r"FileScan .*_(?:detail|status)\.parquet.*", plan(sales_list_rows))
     assert len(scans) == 5
     assert all(re.search(r"GreaterThanOrEqual\((salesorder|invoice)_id", scan) for scan in scans)
 

@@ -111,6 +111,7 @@ def test_evenly_spread_groups_are_left_alone(facts):
         "fee_allocation_cents",
         "item_margin_abc",
         "pick_wave_sheet",
+        "sales_list_positional",
         "shipping_label",
         "shipping_label_bundle",
         "status_transitions",
@@ -118,7 +119,7 @@ def test_evenly_spread_groups_are_left_alone(facts):
         "stock_shortfalls",
     ],
 )
-def test_same_result_with_hot_groups_sliced_and_lookups_shuffled(spark, messy, settings, name):
+def test_same_result_on_the_paths_that_large_data_takes(spark, messy, settings, name):
     query = find_queries("plans", "jobs")[name]
     with settings(NO_BROADCASTS | {HOT_ROWS_SETTING: 3, joins.BROADCAST_LIMIT_SETTING: 0}):
         assert_same_rows(query(spark, messy), defined(name, messy))

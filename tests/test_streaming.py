@@ -90,6 +90,12 @@ def test_state_is_kept_on_disk_without_changing_the_session(spark, messy, tmp_pa
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_tables_without_their_checkpoint_are_not_continued(spark, messy, tmp_path):
+    (tmp_path / "days").mkdir()
+    with pytest.raises(FileExistsError, match="no checkpoint"):
+        sales.stream_daily_order_totals(spark, messy, tmp_path)
+
+
 def test_order_is_unbilled_until_its_invoice_arrives(spark, tmp_path):
     inbox = Inbox(tmp_path / "in", sales.OrderInvoiceMatchStream.inputs)
 
