@@ -63,6 +63,18 @@ def prorate(amount: Column, weight: Column, total_weight: Column) -> Column:
     return (millionths + rest) * F.expr("0.000001")
 
 
+def floor_share(cents: Column, weight: Column, total_weight: Column) -> Column:
+    """``cents * weight / total_weight`` rounded down exactly, for a weight from 0 to the total.
+
+    Floating point finds the nearest whole number, and a multiplication tells whether that is
+    one too many. Only amounts too large for this need the slow exact division.
+    """
+    nearest = F.rint(cents.cast("double") * (weight.cast("double") / total_weight)).cast("bigint")
+    quick = nearest - (nearest * total_weight > cents * weight).cast("int")
+    exact = F.call_function("div", cents * weight, total_weight)
+    return F.when(cents * FLOAT_ERROR < 0.5, quick).otherwise(exact)
+
+
 def net_sales(total_gross: ColumnOrName, line_share: ColumnOrName) -> Column:
     """The line after discount, tax and its share of the header's fees, rounded to cents.
 

@@ -50,9 +50,9 @@ def apportion_cents(
     def divide(rows: DataFrame) -> DataFrame:
         floors, losses = {}, {}
         for amount in amounts:
-            weighted = cents(amount) * weight
-            floors[f"{amount}_floor"] = F.call_function("div", weighted, total_weight)
-            losses[f"{amount}_loss"] = F.col(f"{amount}_floor") * total_weight - weighted
+            floors[f"{amount}_floor"] = money.floor_share(cents(amount), weight, total_weight)
+            dealt = F.col(f"{amount}_floor") * total_weight
+            losses[f"{amount}_loss"] = dealt - cents(amount) * weight
         return rows.withColumns(floors).withColumns(losses)
 
     def settled(amount: str) -> Column:

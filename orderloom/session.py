@@ -19,6 +19,7 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # One label plan has about as many generated classes as the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column makes the wide reports slow to declare.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.skew.joins import skew_join
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import checkpoint
 
 HOT_ROWS_SETTING = "spark.orderloom.minHotGroupRows"
 DEFAULT_HOT_ROWS = 10_000
@@ -81,7 +81,7 @@ class Groups:
         marks = F.broadcast(hot_keys.withColumn("_hot", F.lit(1)))
         marked = skew_join(rows, marks, keys, "left", null_safe=True)
         if sizes is not None:
-            marked = materialize(marked, partition_by="_hot")
+            marked = checkpoint(marked)
         ordinary, hot = marked.where("_hot IS NULL"), marked.where("_hot IS NOT NULL")
         return cls(keys, ordinary.drop("_hot"), hot.drop("_hot"))
 
@@ -133,7 +133,7 @@ class _Scan:
     def sliced_groups(self, rows: DataFrame) -> DataFrame:
         slice_count = _shuffle_partitions(rows)
         # Range boundaries come from a sample. Storing the slices fixes them for both readers.
-        sliced = materialize(
+        sliced = checkpoint(
             rows.repartitionByRange(slice_count, *self.keys, *self.order).withColumn(
                 "_slice", F.spark_partition_id()
             )

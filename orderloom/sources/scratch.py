@@ -63,6 +63,18 @@ def materialize(
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into Spark's own checkpoint files.
+
+    For rows that are read back whole this is much cheaper than ``materialize``, which in turn
+    lets readers skip columns and tells Spark the true size.
+    """
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_root(rows.sparkSession))
+    return rows.checkpoint()
+
+
 def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
     """Materialize, and count in the same pass the rows that meet ``condition``."""
     seen = Observation()

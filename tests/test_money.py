@@ -2,7 +2,6 @@
 
 import math
 import random
-from collections import defaultdict
 from decimal import Decimal
 from fractions import Fraction
 
@@ -89,17 +88,28 @@ def test_leftover_cents_go_to_the_largest_remainders(spark, tenant):
     assert [fee * 100 for fee in column(rows, "add_fee")] == [34, 33, 33, -1, -3, -6, 0, 2, 1]
 
 
-def test_booked_cents_add_up_to_every_fee(spark, tenant):
+def exact_cents(fee, lines):
+    weights = [max(price * qty, 0) for price, qty in lines]
+    weights = weights if any(weights) else [1] * len(lines)
+    cents = int(abs(fee) * 100)
+    parts, remainders = map(list, zip(*(divmod(cents * w, sum(weights)) for w in weights)))
+    for line in sorted(range(len(lines)), key=lambda n: -remainders[n])[: cents - sum(parts)]:
+        parts[line] += 1
+    assert sum(parts) == cents
+    return [part if fee > 0 else -part for part in parts]
+
+
+def test_booked_cents_are_exact_for_fees_of_any_size(spark, tenant):
     rng = random.Random(6)
     orders = [
         (
-            {fee: Decimal(rng.randint(-(10**4), 10**9)).scaleb(-2) for fee in FEES},
+            {fee: Decimal(rng.randint(-99, 10 ** rng.randint(2, 17))).scaleb(-2) for fee in FEES},
             [(rng.randint(-5, 10**6), rng.randint(0, 3)) for _ in range(rng.randint(1, 30))],
         )
         for _ in range(100)
     ]
-    booked = defaultdict(lambda: dict.fromkeys(FEES, 0))
-    for row in fee_allocation_cents(spark, write_orders(tenant, orders)).collect():
-        for fee in FEES:
-            booked[row.salesorder_id][fee] += row[fee]
-    assert booked == {n: fees for n, (fees, _) in enumerate(orders)}
+    rows = fee_allocation_cents(spark, write_orders(tenant, orders))
+    booked = rows.orderBy("salesorder_detail_id").collect()
+    for fee in FEES:
+        expected = [part for fees, lines in orders for part in exact_cents(fees[fee], lines)]
+        assert [row[fee] * 100 for row in booked] == expected
