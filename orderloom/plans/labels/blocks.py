@@ -1,6 +1,7 @@
 """The blocks of a label: sender, recipient, payment, free text and item.
 
 Each is a report of its own, and the label layouts are put together from the same frames.
+``key_prefix`` is what a marketplace puts before its own keys in the JSON of orders and stores.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,10 +58,10 @@ def senders(master: DataFrame, key_prefix: str = "") -> DataFrame:
 
 
 def store_label_profile(
-    spark: SparkSession, source: Source, brands: stores.BrandRule = BRANDS
+    spark: SparkSession, source: Source, brands: stores.BrandRule = BRANDS, key_prefix: str = ""
 ) -> DataFrame:
     """The sender block per store: name, badge, brand, phone, address and logo."""
-    return senders(Tables.open(spark, source).master_data).select(
+    return senders(Tables.open(spark, source).master_data, key_prefix).select(
         "store_id",
         "store_name",
         "logo_store",
@@ -91,10 +92,11 @@ def order_payment_terms(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def order_label_text(spark: SparkSession, source: Source) -> DataFrame:
+def order_label_text(spark: SparkSession, source: Source, key_prefix: str = "") -> DataFrame:
     """Each order's short number, note, reseller, pickup code and parcel check, ready to print."""
     tables = Tables.open(spark, source)
-    return with_extra_info(with_contact(tables.salesorder_header, tables.contact)).select(
+    orders = with_extra_info(tables.salesorder_header, key_prefix)
+    return with_contact(orders, tables.contact).select(
         "salesorder_id",
         *named(
             order_no=text.order_no(),

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.functions.columns import column
 from orderloom.session import side_by_side
 from orderloom.skew.joins import skew_join
 from orderloom.sources.files import Folder
@@ -123,17 +124,22 @@ class BatchTable(_CommittedTable):
         return str(batch) in self.applied_batches
 
     def apply(
-        self, batch: str | int, rows: DataFrame, deleted: Column | None = None, **notes
+        self, batch: str | int, rows: DataFrame, deleted: Column | str | None = None, **notes
     ) -> None:
-        """Store a batch unless it was applied before. ``deleted`` rows remove their key."""
+        """Store a batch unless it was applied before.
+
+        A row removes its key where ``deleted`` holds: a condition, or the name of a column that
+        serves only this purpose and is not stored.
+        """
         if self.has_applied(batch):
             return
         if len(self._record["parts"]) >= self.MAX_PARTS:
             self._fold_newest_parts()
         version = self._record["version"] + 1
-        marked = rows.withColumns(
-            {"_version": F.lit(version), "_deleted": F.lit(False) if deleted is None else deleted}
-        )
+        is_deleted = F.lit(False) if deleted is None else column(deleted)
+        marked = rows.withColumns({"_version": F.lit(version), "_deleted": is_deleted})
+        if isinstance(deleted, str):
+            marked = marked.drop(deleted)
         if not self.exists:
             marked = marked.where("_deleted IS NOT TRUE")
         parts = {**self._record["parts"], str(version): self._write(marked, str(batch))}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.text import order_no
-from orderloom.operators.requests import rejected, with_reject_reason
+from orderloom.operators.requests import REQUEST_KEY, rejected, with_reject_reason
 from orderloom.plans.labels.merging import INPUTS, LABEL
 from orderloom.plans.labels.standard import standard_labels
 from orderloom.skew.joins import prefilter, skew_join
@@ -21,8 +21,7 @@ class ShippingLabelStream(StreamJob):
     """
 
     inputs = ("label_request",)
-
-    QUARANTINE_KEYS = ["request_id", "salesorder_id"]
+    key_prefix = ""
 
     def changes(self, requests: DataFrame) -> DataFrame:
         return requests.drop("requested_at")
@@ -32,7 +31,7 @@ class ShippingLabelStream(StreamJob):
         orders = prefilter(tables.salesorder_header, changes, "salesorder_id")
         orders = orders.select("salesorder_id", order_no().alias("order_no"))
         checked = materialize(with_reject_reason(changes, orders))
-        self.table("quarantine", self.QUARANTINE_KEYS).apply(batch, rejected(checked))
+        self.table("quarantine", REQUEST_KEY).apply(batch, rejected(checked))
 
         accepted = self.table("accepted")
         requests = arrived = checked.where("reason IS NULL").drop("reason")
@@ -40,14 +39,14 @@ class ShippingLabelStream(StreamJob):
             touched = arrived.select(LABEL).distinct()
             earlier = skew_join(accepted.read(), touched, LABEL, "left_semi", null_safe=True)
             requests = arrived.unionByName(materialize(earlier))
-        self.table("labels", LABEL).apply(batch, standard_labels(tables, requests))
+        self.table("labels", LABEL).apply(batch, standard_labels(tables, requests, self.key_prefix))
         accepted.apply(batch, arrived)
 
     def result(self) -> DataFrame:
         return self.table("labels", LABEL).read()
 
     def quarantined(self) -> DataFrame:
-        return self.table("quarantine", self.QUARANTINE_KEYS).read()
+        return self.table("quarantine", REQUEST_KEY).read()
 
 
 def stream_shipping_labels(

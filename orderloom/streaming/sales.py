@@ -108,11 +108,11 @@ class OrderInvoiceMatchStream(StreamJob):
             .groupBy(self.KEYS)
             .agg(*named(hours_to_invoice=F.max("hours"), withdrawn=F.bool_or("withdraw")))
         )
-        self.table("matches", self.KEYS).apply(batch, rows, deleted=F.col("withdrawn"))
+        self.table("matches", self.KEYS).apply(batch, rows, deleted="withdrawn")
         seen.apply(batch, changes)
 
     def result(self) -> DataFrame:
-        return self.table("matches", self.KEYS).read().drop("withdrawn")
+        return self.table("matches", self.KEYS).read()
 
     @property
     def _allowed(self) -> int:
