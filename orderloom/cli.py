@@ -100,6 +100,8 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
         tables.salesorder_status.where(F.col("logged_at").between(since, until)),
         tables.item_movement.where(F.col("created_date").between(since, until)),
     )
+    if args.compact:
+        stored.compact()
 
 
 def _labels(spark: SparkSession, args: Namespace) -> None:
@@ -238,6 +240,7 @@ def _parser() -> ArgumentParser:
     refresh = command("refresh", _refresh, _add_source, _add_scope)
     refresh.add_argument("--new-since", type=datetime.fromisoformat, required=True)
     refresh.add_argument("--new-until", type=datetime.fromisoformat, required=True)
+    refresh.add_argument("--compact", action="store_true", help="then rewrite the list in one part")
 
     printing = command("labels", _labels, _add_source, _add_brands)
     printing.add_argument("--bundles", action="store_true", help="use the bundle layout")

@@ -36,11 +36,16 @@ def whole_or_zero(amount: ColumnOrName) -> Column:
 
 def share(total_gross: ColumnOrName) -> Column:
     """The line's part of its document's gross; null if that is zero."""
-    return F.try_divide(gross().cast("double"), column(total_gross).cast("double"))
+    return _plain_zero(F.try_divide(gross().cast("double"), column(total_gross).cast("double")))
 
 
 def allocated_fee(fee: ColumnOrName, line_share: ColumnOrName) -> Column:
-    return F.zeroifnull(fee).cast("double") * column(line_share)
+    return _plain_zero(F.zeroifnull(fee).cast("double") * column(line_share))
+
+
+def _plain_zero(value: Column) -> Column:
+    """A double with its negative zero, which returned goods produce, turned into zero."""
+    return value + 0.0
 
 
 def net_fees() -> Column:

@@ -124,6 +124,10 @@ class RefreshedSalesList:
             rows = sales_list_rows(self._spark, _cut_to_numbers(tables, touched), self._scope)
             self._table.apply(batch, rows.withColumn("refreshed", F.lit(True)))
 
+    def compact(self) -> None:
+        """Drop the replaced rows for good, which makes reading cheaper after large merges."""
+        self._table.compact()
+
     def read(self) -> DataFrame:
         return self._table.read()
 

@@ -134,7 +134,7 @@ class BatchTable(_CommittedTable):
         if self.has_applied(batch):
             return
         if len(self._record["parts"]) >= self.MAX_PARTS:
-            self._fold_newest_parts()
+            self._fold(self._newest_parts())
         version = self._record["version"] + 1
         is_deleted = F.lit(False) if deleted is None else column(deleted)
         marked = rows.withColumns({"_version": F.lit(version), "_deleted": is_deleted})
@@ -158,6 +158,11 @@ class BatchTable(_CommittedTable):
         rows = self._visible(self._load(self._record["parts"].values()))
         return skew_join(rows, keys.select(self.keys), self.keys, "left_semi", null_safe=True)
 
+    def compact(self) -> None:
+        """Rewrite the table as a single part, which can be read without a join."""
+        if len(self._record["parts"]) > 1:
+            self._fold(list(self._record["parts"]))
+
     @staticmethod
     def _visible(rows: DataFrame) -> DataFrame:
         return rows.where("_deleted IS NOT TRUE").drop("_version", "_deleted")
@@ -171,18 +176,21 @@ class BatchTable(_CommittedTable):
         rows = skew_join(rows, newest, self.keys, "left", null_safe=True)
         return rows.where("_newest IS NULL OR _version = _newest").drop("_newest")
 
-    def _fold_newest_parts(self) -> None:
-        """Rewrite the newest parts as one, stopping at a part that dwarfs them together."""
-        parts = dict(self._record["parts"])
-        folded: list[str] = []
-        folded_bytes = 0
-        for name in reversed(list(parts)):
-            size = self._folder.size(parts[name])
-            if len(folded) >= 2 and size > 2 * folded_bytes:
+    def _newest_parts(self) -> list[str]:
+        """At least two of the newest parts, back to the first that dwarfs them together."""
+        names: list[str] = []
+        total_size = 0
+        for name, folder in reversed(self._record["parts"].items()):
+            size = self._folder.size(folder)
+            if len(names) >= 2 and size > 2 * total_size:
                 break
-            folded.insert(0, parts.pop(name))
-            folded_bytes += size
-        rows = self._current(folded)
+            names.insert(0, name)
+            total_size += size
+        return names
+
+    def _fold(self, newest: list[str]) -> None:
+        parts = dict(self._record["parts"])
+        rows = self._current([parts.pop(name) for name in newest])
         if not parts:
             rows = rows.where("_deleted IS NOT TRUE")
         parts[str(self._record["version"] + 1)] = self._write(rows.hint("rebalance"), "folded")

@@ -78,3 +78,7 @@ def test_keyed_table_behaves_like_a_dictionary(spark, tmp_path, monkeypatch, fir
     parts = StoredTable(spark, tmp_path).part_names
     assert len(parts) <= 3
     assert ("1" in parts) == (first_batch_keys > 5)
+
+    BatchTable(spark, tmp_path, ["key"]).compact()
+    assert len(StoredTable(spark, tmp_path).part_names) == 1
+    assert stored_rows(spark, tmp_path) == sorted(rows, key=str)

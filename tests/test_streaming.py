@@ -22,6 +22,12 @@ JOBS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(settings):
+    with settings({"spark.sql.shuffle.partitions": 2}):
+        yield
+
+
 class Inbox:
     """A tenant's folder in which the streamed tables grow file by file."""
 
