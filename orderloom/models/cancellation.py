@@ -49,9 +49,9 @@ def _predictors(orders: DataFrame) -> DataFrame:
 
 
 def _fit(orders: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Fit a logistic regression on counts of equal orders, so the orders are read only once."""
-    label = F.col("cancelled").cast("double").alias("label")
-    cells = materialize(orders.groupBy(label, "traits", "value").count())
+    """Fit a logistic regression on groups of equal orders, so the orders are read only once."""
+    rates = named(label=F.avg(F.col("cancelled").cast("int")), count=F.count("*"))
+    cells = materialize(orders.groupBy("traits", "value").agg(*rates))
     order_count, base_rate, usual_value = cells.selectExpr(
         "sum(count)",
         "zeroifnull(sum(label * count) / sum(count))",

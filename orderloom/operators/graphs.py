@@ -17,7 +17,7 @@ from orderloom.sources.scratch import materialize, materialize_counting
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for the nodes linked to another, ignoring direction.
 
-    The graph is contracted: each node merges into the neighbour, or itself, that draws the
+    The graph is shrunk: each node merges into the neighbour, or itself, that draws the
     lowest hash. Every pass is expected to remove a fixed share of the nodes, whatever the shape
     of the graph, so there are logarithmically many, each on less data than the one before
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). A component's

@@ -263,6 +263,16 @@ def write_messy_tenant(folder: Path, seed: int) -> Path:
         "master_data": _master_data(),
     }
 
+    # One bundle leads into a cycle of two, and another holds a bundle in a bundle.
+    nesting = [(101, 102), (102, 103), (103, 102), (104, 105), (105, 106), (106, 107), (104, 107)]
+    tables["item"] += [
+        mess.row("item", item_id=n, item_code=f"I{n}", is_bundle=True) for n in range(101, 108)
+    ]
+    tables["bom_composition"] += [
+        mess.row("bom_composition", bom_composition_id=-n, bom_id=2, bundle_item_id=a, item_id=b)
+        for n, (a, b) in enumerate(nesting)
+    ]
+
     # Some orders are imported twice, so that different orders merge on one label.
     headers = tables["salesorder_header"]
     for n in range(0, 20, 2):
