@@ -1,6 +1,8 @@
 """Both label layouts on a made-up shop. Names and broken lists are invented for the test."""
 
 import json
+import random
+from collections import Counter
 from itertools import groupby
 
 import pyarrow.parquet as pq
@@ -8,7 +10,11 @@ import pytest
 
 from orderloom import read_stored
 from orderloom.functions.stores import BrandRule
-from orderloom.jobs.label_printing import shipping_label, shipping_label_bundle
+from orderloom.jobs.label_printing import (
+    label_request_rejects,
+    shipping_label,
+    shipping_label_bundle,
+)
 from orderloom.operators.requests import requests_of_call
 from orderloom.plans.labels.blocks import label_records
 from orderloom.skew.joins import BROADCAST_LIMIT_SETTING
@@ -161,6 +167,47 @@ def test_record_ids_must_be_whole_64_bit_numbers(spark, tenant):
     assert parsed == [3_000_000_001, 42, -7, *[None] * 6]
 
 
+def reason_by_python(label_list):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        value = json.loads(label_list, parse_constant=refuse)
+    except ValueError:
+        return "bad_json"
+    is_sound = isinstance(value, list) and all(isinstance(record, dict) for record in value)
+    return None if is_sound else "bad_shape"
+
+
+def test_damaged_lists_are_judged_as_a_strict_parser_judges_them(spark, tenant):
+    # Sound lists, damaged at random for the test.
+    originals = [
+        '[{"salesorder_id": 1, "city_code": "a\\u00e9", "x": {"y": [1.5e3, null, true]}}, {}]',
+        '[{"city_code": 10}, "retry", [], null]',
+        '{"city_code": ""}',
+        "[ ]",
+    ]
+    rng = random.Random(3)
+    lists = []
+    for _ in range(6000):
+        text = rng.choice(originals)
+        for _ in range(rng.randint(1, 2)):
+            cut = rng.randint(0, len(text))
+            piece = rng.choice([*'[]{}",:\\\' \n\t\x000-.e/', "", "", "null", "NaN"])
+            text = text[:cut] + piece + text[cut + rng.choice([0, 1, 1, 99]) :]
+        lists.append(text)
+    folder = tenant(
+        salesorder_header=[{"salesorder_id": 1}],
+        label_request=[request(n, 1, text) for n, text in enumerate(lists)],
+    )
+    reasons = {row.label_list: row.reason for row in label_request_rejects(spark, folder).collect()}
+    assert [text for text in lists if reasons.get(text) != reason_by_python(text)] == []
+    records = Counter(row.request_id for row in label_records(spark, folder).collect())
+    assert records == Counter(
+        {n: len(json.loads(text)) for n, text in enumerate(lists) if text not in reasons}
+    )
+
+
 @pytest.mark.parametrize("job", [shipping_label, shipping_label_bundle])
 def test_few_requests_to_a_large_tenant(spark, data_dir, tmp_path, settings, job):
     for table in SCHEMAS:
