@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.columns import named
 from orderloom.functions.times import utc_instant, utc_month
 from orderloom.operators.milestones import MILESTONES, latest_times
-from orderloom.sources.scratch import materialize, scratch_folder, scratch_scope
+from orderloom.sources.scratch import materialize_parts, scratch_folder, scratch_scope
 from orderloom.sources.stored import BatchTable
 from orderloom.sources.tables import Source, Tables
 
@@ -26,12 +26,12 @@ class MilestoneTable:
 
     def upsert_by_month(self, log: DataFrame) -> None:
         """Upsert each month of arrival that is not applied yet, reading the log only once."""
-        month = utc_month("logged_at").cast("string")
-        pending = log.where(~month.isin(self._table.applied_batches))
+        month = utc_month("logged_at")
+        pending = log.where(~month.cast("string").isin(self._table.applied_batches))
+        summaries = _summarise(pending, month.alias("month"))
         with scratch_scope(self._spark):
-            summaries = materialize(_summarise(pending, month.alias("month")), partition_by="month")
-            for (batch,) in sorted(summaries.select("month").distinct().collect()):
-                self._merge(batch, summaries.where(F.col("month") == batch).drop("month"))
+            for batch, orders in materialize_parts(summaries, "month").items():
+                self._merge(batch, orders)
         if not self._table.exists:
             self.upsert("empty log", log)
 

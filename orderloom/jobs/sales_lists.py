@@ -12,7 +12,7 @@ from orderloom.operators.selection import Scope, only_orders
 from orderloom.plans.defaults import SCOPE
 from orderloom.plans.sales.listing import sales_list_rows
 from orderloom.skew.joins import skew_join
-from orderloom.sources.scratch import materialize, scratch_folder, scratch_scope
+from orderloom.sources.scratch import materialize, materialize_parts, scratch_folder, scratch_scope
 from orderloom.sources.stored import BatchTable, StoredTable
 from orderloom.sources.tables import Source, Tables
 
@@ -70,10 +70,11 @@ def sales_list_backfill(
     sale_month = utc_month("transaction_date")
     for start in range(0, len(pending), months_per_pass):
         months = pending[start : start + months_per_pass]
-        rows = sales_list_rows(spark, source, scope).withColumn("month", sale_month.cast("string"))
+        rows = sales_list_rows(spark, source, scope).where(sale_month.cast("string").isin(months))
         with scratch_scope(spark):
-            staged = materialize(rows.where(F.col("month").isin(months)), partition_by="month")
-            parts = {month: staged.where(F.col("month") == month).drop("month") for month in months}
+            staged = materialize_parts(rows.withColumn("month", sale_month), "month")
+            no_rows = rows.limit(0)
+            parts = {month: staged.get(month, no_rows) for month in months}
             table.replace_parts(parts, scope=scope.describe())
 
     totals = named(

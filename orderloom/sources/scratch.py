@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -48,19 +49,32 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             Folder(spark, path).remove()
 
 
-def materialize(
-    rows: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None
-) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back, with a lineage that outlives any executor.
 
     The files go when the enclosing ``scratch_scope`` ends, or else with the application.
     """
-    spark = spark or rows.sparkSession
-    path = scratch_folder(spark, "step")
+    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(_write_step(rows))
+
+
+def materialize_parts(rows: DataFrame, by: str) -> dict[str, DataFrame]:
+    """Materialize the other columns as one frame per value of the non-null column ``by``.
+
+    The values are the keys, as text and in its order.
+    """
+    spark = rows.sparkSession
+    path = _write_step(rows, partition_by=by)
+    folders = sorted(name for name in Folder(spark, path).names("") if name.startswith(f"{by}="))
+    reader = spark.read.schema(rows.drop(by).schema)
+    return {unquote(name.partition("=")[2]): reader.parquet(f"{path}/{name}") for name in folders}
+
+
+def _write_step(rows: DataFrame, partition_by: str | None = None) -> str:
+    path = scratch_folder(rows.sparkSession, "step")
     rows.write.parquet(path, partitionBy=partition_by)
     if _made_in_scope.get() is None:
-        Folder(spark, path).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+        Folder(rows.sparkSession, path).remove_at_exit()
+    return path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
