@@ -12,9 +12,11 @@ from orderloom.operators.master import entries
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Source, Tables
 
+# A day's weight halves with this age. Days beyond the oldest age count as if they had that age.
 HALF_LIFE_DAYS = 60
-TREND_DAYS = 730
-RIDGE = 0.01
+OLDEST_AGE_DAYS = 730
+
+RIDGE_PENALTY = 0.01
 
 
 def order_volume_forecast(
@@ -32,43 +34,48 @@ def order_volume_forecast(
         .groupBy("location_id", utc_day("transaction_date").alias("day"))
         .count()
     )
-    history = volumes.where(F.col("day") < first_day)
-    age = F.date_diff(F.lit(first_day), "day")
-    weight = F.pow(F.lit(0.5), F.least(age, F.lit(TREND_DAYS)) / HALF_LIFE_DAYS)
-    recent_orders = F.sum(weight * F.col("count"))
-    opening_day, all_recent_orders = history.agg(F.min("day"), recent_orders).first()
-
     horizon = _days(first_day, first_day + timedelta(days=days - 1))
-    forecast = entries(tables.master_data, "location").withColumn("day", F.explode(horizon))
-    if opening_day is None:
-        forecast = forecast.withColumn("predicted_count", F.lit(0.0))
-    else:
-        calendar = spark.tvf.explode(_days(opening_day, first_day - timedelta(days=1))).toDF("day")
-        totals = history.groupBy("day").agg(F.sum("count").alias("label"))
-        training = calendar.join(totals, "day", "left").fillna(0).withColumn("weight", weight)
-        model = GeneralizedLinearRegression(
-            family="poisson", weightCol="weight", regParam=RIDGE, tol=1e-4
-        ).fit(_with_calendar_features(materialize(training), first_day))
-        shares = history.groupBy("location_id").agg(
-            (recent_orders / all_recent_orders).alias("share")
-        )
-        forecast = (
-            model.transform(_with_calendar_features(forecast, first_day))
-            .join(shares, "location_id", "left")
-            .withColumn("predicted_count", F.col("prediction") * F.zeroifnull("share"))
-        )
+    wanted = entries(tables.master_data, "location").withColumn("day", F.explode(horizon))
+    forecast = _predict(wanted, volumes.where(F.col("day") < first_day), first_day)
     return forecast.join(volumes, ["location_id", "day"], "left").selectExpr(
         "location_id", "day AS forecast_day", "zeroifnull(count) AS actual_count", "predicted_count"
     )
 
 
-def _days(first: date, last: date) -> Column:
-    return F.sequence(F.lit(first), F.lit(last))
+def _predict(wanted: DataFrame, history: DataFrame, today: date) -> DataFrame:
+    """Add ``predicted_count`` to the wanted warehouses and days."""
+    weight = F.pow(F.lit(0.5), _age(today) / HALF_LIFE_DAYS)
+    recent_orders = F.sum(weight * F.col("count"))
+    opening_day, all_recent_orders = history.agg(F.min("day"), recent_orders).first()
+    if opening_day is None:
+        return wanted.withColumn("predicted_count", F.lit(0.0))
+
+    calendar = history.sparkSession.tvf.explode(_days(opening_day, today - timedelta(days=1)))
+    totals = history.groupBy("day").agg(F.sum("count").alias("label"))
+    training = calendar.toDF("day").join(totals, "day", "left").fillna(0)
+    model = GeneralizedLinearRegression(
+        family="poisson", weightCol="weight", regParam=RIDGE_PENALTY, tol=1e-4
+    ).fit(_with_calendar_features(materialize(training.withColumn("weight", weight)), today))
+
+    shares = history.groupBy("location_id").agg((recent_orders / all_recent_orders).alias("share"))
+    return (
+        model.transform(_with_calendar_features(wanted, today))
+        .join(shares, "location_id", "left")
+        .withColumn("predicted_count", F.col("prediction") * F.zeroifnull("share"))
+    )
 
 
 def _with_calendar_features(days: DataFrame, today: date) -> DataFrame:
     features = {f"is_weekday_{n}": F.expr(f"weekday(day) = {n}") for n in range(1, 7)}
     features["is_double_date"] = F.expr("dayofmonth(day) = month(day)")
-    features["years"] = F.greatest(F.date_diff("day", F.lit(today)), F.lit(-TREND_DAYS)) / 365
+    features["years_ago"] = _age(today) / 365
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     return assembler.transform(days.withColumns(features))
+
+
+def _age(today: date) -> Column:
+    return F.least(F.date_diff(F.lit(today), "day"), F.lit(OLDEST_AGE_DAYS))
+
+
+def _days(first: date, last: date) -> Column:
+    return F.sequence(F.lit(first), F.lit(last))
