@@ -13,7 +13,7 @@ from orderloom.plans.defaults import BRANDS
 from orderloom.plans.labels import merging
 from orderloom.plans.labels.bundled import bundle_labels
 from orderloom.plans.labels.standard import standard_labels
-from orderloom.session import side_by_side
+from orderloom.session import run_together
 from orderloom.sources.scratch import materialize, scratch_folder
 from orderloom.sources.stored import StoredTable
 from orderloom.sources.tables import Source, Tables
@@ -77,7 +77,9 @@ def _answer(
     if requests is not None:
         tables = tables.replace(label_request=materialize(requests))
     tables.check(spark, "label_request", *merging.INPUTS)
-    screening = partial(label_request_rejects, spark, tables, quarantine)
-    with side_by_side(spark, [screening, partial(layout, tables, tables.label_request)], 2) as done:
-        _, labels = done
+    _, labels = run_together(
+        spark,
+        lambda: label_request_rejects(spark, tables, quarantine),
+        lambda: layout(tables, tables.label_request),
+    )
     return labels

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import or_empty
+from orderloom.session import run_together
 from orderloom.skew.joins import skew_join
 from orderloom.sources.csv_export import RAW_RECORD, read_csv
 from orderloom.sources.schemas import SCHEMAS
@@ -32,8 +33,9 @@ def load_order_export(
         orders, parsed_rows = materialize_counting(parsed, F.lit(True))
         _check_count("read", parsed_rows, exported_rows)
         checked = with_reject_reason(orders)
-        accepted.replace(checked.where("reject_reason IS NULL").drop(RAW_RECORD, "reject_reason"))
-        quarantine.replace(checked.where("reject_reason IS NOT NULL"))
+        good = checked.where("reject_reason IS NULL").drop(RAW_RECORD, "reject_reason")
+        bad = checked.where("reject_reason IS NOT NULL")
+        run_together(spark, lambda: accepted.replace(good), lambda: quarantine.replace(bad))
     loaded = accepted.read().unionByName(quarantine.read(), allowMissingColumns=True)
     _check_count("stored", loaded.count(), exported_rows)
     return loaded

@@ -84,7 +84,8 @@ def _heads(tables: Tables, key_prefix: str) -> DataFrame:
 
 def _lines(tables: Tables, picks: DataFrame) -> DataFrame:
     picks = line_picks(picks, tables.master_data).drop("salesorder_id")
-    lines = expand_join(tables.salesorder_detail, picks, _LINE_ID)
+    # Ids are never null. Saying so lets the picked and the unpicked lines share one shuffle.
+    lines = expand_join(tables.salesorder_detail.where(F.isnotnull(_LINE_ID)), picks, _LINE_ID)
     lines = skew_join(lines, printable_items(tables.item, tables.master_data), "item_id")
     line = F.struct(
         "item_code",

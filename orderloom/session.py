@@ -53,3 +53,9 @@ def side_by_side(spark: SparkSession, tasks: Iterable[Callable], limit: int) ->
         yield (future.result() for future in futures)
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def run_together(spark: SparkSession, *tasks: Callable) -> list:
+    """Run a few independent tasks at once, and return their results."""
+    with side_by_side(spark, tasks, len(tasks)) as results:
+        return list(results)

@@ -46,6 +46,7 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name}")
 
     def remove(self) -> None:
+        """Remove the folder. This is only for scratch folders that the same run has made."""
         self._system.delete(self._resolve(""), True)
 
     def remove_at_exit(self) -> None:

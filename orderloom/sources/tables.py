@@ -8,7 +8,7 @@ from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.session import side_by_side
+from orderloom.session import run_together
 from orderloom.sources.schemas import SCHEMAS, conform
 
 FILES_PER_BATCH = 5000
@@ -42,9 +42,7 @@ class Tables:
 
     def check(self, spark: SparkSession, *tables: str) -> Tables:
         """Open and check several tables now, side by side, as listing large ones takes time."""
-        openings = [partial(self.__getitem__, table) for table in tables]
-        with side_by_side(spark, openings, len(tables)) as opened:
-            list(opened)
+        run_together(spark, *[partial(self.__getitem__, table) for table in tables])
         return self
 
     def __getitem__(self, table: str) -> DataFrame:

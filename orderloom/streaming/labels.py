@@ -6,6 +6,7 @@ from orderloom.functions.text import order_no
 from orderloom.operators.requests import REQUEST_KEY, rejected, with_reject_reason
 from orderloom.plans.labels.merging import INPUTS, LABEL
 from orderloom.plans.labels.standard import standard_labels
+from orderloom.session import run_together
 from orderloom.skew.joins import prefilter, skew_join
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Source
@@ -31,7 +32,6 @@ class ShippingLabelStream(StreamJob):
         orders = prefilter(tables.salesorder_header, changes, "salesorder_id")
         orders = orders.select("salesorder_id", order_no().alias("order_no"))
         checked = materialize(with_reject_reason(changes, orders))
-        self.table("quarantine", REQUEST_KEY).apply(batch, rejected(checked))
 
         accepted = self.table("accepted")
         requests = arrived = checked.where("reason IS NULL").drop("reason")
@@ -39,8 +39,14 @@ class ShippingLabelStream(StreamJob):
             touched = arrived.select(LABEL).distinct()
             earlier = skew_join(accepted.read(), touched, LABEL, "left_semi", null_safe=True)
             requests = arrived.unionByName(materialize(earlier))
-        self.table("labels", LABEL).apply(batch, standard_labels(tables, requests, self.key_prefix))
-        accepted.apply(batch, arrived)
+
+        labels, quarantine = self.table("labels", LABEL), self.table("quarantine", REQUEST_KEY)
+        run_together(
+            self.spark,
+            lambda: labels.apply(batch, standard_labels(tables, requests, self.key_prefix)),
+            lambda: quarantine.apply(batch, rejected(checked)),
+            lambda: accepted.apply(batch, arrived),
+        )
 
     def result(self) -> DataFrame:
         return self.table("labels", LABEL).read()
