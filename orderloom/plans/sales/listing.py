@@ -10,7 +10,7 @@ rows, by document number. And ``sub_total``, ``cogs`` and ``gross_profit`` belon
 document but stand on each of its rows.
 """
 
-from functools import reduce
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,17 +88,38 @@ _INPUTS = (
     "master_data",
 )
 _MILESTONES = ("finish_pack_date", "paid_date", "rts_date", "start_pick_date")
+_HEADER_COLUMNS = (
+    "transaction_date",
+    "source",
+    "store_id",
+    "location_id",
+    "contact_id",
+    "customer_name",
+    "sub_total",
+    "total_disc",
+    "add_disc",
+    *money.FEES,
+)
+_LINE_COLUMNS = ("item_id", "price", "qty_in_base", "disc_amount", "tax_amount")
 _DOCUMENT = ["doc_id", "is_invoice"]
 _NUMBER = ["doc_no", "is_invoice"]
 
-_Half = tuple[DataFrame, DataFrame]
+
+class _Sales(NamedTuple):
+    """Orders or invoices in the shape that both share."""
+
+    documents: DataFrame
+    lines: DataFrame
+
+    def union(self, other: Self) -> Self:
+        return _Sales(self.documents.unionByName(other.documents), self.lines.union(other.lines))
 
 
 def sales_list_rows(spark: SparkSession, source: Source, scope: Scope = SCOPE) -> DataFrame:
     """The whole list: order lines and direct invoice lines."""
     tables = Tables.open(spark, source).check(spark, *_INPUTS)
-    rows = _list_rows(tables, _order_half(tables, scope), _invoice_half(tables, scope))
-    return rows.select(*HEADINGS)
+    sales = _order_half(tables, scope).union(_invoice_half(tables, scope))
+    return _list_rows(tables, sales).select(*HEADINGS)
 
 
 def sales_list_orders(spark: SparkSession, source: Source, scope: Scope = SCOPE) -> DataFrame:
@@ -127,7 +148,7 @@ def sales_list_positional(spark: SparkSession, source: Source, scope: Scope = SC
     shifted = {
         name: F.expr(f"IF(is_invoice, {shown}, {name})") for name, shown in POSITIONAL_SHIFT.items()
     }
-    rows = _list_rows(tables, _order_half(tables, scope), (invoices, lines))
+    rows = _list_rows(tables, _order_half(tables, scope).union(_Sales(invoices, lines)))
     return rows.withColumns(shifted).select(*HEADINGS)
 
 
@@ -136,37 +157,35 @@ def with_headings(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed(HEADINGS)
 
 
-def _order_half(tables: Tables, scope: Scope) -> _Half:
+def _order_half(tables: Tables, scope: Scope) -> _Sales:
     in_period = selection.id_range_of_period(tables.salesorder_header, "salesorder_id", scope)
     orders = selection.reportable(tables.salesorder_header, tables.master_data, scope)
     orders = with_milestones(orders, tables.salesorder_status.where(in_period), *_MILESTONES)
     key = ("salesorder_id AS doc_id", "false AS is_invoice")
-    return (
-        orders.selectExpr("*", *key, "salesorder_no AS doc_no"),
-        tables.salesorder_detail.where(in_period).selectExpr("*", *key),
+    progress = (*_MILESTONES, "status_mp", "wms_status")
+    return _Sales(
+        orders.selectExpr(*key, "salesorder_no AS doc_no", *_HEADER_COLUMNS, *progress),
+        tables.salesorder_detail.where(in_period).selectExpr(*key, *_LINE_COLUMNS),
     )
 
 
-def _invoice_half(tables: Tables, scope: Scope) -> _Half:
+def _invoice_half(tables: Tables, scope: Scope) -> _Sales:
     in_period = selection.id_range_of_period(tables.invoice_header, "invoice_id", scope)
     invoices = selection.within_scope(tables.invoice_header, tables.master_data, scope)
     key = ("invoice_id AS doc_id", "true AS is_invoice")
-    unknown = [f"timestamp(NULL) AS {name}" for name in _MILESTONES]
-    unknown += ["string(NULL) AS status_mp", "string(NULL) AS wms_status"]
-    return (
-        invoices.selectExpr("*", *key, "invoice_no AS doc_no", *unknown),
-        selection.direct_lines(tables.invoice_detail).where(in_period).selectExpr("*", *key),
+    no_progress = [f"timestamp(NULL) AS {name}" for name in _MILESTONES]
+    no_progress += ["string(NULL) AS status_mp", "string(NULL) AS wms_status"]
+    lines = selection.direct_lines(tables.invoice_detail).where(in_period)
+    return _Sales(
+        invoices.selectExpr(*key, "invoice_no AS doc_no", *_HEADER_COLUMNS, *no_progress),
+        lines.selectExpr(*key, *_LINE_COLUMNS),
     )
 
 
-def _list_rows(tables: Tables, *halves: _Half) -> DataFrame:
-    documents, lines = (
-        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-        for frames in zip(*halves)
-    )
-    lines = lines.select(*_DOCUMENT, "item_id", "price", "qty_in_base", "disc_amount", "tax_amount")
-
-    numbers = _number_totals(tables, documents, lines)
+def _list_rows(tables: Tables, sales: _Sales) -> DataFrame:
+    documents, lines = sales
+    # Spark's size estimate does not see the repetition, so it must not broadcast these rows.
+    numbers = _number_totals(tables, documents, lines).hint("merge")
     documents = skew_join(documents, numbers, _NUMBER, null_safe=True).withColumns(
         {"cogs": money.rounded_cost(), "gross_profit": money.gross_profit()}
     )
