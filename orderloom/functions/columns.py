@@ -1,5 +1,8 @@
 """Small helpers for writing column expressions."""
 
+import json
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +18,16 @@ def named(**columns: ColumnOrName) -> list[Column]:
     return [column(value).alias(name) for name, value in columns.items()]
 
 
+def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once per row, however often the body uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def constant(value: list | dict, data_type: str) -> Column:
+    """A large array or map as a single literal, where ``lit`` would make one per element."""
+    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
+
+
 def wide(value: ColumnOrName, scale: int) -> Column:
     """A number as a decimal of the greatest precision, the type in which results are given."""
     return column(value).cast(f"decimal(38,{scale})")

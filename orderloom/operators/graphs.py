@@ -25,25 +25,32 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     merges = []
     for step in count():
-        ends = links.selectExpr(
-            "stack(4, src, dst, dst, src, src, src, dst, dst) AS (node, neighbour)"
-        )
-        drawn = F.min_by("neighbour", F.xxhash64(F.lit(step), "neighbour"))
-        merged = ends.groupBy("node").agg(drawn.alias("component"))
+        merged, links, remaining = contract(links, step)
         merges.append(merged)
-        for end in ("src", "dst"):
-            links = skew_join(links, merged.toDF(end, f"new_{end}"), end)
-        links, remaining = materialize_counting(
-            links.where("new_src != new_dst")
-            .selectExpr("least(new_src, new_dst) AS src", "greatest(new_src, new_dst) AS dst")
-            .distinct(),
-            F.lit(True),
-        )
         if not remaining:
-            break
+            return follow_merges(merges)
+
+
+def contract(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame, int]:
+    """One pass of shrinking: ``(node, component)``, the links that remain, and their number."""
+    ends = links.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (node, neighbour)")
+    drawn = F.min_by("neighbour", F.xxhash64(F.lit(seed), "neighbour"))
+    merged = ends.groupBy("node").agg(drawn.alias("component"))
+    for end in ("src", "dst"):
+        links = skew_join(links, merged.toDF(end, f"new_{end}"), end)
+    links, remaining = materialize_counting(
+        links.where("new_src != new_dst")
+        .selectExpr("least(new_src, new_dst) AS src", "greatest(new_src, new_dst) AS dst")
+        .distinct(),
+        F.lit(True),
+    )
+    return merged, links, remaining
+
 
-    labels = merges.pop()
-    for merged in reversed(merges):
+def follow_merges(merges: list[DataFrame]) -> DataFrame:
+    """``(node, component)`` for where each node of the first pass ends after all passes."""
+    labels = merges[-1]
+    for merged in reversed(merges[:-1]):
         onward = skew_join(merged, labels.toDF("component", "final"), "component", "left")
         labels = onward.selectExpr("node", "coalesce(final, component) AS component")
     return labels

@@ -34,13 +34,17 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str, draft: str) -> None:
-        """Write ``draft`` and rename it, so that ``name`` appears whole or not at all."""
-        stream = self._system.create(self._resolve(draft), False)
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a new file."""
+        stream = self._system.create(self._resolve(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def create_text(self, name: str, text: str, draft: str) -> None:
+        """Write ``draft`` and rename it, so that ``name`` appears whole or not at all."""
+        self.write_bytes(draft, text.encode())
         target = self._resolve(name)
         if self._system.exists(target) or not self._system.rename(self._resolve(draft), target):
             raise FileExistsError(f"{self.path}/{name}")
