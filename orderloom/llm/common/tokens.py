@@ -3,20 +3,40 @@
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 500_000
-_LONGEST_CACHED_WORD = 64
-_WORDS_PER_LOOKUP = 50_000
+SLAB_BYTES = 16 << 20
 _WORDS_PER_CALL = 2_000
-# Byte-level BPE never merges across the end of a word, that is where white space follows anything
-# else, or a full stop or comma follows a letter. Other boundaries are left to the tokenizer.
-_WORD = re.compile(r"\s*+[^\s.,]*[A-Za-z](?=[ \n.,])|.*?\S(?=[ \n])|.+", re.DOTALL)
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 text, and one past its end, across which byte-level BPE never merges.
+
+    They are where a blank or line break follows anything but white space, and where a full stop
+    or comma follows an ASCII letter. All other boundaries are left to the tokenizer.
+    """
+    starts = np.zeros(len(data) + 1, bool)
+    before, here = data[:-1], data[1:]
+    starts[1:-1] = ((here == ord(" ")) | (here == ord("\n"))) & (before > ord(" "))
+    # White space beyond ASCII is encoded as C2 and one more byte, or as E1 to E3 and two more.
+    starts[2:] &= data[:-1] != 0xC2
+    starts[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    is_letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
+    starts[1:-1] |= ((here == ord(".")) | (here == ord(","))) & is_letter
+    return starts
+
+
+def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds and the bytes of an array of large strings or binaries."""
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(values) + 1, values.offset * 8)
+    return bounds, np.frombuffer(data or b"", np.uint8)
 
 
 def _encodes_words_alone(settings: dict) -> bool:
@@ -34,7 +54,7 @@ def _encodes_words_alone(settings: dict) -> bool:
 
 
 class Encoder:
-    """A ``tokenizers`` tokenizer that looks up each distinct word once, where that is exact."""
+    """A ``tokenizers`` tokenizer that encodes a slab's distinct words once, where that is exact."""
 
     def __init__(self, definition: str):
         # Spark already runs one task per core.
@@ -46,48 +66,47 @@ class Encoder:
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[token_id] = len(token.content.encode())
-        self._known: dict[str, bytes] = {}
 
-    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text, with no special tokens added."""
         if not self._by_word:
-            yield from (self._ids(text).tobytes() for text in texts)
+            yield from (self._ids(text.as_py()).tobytes() for text in texts)
             return
-        waiting, size = [], 0
-        for text in texts:
-            waiting.append(_WORD.findall(text))
-            size += len(waiting[-1])
-            if size >= _WORDS_PER_LOOKUP:
-                yield from self._look_up(waiting)
-                waiting, size = [], 0
-        yield from self._look_up(waiting)
+        bounds, data = _buffers(texts.cast(pa.large_string()))
+        slab_starts = np.flatnonzero(np.diff(bounds[:-1] // SLAB_BYTES, prepend=-1))
+        for first, end in pairwise([*slab_starts, len(texts)]):
+            slab = bounds[first : end + 1]
+            yield from self._encode_slab(data[slab[0] : slab[-1]], slab - slab[0])
 
-    def _ids(self, text: str) -> np.ndarray:
-        (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoded.ids, ID_TYPE)
+    def _encode_slab(self, data: np.ndarray, text_bounds: np.ndarray) -> Iterator[bytes]:
+        is_bound = _word_starts(data)
+        is_bound[text_bounds] = True
+        word_bounds = np.flatnonzero(is_bound)
+        words = pa.LargeStringArray.from_buffers(
+            len(word_bounds) - 1, pa.py_buffer(word_bounds), pa.py_buffer(data)
+        ).dictionary_encode()
+        id_bounds, ids = _buffers(self._word_ids(words.dictionary).take(words.indices))
+        for start, end in pairwise(id_bounds[np.searchsorted(word_bounds, text_bounds)].tolist()):
+            yield ids[start:end].tobytes()
+
+    def _word_ids(self, distinct: pa.Array) -> pa.Array:
+        words = distinct.to_numpy(zero_copy_only=False)
+        joinable = np.array([word[0] in " \n" and not word[-1].isspace() for word in words], bool)
+        ids = np.empty(len(words), object)
+        for at in np.flatnonzero(~joinable):
+            ids[at] = self._ids(words[at]).tobytes()
+        for group in np.array_split(np.flatnonzero(joinable), len(words) // _WORDS_PER_CALL + 1):
+            ids[group] = np.array(self._ids_of_joined(words[group].tolist()), object)
+        return pa.array(ids, pa.large_binary())
 
-    def _look_up(self, texts: list[list[str]]) -> Iterator[bytes]:
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        new_words = set().union(*texts).difference(self._known)
-        joinable = []
-        for word in new_words:
-            if word[0] in " \n" and not word[-1].isspace():
-                joinable.append(word)
-            else:
-                self._known[word] = self._ids(word).tobytes()
-        for first in range(0, len(joinable), _WORDS_PER_CALL):
-            self._learn(joinable[first : first + _WORDS_PER_CALL])
-        for words in texts:
-            yield b"".join(map(self._known.__getitem__, words))
-        for word in new_words:
-            if len(word) > _LONGEST_CACHED_WORD:
-                del self._known[word]
-
-    def _learn(self, words: list[str]) -> None:
+    def _ids_of_joined(self, words: list[str]) -> list[bytes]:
         """Encode many words in one call, and part their ids again by counting bytes."""
         ids = self._ids("".join(words))
         word_ends = np.cumsum([len(word.encode()) for word in words])
         cuts = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right")
         packed, bounds = ids.tobytes(), [0, *(cuts * ID_TYPE.itemsize).tolist()]
-        self._known.update(zip(words, [packed[start:end] for start, end in pairwise(bounds)]))
+        return [packed[start:end] for start, end in pairwise(bounds)]
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, ID_TYPE)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from orderloom.llm.common.text import strings, whole_text
+from orderloom.llm.common.text import whole_text
 from orderloom.llm.common.tokens import ID_TYPE, Encoder
 from orderloom.llm.common.workers import share
 
@@ -155,7 +155,7 @@ def pack_documents(
         for batch in batches:
             encoder = encoder or Encoder(definition.value)
             doc_ids, texts, partitions = batch.columns
-            encoded = encoder.encode(strings(texts))
+            encoded = encoder.encode(texts)
             for doc_id, partition, ids in zip(doc_ids.to_pylist(), partitions.to_pylist(), encoded):
                 document = Piece(doc_id, len(ids) // _ID_BYTES + 1, 0, ids + separator)
                 yield from ((partition, pieces) for pieces in packer.add(document))

@@ -5,6 +5,7 @@ from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -34,17 +35,23 @@ def ids_of():
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_gives_the_ids_of_the_whole_text(name, monkeypatch):
-    monkeypatch.setattr(tokens, "CACHED_WORDS", 1000)
+    monkeypatch.setattr(tokens, "SLAB_BYTES", 1000)
     rng = random.Random(1)
     texts = ["".join(rng.choices(AWKWARD, k=number % 50)) for number in range(15_000)]
     texts += ["x" * 500, " " * 500 + "y"] * 2
     tokenizer = Tokenizer.from_file(str(tokenizer_path(name)))
-    encoded = tokens.Encoder(tokenizer_path(name).read_text(encoding="utf-8")).encode(texts)
-    for text, ids in zip(texts, encoded, strict=True):
+    encoder = tokens.Encoder(tokenizer_path(name).read_text(encoding="utf-8"))
+    for text, ids in zip(texts, encoder.encode(pa.array(["cut off", *texts])[1:]), strict=True):
         expected = tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(ids, "<u4").tolist() == expected, repr(text)
 
 
+@pytest.mark.parametrize("text", ["", "a", "é", " a"])
+def test_encoder_takes_the_shortest_batches(text, ids_of):
+    (ids,) = tokens.Encoder(tokenizer_path().read_text(encoding="utf-8")).encode(pa.array([text]))
+    assert np.frombuffer(ids, "<u4").tolist() == ids_of(text)[:-1]
+
+
 def packed(lengths, capacity=1024, classes=12, max_slack=16):
     packer = HarmonicPacker(capacity, classes, max_slack)
     documents = (Piece(n, size, 0, bytes(4 * size)) for n, size in enumerate(lengths))
@@ -92,7 +99,8 @@ def test_odd_documents_survive_a_round_trip(frame, ids_of):
     rebuilt = defaultdict(list)
     for piece in sequence_pieces(pack_documents(docs)).orderBy("start").collect():
         rebuilt[piece.doc_id] += np.frombuffer(piece.token_ids, "<u4").tolist()
-    assert rebuilt == {doc_id: ids_of(text) for doc_id, text in texts.items()} | {5: ids_of("a") * 2}
+    assert rebuilt.pop(5) == ids_of("a") * 2
+    assert rebuilt == {doc_id: ids_of(text) for doc_id, text in texts.items()}
 
 
 def test_no_documents_give_no_sequences(frame):
