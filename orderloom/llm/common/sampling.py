@@ -27,11 +27,11 @@ def sample_rows(rows: DataFrame, max_rows: int) -> DataFrame:
     return drawn.orderBy(lot).limit(max_rows)
 
 
-def within_budget(sample: DataFrame, size: Column, budget: int) -> DataFrame:
-    """As many rows of a bounded sample as have a total ``size`` of at most ``budget``."""
-    so_far = Window.orderBy(draw(*sample.columns)).rowsBetween(Window.unboundedPreceding, 0)
-    fitting = sample.where(size <= budget).withColumn("_spent", F.sum(size).over(so_far))
-    return fitting.where(F.col("_spent") <= budget).drop("_spent")
+def within_budget(sample: DataFrame, size: Column, budget: int, *by: str) -> DataFrame:
+    """Rows of a bounded sample, per group, up to the one whose ``size`` uses up the ``budget``."""
+    in_turn = Window.partitionBy(*by).orderBy(draw(*sample.columns))
+    spent = F.zeroifnull(F.sum(size).over(in_turn.rowsBetween(Window.unboundedPreceding, -1)))
+    return sample.withColumn("_spent", spent).where(F.col("_spent") < budget).drop("_spent")
 
 
 def labelled_texts(

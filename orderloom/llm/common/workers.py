@@ -2,12 +2,13 @@
 
 import io
 import zipfile
+from collections.abc import Callable
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
 
 from pyspark import Broadcast
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 
 import orderloom
 from orderloom.sources.files import Folder
@@ -33,3 +34,8 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast a model of bounded size, together with the code that it needs."""
     ship_library(spark)
     return spark.sparkContext.broadcast(model)
+
+
+def once(function: Callable[..., Column]) -> Callable[..., Column]:
+    """A costly UDF that Spark will not run a second time for a filter on its result."""
+    return function.asNondeterministic()

@@ -20,7 +20,7 @@ from orderloom.llm.common.automaton import WindowAutomaton
 from orderloom.llm.common.rows import unwrap_rows, wrap_rows
 from orderloom.llm.common.spans import replace_spans
 from orderloom.llm.common.text import whole_text
-from orderloom.llm.common.workers import share
+from orderloom.llm.common.workers import once, share
 from orderloom.skew.joins import lookup
 from orderloom.sources.scratch import materialize
 
@@ -84,18 +84,17 @@ def _scan(segments: DataFrame, earlier: Column) -> Column:
         ]
         return pa.array(found, _MATCHES)
 
-    # Otherwise a filter on the result would be given a second scan of its own.
-    return benchmark_matches.asNondeterministic()(F.col("text").cast("binary"), earlier)
+    return once(benchmark_matches)(F.col("text").cast("binary"), earlier)
 
 
 def _segments(items: DataFrame, min_words: int, min_coverage: float, stride: int) -> DataFrame:
     """The items' normalised words, cut so that every window lies whole in one segment."""
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    size = F.size("words")
+    words, size = F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0), F.size("words")
     window = F.least(F.lit(min_words), F.ceil(F.round(size * min_coverage, 9))).cast("int")
     segment = F.slice("words", F.col("first"), F.col("window") + stride - 1)
     return (
-        items.select("item_id", F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0).alias("words"))
+        items.select("item_id", words.alias("words"))
         .where(size > 0)
         .withColumn("window", F.greatest(window, F.lit(1)))
         .withColumn("first", F.explode(F.expr(f"sequence(1, size(words) - window + 1, {stride})")))

@@ -4,13 +4,23 @@ The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embed
 ``<table>.parquet``. Where an operator's output is bulky, these queries report digests of it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import named
+from orderloom.llm.common.markov import RandomnessModel
 from orderloom.llm.decontamination import find_benchmark_passages
+from orderloom.llm.embedding_dedup import embedding_groups
+from orderloom.llm.language import identify_languages, train_language_model
+from orderloom.llm.learning.additive import AdditiveModel
 from orderloom.llm.packing import pack_documents, sequence_pieces
+from orderloom.llm.quality import score_quality, train_quality_model
+from orderloom.llm.secret_scan import RANDOM, RULES, find_secrets, labelled_samples
 from orderloom.llm.simhash import fingerprint_hex, simhash_groups
+from orderloom.llm.toxicity import score_toxicity, train_toxicity_model
+
+MIN_QUALITY = 0.3
+MIN_TOXICITY = 0.7
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -54,3 +64,65 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
             contaminated=F.col("n_hit") > 0,
         ),
     )
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links of cosine 0.93 or more within its label, and whether it is kept."""
+    groups = embedding_groups(read_table(spark, folder, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's findings as ``kind:start:end``, with counts and a digest of the rules'."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = find_secrets(docs, RandomnessModel.train(labelled_samples(docs)))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(texts, ",")
+
+    by_rule = F.filter("secrets", lambda span: span["kind"] != RANDOM)
+    return found.select(
+        "doc_id",
+        *(count(rule.kind).alias(f"n_{rule.kind}") for rule in RULES),
+        *named(base_sha256=F.sha2(listed(by_rule), 256), spans=listed(F.col("secrets"))),
+    )
+
+
+def in_fold(folds: int, fold: int) -> Column:
+    """Whether a ``doc_id`` is in the fold that is held out from a model's training."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", *named(held_out=held_out, score="score", predicted=predicted))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, learnt from two thirds of the labels."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(3, 1)
+    model = train_toxicity_model(docs, read_table(spark, folder, "labels").where(~held_out))
+    return _verdicts(score_toxicity(docs, model), held_out, MIN_TOXICITY)
+
+
+def quality_model(spark: SparkSession, folder: str) -> AdditiveModel:
+    """The quality model of a corpus, learnt from four fifths of its labels."""
+    labels = read_table(spark, folder, "labels").where(~in_fold(5, 0))
+    return train_quality_model(read_table(spark, folder, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality by ``quality_model``."""
+    scored = score_quality(read_table(spark, folder, "documents"), quality_model(spark, folder))
+    return _verdicts(scored, in_fold(5, 0), MIN_QUALITY)
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learnt from a sample of four fifths of the documents."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(5, 0)
+    identified = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -61,7 +61,7 @@ def test_samples_are_bounded_and_independent_of_partitioning(spark):
     samples = [sample_rows(spark.range(5000, numPartitions=n), 100) for n in (1, 7)]
     assert len(set(samples[0].collect())) == 100
     assert set(samples[0].collect()) == set(samples[1].collect())
-    assert within_budget(samples[0], F.lit(10), 255).count() == 25
+    assert [within_budget(samples[0], F.lit(10), n).count() for n in (1, 250, 251)] == [1, 25, 26]
 
 
 def test_only_usable_labels_are_sampled(frame):

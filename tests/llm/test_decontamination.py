@@ -59,9 +59,9 @@ def test_results_do_not_depend_on_how_the_benchmark_is_divided(frame, coverage,
 
 def test_odd_rows(frame):
     filler = prose(random.Random(2), 200_000)
-    items = [(9, QUESTION), (9, QUESTION), (10, QUESTION), (None, "Ünnamed item"), (1, None), (2, "?")]
+    items = [(n, QUESTION) for n in (9, 9, 10)] + [(None, "Ünnamed item"), (1, None), (2, "?")]
     texts = [(1, None), (2, ""), (3, f"😀 {filler} {QUESTION.upper()}"), (4, "ÜNNAMED-item")]
-    rows = [(*row, "kept", "replaced") for row in [*texts, (5, "ünnamed item"), (5, "ünnamed item")]]
+    rows = [(*row, "kept", "replaced") for row in texts + [(5, "ünnamed item")] * 2]
     docs = frame(rows, "doc_id long, text string, found string, n_hit string")
     found = find_benchmark_passages(docs, frame(items, ITEMS)).orderBy("doc_id").collect()
     assert [(row.found, row.n_words, row.n_hit, row.item_ids) for row in found] == [

@@ -7,7 +7,7 @@ from orderloom.llm import queries
 from tests.comparing import DEFINITIONS, assert_same_rows
 
 
-@pytest.mark.parametrize("name", ["benchmark_overlap"])
+@pytest.mark.parametrize("name", ["benchmark_overlap", "embedding_components"])
 def test_query_matches_its_definition(spark, corpus, name):
     with duckdb.connect() as connection:
         for table in ("documents", "benchmark", "embeddings"):
