@@ -4,33 +4,38 @@ Spark's JSON functions forgive a lot: single quotes, NaN, text after the value,
 an array was asked for. A label must not be printed from such input, so it counts as malformed.
 """
 
+from secrets import token_hex
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderloom.functions.columns import ColumnOrName
+from orderloom.functions.columns import ColumnOrName, let
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
+# Keys that no text can know, and so none can forge the end of the envelope around it.
+_BODY, _END = token_hex(8), token_hex(8)
 
 
 def parse_strict(text: ColumnOrName, schema: str) -> Column:
     """The text's value if it is exactly one JSON value that fits ``schema``, else null."""
     # Inside an envelope the parser has to read past the value, so it meets whatever follows.
+    # Text that breaks out either adds an entry to the envelope's map or loses the last one.
     envelope = F.from_json(
-        F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}')),
-        f"body array<{schema}>, closed boolean, error string",
+        F.concat(F.lit(f'{{"{_BODY}":{{"{_BODY}":['), text, F.lit(f'],"{_END}":[]}}}}')),
+        f"`{_BODY}` map<string, array<{schema}>>, error string",
         _STRICT,
     )
 
     def unwrap(parsed: Column) -> Column:
-        sound = parsed["closed"] & parsed["error"].isNull() & (F.size(parsed["body"]) == 1)
-        return F.when(sound, parsed["body"][0])
+        entries = parsed[_BODY]
+        is_intact = parsed["error"].isNull() & (F.size(entries) == 2) & entries[_END].isNotNull()
+        return F.when(is_intact & (F.size(entries[_BODY]) == 1), entries[_BODY][0])
 
-    # As a lambda's argument the envelope is parsed once, wherever the optimizer moves it.
-    return F.transform(F.array(envelope), unwrap)[0]
+    return let(envelope, unwrap)
 
 
 def is_json(text: ColumnOrName) -> Column:

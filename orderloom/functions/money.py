@@ -60,12 +60,14 @@ def prorate(amount: Column, weight: Column, total_weight: Column) -> Column:
     Decimal division would round once here and again to cents, which can be a cent off. Instead
     six places are computed exactly, and a 5 in the seventh stands for whatever remains. Adding
     other amounts of six places and rounding then gives what the exact fraction would give.
+    A result of 10**23 or more does not fit, and fails the query.
     """
     total = F.nullif(total_weight, F.lit(0))
     scaled = (amount * 1_000_000).cast("decimal(28,0)") * weight
-    millionths = F.call_function("div", scaled, total).cast("decimal(19,0)")
-    rest = (F.signum(scaled % total) * F.signum(total) / 2).cast("decimal(1,1)")
-    return (millionths + rest) * F.expr("0.000001")
+    remainder = scaled % total
+    millionths = ((scaled - remainder) / total).cast("decimal(29,0)")
+    rest = (F.signum(remainder) * F.signum(total) / 2).cast("decimal(1,1)")
+    return ((millionths + rest) * F.expr("0.000001")).cast("decimal(30,7)")
 
 
 def floor_share(cents: Column, weight: Column, total_weight: Column) -> Column:

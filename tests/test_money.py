@@ -5,20 +5,33 @@ import random
 from decimal import Decimal
 from fractions import Fraction
 
+import pytest
+from pyspark.errors import ArithmeticException
+
 from orderloom.functions.money import FEES
 from orderloom.plans.sales.amounts import fee_allocation_cents, line_net_sales
+from orderloom.plans.sales.listing import sales_list_orders
 
 
 def write_orders(tenant, orders):
     """A tenant of orders given as (fees, [(price, quantity), ...])."""
-    headers = [{"salesorder_id": n, **fees} for n, (fees, _) in enumerate(orders)]
+    sale = {"is_paid": True, "transaction_date": "2024-06-01", "location_id": 1}
+    headers = [
+        {"salesorder_id": n, "salesorder_no": str(n), **sale, **fees}
+        for n, (fees, _) in enumerate(orders)
+    ]
     lines = [
         {"salesorder_id": n, "price": price, "qty_in_base": qty, "disc_amount": 0, "tax_amount": 0}
         for n, (_, order_lines) in enumerate(orders)
         for price, qty in order_lines
     ]
-    lines = [line | {"salesorder_detail_id": n} for n, line in enumerate(lines)]
-    return tenant(salesorder_header=headers, salesorder_detail=lines)
+    lines = [line | {"salesorder_detail_id": n, "item_id": 1} for n, line in enumerate(lines)]
+    return tenant(
+        salesorder_header=headers,
+        salesorder_detail=lines,
+        item=[{"item_id": 1}],
+        master_data=[{"master_id": 1, "kind": "location"}],
+    )
 
 
 def column(rows, name):
@@ -68,6 +81,27 @@ def test_net_sales_is_rounded_from_the_exact_value(spark, tenant):
     assert column(rows, "net_sales") == list(exact_net_sales(orders))
 
 
+def test_net_sales_is_exact_where_a_sale_and_a_return_nearly_cancel(spark, tenant):
+    rng = random.Random(7)
+    orders = [({"add_fee": "100000"}, [("1000000.00", "1"), ("999999.99", "-1")])]
+    for _ in range(300):
+        price, fee, gap = (Decimal(rng.randint(1, 10**digits)).scaleb(-2) for digits in (13, 11, 1))
+        orders.append(({"add_fee": rng.choice([fee, -fee])}, [(price, "1"), (price + gap, "-1")]))
+    folder, expected = write_orders(tenant, orders), list(exact_net_sales(orders))
+    assert expected[0] == Decimal("10000001000000.00")
+    assert column(line_net_sales(spark, folder), "net_sales") == expected
+    assert sorted(row.net_sales for row in sales_list_orders(spark, folder).collect()) == sorted(
+        expected
+    )
+
+
+def test_net_sales_beyond_any_decimal_fails_instead_of_wrapping(spark, tenant):
+    huge = "9999999999999999"
+    orders = [({"add_fee": "100000000"}, [(f"{huge}.99", "1"), (f"{huge}.98", "-1")])]
+    with pytest.raises(ArithmeticException):
+        line_net_sales(spark, write_orders(tenant, orders)).collect()
+
+
 def test_unknown_discount_empties_net_sales_but_not_the_line_total(spark, tenant):
     line = {"salesorder_id": 1, "price": "2.50", "qty_in_base": 1, "tax_amount": 0}
     folder = tenant(
