@@ -11,12 +11,13 @@ from orderloom.functions.columns import named
 from orderloom.functions.payment import is_cash_on_delivery
 from orderloom.functions.times import utc_instant
 from orderloom.models.features import fit_on_traits, log_band, traits
-from orderloom.sources.scratch import materialize, scratch_scope
+from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Source, Tables
 
-# The precision of the normal prior on every coefficient. It keeps a small store's few orders
-# from earning it an effect of its own.
-PRIOR_PRECISION = 8.0
+# A trait's rate is shrunk as if it also had this many average orders.
+PRIOR_ORDERS = 50.0
+# The precision of the normal prior on the regression's coefficients.
+PRIOR_PRECISION = 0.05
 
 
 def cancel_risk_model(
@@ -25,8 +26,7 @@ def cancel_risk_model(
     """Learn from the orders before ``cutoff``, and give each later one its ``risk``."""
     orders = _predictors(Tables.open(spark, source).salesorder_header)
     is_past = F.col("transaction_date") < utc_instant(cutoff)
-    with scratch_scope(spark):
-        score = _fit(orders.where(is_past))
+    score = _fit(orders.where(is_past))
     return score(orders.where(~is_past)).select("salesorder_id", "cancelled", "risk")
 
 
@@ -70,5 +70,5 @@ def _fit(orders: DataFrame) -> Callable[[DataFrame], DataFrame]:
         regParam=PRIOR_PRECISION / (order_count * base_rate * (1 - base_rate)),
         tol=1e-3,
     )
-    model = fit_on_traits(centred(cells), ["value"], regression)
-    return lambda rows: model.transform(centred(rows))
+    score = fit_on_traits(centred(cells), ["value"], regression, PRIOR_ORDERS)
+    return lambda rows: score(centred(rows))

@@ -1,19 +1,18 @@
 """Turning order attributes into feature vectors."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml import Estimator, Pipeline
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import ColumnOrName, column
+from orderloom.skew.joins import lookup
+from orderloom.sources.scratch import materialize
 
 BANDS_PER_LOG_UNIT = 4
 
-# The size of a model. Rarer traits get no coefficient and are scored like unseen ones.
-MAX_TRAITS = 1000
-
 
 def log_band(amount: ColumnOrName) -> Column:
     """The logarithm of an amount in steps of about 28%; 0 for null and for amounts below 1.
@@ -26,16 +25,44 @@ def log_band(amount: ColumnOrName) -> Column:
 
 def traits(**categories: ColumnOrName) -> Column:
     """An order's categories as texts such as 'store=12'. A null value is a trait of its own."""
-    return F.array(
+    return F.struct(
         [
-            F.concat_ws("=", F.lit(name), column(value).cast("string"))
+            F.concat_ws("=", F.lit(name), column(value).cast("string")).alias(name)
             for name, value in categories.items()
         ]
     )
 
 
-def fit_on_traits(cells: DataFrame, numbers: Sequence[str], regression: Estimator) -> PipelineModel:
-    """Fit a regression on the column ``traits``, one coefficient each, and on ``numbers``."""
-    indicators = CountVectorizer(inputCol="traits", outputCol="indicators", vocabSize=MAX_TRAITS)
-    features = VectorAssembler(inputCols=["indicators", *numbers], outputCol="features")
-    return Pipeline(stages=[indicators, features, regression]).fit(cells)
+def fit_on_traits(
+    cells: DataFrame, numbers: Sequence[str], regression: Estimator, prior_orders: float
+) -> Callable[[DataFrame], DataFrame]:
+    """Fit a regression on cells of ``count`` orders with a mean ``label``, and return its scorer.
+
+    Every trait, however rare, gets an effect: how far its orders' label lies from the mean,
+    shrunk as if it also had ``prior_orders`` average ones. The effects stay in a table, and the
+    regression only weighs the categories against each other and against the ``numbers``. While
+    it is fitted, a cell is left out of its own effects, which would otherwise give its label away.
+    """
+    (mean,) = cells.agg(F.expr("sum(label * count) / sum(count)")).first()
+    cells = cells.withColumn("excess", (F.col("label") - mean) * F.col("count"))
+    categories = cells.schema["traits"].dataType.names
+    totals = materialize(
+        cells.withColumn("trait", F.explode(F.array("traits.*")))
+        .groupBy("trait")
+        .agg(F.expr("struct(sum(excess) AS excess, sum(count) AS count) AS total"))
+    )
+
+    def with_effects(rows: DataFrame, own_excess: Column, own_count: Column) -> DataFrame:
+        effect = (F.col("total.excess") - own_excess) / (
+            F.col("total.count") - own_count + prior_orders
+        )
+        for name in categories:
+            rows = lookup(rows.withColumn("trait", F.col("traits")[name]), totals, "trait")
+            rows = rows.withColumn(f"{name}_effect", F.zeroifnull(effect)).drop("trait", "total")
+        return rows
+
+    inputs = [*(f"{name}_effect" for name in categories), *numbers]
+    stages = [VectorAssembler(inputCols=inputs, outputCol="features"), regression]
+    training = materialize(with_effects(cells, F.col("excess"), F.col("count")))
+    model = Pipeline(stages=stages).fit(training)
+    return lambda rows: model.transform(with_effects(rows, F.lit(0), F.lit(0)))

@@ -14,8 +14,10 @@ from orderloom.plans.fulfilment.timing import shipped_orders
 from orderloom.sources.scratch import materialize, materialize_counting
 from orderloom.sources.tables import Source, Tables
 
-# A trait's effect is shrunk as if it also had about this many average orders.
+# A trait's effect is shrunk as if it also had this many average orders.
 PRIOR_ORDERS = 2.0
+# The penalty on the regression's coefficients, against the summed squared error.
+RIDGE_PENALTY = 0.1
 
 
 def ship_time_model(
@@ -33,12 +35,12 @@ def ship_time_model(
         cells = (
             orders.where(is_past)
             .groupBy("traits", "size")
-            .agg(*named(label=F.avg(F.log1p("hours")), orders=F.count("*")))
+            .agg(*named(label=F.avg(F.log1p("hours")), count=F.count("*")))
         )
         regression = LinearRegression(
-            weightCol="orders", regParam=PRIOR_ORDERS / past_count, standardization=False
+            weightCol="count", regParam=RIDGE_PENALTY / past_count, standardization=False
         )
-        scored = fit_on_traits(materialize(cells), ["size"], regression).transform(scored)
+        scored = fit_on_traits(materialize(cells), ["size"], regression, PRIOR_ORDERS)(scored)
     else:
         scored = scored.withColumn("prediction", F.lit(0.0))
     return scored.selectExpr(

@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import utc_day
@@ -12,9 +12,12 @@ from orderloom.operators.master import entries
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Source, Tables
 
-# A day's weight halves with this age. Days beyond the oldest age count as if they had that age.
+# A day's weight halves with this age.
 HALF_LIFE_DAYS = 60
-OLDEST_AGE_DAYS = 730
+# After a longer run of days without any order, the shop is taken to have been closed, not idle.
+LONGEST_LULL_DAYS = 28
+# Where all past orders together weigh less than this, there is nothing to forecast from.
+NEGLIGIBLE_WEIGHT = 1e-3
 
 RIDGE_PENALTY = 0.01
 
@@ -34,7 +37,7 @@ def order_volume_forecast(
         .groupBy("location_id", utc_day("transaction_date").alias("day"))
         .count()
     )
-    horizon = _days(first_day, first_day + timedelta(days=days - 1))
+    horizon = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days=days - 1)))
     wanted = entries(tables.master_data, "location").withColumn("day", F.explode(horizon))
     forecast = _predict(wanted, volumes.where(F.col("day") < first_day), first_day)
     return forecast.join(volumes, ["location_id", "day"], "left").selectExpr(
@@ -46,16 +49,14 @@ def _predict(wanted: DataFrame, history: DataFrame, today: date) -> DataFrame:
     """Add ``predicted_count`` to the wanted warehouses and days."""
     weight = F.pow(F.lit(0.5), _age(today) / HALF_LIFE_DAYS)
     recent_orders = F.sum(weight * F.col("count"))
-    opening_day, all_recent_orders = history.agg(F.min("day"), recent_orders).first()
-    if opening_day is None:
+    (all_recent_orders,) = history.agg(F.zeroifnull(recent_orders)).first()
+    if all_recent_orders < NEGLIGIBLE_WEIGHT:
         return wanted.withColumn("predicted_count", F.lit(0.0))
 
-    calendar = history.sparkSession.tvf.explode(_days(opening_day, today - timedelta(days=1)))
-    totals = history.groupBy("day").agg(F.sum("count").alias("label"))
-    training = calendar.toDF("day").join(totals, "day", "left").fillna(0)
+    training = _open_days(history, today).withColumn("weight", weight).where("weight > 0")
     model = GeneralizedLinearRegression(
         family="poisson", weightCol="weight", regParam=RIDGE_PENALTY, tol=1e-4
-    ).fit(_with_calendar_features(materialize(training.withColumn("weight", weight)), today))
+    ).fit(_with_calendar_features(materialize(training), today))
 
     shares = history.groupBy("location_id").agg((recent_orders / all_recent_orders).alias("share"))
     return (
@@ -65,6 +66,26 @@ def _predict(wanted: DataFrame, history: DataFrame, today: date) -> DataFrame:
     )
 
 
+def _open_days(history: DataFrame, today: date) -> DataFrame:
+    """Each day with orders and each empty day of a lull, with its total as ``label``.
+
+    A long gap is left out, so that the years after one mistyped date do not look like a time
+    without demand. The empty days up to ``today`` always count.
+    """
+    following = F.lead("day").over(Window.orderBy("day"))
+    last_day = (
+        F.when(following.isNull(), F.lit(today - timedelta(days=1)))
+        .when(F.date_diff(following, "day") <= LONGEST_LULL_DAYS + 1, F.date_sub(following, 1))
+        .otherwise(F.col("day"))
+    )
+    totals = history.groupBy("day").agg(F.sum("count").alias("orders"))
+    return (
+        totals.withColumn("last_day", last_day)
+        .selectExpr("orders", "posexplode(sequence(day, last_day)) AS (days_after, day)")
+        .selectExpr("day", "IF(days_after = 0, orders, 0) AS label")
+    )
+
+
 def _with_calendar_features(days: DataFrame, today: date) -> DataFrame:
     features = {f"is_weekday_{n}": F.expr(f"weekday(day) = {n}") for n in range(1, 7)}
     features["is_double_date"] = F.expr("dayofmonth(day) = month(day)")
@@ -74,8 +95,4 @@ def _with_calendar_features(days: DataFrame, today: date) -> DataFrame:
 
 
 def _age(today: date) -> Column:
-    return F.least(F.date_diff(F.lit(today), "day"), F.lit(OLDEST_AGE_DAYS))
-
-
-def _days(first: date, last: date) -> Column:
-    return F.sequence(F.lit(first), F.lit(last))
+    return F.date_diff(F.lit(today), "day")

@@ -104,12 +104,32 @@ def test_ship_time_beats_the_median(spark, data_dir, sample):
     assert error <= 0.85 * (median - scored.actual_hours).abs().mean()
 
 
-def test_forecast_beats_the_recent_mean(spark, data_dir):
+def test_the_rarest_of_many_stores_moves_its_own_risk(spark, tenant):
+    def order(store, day, cancelled):
+        return {"store_id": store, "transaction_date": day, "is_canceled": cancelled}
+
+    orders = [
+        order(store, "2024-06-01", store % 4 == 0) | {"sub_total": 10**size}
+        for store in range(1, 1500)
+        for size in (1, 2, 3)
+    ]
+    orders += [order(0, "2024-06-01", True), *(order(s, "2024-11-01", None) for s in (0, -1))]
+    folder = tenant(salesorder_header=[o | {"salesorder_id": n} for n, o in enumerate(orders)])
+    rarest, unseen = sorted(cancel_risk_model(spark, folder).collect())
+    assert rarest.risk > 1.2 * unseen.risk
+
+
+@pytest.mark.parametrize("mistyped", [None, "0001-01-02", "1024-06-01", "1970-01-01"])
+def test_forecast_beats_the_recent_mean(spark, data_dir, mistyped):
     folder = data_dir / "sf0.1"
+    tables = Tables.open(spark, folder)
+    stray = spark.range(1).select(F.lit(mistyped).cast("timestamp").alias("transaction_date"))
+    headers = tables.salesorder_header.unionByName(stray, allowMissingColumns=True)
+    tables = tables.replace(salesorder_header=headers)
     orders = run_sql("SELECT location_id, transaction_date FROM salesorder_header", folder)
     orders = orders.drop_null().to_pandas()
     recent = orders[orders.transaction_date.between(at("2024-11-06"), at("2024-12-04"), "left")]
-    days = order_volume_forecast(spark, folder).toArrow().to_pandas()
+    days = order_volume_forecast(spark, tables).toArrow().to_pandas()
     later = orders[orders.transaction_date.between(at("2024-12-04"), at("2025-01-01"), "left")]
     assert days.actual_count.sum() == later.location_id.isin(days.location_id).sum()
     recent_mean = days.location_id.map(recent.location_id.value_counts() / 28)
