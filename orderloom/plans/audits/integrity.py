@@ -62,12 +62,15 @@ def unmapped_channel_statuses(spark: SparkSession, source: Source) -> DataFrame:
 def duplicate_orders(spark: SparkSession, source: Source) -> DataFrame:
     """The orders that were imported again, each with the first import, ``original_id``.
 
-    Two orders are the same if channel, short number, time of sale and total agree. If both
-    count as sales, ``is_counted_twice`` warns that every sales figure includes the copy.
+    Two orders are the same if channel, short number, time of sale and total agree. A missing
+    channel or total agrees with another missing one, but an order without a number or a time
+    is nobody's copy. If both count as sales, ``is_counted_twice`` warns that every sales figure
+    includes the copy.
     """
     tables = Tables.open(spark, source)
     identity = ["source", "order_no", "transaction_date", "grand_total"]
-    orders = with_channel_status(tables.salesorder_header, tables.master_data).withColumns(
+    orders = tables.salesorder_header.dropna(subset=["salesorder_no", "transaction_date"])
+    orders = with_channel_status(orders, tables.master_data).withColumns(
         {"order_no": order_no(), "sold_id": F.when(is_sold(), F.col("salesorder_id"))}
     )
     repeated = (
@@ -82,7 +85,7 @@ def duplicate_orders(spark: SparkSession, source: Source) -> DataFrame:
         .where("imports > 1")
     )
     return (
-        skew_join(orders, repeated, identity)
+        skew_join(orders, repeated, identity, null_safe=True)
         .where("salesorder_id > original_id")
         .selectExpr(
             "salesorder_id",
