@@ -1,13 +1,15 @@
 """The reports as plain SQL, for reading what they mean and for testing that they do it.
 
 A ``.sql`` file beside a report's code states its result in DuckDB's dialect, over the tenant's
-tables and with no regard for scale. A file may select from other files by their names.
+tables and with no regard for scale. A file may select from other files by their names, and
+a line ``-- reads <file> as <table>`` puts a file's rows in the place of a table throughout.
 """
 
 import re
 from pathlib import Path
 
 _TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+_STAND_IN = re.compile(r"^-- reads (\w+) as (\w+)$", re.MULTILINE)
 
 
 class Definitions:
@@ -25,8 +27,12 @@ class Definitions:
 
     def statement(self, name: str) -> str:
         """One self-contained query, with the files that it uses as common table expressions."""
-        steps = ",\n".join(f"{used} AS (\n{self._texts[used]})" for used in self._in_order(name))
-        return f"WITH {steps}\nSELECT * FROM {name}"
+        files, steps = self._in_order(name), {}
+        for stand_in, table in _STAND_IN.findall("".join(self._texts[used] for used in files)):
+            steps |= {stand_in: self._texts[stand_in], table: f"SELECT * FROM {stand_in}"}
+        steps |= {used: self._texts[used] for used in files}
+        listed = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())
+        return f"WITH {listed}\nSELECT * FROM {name}"
 
     def _in_order(self, name: str) -> list[str]:
         used = [other for other in _TABLE_NAME.findall(self._texts[name]) if other in self]

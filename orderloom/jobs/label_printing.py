@@ -1,4 +1,4 @@
-"""Answering print requests: label rows for the sound ones, a quarantine for the others."""
+"""Answering print requests and calls: label rows for the sound ones, a quarantine for the rest."""
 
 import logging
 from collections.abc import Callable
@@ -8,33 +8,27 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.stores import BrandRule
-from orderloom.operators.requests import rejected, with_reject_reason
+from orderloom.operators import requests as printing
 from orderloom.plans.defaults import BRANDS
 from orderloom.plans.labels import merging
 from orderloom.plans.labels.bundled import bundle_labels
 from orderloom.plans.labels.standard import standard_labels
 from orderloom.session import run_together
+from orderloom.skew.joins import prefilter
 from orderloom.sources.scratch import materialize, scratch_folder
 from orderloom.sources.stored import StoredTable
 from orderloom.sources.tables import Source, Tables
 
 log = logging.getLogger(__name__)
 
+Layout = Callable[[Tables, DataFrame], DataFrame]
+
 
 def label_request_rejects(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Quarantine the requests with a malformed record list or an unknown order, and return them."""
-    tables = Tables.open(spark, source)
-    orders = tables.salesorder_header.select("salesorder_id")
-    rejects = rejected(with_reject_reason(tables.label_request, orders))
-    path = output or scratch_folder(spark, "label-quarantine")
-    table = StoredTable(spark, path)
-    seen = Observation()
-    table.replace(rejects.observe(seen, F.count("*").alias("rows")))
-    if seen.get["rows"]:
-        log.warning("%d print requests were rejected, see %s", seen.get["rows"], path)
-    return table.read()
+    return _quarantine(printing.rejected(_checked_requests(Tables.open(spark, source))), output)
 
 
 def shipping_label(
@@ -44,7 +38,7 @@ def shipping_label(
     quarantine: str | None = None,
     key_prefix: str = "",
 ) -> DataFrame:
-    """Label rows in the standard layout, sorted by request and order number.
+    """Label rows in the standard layout, each request's together and sorted by order number.
 
     Without ``requests``, all of the tenant's logged requests are answered.
     """
@@ -59,27 +53,68 @@ def shipping_label_bundle(
     quarantine: str | None = None,
     brands: BrandRule = BRANDS,
 ) -> DataFrame:
-    """Label rows with bundles expanded into components, sorted by request and order number.
+    """Label rows with bundles expanded, each request's together and sorted by order number.
 
     Without ``requests``, all of the tenant's logged requests are answered.
     """
     return _answer(spark, source, requests, quarantine, partial(bundle_labels, brands=brands))
 
 
+def print_call_labels(
+    spark: SparkSession,
+    source: Source,
+    calls: DataFrame | None = None,
+    quarantine: str | None = None,
+    layout: Layout = standard_labels,
+) -> DataFrame:
+    """Label rows for calls that send a list of order ids and one list of records for them all.
+
+    Each call's rows come together, sorted by order number. A record goes to the order that it
+    names. Unknown orders are skipped, and a call with a malformed list goes into quarantine
+    whole. Without ``calls``, all of the tenant's logged calls are answered.
+    """
+    tables = Tables.open(spark, source)
+    if calls is not None:
+        tables = tables.replace(print_call=calls)
+    tables.check(spark, "print_call", *merging.INPUTS)
+    checked = materialize(printing.checked_calls(tables.print_call.drop("called_at").distinct()))
+    _, labels = run_together(
+        spark,
+        lambda: _quarantine(printing.rejected(checked, ["call_id"]), quarantine),
+        lambda: layout(tables, materialize(printing.call_records(checked))),
+    )
+    return labels.withColumnRenamed("request_id", "call_id")
+
+
+def _checked_requests(tables: Tables) -> DataFrame:
+    orders = prefilter(tables.salesorder_header, tables.label_request, "salesorder_id")
+    return printing.checked_requests(tables.label_request, orders.select("salesorder_id"))
+
+
+def _quarantine(rejects: DataFrame, output: str | None) -> DataFrame:
+    path = output or scratch_folder(rejects.sparkSession, "label-quarantine")
+    table = StoredTable(rejects.sparkSession, path)
+    seen = Observation()
+    table.replace(rejects.observe(seen, F.count("*").alias("rows")))
+    if seen.get["rows"]:
+        log.warning("%d print requests were rejected, see %s", seen.get["rows"], path)
+    return table.read()
+
+
 def _answer(
     spark: SparkSession,
     source: Source,
     requests: DataFrame | None,
     quarantine: str | None,
-    layout: Callable[[Tables, DataFrame], DataFrame],
+    layout: Layout,
 ) -> DataFrame:
     tables = Tables.open(spark, source)
     if requests is not None:
         tables = tables.replace(label_request=materialize(requests))
-    tables.check(spark, "label_request", *merging.INPUTS)
+    checked = materialize(_checked_requests(tables.check(spark, "label_request", *merging.INPUTS)))
     _, labels = run_together(
         spark,
-        lambda: label_request_rejects(spark, tables, quarantine),
-        lambda: layout(tables, tables.label_request),
+        lambda: _quarantine(printing.rejected(checked), quarantine),
+        lambda: layout(tables, printing.request_records(checked)),
     )
     return labels

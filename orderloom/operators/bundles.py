@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.columns import named
 from orderloom.functions.items import component_quantity, variant_label
-from orderloom.skew.joins import expand_join, skew_join
+from orderloom.skew.joins import expand_join, is_small, lookup, skew_join
+from orderloom.sources.scratch import materialize
 
 
 def components(items: DataFrame, bills: DataFrame) -> DataFrame:
@@ -44,13 +45,23 @@ def rows_per_line(items: DataFrame, bills: DataFrame) -> DataFrame:
     )
 
 
+def catalogue(items: DataFrame, bills: DataFrame) -> DataFrame:
+    """Every item with its ``variant``, repeated per component."""
+    return with_components(items.withColumn("variant", variant_label()), items, bills)
+
+
 def expand_lines(lines: DataFrame, items: DataFrame, bills: DataFrame) -> DataFrame:
     """The lines whose item exists, with the item's columns, repeated per component.
 
     The catalogue is expanded first, so that the much larger lines are joined only once.
     """
-    catalogue = with_components(items.withColumn("variant", variant_label()), items, bills)
-    return skew_join(lines, catalogue, "item_id")
+    return skew_join(lines, catalogue(items, bills), "item_id")
+
+
+def expand_lines_once(lines: DataFrame, stored_catalogue: DataFrame) -> DataFrame:
+    """``expand_lines`` for several readers, with at most one shuffle of the lines among them."""
+    expanded = lookup(lines, stored_catalogue, "item_id", "inner")
+    return expanded if is_small(stored_catalogue) else materialize(expanded)
 
 
 def stock_units(lines: DataFrame, items: DataFrame, bills: DataFrame) -> DataFrame:

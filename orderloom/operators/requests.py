@@ -1,10 +1,12 @@
-"""Print requests and the JSON records that come with them."""
+"""Print requests, print calls and the JSON records that come with them."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.json_text import is_json, parse_strict
-from orderloom.skew.joins import skew_join
+from orderloom.skew.joins import expand_join, skew_join
 
 REQUEST_KEY = ["request_id", "salesorder_id"]
 
@@ -40,45 +42,46 @@ def record_order_id(record: Column) -> Column:
     return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("bigint"))
 
 
-def requests_of_call(order_ids: DataFrame, records: str | None, request_id: int = 1) -> DataFrame:
-    """The request rows of a call that sends one JSON list of ``records`` for all its orders.
+def distinct_requests(requests: DataFrame) -> DataFrame:
+    """Each request row once. Rows with the same request and order are redeliveries."""
+    return requests.select(*REQUEST_KEY, "label_list").distinct()
 
-    Each order gets the records that name it. If the list is malformed, every order gets it
-    unchanged, so that the whole call is rejected and nothing is printed with data missing.
-    """
-    call = order_ids.sparkSession.range(1).select(F.lit(records).cast("string").alias("label_list"))
-    lists = (
-        call.select(F.explode(record_list()).alias("record"))
-        .groupBy(record_order_id(F.col("record")).alias("salesorder_id"))
-        .agg(F.to_json(F.sort_array(F.collect_list("record"))).alias("label_list"))
-    )
-    if_malformed = call.where(record_list().isNull()).scalar()
+
+def checked_requests(requests: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each request row once, with its ``records``, its ``reason`` and the columns of ``orders``."""
+    known = orders.withColumn("is_known", F.lit(True))
+    requests = skew_join(distinct_requests(requests), known, "salesorder_id", "left")
+    return _checked(requests, F.when(F.isnull("is_known"), "unknown_order")).drop("is_known")
+
+
+def checked_calls(calls: DataFrame) -> DataFrame:
+    """Distinct print calls with their ``records`` and their ``reason``."""
+    return _checked(calls, F.lit(None))
+
+
+def _checked(rows: DataFrame, other_reason: Column) -> DataFrame:
+    """Parse each list once. A row that can be printed has no ``reason``, and sheds its text."""
+    unreadable = F.expr("label_list IS NOT NULL AND records IS NULL")
+    flaw = F.when(is_json("label_list"), "bad_shape").otherwise("bad_json")
     return (
-        order_ids.selectExpr("bigint(salesorder_id) AS salesorder_id")
-        .distinct()
-        .join(lists, "salesorder_id", "left")
-        .select(
-            F.lit(request_id).cast("bigint").alias("request_id"),
-            "salesorder_id",
-            F.current_timestamp().alias("requested_at"),
-            F.coalesce("label_list", if_malformed).alias("label_list"),
-        )
+        rows.withColumn("records", record_list())
+        .withColumn("reason", F.when(unreadable, flaw).otherwise(other_reason))
+        .withColumn("label_list", F.expr("IF(reason IS NULL, NULL, label_list)"))
     )
 
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """Each request row once. Rows with the same request and order are redeliveries."""
-    return requests.select(*REQUEST_KEY, "label_list").distinct()
+def rejected(checked: DataFrame, key: Sequence[str] = REQUEST_KEY) -> DataFrame:
+    """The checked requests or calls that have a ``reason``, as they go into quarantine."""
+    return checked.where("reason IS NOT NULL").select(*key, "reason", "label_list")
 
 
 def request_records(requests: DataFrame) -> DataFrame:
-    """One row per ``record``, numbered in ``record_no``, of the requests with a sound list.
+    """One row per ``record``, numbered in ``record_no``, of the requests with sound ``records``.
 
     A request with a null or empty list keeps one row, without a record.
     """
     return (
-        requests.withColumn("records", record_list())
-        .select(
+        requests.select(
             *REQUEST_KEY,
             F.expr("label_list IS NULL OR records IS NOT NULL AS is_sound"),
             F.posexplode_outer("records").alias("position", "record"),
@@ -89,17 +92,14 @@ def request_records(requests: DataFrame) -> DataFrame:
     )
 
 
-def with_reject_reason(requests: DataFrame, orders: DataFrame) -> DataFrame:
-    """Add ``reason``, null for a request that can be printed, and the columns of ``orders``."""
-    known = orders.withColumn("is_known", F.lit(True))
-    unreadable = F.col("label_list").isNotNull() & record_list().isNull()
-    flaw = F.when(is_json("label_list"), "bad_shape").otherwise("bad_json")
-    reason = F.when(unreadable, flaw).when(F.col("is_known").isNull(), "unknown_order")
-    checked = skew_join(requests, known, "salesorder_id", "left").withColumn("reason", reason)
-    return checked.drop("is_known")
-
-
-def rejected(checked: DataFrame) -> DataFrame:
-    """The checked requests that have a ``reason``, each once, as they go into quarantine."""
-    rejects = checked.where("reason IS NOT NULL")
-    return rejects.select(*REQUEST_KEY, "reason", "label_list").distinct()
+def call_records(checked: DataFrame) -> DataFrame:
+    """The sound calls in the shape of ``request_records``: each order with the records naming it."""
+    calls = checked.where("reason IS NULL").withColumnRenamed("call_id", "request_id")
+    order_ids = F.array_distinct(F.array_compact("order_ids"))
+    orders = calls.select("request_id", F.explode(order_ids).alias("salesorder_id"))
+    records = (
+        calls.select("request_id", F.posexplode("records").alias("position", "record"))
+        .withColumn("salesorder_id", record_order_id(F.col("record")))
+        .selectExpr(*REQUEST_KEY, "position + 1 AS record_no", "record")
+    )
+    return expand_join(orders, records, REQUEST_KEY)

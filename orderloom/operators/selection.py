@@ -1,15 +1,16 @@
 """Which orders and invoices a report covers."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import utc_instant
 from orderloom.operators.master import entries, with_channel_status
-from orderloom.skew.joins import is_small, lookup, skew_join
+from orderloom.skew.joins import lookup, skew_join
 
 
 @dataclass(frozen=True)
@@ -32,13 +33,19 @@ class Scope:
         if utc_instant(self.date_from) > utc_instant(self.date_to):
             raise ValueError(f"the period starts on {self.date_from}, after {self.date_to}")
 
-    def describe(self) -> str:
-        """The scope in words, the same for any two scopes that select the same rows."""
-        locations = "all" if self.location_ids is None else sorted(set(self.location_ids))
-        return (
-            f"{utc_instant(self.date_from)} to {utc_instant(self.date_to)}, warehouses {locations},"
-            f" channel {self.retention_source} for {self.retention_days} days before {self.as_of}"
-        )
+    def to_record(self) -> dict:
+        """The scope as JSON values, the same for any two scopes that select the same rows."""
+        return vars(self) | {
+            "date_from": str(utc_instant(self.date_from)),
+            "date_to": str(utc_instant(self.date_to)),
+            "as_of": str(self.as_of),
+            "location_ids": None if self.location_ids is None else sorted(set(self.location_ids)),
+        }
+
+    @classmethod
+    def from_record(cls, record: Mapping) -> Self:
+        period = {end: datetime.fromisoformat(record[end]) for end in ("date_from", "date_to")}
+        return cls(**{**record, **period, "as_of": date.fromisoformat(record["as_of"])})
 
 
 def is_sold() -> Column:
@@ -58,19 +65,6 @@ def within_period(documents: DataFrame, scope: Scope) -> DataFrame:
     return documents.where(F.col("transaction_date").between(*period))
 
 
-def id_range_of_period(documents: DataFrame, key: str, scope: Scope) -> Column:
-    """A condition on ``key`` that all documents of the period meet.
-
-    Lines and log rows carry no date of sale, but ids rise with time. With this condition their
-    scans skip the files of other periods; where ids do not rise it merely skips nothing. For a
-    small tenant it is not worth finding out.
-    """
-    if is_small(documents):
-        return F.lit(True)
-    first, last = within_period(documents, scope).agg(F.min(key), F.max(key)).first()
-    return F.col(key).between(F.lit(first), F.lit(last))
-
-
 def within_scope(documents: DataFrame, master: DataFrame, scope: Scope) -> DataFrame:
     """The orders or invoices of the scope's period and warehouses."""
     dated = within_period(documents, scope)
@@ -79,16 +73,16 @@ def within_scope(documents: DataFrame, master: DataFrame, scope: Scope) -> DataF
     return dated.where(F.col("location_id").isin(list(scope.location_ids)))
 
 
-def within_retention(orders: DataFrame, scope: Scope) -> DataFrame:
-    """Drop the limited channel's orders that are too old. Written to reach the file scan."""
+def is_retained(scope: Scope) -> Column:
+    """False for the limited channel's orders that are too old. Written to reach the file scan."""
     oldest = utc_instant(scope.as_of) - timedelta(days=scope.retention_days)
     limited = F.col("source").eqNullSafe(scope.retention_source)
-    return orders.where(~limited | (F.col("transaction_date") >= oldest))
+    return ~limited | (F.col("transaction_date") >= oldest)
 
 
 def reportable(orders: DataFrame, master: DataFrame, scope: Scope) -> DataFrame:
     """The sold orders that a report of this scope may show."""
-    return sold_orders(within_scope(within_retention(orders, scope), master, scope), master)
+    return sold_orders(within_scope(orders.where(is_retained(scope)), master, scope), master)
 
 
 def direct_lines(invoice_lines: DataFrame) -> DataFrame:

@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.columns import named, sum_or_zero, wide
 from orderloom.functions.times import utc_day
-from orderloom.operators.bundles import stock_units
+from orderloom.operators.bundles import components, stock_units
+from orderloom.operators.master import entries
 from orderloom.operators.selection import sold_orders
+from orderloom.skew.fanout import fanout_join
 from orderloom.skew.groups import Groups
 from orderloom.skew.joins import skew_join
+from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Source, Tables
 
 
@@ -71,3 +74,36 @@ def stock_shortfalls(spark: SparkSession, source: Source) -> DataFrame:
         )
         .where("shortfall_count > 0")
     )
+
+
+def bundle_availability(spark: SparkSession, source: Source) -> DataFrame:
+    """How many of each bundle every warehouse can assemble, and the component that limits it.
+
+    Each bundle sees the warehouse's whole stock, in which a shortfall counts as none. Of equally
+    scarce components the lowest id limits; ``short_count`` is how many allow no bundle at all.
+    """
+    tables = Tables.open(spark, source)
+    needs = materialize(
+        components(tables.item, tables.bom_composition)
+        .groupBy("item_id", "item_id_bundle")
+        .agg(F.sum("component_qty").alias("need"))
+        .where("need > 0")
+    )
+    shelf = ["location_id", "item_id_bundle"]
+    stocks = tables.item_movement.withColumnRenamed("item_id", "item_id_bundle").groupBy(shelf)
+    warehouses = entries(tables.master_data, "location")
+    everywhere = [rows.withColumn("scope", F.lit("all")) for rows in (needs, warehouses)]
+    wanted = fanout_join(*everywhere, ["scope"])
+    stock = F.greatest("stock", F.lit(0))
+    return (
+        skew_join(wanted, stocks.agg(F.sum("qty").alias("stock")), shelf, "left")
+        .withColumn("allows", wide((stock - stock % F.col("need")) / F.col("need"), 0))
+        .groupBy("location_id", "item_id")
+        .agg(
+            *named(
+                available_qty=F.min("allows"),
+                limiting_item_id=F.min_by("item_id_bundle", F.struct("allows", "item_id_bundle")),
+                short_count=F.count_if(F.col("allows") == 0),
+            )
+        )
+    )

@@ -7,8 +7,9 @@ from orderloom.functions.columns import named, sum_or_zero
 from orderloom.operators.bundles import stock_units
 from orderloom.operators.master import with_name
 from orderloom.operators.picking import line_picks, order_picks, picks_of_known_lines
-from orderloom.skew.groups import Groups, sampled_sizes
+from orderloom.skew.groups import Groups
 from orderloom.skew.joins import skew_join
+from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Source, Tables
 
 
@@ -43,9 +44,8 @@ def pick_wave_sheet(spark: SparkSession, source: Source) -> DataFrame:
         .agg(*named(qty=sum_or_zero("unit_qty", 8), order_count=F.count_distinct("salesorder_id")))
         .withColumn("has_no_bin", F.isnull("bin_final_code"))
     )
-    sheet = ["picklist_id"]
     return (
-        Groups.split(stops, sheet, sampled_sizes(tables.picklist_detail, sheet))
+        Groups.split(materialize(stops), ["picklist_id"])
         .number(["has_no_bin", "bin_final_code", "item_id"], "stop_no")
         .rows()
         .select("picklist_id", "stop_no", "bin_final_code", "item_id", "qty", "order_count")

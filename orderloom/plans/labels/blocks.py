@@ -15,12 +15,12 @@ from orderloom.functions.shipping import full_address, instant_flag
 from orderloom.operators import requests
 from orderloom.operators.master import entries
 from orderloom.plans.defaults import BRANDS
-from orderloom.skew.joins import lookup, skew_join
+from orderloom.skew.joins import lookup
 from orderloom.sources.tables import Source, Tables
 
 
 def with_contact(orders: DataFrame, contacts: DataFrame) -> DataFrame:
-    return skew_join(orders, contacts.drop("phone"), "contact_id", "left")
+    return lookup(orders, contacts, "contact_id").drop("phone")
 
 
 def with_extra_info(orders: DataFrame, key_prefix: str = "") -> DataFrame:
@@ -121,7 +121,7 @@ def label_records(spark: SparkSession, source: Source) -> DataFrame:
     """The JSON records sent with the print requests, as typed rows."""
     sent = requests.distinct_requests(Tables.open(spark, source).label_request)
     return (
-        requests.request_records(sent)
+        requests.request_records(sent.withColumn("records", requests.record_list()))
         .where("record_no IS NOT NULL")
         .select(
             *requests.REQUEST_KEY,

@@ -6,13 +6,17 @@ from pyspark.sql import functions as F
 from orderloom.functions import items, payment, shipping, text
 from orderloom.functions.columns import named, wide
 from orderloom.functions.stores import BrandRule
-from orderloom.operators.bundles import with_components
+from orderloom.operators.bundles import expand_lines_once, with_components
 from orderloom.operators.picking import order_picks, picks_of_known_lines, with_pick_date
 from orderloom.plans.defaults import BRANDS
 from orderloom.plans.labels import merging
 from orderloom.plans.labels.blocks import printable_items
+from orderloom.plans.labels.workload import Workload
+from orderloom.session import run_together
+from orderloom.skew.fanout import Tiles
 from orderloom.skew.groups import Groups
-from orderloom.skew.joins import expand_join, prefilter, skew_join
+from orderloom.skew.joins import cut_down, expand_join, prefilter
+from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Tables
 
 # The columns that the bundle label template expects, in its order.
@@ -35,8 +39,8 @@ _ROW_KEY = ["line", "tracking", "district_code", "texts", "head", "component"]
 _SUMS = ["qty_in_base", "berat", "qty_bundle"]
 
 
-def bundle_labels(tables: Tables, requests: DataFrame, brands: BrandRule = BRANDS) -> DataFrame:
-    """The label rows of all sound requests, sorted by request and order number.
+def bundle_labels(tables: Tables, records: DataFrame, brands: BrandRule = BRANDS) -> DataFrame:
+    """The label rows for stored ``request_records``, each request's together and in order.
 
     A line counts once per record of the request and once per picklist of its whole order, and
     only lines of equal quantity merge. A bundle's components share its ``row_number``. The two
@@ -44,19 +48,22 @@ def bundle_labels(tables: Tables, requests: DataFrame, brands: BrandRule = BRAND
     table does not repeat them.
     """
     all_lines = tables.salesorder_detail
-    tables = merging.cut_to_requests(tables, requests)
-    picks = prefilter(tables.picklist_detail, requests, "salesorder_id")
-    lines = _lines(tables, picks_of_known_lines(picks, all_lines))
-    district = ("district_cd", "record.city_code", "record.district_code")
-    rows = merging.requested_rows(requests, lines, _heads(tables)).withColumns(
+    tables = merging.cut_to_requests(tables, records)
+    picks = cut_down(tables.picklist_detail, records, "salesorder_id")
+    lines, heads = run_together(
+        records.sparkSession, lambda: _component_lines(tables), lambda: _heads(tables)
+    )
+    workload = Workload.measure(tables.salesorder_header, records, lines, picks)
+    picks = picks_of_known_lines(picks, prefilter(all_lines, picks, "salesorder_detail_id"))
+    lines = _per_picklist(lines, picks, workload.picklist_tiles)
+    district = ("head.district_cd", "record.city_code", "record.district_code")
+    rows = workload.record_tiles.join(records, lines, heads).withColumns(
         {
             "tracking": shipping.tracking(header_first=True),
             "district_code": shipping.district_label(*district),
         }
     )
-    sizes = merging.label_sizes(tables, requests, picks, F.expr("lines * greatest(picklists, 1D)"))
-    labels = Groups.split(rows, merging.LABEL, sizes)
-    labels = merging.merge_rows(labels, _ROW_KEY, RECORD_TEXTS, sums=_SUMS)
+    labels = merging.merge_rows(workload.labels(rows), _ROW_KEY, RECORD_TEXTS, sums=_SUMS)
     is_first_of_code = F.expr("previous IS NULL OR previous.item_code IS DISTINCT FROM item_code")
     printed = {
         "logo_store": brands.brand("store_name"),
@@ -66,8 +73,8 @@ def bundle_labels(tables: Tables, requests: DataFrame, brands: BrandRule = BRAND
         "is_bundle": items.bundle_flag(),
         "sum_qty": items.packed_quantity(),
     }
-    rows = merging.in_print_order(tables, _numbered(labels), _ROW_KEY).select("*", "component.*")
-    return rows.withColumns(printed).select(COLUMNS)
+    rows = workload.sort(merging.flattened(tables, _numbered(labels)), _ROW_KEY)
+    return rows.select("*", "component.*").withColumns(printed).select(COLUMNS)
 
 
 def _numbered(labels: Groups) -> Groups:
@@ -95,9 +102,11 @@ def _heads(tables: Tables) -> DataFrame:
         "is_dropshipper",
         text.or_empty("dropshipper").alias("dropshipper"),
     )
+    orders = tables.salesorder_header
+    named_picklists = orders.withColumnRenamed("picked_in", "picklist_id")
     return merging.order_heads(
         tables,
-        with_pick_date(tables.salesorder_header, tables.picklist_detail),
+        with_pick_date(orders, prefilter(tables.picklist_detail, named_picklists, "picklist_id")),
         "pick_date",
         *named(
             **payment.bundle_layout_amounts(),
@@ -107,10 +116,18 @@ def _heads(tables: Tables) -> DataFrame:
     )
 
 
-def _lines(tables: Tables, picks: DataFrame) -> DataFrame:
-    catalogue = printable_items(tables.item, tables.master_data)
-    catalogue = with_components(catalogue, tables.item, tables.bom_composition)
-    lines = expand_join(tables.salesorder_detail, order_picks(picks), "salesorder_id")
+def _component_lines(tables: Tables) -> DataFrame:
+    """The printable lines with their items, repeated per component."""
+    lines = tables.salesorder_detail
+    sold = lines.withColumnRenamed("item_id", "bundle_item_id")
+    bills = cut_down(tables.bom_composition, sold, "bundle_item_id")
+    used = cut_down(tables.item, lines.select("item_id").union(bills.select("item_id")), "item_id")
+    catalogue = with_components(printable_items(used, tables.master_data), used, bills)
+    return expand_lines_once(lines, materialize(catalogue.drop("variation_values")))
+
+
+def _per_picklist(lines: DataFrame, picks: DataFrame, tiles: Tiles) -> DataFrame:
+    lines = expand_join(lines, order_picks(picks), "salesorder_id", tiles.join)
     line = F.struct(
         "item_code",
         "item_id",
@@ -125,8 +142,10 @@ def _lines(tables: Tables, picks: DataFrame) -> DataFrame:
     component = F.struct(
         "bom_composition_id", "item_code_bundle", "item_name_bundle", "variant_bundle"
     )
-    return skew_join(lines, catalogue, "item_id").select(
+    return lines.select(
         "salesorder_id",
+        "salesorder_detail_id",
+        "picklist_id",
         "tracking_no",
         "ticket_no",
         "qty_in_base",

@@ -14,15 +14,12 @@ from orderloom.functions import payment, text
 from orderloom.functions.columns import named
 from orderloom.functions.shipping import full_address
 from orderloom.operators.master import entries, with_channel_name
-from orderloom.operators.requests import REQUEST_KEY, distinct_requests, request_records
 from orderloom.plans.labels.blocks import senders, with_contact
+from orderloom.plans.labels.workload import LABEL
 from orderloom.skew.groups import Groups
-from orderloom.skew.joins import is_worth_prefiltering, lookup, prefilter, skew_join
-from orderloom.sources.scratch import materialize
+from orderloom.skew.joins import cut_down, is_worth_prefiltering, lookup
 from orderloom.sources.tables import Tables
 
-LABEL = ["request_id", "order_no"]
-
 # The tables that both layouts read, besides the requests.
 INPUTS = (
     "salesorder_header",
@@ -34,23 +31,23 @@ INPUTS = (
 )
 
 
-def cut_to_requests(tables: Tables, requests: DataFrame) -> Tables:
+def cut_to_requests(tables: Tables, records: DataFrame) -> Tables:
     """For a few requests to a large tenant, just their orders, lines and contacts.
 
     The large tables are then scanned once and never shuffled.
     """
-    if not is_worth_prefiltering(tables.salesorder_header, requests):
+    if not is_worth_prefiltering(tables.salesorder_header, records, "salesorder_id"):
         return tables
     orders, lines = (
-        materialize(prefilter(table, requests, "salesorder_id"))
+        cut_down(table, records, "salesorder_id")
         for table in (tables.salesorder_header, tables.salesorder_detail)
     )
-    contacts = prefilter(tables.contact, orders, "contact_id")
+    contacts = cut_down(tables.contact, orders, "contact_id")
     return tables.replace(salesorder_header=orders, salesorder_detail=lines, contact=contacts)
 
 
 def order_heads(tables: Tables, orders: DataFrame, *further: Column | str) -> DataFrame:
-    """Add each order's ``order_no`` and a ``head`` of the common and the ``further`` fields."""
+    """Each order's numbers, and a ``head`` of the common and the ``further`` fields."""
     listed = entries(tables.master_data, "store", listed_store_id="master_id")
     orders = lookup(with_contact(orders, tables.contact), listed, "store_id")
     head = F.struct(
@@ -73,30 +70,8 @@ def order_heads(tables: Tables, orders: DataFrame, *further: Column | str) -> Da
         ),
         *further,
     )
-    return orders.withColumns({"order_no": text.order_no(), "head": head})
-
-
-def requested_rows(requests: DataFrame, lines: DataFrame, heads: DataFrame) -> DataFrame:
-    """One row per request, record and line. The wide heads come last and are shuffled least."""
-    records = request_records(distinct_requests(requests))
-    return skew_join(skew_join(records, lines, "salesorder_id"), heads, "salesorder_id")
-
-
-def label_sizes(
-    tables: Tables, requests: DataFrame, picks: DataFrame, rows_per_order: Column
-) -> DataFrame:
-    """The labels' ``rows``, estimated from each order's number of ``lines`` and ``picklists``."""
-    picklists = picks.select("salesorder_id", "picklist_id").distinct()
-    counts = (
-        tables.salesorder_detail.select("salesorder_id")
-        .unionByName(picklists, allowMissingColumns=True)
-        .groupBy("salesorder_id")
-        .agg(*named(lines=F.count_if(F.isnull("picklist_id")), picklists=F.count("picklist_id")))
-    )
-    orders = tables.salesorder_header.join(counts, "salesorder_id").select(
-        "salesorder_id", *named(order_no=text.order_no(), rows=rows_per_order)
-    )
-    return skew_join(requests.select(REQUEST_KEY), orders, "salesorder_id")
+    described = named(order_no=text.order_no(), head=head)
+    return orders.select("salesorder_id", "tracking_number", *described)
 
 
 def merge_rows(
@@ -105,8 +80,6 @@ def merge_rows(
     """Merge each label's rows that are equal in ``row_key``, and add up their ``sums``.
 
     ``record_texts`` maps printed names to record fields; each shows its lowest spelling.
-    Ordinary labels are shuffled once, into ranges of labels. Merging, numbering and the final
-    order then all follow from one sort within these ranges.
     """
     folded = [F.lower(f"record.{field}").alias(name) for name, field in record_texts.items()]
     shown = [F.min(f"record.{field}").alias(name) for name, field in record_texts.items()]
@@ -118,14 +91,12 @@ def merge_rows(
             .agg(*shown, *[F.sum(name).alias(name) for name in sums])
         )
 
-    return labels.map(ordinary=lambda rows: merge(rows.repartitionByRange(*LABEL)), hot=merge)
+    return labels.map(merge, merge)
 
 
-def in_print_order(
-    tables: Tables, labels: Groups, row_key: Sequence[str], key_prefix: str = ""
-) -> DataFrame:
-    """The rows as flat columns with their store and channel, by label and ``row_key``."""
+def flattened(tables: Tables, labels: Groups, key_prefix: str = "") -> DataFrame:
+    """The rows as flat columns, with their store and channel."""
     rows = labels.rows().select("*", "head.*", "line.*")
     rows = lookup(rows, senders(tables.master_data, key_prefix), "store_id")
     rows = with_channel_name(rows, tables.master_data)
-    return rows.withColumnRenamed("channel_name", "source_name").orderBy(*LABEL, *row_key)
+    return rows.withColumnRenamed("channel_name", "source_name")

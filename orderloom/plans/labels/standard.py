@@ -9,8 +9,9 @@ from orderloom.functions.items import line_weight
 from orderloom.operators.picking import line_picks
 from orderloom.plans.labels import merging
 from orderloom.plans.labels.blocks import printable_items, with_extra_info
-from orderloom.skew.groups import Groups
-from orderloom.skew.joins import expand_join, prefilter, skew_join
+from orderloom.plans.labels.workload import Workload
+from orderloom.session import run_together
+from orderloom.skew.joins import cut_down, expand_join, skew_join
 from orderloom.sources.tables import Tables
 
 # The columns that the standard label template expects, in its order.
@@ -35,18 +36,24 @@ _ROW_KEY = ["line", "texts", "head"]
 _LINE_ID = "salesorder_detail_id"
 
 
-def standard_labels(tables: Tables, requests: DataFrame, key_prefix: str = "") -> DataFrame:
-    """The label rows of all sound requests, sorted by request and order number.
+def standard_labels(tables: Tables, records: DataFrame, key_prefix: str = "") -> DataFrame:
+    """The label rows for stored ``request_records``, each request's together and in order.
 
     A line counts once per record of the request and once per picklist that it is on.
     ``key_prefix`` is what a marketplace puts before its own keys in the JSON of orders and
     stores.
     """
-    tables = merging.cut_to_requests(tables, requests)
-    picks = prefilter(tables.picklist_detail, tables.salesorder_detail, _LINE_ID)
-    rows = merging.requested_rows(requests, _lines(tables, picks), _heads(tables, key_prefix))
-    sizes = merging.label_sizes(tables, requests, picks, F.expr("lines + picklists"))
-    labels = Groups.split(rows, merging.LABEL, sizes)
+    tables = merging.cut_to_requests(tables, records)
+    details = tables.salesorder_detail
+    picks = cut_down(tables.picklist_detail, details, _LINE_ID)
+    picked_lines = details.select("salesorder_id").union(picks.select("salesorder_id"))
+    workload, lines, heads = run_together(
+        records.sparkSession,
+        lambda: Workload.measure(tables.salesorder_header, records, picked_lines),
+        lambda: _lines(tables, picks),
+        lambda: _heads(tables, key_prefix),
+    )
+    labels = workload.labels(workload.record_tiles.join(records, lines, heads))
     labels = merging.merge_rows(labels, _ROW_KEY, RECORD_TEXTS, sums=["qty_in_base", "berat"])
     labels = labels.number(_ROW_KEY, "row_number")
     printed = {
@@ -57,7 +64,7 @@ def standard_labels(tables: Tables, requests: DataFrame, key_prefix: str = "") -
         "is_instant": shipping.instant_flag(),
         "store_logo": text.or_empty("store_logo"),
     }
-    rows = merging.in_print_order(tables, labels, _ROW_KEY, key_prefix)
+    rows = workload.sort(merging.flattened(tables, labels, key_prefix), _ROW_KEY)
     return rows.withColumns(printed).select(COLUMNS)
 
 
@@ -86,7 +93,8 @@ def _lines(tables: Tables, picks: DataFrame) -> DataFrame:
     picks = line_picks(picks, tables.master_data).drop("salesorder_id")
     # Ids are never null. Saying so lets the picked and the unpicked lines share one shuffle.
     lines = expand_join(tables.salesorder_detail.where(F.isnotnull(_LINE_ID)), picks, _LINE_ID)
-    lines = skew_join(lines, printable_items(tables.item, tables.master_data), "item_id")
+    items = cut_down(tables.item, tables.salesorder_detail, "item_id")
+    lines = skew_join(lines, printable_items(items, tables.master_data), "item_id")
     line = F.struct(
         "item_code",
         "item_name",
@@ -98,4 +106,5 @@ def _lines(tables: Tables, picks: DataFrame) -> DataFrame:
         "shipper",
         shipping.tracking(header_first=False).alias("tracking"),
     )
-    return lines.select("salesorder_id", "qty_in_base", *named(line=line, berat=line_weight()))
+    ids = ["salesorder_id", _LINE_ID, "picklist_id"]
+    return lines.select(*ids, "qty_in_base", *named(line=line, berat=line_weight()))

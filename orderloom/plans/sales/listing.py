@@ -10,6 +10,8 @@ rows, by document number. And ``sub_total``, ``cogs`` and ``gross_profit`` belon
 document but stand on each of its rows.
 """
 
+from collections.abc import Callable
+from functools import partial, reduce
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,13 +21,15 @@ from orderloom.functions import money
 from orderloom.functions.text import yes_no
 from orderloom.operators import selection
 from orderloom.operators.allocation import with_allocation
-from orderloom.operators.bundles import expand_lines, rows_per_line
+from orderloom.operators.bundles import catalogue, expand_lines_once
 from orderloom.operators.costs import ledger_costs
 from orderloom.operators.master import with_channel_name, with_name
 from orderloom.operators.milestones import with_milestones
 from orderloom.operators.selection import Scope
 from orderloom.plans.defaults import SCOPE
-from orderloom.skew.joins import repeat_rows, skew_join
+from orderloom.session import run_together
+from orderloom.skew.joins import is_small, lookup, prefilter, repeat_rows, skew_join
+from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Source, Tables
 
 # The list's columns in order, with the headings under which its users know them.
@@ -75,7 +79,7 @@ POSITIONAL_SHIFT = {
     "item_name_bundle": "item_name",
 }
 
-_INPUTS = (
+INPUTS = (
     "salesorder_header",
     "salesorder_detail",
     "salesorder_status",
@@ -101,37 +105,39 @@ _HEADER_COLUMNS = (
     *money.FEES,
 )
 _LINE_COLUMNS = ("item_id", "price", "qty_in_base", "disc_amount", "tax_amount")
+_ITEM_COLUMNS = ("item_id", "variant", *POSITIONAL_SHIFT)
 _DOCUMENT = ["doc_id", "is_invoice"]
 _NUMBER = ["doc_no", "is_invoice"]
 
 
 class _Sales(NamedTuple):
-    """Orders or invoices in the shape that both share."""
+    """Orders or invoices in the shape that both share. ``headers`` are documents before joins."""
 
     documents: DataFrame
     lines: DataFrame
+    headers: DataFrame
 
     def union(self, other: Self) -> Self:
-        return _Sales(self.documents.unionByName(other.documents), self.lines.union(other.lines))
+        return _Sales(*map(DataFrame.unionByName, self, other))
+
+
+_Half = Callable[[Tables, Scope], _Sales]
 
 
 def sales_list_rows(spark: SparkSession, source: Source, scope: Scope = SCOPE) -> DataFrame:
     """The whole list: order lines and direct invoice lines."""
-    tables = Tables.open(spark, source).check(spark, *_INPUTS)
-    sales = _order_half(tables, scope).union(_invoice_half(tables, scope))
-    return _list_rows(tables, sales).select(*HEADINGS)
+    tables = Tables.open(spark, source).check(spark, *INPUTS)
+    return _list_rows(spark, tables, scope, _order_half, _invoice_half).select(*HEADINGS)
 
 
 def sales_list_orders(spark: SparkSession, source: Source, scope: Scope = SCOPE) -> DataFrame:
     """The order half of the list: the lines of paid, uncancelled orders in scope."""
-    tables = Tables.open(spark, source)
-    return _list_rows(tables, _order_half(tables, scope)).select(*HEADINGS)
+    return _list_rows(spark, Tables.open(spark, source), scope, _order_half).select(*HEADINGS)
 
 
 def sales_list_invoices(spark: SparkSession, source: Source, scope: Scope = SCOPE) -> DataFrame:
     """The invoice half of the list: the invoice lines in scope that come from no order."""
-    tables = Tables.open(spark, source)
-    return _list_rows(tables, _invoice_half(tables, scope)).select(*HEADINGS)
+    return _list_rows(spark, Tables.open(spark, source), scope, _invoice_half).select(*HEADINGS)
 
 
 def sales_list_positional(spark: SparkSession, source: Source, scope: Scope = SCOPE) -> DataFrame:
@@ -140,15 +146,11 @@ def sales_list_positional(spark: SparkSession, source: Source, scope: Scope = SC
     On invoice rows five item columns are shifted, and the milestones are those of whichever
     order happens to have the invoice's id. Amounts are the same as in the regular list.
     """
-    tables = Tables.open(spark, source).check(spark, *_INPUTS)
-    invoices, lines = _invoice_half(tables, scope)
-    invoices = with_milestones(
-        invoices.drop(*_MILESTONES), tables.salesorder_status, *_MILESTONES, on="doc_id"
-    )
+    tables = Tables.open(spark, source).check(spark, *INPUTS)
     shifted = {
         name: F.expr(f"IF(is_invoice, {shown}, {name})") for name, shown in POSITIONAL_SHIFT.items()
     }
-    rows = _list_rows(tables, _order_half(tables, scope).union(_Sales(invoices, lines)))
+    rows = _list_rows(spark, tables, scope, _order_half, _legacy_invoice_half)
     return rows.withColumns(shifted).select(*HEADINGS)
 
 
@@ -157,40 +159,76 @@ def with_headings(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed(HEADINGS)
 
 
+def _in_scope(documents: DataFrame, key: str, *details: DataFrame) -> list[DataFrame]:
+    """The documents, and tables of their details without most rows of other documents.
+
+    Lines and log rows carry no date of sale, but ids rise with time. Their scans get the range
+    of the documents' ids, and so skip the files of other periods. The documents are stored, which
+    tells later joins whether they are few. For a small tenant none of this is worth a job.
+    """
+    if all(map(is_small, details)):
+        return [documents, *details]
+    documents = materialize(documents)
+    in_range = F.col(key).between(*map(F.lit, documents.agg(F.min(key), F.max(key)).first()))
+    return [documents, *(prefilter(table.where(in_range), documents, key) for table in details)]
+
+
 def _order_half(tables: Tables, scope: Scope) -> _Sales:
-    in_period = selection.id_range_of_period(tables.salesorder_header, "salesorder_id", scope)
-    orders = selection.reportable(tables.salesorder_header, tables.master_data, scope)
-    orders = with_milestones(orders, tables.salesorder_status.where(in_period), *_MILESTONES)
-    key = ("salesorder_id AS doc_id", "false AS is_invoice")
-    progress = (*_MILESTONES, "status_mp", "wms_status")
+    described = (*_HEADER_COLUMNS, "status_mp", "wms_status")
+    orders = selection.reportable(tables.salesorder_header, tables.master_data, scope).selectExpr(
+        "salesorder_id", "false AS is_invoice", "salesorder_no AS doc_no", *described
+    )
+    orders, lines, log = _in_scope(
+        orders, "salesorder_id", tables.salesorder_detail, tables.salesorder_status
+    )
     return _Sales(
-        orders.selectExpr(*key, "salesorder_no AS doc_no", *_HEADER_COLUMNS, *progress),
-        tables.salesorder_detail.where(in_period).selectExpr(*key, *_LINE_COLUMNS),
+        with_milestones(orders, log, *_MILESTONES).withColumnRenamed("salesorder_id", "doc_id"),
+        lines.selectExpr("salesorder_id AS doc_id", "false AS is_invoice", *_LINE_COLUMNS),
+        orders.select("doc_no", *_HEADER_COLUMNS),
     )
 
 
 def _invoice_half(tables: Tables, scope: Scope) -> _Sales:
-    in_period = selection.id_range_of_period(tables.invoice_header, "invoice_id", scope)
-    invoices = selection.within_scope(tables.invoice_header, tables.master_data, scope)
-    key = ("invoice_id AS doc_id", "true AS is_invoice")
+    invoices = selection.within_scope(tables.invoice_header, tables.master_data, scope).selectExpr(
+        "invoice_id", "true AS is_invoice", "invoice_no AS doc_no", *_HEADER_COLUMNS
+    )
+    lines = selection.direct_lines(tables.invoice_detail)
+    invoices, lines = _in_scope(invoices, "invoice_id", lines)
     no_progress = [f"timestamp(NULL) AS {name}" for name in _MILESTONES]
     no_progress += ["string(NULL) AS status_mp", "string(NULL) AS wms_status"]
-    lines = selection.direct_lines(tables.invoice_detail).where(in_period)
     return _Sales(
-        invoices.selectExpr(*key, "invoice_no AS doc_no", *_HEADER_COLUMNS, *no_progress),
-        lines.selectExpr(*key, *_LINE_COLUMNS),
+        invoices.selectExpr("*", *no_progress).withColumnRenamed("invoice_id", "doc_id"),
+        lines.selectExpr("invoice_id AS doc_id", "true AS is_invoice", *_LINE_COLUMNS),
+        invoices.select("doc_no", *_HEADER_COLUMNS),
     )
 
 
-def _list_rows(tables: Tables, sales: _Sales) -> DataFrame:
-    documents, lines = sales
-    # Spark's size estimate does not see the repetition, so it must not broadcast these rows.
-    numbers = _number_totals(tables, documents, lines).hint("merge")
+def _legacy_invoice_half(tables: Tables, scope: Scope) -> _Sales:
+    half = _invoice_half(tables, scope)
+    invoices, log = half.documents.drop(*_MILESTONES), tables.salesorder_status
+    return half._replace(documents=with_milestones(invoices, log, *_MILESTONES, on="doc_id"))
+
+
+def _list_rows(spark: SparkSession, tables: Tables, scope: Scope, *halves: _Half) -> DataFrame:
+    items, *sales = run_together(
+        spark,
+        lambda: materialize(catalogue(tables.item, tables.bom_composition).select(*_ITEM_COLUMNS)),
+        *(partial(half, tables, scope) for half in halves),
+    )
+    documents, lines, headers = reduce(_Sales.union, sales)
+    lines = expand_lines_once(lines, items)
+
+    def needed(table: DataFrame, key: str, header_key: str) -> DataFrame:
+        return prefilter(table, headers.withColumnRenamed(header_key, key), key)
+
+    numbers = _number_totals(documents, lines, needed(tables.item_movement, "trx_no", "doc_no"))
+    if _order_half in halves:
+        numbers = _per_invoice(numbers, needed(tables.invoice_header, "ref_no", "doc_no"))
     documents = skew_join(documents, numbers, _NUMBER, null_safe=True).withColumns(
         {"cogs": money.rounded_cost(), "gross_profit": money.gross_profit()}
     )
-    documents = skew_join(documents, tables.contact, "contact_id", "left")
-    rows = skew_join(expand_lines(lines, tables.item, tables.bom_composition), documents, _DOCUMENT)
+    documents = lookup(documents, needed(tables.contact, "contact_id", "contact_id"), "contact_id")
+    rows = skew_join(lines, documents, _DOCUMENT)
 
     rows = with_channel_name(rows, tables.master_data)
     for kind in ("store", "location"):
@@ -198,27 +236,27 @@ def _list_rows(tables: Tables, sales: _Sales) -> DataFrame:
     return with_allocation(rows).withColumns(_printed_values())
 
 
-def _number_totals(tables: Tables, documents: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per document number, its ``cost`` and the ``total_gross`` of all its rows in the list.
-
-    An order number's row is repeated per invoice that refers to it, which repeats its lines.
-    """
-    document_gross = (
-        skew_join(lines, rows_per_line(tables.item, tables.bom_composition), "item_id")
-        .groupBy(_DOCUMENT)
-        .agg(F.sum(money.gross() * F.col("rows_per_line")).alias("gross"))
-    )
-    billings = tables.invoice_header.groupBy(F.col("ref_no").alias("doc_no")).count()
-    totals = (
+def _number_totals(documents: DataFrame, lines: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per document number, its ``cost`` and the ``total_gross`` of its lines."""
+    document_gross = lines.groupBy(_DOCUMENT).agg(F.sum(money.gross()).alias("gross"))
+    return (
         documents.join(document_gross, _DOCUMENT)
         .groupBy(_NUMBER)
-        .agg(F.sum("gross").alias("gross"))
-        .join(ledger_costs(tables.item_movement, "doc_no"), "doc_no", "left")
-        .join(billings, "doc_no", "left")
+        .agg(F.sum("gross").alias("total_gross"))
+        .join(ledger_costs(ledger, "doc_no"), "doc_no", "left")
+    )
+
+
+def _per_invoice(numbers: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Repeat an order number's totals per invoice that refers to it, which repeats its lines."""
+    billings = invoices.groupBy(F.col("ref_no").alias("doc_no")).count()
+    totals = (
+        numbers.join(billings, "doc_no", "left")
         .withColumn("copies", F.expr("IF(is_invoice, 1, coalesce(count, 1))"))
-        .selectExpr(*_NUMBER, "cost", "copies", "gross * copies AS total_gross")
+        .selectExpr(*_NUMBER, "cost", "copies", "total_gross * copies AS total_gross")
     )
-    return repeat_rows(totals, "copies", _NUMBER)
+    # Spark's size estimate does not see the repetition, so it must not broadcast these rows.
+    return repeat_rows(totals, "copies", _NUMBER).hint("merge")
 
 
 def _printed_values() -> dict[str, Column]:

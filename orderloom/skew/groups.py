@@ -24,17 +24,17 @@ SAMPLED_ROWS_PER_HOT_GROUP = 100
 Step = Callable[[DataFrame], DataFrame]
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _min_hot_rows(rows: DataFrame) -> int:
+def min_hot_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
 def sampled_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A sample of the keys, each with the number of ``rows`` that it stands for."""
-    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_GROUP / _min_hot_rows(rows))
+    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_GROUP / min_hot_rows(rows))
     return rows.select(*keys).sample(fraction, seed=0).withColumn("rows", F.lit(1 / fraction))
 
 
@@ -43,11 +43,11 @@ def find_hot_keys(sizes: DataFrame, keys: list[str]) -> DataFrame | None:
 
     There are at most two such keys per partition, so they are safe to collect and broadcast.
     """
-    most_keys = 2 * _shuffle_partitions(sizes)
+    most_keys = 2 * shuffle_partitions(sizes)
     largest = (
         sizes.groupingSets([keys, []], *keys)
         .agg(F.sum("rows").alias("rows"), F.grouping_id().alias("is_total"))
-        .where(F.col("rows") >= _min_hot_rows(sizes))
+        .where(F.col("rows") >= min_hot_rows(sizes))
         .orderBy(F.desc("is_total"), F.desc("rows"))
         .limit(most_keys + 1)
         .toArrow()
@@ -131,7 +131,7 @@ class _Scan:
         return self._windowed(rows, self.keys, self.total)
 
     def sliced_groups(self, rows: DataFrame) -> DataFrame:
-        slice_count = _shuffle_partitions(rows)
+        slice_count = shuffle_partitions(rows)
         # Range boundaries come from a sample. Storing the slices fixes them for both readers.
         sliced = checkpoint(
             rows.repartitionByRange(slice_count, *self.keys, *self.order).withColumn(

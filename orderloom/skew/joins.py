@@ -3,11 +3,13 @@
 A join between two frames that are both unique on the key needs none of this.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.sources.scratch import materialize
+
 BROADCAST_LIMIT_SETTING = "spark.orderloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
 PREFILTER_RATIO = 20
@@ -48,7 +50,12 @@ def skew_join(
     )
 
 
-def expand_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
+def expand_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Keys,
+    inner_join: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """A left join in which one key may also hold a large share of the right side.
 
     Spark cannot split the right side of a left join, so the matches come from an inner join
@@ -56,7 +63,8 @@ def expand_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     """
     keys = _as_list(on)
     unmatched = skew_join(left, right.select(keys).distinct(), keys, "left_anti")
-    return skew_join(left, right, keys).unionByName(unmatched, allowMissingColumns=True)
+    matched = inner_join(left, right) if inner_join else skew_join(left, right, keys)
+    return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -91,11 +99,11 @@ def repeat_rows(rows: DataFrame, times: str, keys: Keys) -> DataFrame:
     )
 
 
-def is_worth_prefiltering(table: DataFrame, wanted: DataFrame) -> bool:
-    """Whether ``wanted`` can be broadcast, and ``table`` is many times larger and cannot."""
+def is_worth_prefiltering(table: DataFrame, wanted: DataFrame, key: str) -> bool:
+    """Whether ``wanted`` can be broadcast, and ``table`` cannot and dwarfs the wanted keys."""
     if is_small(table) or not is_small(wanted):
         return False
-    return _estimated_bytes(table) > PREFILTER_RATIO * _estimated_bytes(wanted)
+    return _estimated_bytes(table) > PREFILTER_RATIO * _estimated_bytes(wanted.select(key))
 
 
 def prefilter(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -103,6 +111,12 @@ def prefilter(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     Where that is not worth it, the table is returned whole.
     """
-    if not is_worth_prefiltering(table, wanted):
+    if not is_worth_prefiltering(table, wanted, key):
         return table
     return table.join(F.broadcast(wanted.select(key).distinct()), key, "left_semi")
+
+
+def cut_down(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``prefilter`` with the result stored, for rows that are read again or cut other tables."""
+    cut = prefilter(table, wanted, key)
+    return table if cut is table else materialize(cut)

@@ -1,7 +1,8 @@
 """A tenant read from the nineteen tables of its operational database.
 
-The reports read twelve tables. In the database, picklists and bills of materials have header
-tables of their own, average cost stands apart from the item, and master data is six lists.
+In the database, picklists and bills of materials have header tables of their own, average cost
+stands apart from the item, and master data is six lists. Here they are folded into the tables
+that the reports read, each time one of those is first used.
 """
 
 from collections.abc import Callable
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.skew.joins import skew_join
-from orderloom.sources.schemas import SCHEMAS
+from orderloom.sources.schemas import DATABASE_SCHEMAS, conform_widening
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Tables
 
@@ -24,7 +25,9 @@ MASTER_LISTS = {
     "bin": "bin_id AS master_id, bin_final_code AS name",
     "item_group": "item_group_id AS master_id, package_weight",
     "channel": "channel_id AS master_id, channel_id AS source, channel_name AS name",
-    "channel_status": "0 AS master_id, source, channel_status, status AS name, internal_status",
+    "channel_status": (
+        "channel_status_id AS master_id, source, channel_status, status AS name, internal_status"
+    ),
 }
 
 # Columns that neither the sales list nor the labels read. Where they are absent they are null.
@@ -34,45 +37,44 @@ OPTIONAL_COLUMNS = {
     "picklist_detail": {"picklist_detail_id"},
     "contact": {"phone"},
 }
+# Tables whose own id only settles an order among their rows. Where it is absent, one is made.
+OPTIONALLY_NUMBERED = ("bom_composition", "channel_status")
 
 
 def from_normalized(read: Reader) -> Tables:
     """The tenant whose database tables ``read`` returns by name, from files, a catalog or JDBC.
 
-    Columns are cast to the declared types, since a database may use narrower ones.
+    A column may have a narrower type than the declared one. Any other type, or a missing
+    column, raises ``SchemaError``.
     """
 
-    def folded(table: str) -> DataFrame:
-        rows = _FOLDS[table](read) if table in _FOLDS else read(table)
+    def checked(table: str) -> DataFrame:
+        rows = read(table)
         absent = OPTIONAL_COLUMNS.get(table, set()) - set(rows.columns)
         rows = rows.withColumns({name: F.lit(None) for name in absent})
-        present = [field for field in SCHEMAS[table] if field.name in rows.columns]
-        return rows.select([F.col(field.name).cast(field.dataType) for field in present])
+        if table in OPTIONALLY_NUMBERED and f"{table}_id" not in rows.columns:
+            # Stored, so that a recomputed task cannot hand out other ids.
+            rows = materialize(rows.withColumn(f"{table}_id", F.monotonically_increasing_id()))
+        return conform_widening(rows, table, DATABASE_SCHEMAS[table])
 
-    return Tables(folded)
+    return Tables(lambda table: _FOLDS[table](checked) if table in _FOLDS else checked(table))
 
 
 def _items(read: Reader) -> DataFrame:
-    costs = read("item_qty_cogs").groupBy("item_id").agg(F.sum("average_cost").alias("cost"))
-    return read("item").join(costs, "item_id", "left").withColumn("average_cost", F.col("cost"))
+    # Spark drops a join with an aggregate from the plans that do not read its columns.
+    costs = read("item_qty_cogs").groupBy("item_id")
+    costs = costs.agg(F.sum("average_cost").cast("decimal(18,2)").alias("average_cost"))
+    return read("item").join(costs, "item_id", "left")
 
 
 def _picks(read: Reader) -> DataFrame:
-    picks = read("picklist_detail").withColumn("picklist_id", F.expr("bigint(picklist_id)"))
-    headers = read("picklist_header").selectExpr(
-        "bigint(picklist_id) AS picklist_id", "picklist_no", "created_date AS picklist_date"
-    )
-    return skew_join(picks, headers, "picklist_id", "left")
+    headers = read("picklist_header").withColumnRenamed("created_date", "picklist_date")
+    return skew_join(read("picklist_detail"), headers, "picklist_id", "left")
 
 
 def _bills(read: Reader) -> DataFrame:
-    entries = read("bom_composition").withColumn("bom_id", F.expr("bigint(bom_id)"))
-    if "bom_composition_id" not in entries.columns:
-        # Stored, so that a recomputed task cannot hand out other ids.
-        numbered = entries.withColumn("bom_composition_id", F.monotonically_increasing_id())
-        entries = materialize(numbered)
-    headers = read("bom").selectExpr("bigint(bom_id) AS bom_id", "item_id AS bundle_item_id")
-    return skew_join(entries, headers, "bom_id", "left")
+    headers = read("bom").withColumnRenamed("item_id", "bundle_item_id")
+    return skew_join(read("bom_composition"), headers, "bom_id", "left")
 
 
 def _master_data(read: Reader) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The twelve tables of one tenant, and the check that data really has their shape."""
+"""The tables of one tenant, and the check that data really has their shape."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -143,6 +143,16 @@ SCHEMAS = {
         requested_at=TIME,
         label_list=TEXT,
     ),
+    "print_call": _table(
+        call_id=ID,
+        called_at=TIME,
+        order_ids=T.ArrayType(ID),
+        label_list=TEXT,
+    ),
+    "item_qty_cogs": _table(
+        item_id=ID,
+        average_cost=MONEY,
+    ),
     "item": _table(
         item_id=ID,
         item_code=TEXT,
@@ -189,15 +199,41 @@ SCHEMAS = {
 }
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
+def _without(table: str, *names: str) -> T.StructType:
+    return T.StructType([field for field in SCHEMAS[table] if field.name not in names])
+
+
+# The same data as the operational database holds it.
+DATABASE_SCHEMAS = {
+    **{table: schema for table, schema in SCHEMAS.items() if table != "master_data"},
+    "item": _without("item", "average_cost"),
+    "bom": _table(bom_id=ID, item_id=ID),
+    "bom_composition": _without("bom_composition", "bundle_item_id"),
+    "picklist_header": _table(picklist_id=ID, picklist_no=TEXT, created_date=TIME),
+    "picklist_detail": _without("picklist_detail", "picklist_no", "picklist_date"),
+    "store": _table(
+        store_id=ID, store_name=TEXT, store_phone=TEXT, address=TEXT, logo=JSON_LIST, setting=TEXT
+    ),
+    "location": _table(location_id=ID, location_name=TEXT),
+    "bin": _table(bin_id=ID, bin_final_code=TEXT),
+    "item_group": _table(item_group_id=ID, package_weight=GRAMS),
+    "channel": _table(channel_id=CODE, channel_name=TEXT),
+    "channel_status": _table(
+        channel_status_id=ID, source=CODE, channel_status=TEXT, status=TEXT, internal_status=TEXT
+    ),
+}
+
+
+def conform(rows: DataFrame, table: str, schema: T.StructType | None = None) -> DataFrame:
     """Return the declared columns of ``table``; raise if one is missing or mistyped.
 
     Handing Spark the schema instead would read a missing column as nulls, and a report built
     on those would look fine and be wrong.
     """
+    schema = schema or SCHEMAS[table]
     found = dict(rows.dtypes)
     problems = []
-    for field in SCHEMAS[table]:
+    for field in schema:
         expected = field.dataType.simpleString()
         if field.name not in found:
             problems.append(f"{field.name} is missing")
@@ -205,5 +241,24 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
             problems.append(f"{field.name} is {found[field.name]}, not {expected}")
     if problems:
         raise SchemaError(f"table {table}: {'; '.join(problems)}")
-    declared = SCHEMAS[table].fieldNames()
-    return rows if list(found) == declared else rows.select(declared)
+    return rows if list(found) == schema.names else rows.select(schema.names)
+
+
+def conform_widening(rows: DataFrame, table: str, schema: T.StructType) -> DataFrame:
+    """``conform``, after casting the columns whose every value fits their declared type."""
+    widened = {
+        field.name: F.col(field.name).cast(schema[field.name].dataType)
+        for field in rows.schema
+        if field.name in schema.names and _fits(field.dataType, schema[field.name].dataType)
+    }
+    return conform(rows.withColumns(widened), table, schema)
+
+
+def _fits(found: T.DataType, declared: T.DataType) -> bool:
+    integers = [T.ByteType(), T.ShortType(), CODE, ID]
+    if found in integers and declared in integers:
+        return integers.index(found) < integers.index(declared)
+    if isinstance(found, T.DecimalType) and isinstance(declared, T.DecimalType):
+        more_places = declared.scale - found.scale
+        return found != declared and 0 <= more_places <= declared.precision - found.precision
+    return found == T.NullType()

@@ -38,7 +38,8 @@ class Tables:
         unknown = sorted(frames.keys() - SCHEMAS.keys())
         if unknown:
             raise ValueError(f"no such tables: {', '.join(unknown)}")
-        return Tables(lambda table: frames[table] if table in frames else self[table])
+        known = self._opened | frames
+        return Tables(lambda table: known[table] if table in known else self.read(table))
 
     def check(self, spark: SparkSession, *tables: str) -> Tables:
         """Open and check several tables now, side by side, as listing large ones takes time."""

@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from orderloom.definitions import Definitions
-from orderloom.sources.schemas import SCHEMAS
 
 DEFINITIONS = Definitions()
 
@@ -18,10 +17,9 @@ DEFINITIONS = Definitions()
 def run_sql(statement: str, folder: Path) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in SCHEMAS:
-            path = Path(folder, f"{table}.parquet")
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()
 
 
@@ -65,3 +63,9 @@ def final_plan(rows: DataFrame) -> str:
     """The plan after adaptive execution has run it."""
     rows.toArrow()
     return planned(rows).split("== Initial Plan ==")[0]
+
+
+def files_read(rows: DataFrame) -> int:
+    """How many files are left for a plan's only scan once its partitions are pruned."""
+    scan = rows._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    return scan.selectedPartitions().totalNumberOfFiles()

@@ -296,4 +296,15 @@ def write_messy_tenant(folder: Path, seed: int) -> Path:
     tables["label_request"] = requests + mess.random.choices(requests, k=30)
     mess.random.shuffle(tables["label_request"])
     tables["salesorder_status"] += mess.random.choices(tables["salesorder_status"], k=200)
+    tables["item_qty_cogs"] = rows("item_qty_cogs", items // 2, dict)
+    calls = rows(
+        "print_call",
+        40,
+        lambda: {
+            "called_at": mess.time(),
+            "order_ids": maybe([ref(orders) for _ in range(pick(0, 6))]),
+            "label_list": mess.label_list(key(3)),
+        },
+    )
+    tables["print_call"] = calls + mess.random.choices(calls, k=15)
     return write_tenant(folder, tables)

@@ -3,6 +3,7 @@
 import json
 import random
 from collections import Counter
+from functools import partial
 from itertools import groupby
 
 import pyarrow.parquet as pq
@@ -12,15 +13,16 @@ from orderloom import read_stored
 from orderloom.functions.stores import BrandRule
 from orderloom.jobs.label_printing import (
     label_request_rejects,
+    print_call_labels,
     shipping_label,
     shipping_label_bundle,
 )
-from orderloom.operators.requests import requests_of_call
 from orderloom.plans.labels.blocks import label_records
+from orderloom.plans.labels.standard import standard_labels
 from orderloom.skew.joins import BROADCAST_LIMIT_SETTING
 from orderloom.sources.schemas import SCHEMAS
 from tests.comparing import assert_same_rows, defined
-from tests.tenants import write_tenant
+from tests.tenants import arrow_table, write_tenant
 
 
 def request(request_id, order, label_list):
@@ -139,13 +141,20 @@ def test_bundle_layout_repeats_per_picklist_and_component(spark, shop):
     assert {(row.store_id, row.logo_store) for row in rows} == {(2, "leaf"), (None, "other")}
 
 
+def answer_calls(spark, shop, calls, quarantine=None):
+    sent = [dict(zip(("call_id", "order_ids", "label_list"), call)) for call in calls]
+    frame = spark.createDataFrame(arrow_table("print_call", sent))
+    layout = partial(standard_labels, key_prefix="market_")
+    labels = print_call_labels(spark, shop, frame, quarantine, layout)
+    return labels.withColumnRenamed("call_id", "request_id").collect()
+
+
 def test_print_call_hands_each_order_its_own_records(spark, shop):
     records = [
         {"salesorder_id": "2", "shipping_service": "SameDay"},
         {"salesorder_id": 3, "shipping_service": "Not asked for"},
     ]
-    call = requests_of_call(spark.range(1, 3).toDF("salesorder_id"), json.dumps(records), 8)
-    rows = shipping_label(spark, shop, call, key_prefix="market_").collect()
+    rows = answer_calls(spark, shop, [(8, [1, 2, 2, None, 99], json.dumps(records))])
     assert values(rows, 8, "order_no", "shipping_service", "is_instant", "is_cod_check") == [
         ("1", None, 0, "Yes"),
         ("1", None, 0, "Yes"),
@@ -153,10 +162,12 @@ def test_print_call_hands_each_order_its_own_records(spark, shop):
     ]
 
 
-@pytest.mark.parametrize("records", ['[{"salesorder_id": 1}', None])
-def test_print_call_passes_on_a_list_that_it_cannot_divide(spark, records):
-    call = requests_of_call(spark.range(2).toDF("salesorder_id"), records)
-    assert [row.label_list for row in call.collect()] == [records, records]
+def test_a_malformed_call_is_quarantined_whole_and_stops_no_other(spark, shop, tmp_path):
+    cut_off, twice = '[{"salesorder_id": 1}', json.dumps([{"salesorder_id": 2}] * 2)
+    calls = [(1, [1, 2], cut_off), (2, [2], None), (3, None, twice), (4, [2], twice)]
+    rows = answer_calls(spark, shop, calls * 2, tmp_path)
+    assert sorted((row.request_id, row.qty_in_base) for row in rows) == [(2, 1), (4, 2)]
+    assert read_stored(spark, tmp_path).collect() == [(1, "bad_json", cut_off)]
 
 
 def test_record_ids_must_be_whole_64_bit_numbers(spark, tenant):
@@ -188,12 +199,19 @@ def test_damaged_lists_are_judged_as_a_strict_parser_judges_them(spark, tenant):
         "[ ]",
     ]
     rng = random.Random(3)
-    lists = []
+    breakouts = ['],"x":[', '],"closed":true}', '],"body":[', "]}}", '],"x":[]}}', "],["]
+    lists = [
+        '[{"city_code":"X"}]],"x":[1',
+        '[{"city_code":"Z"}]],"closed":true} garbage',
+        '[1]],"body":[[{"city_code":"Y"}]',
+        '[{}]]},"x":{"y":[[]',
+        *(f"[{{}}]{piece}{rest}" for piece in breakouts for rest in ("", "[]")),
+    ]
     for _ in range(6000):
         text = rng.choice(originals)
         for _ in range(rng.randint(1, 2)):
             cut = rng.randint(0, len(text))
-            piece = rng.choice([*'[]{}",:\\\' \n\t\x000-.e/', "", "", "null", "NaN"])
+            piece = rng.choice([*'[]{}",:\\\' \n\t\x000-.e/', "", "", "null", "NaN", *breakouts])
             text = text[:cut] + piece + text[cut + rng.choice([0, 1, 1, 99]) :]
         lists.append(text)
     folder = tenant(

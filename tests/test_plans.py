@@ -1,16 +1,21 @@
 """What the reports ask Spark to do, apart from their results."""
 
 import re
+from dataclasses import replace
+from datetime import date
+from functools import partial
 
 import pytest
 
 from orderloom import Tables
+from orderloom.jobs.label_printing import shipping_label
+from orderloom.plans.defaults import SCOPE
 from orderloom.plans.fulfilment.progress import ship_deadline_report
-from orderloom.plans.labels.standard import standard_labels
 from orderloom.plans.orders.state import booking_flag, reportable_orders
 from orderloom.plans.sales.listing import sales_list_invoices, sales_list_rows
 from orderloom.plans.sales.summaries import top_items_by_store
 from orderloom.skew.joins import BROADCAST_LIMIT_SETTING
+from orderloom.sources import scratch
 from tests.comparing import planned
 
 
@@ -18,17 +23,34 @@ from tests.comparing import planned
 def plan(spark, data_dir, settings):
     """A report's plan as if no table were small enough for Spark to broadcast by itself."""
 
-    def of(report):
+    def of(report, sample="sf0.001"):
         at_scale = {
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.maxMetadataStringLength": 10_000,
         }
         with settings(at_scale):
-            return planned(report(spark, Tables.open(spark, data_dir / "sf0.001")))
+            return planned(report(spark, Tables.open(spark, data_dir / sample)))
 
     return of
 
 
+@pytest.fixture
+def all_plans(plan, monkeypatch):
+    """The plans of the steps that a report stores on its way, and then its own."""
+    stored, write_step = [], scratch._write_step
+
+    def write_noting(rows):
+        stored.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write_step(rows)
+
+    def of(*arguments):
+        last = plan(*arguments)
+        return [*stored, last]
+
+    monkeypatch.setattr(scratch, "_write_step", write_noting)
+    return of
+
+
 def test_only_the_needed_columns_are_read(plan):
     assert "ReadSchema: struct<salesorder_id:bigint,booking_no:string>" in plan(booking_flag)
 
@@ -40,13 +62,32 @@ def test_period_payment_and_retention_reach_the_scan(plan):
     assert "Or(Not(EqualNullSafe(source,64)),GreaterThanOrEqual(transaction_date" in filters
 
 
-def test_period_reaches_the_scans_of_lines_and_log_as_a_range_of_ids(plan, settings):
+def test_period_reaches_the_one_scan_of_lines_and_log_as_a_range_of_ids(all_plans, settings):
     with settings({BROADCAST_LIMIT_SETTING: 0}):
-        scans = re.findall(r"FileScan .*_(?:detail|status)\.parquet.*", plan(sales_list_rows))
-    assert len(scans) == 5
+        text = "\n".join(all_plans(sales_list_rows))
+    scans = re.findall(r"FileScan .*_(?:detail|status)\.parquet.*", text)
+    assert len(scans) == 3
     assert all(re.search(r"GreaterThanOrEqual\((salesorder|invoice)_id", scan) for scan in scans)
 
 
+@pytest.mark.parametrize(("limit", "shuffles_by_item"), [(0, 1), (10**7, 0)])
+def test_catalogue_is_built_once_and_joined_once(all_plans, settings, limit, shuffles_by_item):
+    with settings({BROADCAST_LIMIT_SETTING: limit}):
+        plans = all_plans(sales_list_rows)
+    assert sum("/item.parquet" in text or "/bom_composition" in text for text in plans) == 1
+    of_lines = "\n".join(text for text in plans if "/item.parquet" not in text)
+    assert of_lines.count("SortMergeJoin [item_id") == shuffles_by_item
+
+
+def test_one_week_cuts_ledger_invoices_and_contacts_before_any_shuffle(plan, settings):
+    week = replace(SCOPE, date_from=date(2024, 3, 4), date_to=date(2024, 3, 11))
+    with settings({BROADCAST_LIMIT_SETTING: 100_000}):
+        text = plan(partial(sales_list_rows, scope=week), "sf0.1")
+    *above_scans, _ = re.split(r"/(?:item_movement|invoice_header|contact)\.parquet", text)
+    nearest = [re.findall("Exchange|LeftSemi, BuildRight", above)[-1] for above in above_scans]
+    assert nearest == ["LeftSemi, BuildRight"] * 3
+
+
 def test_only_the_needed_actions_are_read_from_the_log(plan):
     assert "EqualTo(action_id,999)" in plan(ship_deadline_report)
 
@@ -55,13 +96,12 @@ def test_sales_list_has_no_window_python_or_nested_loop(plan):
     assert not re.search("Window|Python|NestedLoop|Cartesian", plan(sales_list_rows))
 
 
-def test_invoice_half_reads_no_orders(plan):
-    assert not re.search(r"salesorder_\w+\.parquet", plan(sales_list_invoices))
+def test_invoice_half_reads_no_orders_and_counts_no_billings(plan):
+    assert not re.search(r"salesorder_\w+\.parquet|ref_no|Generate", plan(sales_list_invoices))
 
 
 def test_labels_are_merged_numbered_and_ordered_by_one_shuffle_and_sort(plan):
-    text = plan(lambda _, tables: standard_labels(tables, tables.label_request))
-    after_shuffle, _ = text.split("Exchange rangepartitioning")
+    after_shuffle, _ = plan(shipping_label).split("Exchange hashpartitioning(request_id")
     assert "Exchange" not in after_shuffle
     assert after_shuffle.count("- Sort [") == 1
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderloom.discovery import find_queries
 from orderloom.skew import joins
+from orderloom.skew.fanout import fanout_join
 from orderloom.skew.groups import HOT_ROWS_SETTING, Groups
 from tests.comparing import assert_same_rows, defined, final_plan
 
@@ -75,6 +76,15 @@ def test_rows_are_repeated_exactly_across_lots(spark):
     assert dict(counts) == {times: times for times in wanted}
 
 
+def test_small_sides_with_a_large_product_are_joined_in_many_tasks(spark):
+    key = "CASE WHEN id < 400 THEN 0 WHEN id < 500 THEN id END AS key"
+    left, right = (spark.range(600).selectExpr(key, f"id AS {side}") for side in ("a", "b"))
+    joined = fanout_join(left, right, ["key"])
+    tasks = joined.select(F.spark_partition_id()).toArrow().column(0).to_pylist()
+    assert max(Counter(tasks).values()) < len(tasks) / 2
+    assert_same_rows(joined, left.join(right, "key"))
+
+
 def test_hot_groups_are_found_and_scanned_like_a_window(facts):
     groups = Groups.split(facts, ["key"])
     assert {key for (key,) in groups.hot.select("key").distinct().collect()} == {None, 0}
@@ -108,6 +118,7 @@ def test_evenly_spread_groups_are_left_alone(facts):
 @pytest.mark.parametrize(
     "name",
     [
+        "bundle_availability",
         "fee_allocation_cents",
         "item_margin_abc",
         "pick_wave_sheet",

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom import Tables
-from orderloom.plans.labels.standard import standard_labels
+from orderloom.jobs.label_printing import shipping_label
 from orderloom.plans.orders.state import paid_active_orders
 from orderloom.plans.sales.listing import sales_list_rows
 from orderloom.sources.csv_export import RAW_RECORD, read_csv, write_csv
@@ -71,8 +71,11 @@ def test_database_layout_gives_the_same_list_and_labels(spark, data_dir):
     }
     tables = from_normalized(database.__getitem__)
     assert_same_rows(sales_list_rows(spark, tables), defined("sales_list", folder))
-    labels = standard_labels(tables, given.label_request)
-    assert_same_rows(labels, defined("shipping_label", folder))
+    assert_same_rows(shipping_label(spark, tables), defined("shipping_label", folder))
+
+    database["bom"] = database["bom"].selectExpr("string(bom_id) AS bom_id")
+    with pytest.raises(SchemaError, match="bom: bom_id is string, not bigint; item_id is missing"):
+        sales_list_rows(spark, from_normalized(database.__getitem__))
 
 
 def test_csv_round_trip_is_exact(spark, tmp_path, settings):
