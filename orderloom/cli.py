@@ -4,24 +4,29 @@ import inspect
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.discovery import find_queries
 from orderloom.functions.stores import BrandRule
 from orderloom.functions.times import utc_instant
 from orderloom.jobs import label_printing, sales_lists
+from orderloom.jobs.average_costs import average_cost_rebuild
 from orderloom.jobs.buyer_sketches import approx_distinct_buyers
 from orderloom.jobs.milestone_table import order_status_upsert
 from orderloom.jobs.order_import import load_order_export
-from orderloom.operators.requests import requests_of_call
+from orderloom.jobs.retention import purge_sales_list
 from orderloom.operators.selection import Scope
+from orderloom.plans.labels.bundled import bundle_labels
+from orderloom.plans.labels.standard import standard_labels
 from orderloom.plans.sales.listing import with_headings
 from orderloom.session import build_session
 from orderloom.sources.csv_export import write_csv
 from orderloom.sources.normalized import from_normalized
+from orderloom.sources.schemas import SCHEMAS
 from orderloom.sources.scratch import scratch_scope
 from orderloom.sources.stored import StoredTable, read_stored
 from orderloom.sources.tables import Tables
@@ -37,6 +42,7 @@ STREAMS = {
     "order-profit": sales.OrderProfitStream,
     "order-invoice-match": sales.OrderInvoiceMatchStream,
     "shipping-labels": labels.ShippingLabelStream,
+    "print-calls": labels.PrintCallStream,
 }
 
 
@@ -84,6 +90,15 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     totals = sales_lists.sales_list_backfill(
         spark, _tenant(spark, args), args.output, _scope(args), args.months_per_pass
     )
+    _print_months(totals)
+
+
+def _purge(spark: SparkSession, args: Namespace) -> None:
+    """take the orders beyond the retention limit out of a stored sales list"""
+    _print_months(purge_sales_list(spark, args.output, _tenant(spark, args), args.as_of))
+
+
+def _print_months(totals: DataFrame) -> None:
     for month in totals.orderBy("sale_month").collect():
         print(*(f"{name}={value}" for name, value in month.asDict().items()))
 
@@ -105,22 +120,33 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def _labels(spark: SparkSession, args: Namespace) -> None:
-    """store label rows and rejected requests, for the request log or for one print call"""
-    tables, requests = _tenant(spark, args), None
-    if args.orders:
-        order_ids = spark.tvf.explode(F.lit(args.orders)).toDF("salesorder_id")
-        records = args.records.read_text(encoding="utf-8") if args.records else None
-        requests = requests_of_call(order_ids, records)
-    elif args.records:
+    """store label rows and rejects, for the request log, the call log or one print call"""
+    if args.records and not args.orders:
         raise SystemExit("--records needs --orders")
-    common = (spark, tables, requests, f"{args.output}/quarantine")
-    if args.bundles:
-        rows = label_printing.shipping_label_bundle(*common, _brands(args))
+    tables, quarantine = _tenant(spark, args), f"{args.output}/quarantine"
+    if args.calls or args.orders:
+        layout = partial(standard_labels, key_prefix=args.key_prefix)
+        if args.bundles:
+            layout = partial(bundle_labels, brands=_brands(args))
+        calls = _one_call(spark, args) if args.orders else None
+        rows = label_printing.print_call_labels(spark, tables, calls, quarantine, layout)
+    elif args.bundles:
+        rows = label_printing.shipping_label_bundle(spark, tables, None, quarantine, _brands(args))
     else:
-        rows = label_printing.shipping_label(*common, args.key_prefix)
+        rows = label_printing.shipping_label(spark, tables, None, quarantine, args.key_prefix)
     StoredTable(spark, f"{args.output}/labels").replace(rows)
 
 
+def _one_call(spark: SparkSession, args: Namespace) -> DataFrame:
+    records = args.records.read_text(encoding="utf-8") if args.records else None
+    return spark.createDataFrame([(1, None, args.orders, records)], SCHEMAS["print_call"])
+
+
+def _average_costs(spark: SparkSession, args: Namespace) -> None:
+    """store each item's moving average cost, rebuilt from the stock ledger"""
+    average_cost_rebuild(spark, _tenant(spark, args), args.output)
+
+
 def _milestones(spark: SparkSession, args: Namespace) -> None:
     """upsert the status log's newly finished months into a table of milestones"""
     order_status_upsert(spark, _tenant(spark, args), args.output, datetime.now(UTC).date())
@@ -138,7 +164,10 @@ def _import_orders(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """keep stored tables current from the files that arrive in a tenant's folder"""
-    STREAMS[args.name](spark, args.source, args.output).start(every=args.every).awaitTermination()
+    job = STREAMS[args.name]
+    options = {"key_prefix": args.key_prefix} if issubclass(job, labels.LabelStream) else {}
+    stream = job(spark, args.source, args.output, partial(_tenant, spark, args), **options)
+    stream.start(every=args.every).awaitTermination()
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -197,13 +226,21 @@ def _add_scope(parser: ArgumentParser) -> None:
     moment = {"type": datetime.fromisoformat, "metavar": "TIME"}
     parser.add_argument("--from", dest="date_from", help="the start of the period", **moment)
     parser.add_argument("--to", dest="date_to", help="its end; a date means midnight", **moment)
+    parser.add_argument("--locations", type=int, nargs="+", help="warehouse ids (default: all)")
+    _add_as_of(parser)
+
+
+def _add_as_of(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--as-of",
         type=date.fromisoformat,
         default=datetime.now(UTC).date(),
         help="the day from which retention is counted back (default: today)",
     )
-    parser.add_argument("--locations", type=int, nargs="+", help="warehouse ids (default: all)")
+
+
+def _add_key_prefix(parser: ArgumentParser) -> None:
+    parser.add_argument("--key-prefix", default="", help="a marketplace's prefix on JSON keys")
 
 
 def _add_brands(parser: ArgumentParser) -> None:
@@ -242,12 +279,15 @@ def _parser() -> ArgumentParser:
     refresh.add_argument("--new-until", type=datetime.fromisoformat, required=True)
     refresh.add_argument("--compact", action="store_true", help="then rewrite the list in one part")
 
-    printing = command("labels", _labels, _add_source, _add_brands)
+    command("purge", _purge, _add_source, _add_as_of)
+
+    printing = command("labels", _labels, _add_source, _add_brands, _add_key_prefix)
+    printing.add_argument("--calls", action="store_true", help="answer the log of print calls")
     printing.add_argument("--bundles", action="store_true", help="use the bundle layout")
     printing.add_argument("--orders", type=int, nargs="+", help="the order ids of one print call")
     printing.add_argument("--records", type=Path, help="a file with that call's JSON records")
-    printing.add_argument("--key-prefix", default="", help="a marketplace's prefix on JSON keys")
 
+    command("average-costs", _average_costs, _add_source)
     command("milestones", _milestones, _add_source)
     command("buyer-sketches", _buyer_sketches, _add_source)
 
@@ -255,9 +295,11 @@ def _parser() -> ArgumentParser:
     importing.add_argument("--export", required=True, help="the folder of the CSV files")
     importing.add_argument("--rows", type=int, required=True, help="the exporter's row count")
 
-    stream = command("stream", _stream)
+    stream = command("stream", _stream, _add_key_prefix)
+    stream.set_defaults(catalog=False)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--source", required=True, help="the folder of the tenant's tables")
+    stream.add_argument("--normalized", action="store_true", help="it has the database's tables")
     stream.add_argument("--every", help="keep running at an interval such as '1 minute'")
 
     export = command("export", _export)

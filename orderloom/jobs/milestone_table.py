@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.columns import named
+from orderloom.functions.columns import constant, named
 from orderloom.functions.times import utc_instant, utc_month
 from orderloom.operators.milestones import MILESTONES, latest_times
 from orderloom.sources.scratch import materialize_parts, scratch_folder, scratch_scope
@@ -13,6 +13,10 @@ from orderloom.sources.stored import BatchTable
 from orderloom.sources.tables import Source, Tables
 
 
+class BackdatedRows(ValueError):
+    """The log has new rows that cannot be told from applied ones, so the table must be rebuilt."""
+
+
 class MilestoneTable:
     """One row per order: its nine milestones, its number of log rows and the last arrival."""
 
@@ -25,20 +29,36 @@ class MilestoneTable:
         self._merge(batch, _summarise(log_rows))
 
     def upsert_by_month(self, log: DataFrame) -> None:
-        """Upsert each month of arrival that is not applied yet, reading the log only once."""
-        month = utc_month("logged_at")
-        pending = log.where(~month.cast("string").isin(self._table.applied_batches))
-        summaries = _summarise(pending, month.alias("month"))
+        """Upsert, month by month of arrival, the rows that are not applied yet.
+
+        The table notes how many rows of each month it has, and up to when. A month that has
+        grown is continued from there. Rows slipped in before that time raise ``BackdatedRows``.
+        """
+        applied = dict(self._table.notes.get("months", {}))
+        month = utc_month("logged_at").cast("string")
+        arrival = F.unix_micros("logged_at")
+        until = constant({name: own["until"] for name, own in applied.items()}, "map<string,long>")
+        is_new = F.coalesce(arrival > until[month], F.lit(True))
+        extents = log.groupBy(month).agg(F.count("*"), F.max(arrival), F.count_if(~is_new))
+        reached = {}
+        for name, rows, last, old_rows in extents.collect():
+            if name in applied and old_rows > applied[name]["rows"]:
+                raise BackdatedRows(f"the log of {name} has gained rows among those applied")
+            reached[name] = {"rows": rows, "until": last}
+
         with scratch_scope(self._spark):
-            for batch, orders in materialize_parts(summaries, "month").items():
-                self._merge(batch, orders)
+            summaries = _summarise(log.where(is_new), month.alias("month"))
+            for name, orders in materialize_parts(summaries, "month").items():
+                batch = f"{name} after {applied[name]['until']}" if name in applied else name
+                applied[name] = reached[name]
+                self._merge(batch, orders, months=dict(applied))
         if not self._table.exists:
             self.upsert("empty log", log)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _merge(self, batch: str, orders: DataFrame) -> None:
+    def _merge(self, batch: str, orders: DataFrame, **notes) -> None:
         if self._table.exists:
             latest = [f"max({name}) AS {name}" for name in MILESTONES]
             latest.append("zeroifnull(max(log_rows)) + sum(new_rows) AS log_rows")
@@ -49,7 +69,7 @@ class MilestoneTable:
                 .groupBy("salesorder_id")
                 .agg(*map(F.expr, latest))
             )
-        self._table.apply(batch, orders)
+        self._table.apply(batch, orders, **notes)
 
 
 def _summarise(log: DataFrame, *further_keys: Column) -> DataFrame:
@@ -63,8 +83,8 @@ def order_status_upsert(
 ) -> DataFrame:
     """Upsert the status log month by month into a stored table, and return that table.
 
-    A month is applied only once. For a log that is still growing give ``today``, so that its
-    month waits until it is over.
+    Each row is applied once, also where its month is still growing. With ``today``, the
+    current month waits until it is over.
     """
     log = Tables.open(spark, source).salesorder_status
     if today:

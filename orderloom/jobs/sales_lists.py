@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +11,16 @@ from orderloom.functions.columns import named
 from orderloom.functions.times import next_month, utc_instant, utc_month
 from orderloom.operators.selection import Scope, only_orders
 from orderloom.plans.defaults import SCOPE
-from orderloom.plans.sales.listing import sales_list_rows
+from orderloom.plans.sales.listing import INPUTS, sales_list_rows
+from orderloom.session import side_by_side
 from orderloom.skew.joins import skew_join
-from orderloom.sources.scratch import materialize, materialize_parts, scratch_folder, scratch_scope
+from orderloom.sources.scratch import materialize, scratch_folder, scratch_scope
 from orderloom.sources.stored import BatchTable, StoredTable
 from orderloom.sources.tables import Source, Tables
 
 MONTHS_PER_PASS = 12
+TENANTS_AT_ONCE = 4
+SALE_MONTH = "sale_month"
 
 
 def sales_list(
@@ -24,7 +28,8 @@ def sales_list(
 ) -> DataFrame:
     """Write one tenant's sales list in place of any earlier one, and return the stored rows."""
     table = StoredTable(spark, output or scratch_folder(spark, "sales-list"))
-    table.replace(sales_list_rows(spark, source, scope))
+    with scratch_scope(spark):
+        table.replace(sales_list_rows(spark, source, scope), scope=scope.to_record(), purges={})
     return table.read()
 
 
@@ -37,14 +42,22 @@ def sales_list_for_tenants(
     """Write the given tenants' lists into one table, leaving other tenants' rows as they are.
 
     Each list is a query of its own, so ids and numbers that collide between tenants cannot
-    meet. All tenants' tables are checked before anything is written.
+    meet. All tenants' tables are checked before anything is written. The table is partitioned
+    by ``tenant``, whose name must not be empty.
     """
-    lists = {
-        name: sales_list_rows(spark, source, scope).select(F.lit(name).alias("tenant"), "*")
-        for name, source in tenants.items()
-    }
+    if "" in tenants:
+        raise ValueError("a tenant needs a name")
+    checked = {name: Tables.open(spark, own).check(spark, *INPUTS) for name, own in tenants.items()}
     table = StoredTable(spark, output or scratch_folder(spark, "tenant-sales-lists"))
-    table.replace_parts(lists)
+
+    def write(name: str) -> None:
+        with scratch_scope(spark):
+            rows = sales_list_rows(spark, checked[name], scope)
+            rows = rows.select(F.lit(name).alias("tenant"), "*")
+            table.replace_partitions(rows, "tenant", [name])
+
+    with side_by_side(spark, [partial(write, name) for name in tenants], TENANTS_AT_ONCE) as writes:
+        list(writes)
     return table.read()
 
 
@@ -59,23 +72,20 @@ def sales_list_backfill(
 
     A month is finished once its part of the table is committed. Since a document number's fees
     may be spread over several months, computing any month reads the whole period. A pass
-    therefore computes several, and each is then gathered into files of its own and committed.
+    therefore computes several, writes them once, partitioned by ``sale_month``, and commits them.
     Fewer ``months_per_pass`` cost more reading, and lose less work when the job is stopped.
     """
     table = StoredTable(spark, output or scratch_folder(spark, "sales-list-backfill"))
-    if table.notes.get("scope", scope.describe()) != scope.describe():
+    if table.notes.get("scope", scope.to_record()) != scope.to_record():
         raise ValueError(f"this backfill was started for {table.notes['scope']}")
     pending = [month for month in map(str, _months(scope)) if month not in table.part_names]
 
-    sale_month = utc_month("transaction_date")
     for start in range(0, len(pending), months_per_pass):
         months = pending[start : start + months_per_pass]
-        rows = sales_list_rows(spark, source, scope).where(sale_month.cast("string").isin(months))
         with scratch_scope(spark):
-            staged = materialize_parts(rows.withColumn("month", sale_month), "month")
-            no_rows = rows.limit(0)
-            parts = {month: staged.get(month, no_rows) for month in months}
-            table.replace_parts(parts, scope=scope.describe())
+            rows = with_sale_month(sales_list_rows(spark, source, scope))
+            rows = rows.where(F.col(SALE_MONTH).cast("string").isin(months))
+            table.replace_partitions(rows, SALE_MONTH, months, scope=scope.to_record())
 
     totals = named(
         row_count=F.count("*"),
@@ -83,7 +93,14 @@ def sales_list_backfill(
         line_total=F.sum("line_total"),
         net_sales=F.sum("net_sales"),
     )
-    return table.read().groupBy(sale_month.alias("sale_month")).agg(*totals)
+    return table.read().groupBy(SALE_MONTH).agg(*totals)
+
+
+def with_sale_month(rows: DataFrame) -> DataFrame:
+    """Rows of the list with their ``sale_month``. A stored one is kept, so that it can prune."""
+    if SALE_MONTH in rows.columns:
+        return rows
+    return rows.withColumn(SALE_MONTH, utc_month("transaction_date"))
 
 
 def _months(scope: Scope) -> list[date]:
@@ -114,7 +131,10 @@ class RefreshedSalesList:
     def merge(
         self, batch: str, source: Source, new_statuses: DataFrame, new_movements: DataFrame
     ) -> None:
-        """Recompute the documents that the new rows touch. ``source`` includes these rows."""
+        """Recompute the documents that the new rows touch. ``source`` includes these rows.
+
+        A touched document that is no longer a sale, such as a cancelled order, leaves the list.
+        """
         if not self._table.exists:
             raise FileNotFoundError("the list must be created before rows are merged into it")
         if self._table.has_applied(batch):
@@ -122,8 +142,11 @@ class RefreshedSalesList:
         tables = Tables.open(self._spark, source)
         with scratch_scope(self._spark):
             touched = materialize(_touched_numbers(tables, new_statuses, new_movements))
-            rows = sales_list_rows(self._spark, _cut_to_numbers(tables, touched), self._scope)
-            self._table.apply(batch, rows.withColumn("refreshed", F.lit(True)))
+            rows = rows_of_numbers(self._spark, tables, touched, self._scope)
+            removals = touched.toDF("doc_no").withColumn("is_removal", F.lit(True))
+            changes = rows.withColumn("refreshed", F.lit(True))
+            changes = changes.unionByName(removals, allowMissingColumns=True)
+            self._table.apply(batch, changes, deleted="is_removal")
 
     def compact(self) -> None:
         """Drop the replaced rows for good, which makes reading cheaper after large merges."""
@@ -139,8 +162,10 @@ def _touched_numbers(tables: Tables, statuses: DataFrame, movements: DataFrame)
     return orders.select("salesorder_no").union(costs.select("trx_no")).distinct()
 
 
-def _cut_to_numbers(tables: Tables, numbers: DataFrame) -> Tables:
-    """The tenant reduced to what the rows of some document numbers are made from.
+def rows_of_numbers(
+    spark: SparkSession, tables: Tables, numbers: DataFrame, scope: Scope
+) -> DataFrame:
+    """The list's rows of some document numbers, from a tenant reduced to what they are made of.
 
     The invoice headers stay whole, since any of them may refer to one of these orders. The
     invoices of other numbers lose their lines and so give no rows.
@@ -152,10 +177,11 @@ def _cut_to_numbers(tables: Tables, numbers: DataFrame) -> Tables:
     orders = numbered(tables.salesorder_header, "salesorder_no")
     order_ids = materialize(orders.select("salesorder_id"))
     invoice_ids = materialize(numbered(tables.invoice_header, "invoice_no").select("invoice_id"))
-    return tables.replace(
+    reduced = tables.replace(
         salesorder_header=orders,
         salesorder_detail=only_orders(tables.salesorder_detail, order_ids),
         salesorder_status=only_orders(tables.salesorder_status, order_ids),
         invoice_detail=skew_join(tables.invoice_detail, invoice_ids, "invoice_id", "left_semi"),
         item_movement=numbered(tables.item_movement, "trx_no"),
     )
+    return sales_list_rows(spark, reduced, scope)

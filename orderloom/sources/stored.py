@@ -6,9 +6,10 @@ as it was, and no file is ever overwritten or removed. A table has one writer at
 """
 
 import json
+import re
 from collections.abc import Iterable, Mapping, Sequence
-from functools import partial
-from urllib.parse import quote
+from threading import Lock
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.functions.columns import column
-from orderloom.session import side_by_side
 from orderloom.skew.joins import skew_join
 from orderloom.sources.files import Folder
 
@@ -45,20 +45,25 @@ class _CommittedTable:
 
     def obsolete_folders(self) -> list[str]:
         """Replaced and half-written data, which a retention job may clear between runs."""
-        written = {f"data/{name}" for name in self._folder.names("data")}
-        unused = written - set(self._record["parts"].values())
+        used, unused = set(self._record["parts"].values()), []
+        for write in {f"data/{name}" for name in self._folder.names("data")} - used:
+            inside = {f"{write}/{name}" for name in self._folder.names(write) if "=" in name}
+            unused += inside - used if inside & used else [write]
         return [f"{self._folder.path}/{folder}" for folder in sorted(unused)]
 
-    def _write(self, rows: DataFrame, label: str) -> str:
-        folder = f"data/{uuid4().hex}-{quote(label, safe='')}"
-        rows.write.parquet(f"{self._folder.path}/{folder}")
+    def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
+        # Named like a partition, so that Spark can prune the partitions of several writes at once.
+        folder = f"data/_write=w{uuid4().hex}"
+        rows.write.parquet(f"{self._folder.path}/{folder}", partitionBy=partition_by)
         return folder
 
-    def _load(self, folders: Iterable[str]) -> DataFrame:
+    def _load(self, folders: Iterable[str | None]) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"nothing is committed at {self._folder.path}")
-        paths = [f"{self._folder.path}/{folder}" for folder in folders]
-        return self._spark.read.schema(StructType.fromJson(self._record["schema"])).parquet(*paths)
+        schema, root = StructType.fromJson(self._record["schema"]), self._folder.path
+        paths = [re.sub(r"[{}]", r"\\\g<0>", f"{root}/{folder}") for folder in folders if folder]
+        rows = self._spark.read.schema(schema).option("basePath", f"{root}/data").parquet(*paths)
+        return rows.select([f"`{name}`" for name in schema.names])
 
     def _commit(self, parts: Mapping[str, str], schema: StructType, notes: Mapping) -> None:
         record = {
@@ -76,9 +81,9 @@ class _CommittedTable:
 
 
 class StoredTable(_CommittedTable):
-    """A table that is replaced as a whole or part by part, such as per tenant or month."""
+    """A table that is replaced as a whole or by partition, such as per tenant or month."""
 
-    CONCURRENT_WRITES = 4
+    _committing = Lock()
 
     @property
     def part_names(self) -> list[str]:
@@ -89,15 +94,21 @@ class StoredTable(_CommittedTable):
         parts = self._record["parts"]
         return self._load(parts[name] for name in part_names or parts)
 
-    def replace(self, rows: DataFrame) -> None:
-        self._commit({"all": self._write(rows, "all")}, rows.schema, {})
+    def replace(self, rows: DataFrame, **notes) -> None:
+        self._commit({"all": self._write(rows)}, rows.schema, {**notes, "partition_by": None})
 
-    def replace_parts(self, parts: Mapping[str, DataFrame], **notes) -> None:
-        """Commit each part in turn. A few are written at once, to keep the cluster busy."""
-        writes = [partial(self._write, rows, name) for name, rows in parts.items()]
-        with side_by_side(self._spark, writes, self.CONCURRENT_WRITES) as folders:
-            for name, folder in zip(parts, folders):
-                self._commit({**self._record["parts"], name: folder}, parts[name].schema, notes)
+    def replace_partitions(self, rows: DataFrame, by: str, values: Iterable[str], **notes) -> None:
+        """Write the rows once, and commit them as the parts for some non-empty ``values`` of ``by``.
+
+        A filter on that column then reads only its own folders. Threads may write side by side.
+        """
+        if self.notes.get("partition_by", by) != by:
+            raise ValueError(f"the table at {self._folder.path} is not divided by {by}")
+        write = self._write(rows, by)
+        folders = {unquote(name): f"{write}/{name}" for name in self._folder.names(write)}
+        parts = {value: folders.get(f"{by}={value}") for value in values}
+        with self._committing:
+            self._commit(self._record["parts"] | parts, rows.schema, {**notes, "partition_by": by})
 
 
 class BatchTable(_CommittedTable):
@@ -105,23 +116,24 @@ class BatchTable(_CommittedTable):
 
     A batch replaces all stored rows that share a key with one of its rows; nulls are equal.
     Without keys it only adds. Just the batch is written, whatever the size of the table:
-    replaced rows are hidden on reading and dropped when parts are folded together.
+    replaced rows are hidden on reading and dropped when parts are folded together. Files are
+    divided ``by`` a column, if one is given.
     """
 
     MAX_PARTS = 16
-    REMEMBERED_BATCHES = 1000
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str] = (), by: str | None = None
+    ):
         super().__init__(spark, path)
         self.keys = list(keys)
-
-    @property
-    def applied_batches(self) -> list[str]:
-        """The most recent batches, oldest first."""
-        return self.notes.get("batches", [])
+        self._by = self.notes.get("partition_by", by)
 
     def has_applied(self, batch: str | int) -> bool:
-        return str(batch) in self.applied_batches
+        """Every name is remembered. Numbers must rise, as a stream's do, so the last is enough."""
+        if isinstance(batch, int):
+            return batch <= self.notes.get("last_number", -1)
+        return batch in self.notes.get("batches", [])
 
     def apply(
         self, batch: str | int, rows: DataFrame, deleted: Column | str | None = None, **notes
@@ -142,9 +154,12 @@ class BatchTable(_CommittedTable):
             marked = marked.drop(deleted)
         if not self.exists:
             marked = marked.where("_deleted IS NOT TRUE")
-        parts = {**self._record["parts"], str(version): self._write(marked, str(batch))}
-        batches = [*self.applied_batches, str(batch)][-self.REMEMBERED_BATCHES :]
-        self._commit(parts, marked.schema, {**notes, "batches": batches, "keys": self.keys})
+        parts = {**self._record["parts"], str(version): self._write(marked, self._by)}
+        if isinstance(batch, int):
+            notes["last_number"] = batch
+        else:
+            notes["batches"] = [*self.notes.get("batches", []), batch]
+        self._commit(parts, marked.schema, {**notes, "keys": self.keys, "partition_by": self._by})
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -193,7 +208,7 @@ class BatchTable(_CommittedTable):
         rows = self._current([parts.pop(name) for name in newest])
         if not parts:
             rows = rows.where("_deleted IS NOT TRUE")
-        parts[str(self._record["version"] + 1)] = self._write(rows.hint("rebalance"), "folded")
+        parts[str(self._record["version"] + 1)] = self._write(rows.hint("rebalance"), self._by)
         self._commit(parts, rows.schema, {})
 
 

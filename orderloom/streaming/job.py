@@ -1,13 +1,18 @@
 """What all streaming jobs share: a checkpoint, stored tables and exactly-once batches."""
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from orderloom.session import side_by_side
 from orderloom.sources.files import Folder
+from orderloom.sources.schemas import conform
 from orderloom.sources.scratch import materialize, scratch_folder, scratch_scope
 from orderloom.sources.stored import BatchTable
 from orderloom.sources.tables import Source, Tables, read_stream
@@ -20,6 +25,12 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+FILE_CHECKS_AT_ONCE = 16
+
+
+def distinct_values(rows: DataFrame, partition_column: str) -> list:
+    """The partitions that a batch touches. There are no more of them than a table has folders."""
+    return [value for (value,) in rows.select(partition_column).distinct().collect()]
 
 
 class StreamJob(ABC):
@@ -27,14 +38,24 @@ class StreamJob(ABC):
 
     Spark's checkpoint replays an interrupted batch under the same id, and each table applies an
     id only once. A restart with the same ``output`` therefore loses and repeats nothing.
+
+    The streamed tables arrive in the folder ``source``. The static ones are opened anew for each
+    batch: by ``tenant``, or else from the same folder.
     """
 
     inputs: Sequence[str]
 
-    def __init__(self, spark: SparkSession, source: Source, output: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: Source,
+        output: str | None = None,
+        tenant: Callable[[], Tables] | None = None,
+    ):
         self.spark = spark
         self.source = source
         self.output = output or scratch_folder(spark, "stream")
+        self.static_tables = tenant or partial(Tables.open, spark, source)
 
     @abstractmethod
     def changes(self, *streams: DataFrame) -> DataFrame:
@@ -59,7 +80,7 @@ class StreamJob(ABC):
         streams = streams or [read_stream(self.spark, self.source, name) for name in self.inputs]
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
-            self.changes(*streams)
+            self.changes(*map(conform, streams, self.inputs))
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .trigger(**trigger)
@@ -73,14 +94,34 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
         return self.result()
 
-    def table(self, name: str, keys: Sequence[str] = ()) -> BatchTable:
-        return BatchTable(self.spark, f"{self.output}/{name}", keys)
+    def table(self, name: str, keys: Sequence[str] = (), by: str | None = None) -> BatchTable:
+        return BatchTable(self.spark, f"{self.output}/{name}", keys, by)
+
+    def _check_files(self, batch: int) -> None:
+        """Stop if a file of the batch lacks a column, which a stream would read as nulls."""
+
+        def check(path: str, table: str) -> None:
+            conform(self.spark.read.parquet(path), table)
+
+        checks = [
+            partial(check, path, table)
+            for path in self._files_of(batch)
+            for table in self.inputs
+            if f"/{table}.parquet" in path
+        ]
+        with side_by_side(self.spark, checks, FILE_CHECKS_AT_ONCE) as results:
+            list(results)
 
-    def static_tables(self) -> Tables:
-        """The tenant's tables as they are now."""
-        return Tables.open(self.spark, self.source)
+    def _files_of(self, batch: int) -> Iterator[str]:
+        """From the checkpoint, where a file source lists them as JSON after a version line."""
+        logs = Folder(self.spark, f"{self.output}/checkpoint/sources")
+        for source in logs.names(""):
+            for name in {str(batch), f"{batch}.compact"}.intersection(logs.names(source)):
+                entries = map(json.loads, logs.read_text(f"{source}/{name}").splitlines()[1:])
+                yield from (unquote(e["path"]) for e in entries if e.get("batchId") == batch)
 
     def _handle_batch(self, changes: DataFrame, batch: int) -> None:
+        self._check_files(batch)
         # Storing the batch advances the query's state exactly once, also on a replay that the
         # tables skip. It is read back in the caller's session, where adaptive execution is on.
         with scratch_scope(self.spark):

@@ -1,28 +1,50 @@
-"""Label rows from the stream of print requests."""
+"""Label rows from the streams of print requests and print calls."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.functions.text import order_no
-from orderloom.operators.requests import REQUEST_KEY, rejected, with_reject_reason
-from orderloom.plans.labels.merging import INPUTS, LABEL
+from orderloom.operators import requests as printing
+from orderloom.plans.labels.merging import INPUTS
 from orderloom.plans.labels.standard import standard_labels
+from orderloom.plans.labels.workload import LABEL
 from orderloom.session import run_together
 from orderloom.skew.joins import prefilter, skew_join
 from orderloom.sources.scratch import materialize
-from orderloom.sources.tables import Source
-from orderloom.streaming.job import StreamJob
+from orderloom.sources.tables import Source, Tables
+from orderloom.streaming.job import StreamJob, distinct_values
+
+# Accepted requests are kept in ranges of ids, which share a fixed number of folders in turn.
+REQUESTS_PER_RANGE = 10_000
+RANGE_FOLDERS = 1024
+
+
+class LabelStream(StreamJob):
+    """``key_prefix`` is what a marketplace puts before its keys in the JSON of orders and stores."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: Source,
+        output: str | None = None,
+        tenant: Callable[[], Tables] | None = None,
+        key_prefix: str = "",
+    ):
+        super().__init__(spark, source, output, tenant)
+        self.key_prefix = key_prefix
 
 
-class ShippingLabelStream(StreamJob):
+class ShippingLabelStream(LabelStream):
     """Standard labels for the sound requests, and a quarantine for the others.
 
     The orders on one label may be requested in different batches. Accepted requests are
-    therefore kept, and a batch rebuilds the labels it touches from all their requests so far.
-    A redelivered request merely rebuilds the same label.
+    therefore kept, and a batch rebuilds the labels it touches from all their requests so far,
+    reading only their ranges. A redelivered request merely rebuilds the same label.
     """
 
     inputs = ("label_request",)
-    key_prefix = ""
 
     def changes(self, requests: DataFrame) -> DataFrame:
         return requests.drop("requested_at")
@@ -31,20 +53,27 @@ class ShippingLabelStream(StreamJob):
         tables = self.static_tables().check(self.spark, *INPUTS)
         orders = prefilter(tables.salesorder_header, changes, "salesorder_id")
         orders = orders.select("salesorder_id", order_no().alias("order_no"))
-        checked = materialize(with_reject_reason(changes, orders))
+        own_range = F.expr(f"pmod(request_id DIV {REQUESTS_PER_RANGE}, {RANGE_FOLDERS})")
+        checked = printing.checked_requests(changes, orders).withColumn("request_range", own_range)
+        checked = materialize(checked)
 
-        accepted = self.table("accepted")
+        accepted = self.table("accepted", by="request_range")
         requests = arrived = checked.where("reason IS NULL").drop("reason")
         if accepted.exists:
-            touched = arrived.select(LABEL).distinct()
-            earlier = skew_join(accepted.read(), touched, LABEL, "left_semi", null_safe=True)
-            requests = arrived.unionByName(materialize(earlier))
+            in_ranges = F.col("request_range").isin(distinct_values(arrived, "request_range"))
+            near, touched = accepted.read().where(in_ranges), arrived.select(LABEL).distinct()
+            earlier = skew_join(near, touched, LABEL, "left_semi", null_safe=True)
+            requests = materialize(arrived.unionByName(earlier).distinct())
 
-        labels, quarantine = self.table("labels", LABEL), self.table("quarantine", REQUEST_KEY)
+        def print_labels() -> None:
+            rows = standard_labels(tables, printing.request_records(requests), self.key_prefix)
+            self.table("labels", LABEL).apply(batch, rows)
+
+        quarantine = self.table("quarantine", printing.REQUEST_KEY)
         run_together(
             self.spark,
-            lambda: labels.apply(batch, standard_labels(tables, requests, self.key_prefix)),
-            lambda: quarantine.apply(batch, rejected(checked)),
+            print_labels,
+            lambda: quarantine.apply(batch, printing.rejected(checked)),
             lambda: accepted.apply(batch, arrived),
         )
 
@@ -52,11 +81,37 @@ class ShippingLabelStream(StreamJob):
         return self.table("labels", LABEL).read()
 
     def quarantined(self) -> DataFrame:
-        return self.table("quarantine", REQUEST_KEY).read()
+        return self.table("quarantine", printing.REQUEST_KEY).read()
+
+
+class PrintCallStream(LabelStream):
+    """Standard labels for the sound print calls, and a quarantine for the others.
+
+    A call is complete in one row, so a batch only adds to the tables and never reads them. The
+    query's state knows every call so far, and drops one that arrives again, however late.
+    """
+
+    inputs = ("print_call",)
+
+    def changes(self, calls: DataFrame) -> DataFrame:
+        return calls.dropDuplicates(["call_id"])
+
+    def store(self, changes: DataFrame, batch: int) -> None:
+        tables = self.static_tables().check(self.spark, *INPUTS)
+        checked = materialize(printing.checked_calls(changes))
+        self.table("quarantine").apply(batch, printing.rejected(checked, ["call_id"]))
+        rows = standard_labels(tables, materialize(printing.call_records(checked)), self.key_prefix)
+        self.table("labels").apply(batch, rows.withColumnRenamed("request_id", "call_id"))
+
+    def result(self) -> DataFrame:
+        return self.table("labels").read()
+
+    def quarantined(self) -> DataFrame:
+        return self.table("quarantine").read()
 
 
 def stream_shipping_labels(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, key_prefix: str = ""
 ) -> DataFrame:
     """Catch up with the print requests, and return all label rows."""
-    return ShippingLabelStream(spark, source, output).catch_up()
+    return ShippingLabelStream(spark, source, output, key_prefix=key_prefix).catch_up()

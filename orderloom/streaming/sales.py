@@ -10,9 +10,10 @@ from orderloom.functions.times import MICROS_PER_HOUR, utc_day
 from orderloom.operators.costs import ledger_costs
 from orderloom.operators.master import with_channel_name
 from orderloom.operators.selection import sold_orders
-from orderloom.skew.joins import skew_join
+from orderloom.skew.fanout import fanout_join
+from orderloom.skew.joins import lookup, prefilter
 from orderloom.sources.tables import Source
-from orderloom.streaming.job import StreamJob
+from orderloom.streaming.job import StreamJob, distinct_values
 
 
 class DailyOrderTotalsStream(StreamJob):
@@ -56,7 +57,7 @@ class OrderProfitStream(StreamJob):
         return ledger_costs(movements.where("trx_no IS NOT NULL"), "salesorder_no")
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        orders = skew_join(self.static_tables().salesorder_header, changes, "salesorder_no")
+        orders = lookup(self.static_tables().salesorder_header, changes, "salesorder_no", "inner")
         profit = named(cogs=money.rounded_cost(), gross_profit=money.gross_profit())
         orders = orders.select(*self.KEYS, "movement_count", *profit)
         self.table("orders", self.KEYS).apply(batch, orders)
@@ -69,9 +70,9 @@ class OrderInvoiceMatchStream(StreamJob):
     """Orders with the invoices that bill them within ``allowed_hours``, or with none.
 
     Spark's own outer join of two streams needs a watermark, which would drop late rows and hold
-    back the newest orders. Here both sides are kept in the table ``seen``, and each batch is
-    matched with the part of it that is near in time. An order stands with a null invoice until
-    its first match withdraws that row.
+    back the newest orders. Here both sides are kept in the table ``seen``, divided into periods
+    of the allowed length, and a batch reads only the periods next to its own rows. An order
+    stands with a null invoice until its first match withdraws that row.
     """
 
     inputs = ("salesorder_header", "invoice_header")
@@ -84,18 +85,18 @@ class OrderInvoiceMatchStream(StreamJob):
         orders = orders.selectExpr("salesorder_id", "salesorder_no AS number", moment)
         invoices = invoices.where("ref_no IS NOT NULL")
         invoices = invoices.selectExpr("invoice_id", "ref_no AS number", moment)
-        return orders.unionByName(invoices, allowMissingColumns=True).where("micros IS NOT NULL")
+        both = orders.unionByName(invoices, allowMissingColumns=True).where("micros IS NOT NULL")
+        period = f"(micros - pmod(micros, {self._allowed})) DIV {self._allowed}"
+        return both.withColumn("period", F.expr(period))
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        seen = self.table("seen")
-        pairs = self._pairs(changes, changes)
+        seen = self.table("seen", by="period")
         if seen.exists:
-            first, last = changes.agg(F.min("micros"), F.max("micros")).first()
-            if first is not None:
-                near = F.col("micros").between(first - self._allowed, last + self._allowed)
-                earlier = seen.read().where(near)
-                pairs = pairs.union(self._pairs(changes, earlier))
-                pairs = pairs.union(self._pairs(earlier, changes))
+            earlier = self.neighbours(changes)
+            pairs = self._pairs(changes, changes.unionByName(earlier))
+            pairs = pairs.union(self._pairs(earlier, changes))
+        else:
+            pairs = self._pairs(changes, changes)
 
         # Next to itself, a match gives a row that withdraws its order's row without an invoice.
         found = pairs.selectExpr(
@@ -109,7 +110,13 @@ class OrderInvoiceMatchStream(StreamJob):
             .agg(*named(hours_to_invoice=F.max("hours"), withdrawn=F.bool_or("withdraw")))
         )
         self.table("matches", self.KEYS).apply(batch, rows, deleted="withdrawn")
-        seen.apply(batch, changes)
+        seen.apply(batch, changes.hint("rebalance", "period"))
+
+    def neighbours(self, changes: DataFrame) -> DataFrame:
+        """The rows of earlier batches that are near enough in time to match one of these."""
+        periods = {own + step for own in distinct_values(changes, "period") for step in (-1, 0, 1)}
+        near = self.table("seen").read().where(F.col("period").isin(periods))
+        return prefilter(near, changes, "number")
 
     def result(self) -> DataFrame:
         return self.table("matches", self.KEYS).read()
@@ -120,18 +127,14 @@ class OrderInvoiceMatchStream(StreamJob):
 
     def _pairs(self, orders: DataFrame, invoices: DataFrame) -> DataFrame:
         """Join on number and period, so that a much-used number is not paired across all time."""
-        period = f"micros - pmod(micros, {self._allowed})"
-        orders = orders.where("salesorder_id IS NOT NULL").selectExpr(
-            "salesorder_id",
-            "number",
-            "micros AS sold",
-            f"explode(array({period}, {period} + {self._allowed})) AS period",
+        orders = orders.where("salesorder_id IS NOT NULL AND number IS NOT NULL").selectExpr(
+            "salesorder_id", "number", "micros AS sold", "stack(2, period, period + 1) AS period"
         )
         invoices = invoices.where("invoice_id IS NOT NULL").selectExpr(
-            "invoice_id", "number", "micros AS billed", f"{period} AS period"
+            "invoice_id", "number", "micros AS billed", "period"
         )
         return (
-            skew_join(orders, invoices, ["number", "period"])
+            fanout_join(orders, invoices, ["number", "period"])
             .where(f"billed - sold BETWEEN 0 AND {self._allowed}")
             .selectExpr(*self.KEYS, f"(billed - sold) / {MICROS_PER_HOUR} AS hours")
         )

@@ -64,10 +64,15 @@ def test_unusable_arguments_are_explained(run, line, complaint):
         run(line)
 
 
-def test_print_call(spark, run):
+def test_print_call(spark, run, tmp_path):
     output = run("labels --bundles --orders 1 9999 --other-brand house")
     assert {row.logo_store for row in read_stored(spark, output / "labels").collect()} == {"house"}
-    assert read_stored(spark, output / "quarantine").collect() == [(1, 9999, "unknown_order", None)]
+    assert read_stored(spark, output / "quarantine").collect() == []
+
+    (tmp_path / "records.json").write_text("{}")
+    run(f"labels --orders 1 --records {tmp_path / 'records.json'}")
+    assert read_stored(spark, output / "labels").collect() == []
+    assert read_stored(spark, output / "quarantine").collect() == [(1, "bad_shape", "{}")]
 
 
 def test_stream(spark, run, messy):

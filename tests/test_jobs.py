@@ -7,13 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom import Tables, read_stored
-from orderloom.jobs import sales_lists
-from orderloom.jobs.milestone_table import MilestoneTable, order_status_upsert
+from orderloom.jobs import average_costs, sales_lists
+from orderloom.jobs.milestone_table import BackdatedRows, MilestoneTable, order_status_upsert
 from orderloom.jobs.order_import import ControlTotalError, load_order_export
+from orderloom.jobs.retention import purge_sales_list
 from orderloom.plans.defaults import SCOPE
+from orderloom.plans.sales.listing import sales_list_rows
+from orderloom.skew.groups import HOT_ROWS_SETTING
 from orderloom.sources.schemas import SCHEMAS, SchemaError
 from orderloom.sources.stored import StoredTable
-from tests.comparing import assert_same_rows, defined
+from tests.comparing import assert_same_rows, defined, files_read
 from tests.tenants import at, write_messy_tenant
 
 
@@ -32,6 +35,7 @@ def test_tenants_stay_apart_and_rerun_alone(spark, messy, tmp_path, tmp_path_fac
 
     rows = sales_lists.sales_list_for_tenants(spark, {"b": other}, tmp_path)
     assert StoredTable(spark, tmp_path).read("a").inputFiles() == files_of_a
+    assert files_read(rows.where("tenant = 'a'")) == len(files_of_a)
     for name, folder in {"a": messy, "b": other}.items():
         own = rows.where(F.col("tenant") == name).drop("tenant")
         assert_same_rows(own, defined("sales_list", folder))
@@ -41,14 +45,16 @@ def test_backfill_resumes_after_a_stop_in_mid_write(spark, messy, tmp_path, stop
     with stop_before_commit(2):
         sales_lists.sales_list_backfill(spark, messy, tmp_path, months_per_pass=2)
     stopped = StoredTable(spark, tmp_path)
-    assert stopped.part_names == ["2024-01-01"]
+    assert stopped.part_names == ["2024-01-01", "2024-02-01"]
     assert len(stopped.obsolete_folders()) == 1
 
     for _ in range(2):
         totals = sales_lists.sales_list_backfill(spark, messy, tmp_path)
         assert_same_rows(totals, defined("sales_list_backfill", messy))
     stored = read_stored(spark, tmp_path)
-    assert_same_rows(stored, defined("sales_list", messy))
+    assert_same_rows(stored.drop("sale_month"), defined("sales_list", messy))
+    october = [path for path in stored.inputFiles() if "/sale_month=2024-10-01/" in path]
+    assert 0 < files_read(stored.where("sale_month = '2024-10-01'")) == len(october)
     assert set(stopped.read().inputFiles()) < set(stored.inputFiles())
 
     with pytest.raises(ValueError, match="was started for"):
@@ -81,6 +87,105 @@ def test_refresh_replaces_only_touched_documents(spark, messy, tmp_path, stop_be
     assert {refreshed for _, refreshed in marks} == {True, False}
 
 
+def small_shop(tenant, orders):
+    """Paid orders of one line each, at a price of 100, with what else is given for each."""
+    sale = {"is_paid": True, "transaction_date": "2024-06-01", "location_id": 1}
+    line = {"item_id": 1, "price": 100, "qty_in_base": 1, "disc_amount": 0, "tax_amount": 0}
+    ids = range(len(orders))
+    return tenant(
+        master_data=[{"master_id": 1, "kind": "location"}],
+        item=[{"item_id": 1}],
+        salesorder_header=[sale | {"salesorder_id": n} | orders[n] for n in ids],
+        salesorder_detail=[line | {"salesorder_detail_id": n, "salesorder_id": n} for n in ids],
+        salesorder_status=[{"salesorder_id": n, "logged_at": "2024-06-02"} for n in ids],
+    )
+
+
+def test_refresh_takes_out_orders_that_are_no_longer_sales(spark, tenant, tmp_path):
+    orders = [{"salesorder_no": number} for number in ("SO-1", None, "SO-3", "SO-4")]
+    stored = sales_lists.RefreshedSalesList(spark, tmp_path)
+    stored.create(small_shop(tenant, orders))
+    orders[0] |= {"is_canceled": True}
+    orders[1] |= {"is_paid": False}
+    now = Tables.open(spark, small_shop(tenant, orders))
+    for batch in ("late", "late", "the same rows again"):
+        stored.merge(batch, now, now.salesorder_status.where("salesorder_id < 3"), now.item_movement)
+    marks = stored.read().select("doc_no", "refreshed").collect()
+    assert sorted(marks) == [("SO-3", True), ("SO-4", False)]
+    stored.compact()
+    assert_same_rows(stored.read().drop("refreshed"), sales_list_rows(spark, now))
+
+
+@pytest.mark.parametrize("store", [sales_lists.sales_list, sales_lists.sales_list_backfill])
+def test_purge_removes_expired_orders_once(spark, tenant, tmp_path, stop_before_commit, store):
+    orders = [
+        ("shared", 64, "2024-08-01"),
+        ("shared", None, "2024-09-01"),
+        ("too old", 64, "2024-10-01 23:59:59.999999"),
+        ("just in time", 64, "2024-10-02"),
+        ("other channel", 1, "2024-01-01"),
+    ]
+    fields = ("salesorder_no", "source", "transaction_date")
+    folder = small_shop(tenant, [dict(zip(fields, order), add_fee=10) for order in orders])
+    store(spark, folder, tmp_path, replace(SCOPE, as_of=date(2024, 9, 30)))
+    before = read_stored(spark, tmp_path).inputFiles()
+    with stop_before_commit(1):
+        purge_sales_list(spark, tmp_path, folder, SCOPE.as_of)
+    for _ in range(2):
+        months = sorted(purge_sales_list(spark, tmp_path, folder, SCOPE.as_of).collect())
+        assert [(month.month, *rest) for month, *rest in months] == [
+            (1, 0, 1, 110),
+            (8, 1, 0, None),
+            (9, 0, 1, 110),
+            (10, 1, 1, 110),
+        ]
+
+    files = read_stored(spark, tmp_path).inputFiles()
+    assert_same_rows(spark.read.parquet(*files), defined("sales_list", folder))
+    assert {path for path in before if "sale_month=2024-01" in path} == set(before) & set(files)
+    with pytest.raises(ValueError, match="already as of"):
+        purge_sales_list(spark, tmp_path, folder, date(2024, 11, 1))
+
+
+def test_average_cost_follows_receipts_in_order_of_date(spark, tenant):
+    card = [(1, -1, -9), (4, -5, None), (2, 11, 110), (3, 10, 200), (5, -15, -200), (6, 4, 10)]
+    ledger = [
+        {"item_id": 1, "created_date": f"2024-01-0{day}", "qty": qty, "amount": amount}
+        for day, qty, amount in card
+    ] + [{"item_id": 2, "qty": 3, "amount": 30, "invoice_detail_id": 1}, {"item_id": 3}]
+    folder = tenant(
+        item_movement=[row | {"item_movement_id": n} for n, row in enumerate(ledger)],
+        item_qty_cogs=[{"item_id": 1, "average_cost": 7}],
+    )
+    assert sorted(average_costs.average_cost_rebuild(spark, folder).collect()) == [
+        (1, 4, 2.5, 7, 20 * 15.0, 200),
+        (2, 3, None, None, 0, 0),
+    ]
+
+
+def test_average_cost_is_the_same_in_small_blocks(spark, messy, settings, monkeypatch):
+    monkeypatch.setattr(average_costs, "RUNS_PER_BLOCK", 3)
+    with settings({HOT_ROWS_SETTING: 3}):
+        costs = average_costs.average_cost_rebuild(spark, messy)
+    assert_same_rows(costs, defined("average_cost_rebuild", messy))
+
+
+def test_a_month_that_grows_is_continued_and_never_silently_lost(spark, tenant, tmp_path):
+    def upsert(*events):
+        log = [
+            {"salesorder_id": 1, "action_id": action, "created_date": day, "logged_at": day}
+            for action, day in events
+        ]
+        rows = order_status_upsert(spark, tenant(salesorder_status=log), tmp_path)
+        return rows.select(F.isnotnull("ship_date"), "log_rows").collect()
+
+    paid, shipped = ("120", "2024-06-02"), ("999", "2024-06-03")
+    assert upsert(paid) == [(False, 1)]
+    assert upsert(paid, shipped) == upsert(paid, shipped) == [(True, 2)]
+    with pytest.raises(BackdatedRows, match="2024-06-01"):
+        upsert(paid, shipped, ("300", "2024-06-01"))
+
+
 def test_milestone_upsert_survives_stops_and_replays(spark, messy, tmp_path, stop_before_commit):
     so_far = order_status_upsert(spark, messy, tmp_path, today=date(2024, 10, 5)).toArrow()
     assert max(so_far["last_logged_at"].to_pylist()) < at("2024-10-01")

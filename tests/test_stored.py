@@ -35,10 +35,21 @@ def test_replacing_removes_no_files(spark, tmp_path):
 
 
 def test_parts_may_have_any_name(spark, tmp_path):
-    names = ["../up", "a=b", "[x]* %41", "é"]
+    names = ["../up", "a=b", "[x]* %41", "é", "{a,b}", "007"]
     table = StoredTable(spark, tmp_path)
-    table.replace_parts({name: spark.range(n, n + 1) for n, name in enumerate(names)})
-    assert [table.read(name).collect() for name in names] == [[(n,)] for n in range(4)]
+    for number, name in enumerate(names):
+        rows = spark.range(number, number + 1).withColumn("name", F.lit(name))
+        table.replace_partitions(rows, "name", [name])
+    assert [table.read(name).collect() for name in names] == [[row] for row in enumerate(names)]
+
+
+def test_replaced_and_emptied_partitions_become_obsolete(spark, tmp_path):
+    rows = spark.range(3).selectExpr("id", "string(id) AS name")
+    table = StoredTable(spark, tmp_path)
+    table.replace_partitions(rows, "name", ["0", "1", "2"])
+    table.replace_partitions(rows.where("id = 1"), "name", ["1", "2"])
+    assert stored_rows(spark, tmp_path) == [(0, "0"), (1, "1")]
+    assert [path.rpartition("/")[2] for path in table.obsolete_folders()] == ["name=1", "name=2"]
 
 
 def test_second_writer_is_refused(spark, tmp_path):
@@ -60,6 +71,19 @@ def test_batch_takes_effect_once(spark, tmp_path):
     assert stored_rows(spark, tmp_path) == [(0,), (0,), (1,)]
 
 
+@pytest.mark.parametrize("kind", [int, str])
+def test_first_batch_is_known_after_any_number_of_others(spark, tmp_path, monkeypatch, kind):
+    table, rows = BatchTable(spark, tmp_path), spark.range(1)
+    table.apply(kind(0), rows)
+    with monkeypatch.context() as patch:
+        patch.setattr(BatchTable, "MAX_PARTS", 10_000)
+        patch.setattr(BatchTable, "_write", lambda *_: None)
+        for batch in range(1, 1100):
+            table.apply(kind(batch), rows)
+    BatchTable(spark, tmp_path).apply(kind(0), rows)
+    assert stored_rows(spark, tmp_path) == [(0,)]
+
+
 @pytest.mark.parametrize("first_batch_keys", [5, 20_000])
 def test_keyed_table_behaves_like_a_dictionary(spark, tmp_path, monkeypatch, first_batch_keys):
     """A small first batch is folded with the later ones, and a large one is left alone."""

@@ -4,10 +4,11 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from orderloom.streaming import labels, sales, statuses
 from orderloom.streaming.job import STATE_SETTINGS
-from tests.comparing import assert_same_rows, defined
+from tests.comparing import assert_same_rows, defined, files_read
 from tests.tenants import arrow_table
 
 # Each job with its SQL definition and the number of commits that one batch makes.
@@ -19,6 +20,7 @@ JOBS = {
     sales.OrderProfitStream: ("stream_order_profit", 1),
     sales.OrderInvoiceMatchStream: ("stream_order_invoice_match", 2),
     labels.ShippingLabelStream: ("stream_shipping_labels", 3),
+    labels.PrintCallStream: ("print_call_labels", 2),
 }
 
 
@@ -117,3 +119,43 @@ def test_order_is_unbilled_until_its_invoice_arrives(spark, tmp_path):
     ]
     assert matches_after("salesorder_header", [order]) == [(1, None, None)]
     assert matches_after("invoice_header", invoices) == [(1, 1, 168.0)]
+
+
+def test_a_late_row_reads_only_the_history_next_to_it(spark, tenant, tmp_path):
+    orders = [
+        {"salesorder_id": month, "salesorder_no": "SO", "transaction_date": f"2024-{month:02}-15"}
+        for month in range(1, 13)
+    ]
+    job = sales.OrderInvoiceMatchStream(spark, tenant(salesorder_header=orders), tmp_path)
+    job.catch_up()
+    history = job.table("seen").read()
+    assert files_read(history) == 12
+    assert files_read(job.neighbours(history.where("salesorder_id IN (1, 12)"))) == 2
+
+
+@pytest.mark.parametrize("good_batches", [0, 1])
+def test_a_file_without_a_column_stops_the_stream(spark, tmp_path, good_batches):
+    inbox = Inbox(tmp_path / "in", ["salesorder_status"])
+    rows = arrow_table("salesorder_status", [{"salesorder_id": 1, "logged_at": "2024-03-01"}])
+    job = statuses.OrderStatusStream(spark, inbox.folder, tmp_path / "out")
+    for _ in range(good_batches):
+        inbox.deliver("salesorder_status", rows)
+        job.catch_up()
+    inbox.deliver("salesorder_status", rows)
+    inbox.deliver("salesorder_status", rows.drop_columns("action_id"))
+    with pytest.raises(StreamingQueryException, match="action_id is missing"):
+        job.catch_up()
+    assert not job.table("orders").has_applied(good_batches)
+
+
+def test_label_stream_reads_the_marketplace_keys(spark, tenant):
+    order = {"salesorder_id": 1, "extra_info": '{"mp_cod_mutual_check": true}'}
+    folder = tenant(
+        master_data=[{"master_id": 1, "kind": "item_group"}],
+        item=[{"item_id": 1, "item_group_id": 1}],
+        salesorder_header=[order],
+        salesorder_detail=[{"salesorder_detail_id": 1, "salesorder_id": 1, "item_id": 1}],
+        label_request=[{"request_id": 1, "salesorder_id": 1, "requested_at": "2024-03-01"}],
+    )
+    (row,) = labels.stream_shipping_labels(spark, folder, key_prefix="mp_").collect()
+    assert row.is_cod_check == "Yes"
