@@ -41,6 +41,8 @@ PART_NAMES = {
     "extra": "author byline meta share sharing social tag",
     "content": "article articlebody body content entry main post prose story text",
 }
+# Classes that start like this say what an element has or is about, not what it is.
+QUALIFIERS = ("category-", "has-", "no-", "tag-", "with-")
 _PART_OF_NAME = {name: part for part, names in PART_NAMES.items() for name in names.split()}
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 
@@ -70,12 +72,21 @@ class Block:
     element: Element
 
 
+def _parts_in(name: str) -> set[str]:
+    words = (word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name))
+    parts = {_PART_OF_NAME.get(word) or _PART_OF_NAME.get(word.removesuffix("s")) for word in words}
+    # In a name such as comment-body, the other word says what the element is.
+    return parts - {None, "content"} or parts - {None}
+
+
 @lru_cache(maxsize=4096)
 def _named_parts(value: str) -> frozenset[str]:
-    names = (name.lower() for name in re.findall("[A-Z]?[a-z]+|[A-Z]+", value))
-    parts = {_PART_OF_NAME.get(name) or _PART_OF_NAME.get(name.removesuffix("s")) for name in names}
-    # In a name such as comment-body, the other word says what the element is.
-    return frozenset(f".{part}" for part in parts - {None, "content"} or parts - {None})
+    names = (name for name in value.split() if not name.startswith(QUALIFIERS))
+    parts = set().union(*map(_parts_in, names))
+    # An article may also be classed by its author, which does not make it a byline.
+    if "content" in parts:
+        parts.discard("extra")
+    return frozenset(f".{part}" for part in parts - {"content"} or parts)
 
 
 class _BlockParser(HTMLParser):

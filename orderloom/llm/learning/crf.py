@@ -6,7 +6,7 @@ position before, which picks the table of scores for the two labels that it join
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -24,7 +24,7 @@ class ChainModel:
     weights: dict[str, float]
     transitions: list[list[list[float]]]
 
-    def decode(self, features: Iterable[Iterable[str]], edges: Sequence[int]) -> list[bool]:
+    def decode(self, features: Iterable[Iterable[str]], edges: Iterable[int]) -> list[bool]:
         """The likeliest labels, by Viterbi. A tie goes to label 0."""
         off, on, came_from_on = 0.0, -np.inf, []
         for names, edge in zip(features, edges):

@@ -5,10 +5,11 @@ relative to the page's densest prose. The labels of a page are decoded together,
 line within an article stays and a long one among comments goes.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,28 +23,42 @@ from orderloom.llm.common.workers import once, share, ship_library
 from orderloom.llm.learning.crf import ChainModel
 
 CONTENT_MARKS = frozenset({"article", "main", ".content"})
-# The elements that hold a paragraph of their own, as against a part of the page.
-PARAGRAPHS = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre".split())
+# How much more a text weighs if it is marked as content, and less if marked as anything else.
+MARKUP_TRUST = 1000
+# How many elements may wrap a block of its own before the one that it shares with its neighbours.
+WRAPPER_DEPTH = 4
 _PAGE_START, _SAME_CONTAINER, _SAME_PART, _OTHER_PART = _EDGES = range(4)
 _CHAIN = pa.list_(
     pa.struct([("features", pa.list_(pa.string())), ("edge", pa.int32()), ("label", pa.bool_())])
 )
 
 
-def _container(block: Block) -> Element:
-    element = block.element.block
-    return element.container if element.tag in PARAGRAPHS else element
+def _containers(blocks: list[Block]) -> list[Element]:
+    """For each block, the closest element that holds others too, or is a part of the page."""
 
+    def close_ancestors(element: Element) -> Iterator[Element]:
+        for _ in range(WRAPPER_DEPTH):
+            yield element
+            if not element.parent or element.nearest is not element.parent.nearest:
+                return
+            element = element.parent
 
-def _densest_range(blocks: list[Block]) -> tuple[Element, int, int]:
+    chains = [list(close_ancestors(block.element.block)) for block in blocks]
+    held = Counter(element for chain in chains for element in chain)
+    return [next((above for above in chain if held[above] > 1), chain[-1]) for chain in chains]
+
+
+def _densest_range(blocks: list[Block], containers: list[Element]) -> tuple[Element, int, int]:
     """The container with most text outside links and page furniture, and its first and last."""
     prose = Counter()
-    for block in blocks:
+    for block, container in zip(blocks, containers):
         marks, nearest = block.element.marks, block.element.nearest
-        trust = 0.001 if nearest - CONTENT_MARKS or ".comment" in marks else 1000 if nearest else 1
-        prose[_container(block)] += trust * max(len(block.text) - block.link_chars, 0)
+        trust = MARKUP_TRUST if nearest else 1
+        if nearest - CONTENT_MARKS or ".comment" in marks:
+            trust = 1 / MARKUP_TRUST
+        prose[container] += trust * max(len(block.text) - block.link_chars, 0)
     ((core, _),) = prose.most_common(1)
-    inside = [at for at, block in enumerate(blocks) if _container(block) is core]
+    inside = [at for at, container in enumerate(containers) if container is core]
     return core, inside[0], inside[-1]
 
 
@@ -61,45 +76,55 @@ def _ancestry(tag: str, marks: frozenset, nearest: frozenset, on_page: frozenset
     ]
 
 
-def _features(blocks: list[Block]) -> Iterator[list[str]]:
+def _features(blocks: list[Block], containers: list[Element]) -> Iterator[list[str]]:
     if not blocks:
         return
     on_page = CONTENT_MARKS & frozenset().union(*{block.element.marks for block in blocks})
-    core, first, last = _densest_range(blocks)
-    for at, block in enumerate(blocks):
+    core, first, last = _densest_range(blocks, containers)
+    for at, (block, container) in enumerate(zip(blocks, containers)):
         text, element, tag = block.text, block.element, block.element.block.tag
-        place = "core" if _container(block) is core else "among"
+        place = "core" if container is core else "among"
         if not first <= at <= last:
             place = f"before{min(first - at, 3)}" if at < first else f"after{min(at - last, 3)}"
+        links = min(math.ceil(4 * block.link_chars / len(text)), 4)
         yield [
             *_ancestry(tag, element.marks, element.nearest, on_page),
             f"place={place}",
             f"place={place},tag={tag}",
+            f"links={links}",
+            f"links={links},tag={tag}",
+            f"links={links},marked={bool(element.nearest)}",
             f"length={min(len(text).bit_length(), 10)}",
-            f"links={min(-(-4 * block.link_chars // len(text)), 4)}",
             "sentence" if text[-1] in ".!?。" else "fragment",
             "copyright" if "©" in text else "no_copyright",
         ]
 
 
-def _edges(blocks: list[Block]) -> list[int]:
-    def edge(before: Block, after: Block) -> int:
+def _edges(blocks: list[Block], containers: list[Element]) -> Iterator[int]:
+    yield _PAGE_START
+    for (before, after), (left, entered) in zip(pairwise(blocks), pairwise(containers)):
         if before.element.nearest != after.element.nearest:
-            return _OTHER_PART
-        return _SAME_CONTAINER if _container(before) is _container(after) else _SAME_PART
+            yield _OTHER_PART
+        else:
+            yield _SAME_CONTAINER if left is entered else _SAME_PART
 
-    return [_PAGE_START, *(edge(*pair) for pair in pairwise(blocks))]
+
+def _described(html: str) -> tuple[list[str], Iterator[list[str]], Iterator[int]]:
+    """The texts, features and edges of a page's blocks."""
+    blocks = leaf_blocks(html)
+    placed = blocks, _containers(blocks)
+    return [block.text for block in blocks], _features(*placed), _edges(*placed)
 
 
 def _labelled_chain(html: str, main_text: str) -> list[tuple]:
-    blocks, lines = leaf_blocks(html), {" ".join(line.split()) for line in main_text.split("\n")}
-    return list(zip(_features(blocks), _edges(blocks), (block.text in lines for block in blocks)))
+    texts, features, edges = _described(html)
+    lines = {" ".join(line.split()) for line in main_text.split("\n")}
+    return list(zip(features, edges, (text in lines for text in texts)))
 
 
 def _main_text(html: str, model: ChainModel) -> str:
-    blocks = leaf_blocks(html)
-    labels = model.decode(_features(blocks), _edges(blocks))
-    return "\n".join(block.text for block, is_main in zip(blocks, labels) if is_main)
+    texts, features, edges = _described(html)
+    return "\n".join(compress(texts, model.decode(features, edges)))
 
 
 def train_main_text_model(
