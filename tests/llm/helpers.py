@@ -1,7 +1,9 @@
 """Made-up prose, and plain versions of shared steps to compare the operators with."""
 
+import os
 import random
 from collections.abc import Hashable, Iterable
+from pathlib import Path
 
 SYLLABLES = "ba de ki lo mu na pe ri so tu va we".split()
 
@@ -27,3 +29,7 @@ def lowest_reachable(ids: Iterable[Hashable], pairs: Iterable[tuple]) -> dict:
 
 def by_id(rows, key: str = "doc_id") -> dict:
     return {row[key]: row for row in rows.collect()}
+
+
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> Path:
+    return Path(os.environ["TOKENIZER_DIR"], name)

@@ -1,8 +1,6 @@
-import os
 import random
 import zlib
 from collections import defaultdict
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +13,7 @@ from orderloom.llm.common import tokens
 from orderloom.llm.packing import HarmonicPacker, Piece, pack_documents, sequence_pieces
 from orderloom.llm.queries import packed_pieces, read_table
 from tests.comparing import planned
-from tests.llm.helpers import prose
+from tests.llm.helpers import prose, tokenizer_path
 
 AWKWARD = [
     *"aZé1.,'s \n\t\r\x1c\x85\xa0 　😀中́",
@@ -23,10 +21,6 @@ AWKWARD = [
 ]
 
 
-def tokenizer_path(name="byte_bpe_50k.json") -> Path:
-    return Path(os.environ["TOKENIZER_DIR"], name)
-
-
 @pytest.fixture(scope="module")
 def ids_of():
     tokenizer = Tokenizer.from_file(str(tokenizer_path()))
