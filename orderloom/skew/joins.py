@@ -40,7 +40,7 @@ def skew_join(
         tagged = right.withColumn("_join_tag", tag).drop(*keys)
         return left.withColumn("_join_tag", tag).join(tagged, "_join_tag", how).drop("_join_tag")
     for key in keys:
-        if left.schema[key].dataType != right.schema[key].dataType:
+        if left.schema[key].simpleString() != right.schema[key].simpleString():
             raise TypeError(f"join key {key} must have the same type on both sides")
     tag = F.hash(*keys)
     return (
