@@ -48,8 +48,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's pieces, with their token ids and their places in sequences of 1,024."""
-    return sequence_pieces(pack_documents(docs))
+    """Each document's pieces, with their ids, a checksum and their places in sequences."""
+    return sequence_pieces(pack_documents(docs)).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 STAGES = [
