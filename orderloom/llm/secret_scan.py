@@ -6,7 +6,6 @@ identifiers, and is a finding if the first explains it much better. A scan is on
 has no shuffle and no Python, and the models are a literal in its plan.
 """
 
-import string
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -75,14 +74,13 @@ def _random_strings(seed: Column) -> Column:
     )
 
 
-def _program_word(seed: Column, turn: int) -> Column:
+def _program_word(seed: Column) -> Column:
     """A common word, or one time in three an abbreviation, which may end in a number."""
-    seed = F.xxhash64(seed, F.lit(turn))
     word = _pick(constant(PROGRAM_WORDS, "array<string>"), seed, 0)
-    alphabet = constant(list(string.ascii_lowercase), "array<string>")
-    letters = [_pick(alphabet, seed, place) for place in (1, 2, 3)]
-    numbered = F.concat(letters[0], F.pmod(seed, F.lit(100)).cast("string"))
-    return _pick(F.array(*[word] * 6, *[F.concat(*letters)] * 2, numbered), seed, 4)
+    letters = [F.char(ord("a") + _roll(26, seed, place)) for place in (1, 2, 3)]
+    numbered = F.concat(letters[0], _roll(100, seed, 4).cast("string"))
+    kind = _roll(9, seed, 5)
+    return F.when(kind < 6, word).when(kind < 8, F.concat(*letters)).otherwise(numbered)
 
 
 def _identifier(words: Column) -> Column:
@@ -92,14 +90,18 @@ def _identifier(words: Column) -> Column:
     styles += [F.array_join(capitalised, joint) for joint in ("", "", "_", "-", "/")]
     styles += [F.upper(F.array_join(words, joint)) for joint in ("", "_")]
     endings = [F.lit("")] * 8 + [
-        F.concat(F.lit(joint), F.pmod(F.hash(words), F.lit(limit)).cast("string"))
+        F.concat(F.lit(joint), _roll(limit, words, 0).cast("string"))
         for joint, limit in (("", 100), ("", 10_000), ("_", 10**8), ("-", 10**8), ("/", 10_000))
     ]
     return F.concat(_pick(F.array(styles), words, 1), _pick(F.array(endings), words, 2))
 
 
+def _roll(sides: Column | int, seed: Column, turn: int) -> Column:
+    return F.pmod(F.xxhash64(seed, F.lit(turn)), F.lit(sides)).cast("int")
+
+
 def _pick(options: Column, seed: Column, turn: int) -> Column:
-    return options[F.pmod(F.xxhash64(seed, F.lit(turn)), F.size(options)).cast("int")]
+    return let(options, lambda bound: bound[_roll(F.size(bound), seed, turn)])
 
 
 def labelled_samples(
@@ -111,20 +113,23 @@ def labelled_samples(
     are common in programs, and from the words of at most ``max_documents`` documents, so that
     long words of the corpus's own languages are not taken for keys.
     """
-    seeds = docs.sparkSession.range(generated)
-    of_programs = seeds.select(F.array([_program_word(F.col("id"), turn) for turn in range(3)]))
+    seeds, seed = docs.sparkSession.range(generated), F.col("id")
+    three_words = F.transform(F.sequence(3 * seed, 3 * seed + 2), _program_word)
 
     sample = sample_rows(docs.select(whole_text(text).alias("text")), max_documents)
     phrase = r"(?<!\S)[A-Za-z][a-z]{1,29}(?: [a-z]{2,30}){0,2}(?!\S)"
     phrases = F.explode(F.regexp_extract_all("text", F.lit(phrase), 0))
     of_corpus = sample.repartition("text").select(phrases).select(F.split("col", " "))
-    words = of_programs.union(of_corpus).toDF("words")
+    words = seeds.select(three_words.alias("words")).union(of_corpus)
 
-    random = seeds.select(F.explode(_random_strings(F.col("id"))), F.lit(True))
-    ordinary = words.select(_identifier(F.col("words")), F.lit(False))
-    ruled_line = F.repeat(_pick(F.lit(list(LINE_CHARACTERS)), F.col("id"), 0), 8)
-    lines = seeds.select(ruled_line, F.lit(False))
-    return random.union(ordinary).union(lines).toDF("sample", "is_random")
+    def labelled(rows: DataFrame, value: Column, is_random: bool) -> DataFrame:
+        return rows.select(*named(sample=value, is_random=F.lit(is_random)))
+
+    return (
+        labelled(seeds, F.explode(_random_strings(seed)), True)
+        .union(labelled(words, let("words", _identifier), False))
+        .union(labelled(seeds, F.repeat(_pick(F.lit(list(LINE_CHARACTERS)), seed, 0), 8), False))
+    )
 
 
 def _ranges(matches: Column) -> Column:
