@@ -25,6 +25,7 @@ from orderloom.llm.common.groups import merge_roots, with_component_ids
 from orderloom.llm.common.rows import unwrap_rows, wrap_rows
 from orderloom.llm.common.text import whole_text
 from orderloom.llm.common.workers import ship_library
+from orderloom.skew.groups import shuffle_partitions
 from orderloom.skew.joins import lookup
 from orderloom.sources.scratch import materialize, materialize_counting
 
@@ -124,6 +125,8 @@ def fingerprint_links(
         raise ValueError(f"radius must be from 0 to {MAX_RADIUS}")
     bucket = ["mask", F.col("node").bitwiseAND(F.col("mask"))]
     distinct = materialize(fingerprints.select("node").distinct())
+    # The files are small for the work that their rows give, and would make too few tasks.
+    distinct = distinct.repartition(shuffle_partitions(distinct), "node")
     return (
         _buckets(distinct, radius, crowded_bucket)
         .select("node", "mask")
@@ -176,7 +179,7 @@ def drop_near_copies(
     """Keep exactly one row, with all its columns, of each group of ``simhash_groups``.
 
     It is the one with the lowest id. Null ids come last, and equal ids are told apart by a hash
-    of their texts. The texts are shuffled once, by id, and never by group.
+    of their texts. The texts are not shuffled if few rows go, and else by id, never by group.
     """
     doc_id = F.col(id_column)
     identity = F.struct(
@@ -184,6 +187,15 @@ def drop_near_copies(
     )
     keyed = wrap_rows(docs, identity=identity, text=text)
     groups = simhash_groups(keyed, shingle_words=shingle_words, radius=radius, id_column="identity")
-    firsts = groups.where("identity = component_id").select("identity").distinct()
-    unique = keyed.drop("text").dropDuplicates(["identity"])
-    return unwrap_rows(unique.join(firsts, "identity", "left_semi"))
+    surplus, repeated_firsts = materialize_counting(
+        groups.groupBy("identity", F.expr("identity = component_id AS is_first"))
+        .count()
+        .where("count > 1 OR NOT is_first"),
+        F.col("is_first"),
+    )
+    keyed = keyed.drop("text")
+    kept = lookup(keyed, surplus, "identity", "left_anti")
+    if repeated_firsts:
+        repeated = lookup(keyed, surplus.where("is_first"), "identity", "left_semi")
+        kept = kept.union(repeated.dropDuplicates(["identity"]))
+    return unwrap_rows(kept)
