@@ -8,6 +8,8 @@ Null, empty and very long texts, repeated rows and further columns are all handl
 operator describes, and a stage that gets no rows returns none.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from orderloom.llm.quality import keep_good_documents
 from orderloom.llm.queries import MIN_QUALITY, quality_model, read_table
 from orderloom.llm.secret_scan import labelled_samples, mask_secrets
 from orderloom.llm.simhash import drop_near_copies
-from orderloom.sources.scratch import materialize
+from orderloom.session import build_session
+from orderloom.sources.scratch import materialize, scratch_scope
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -67,3 +70,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    with scratch_scope(spark):
+        run(spark, args.source).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
