@@ -55,7 +55,9 @@ def purge_sales_list(spark: SparkSession, path: str, source: Source, as_of: date
     )
 
 
-def _purge(spark: SparkSession, table: StoredTable, tables: Tables, old: Scope, as_of: date) -> None:
+def _purge(
+    spark: SparkSession, table: StoredTable, tables: Tables, old: Scope, as_of: date
+) -> None:
     new = replace(old, as_of=as_of)
     expired = reportable(tables.salesorder_header, tables.master_data, old).where(~is_retained(new))
     numbers = materialize(expired.selectExpr("salesorder_no AS doc_no").distinct())

@@ -93,7 +93,7 @@ def request_records(requests: DataFrame) -> DataFrame:
 
 
 def call_records(checked: DataFrame) -> DataFrame:
-    """The sound calls in the shape of ``request_records``: each order with the records naming it."""
+    """The sound calls like ``request_records``: each order with the records that name it."""
     calls = checked.where("reason IS NULL").withColumnRenamed("call_id", "request_id")
     order_ids = F.array_distinct(F.array_compact("order_ids"))
     orders = calls.select("request_id", F.explode(order_ids).alias("salesorder_id"))

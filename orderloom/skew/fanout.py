@@ -31,7 +31,7 @@ def joined_rows(*counts: ColumnOrName) -> Column:
 
 @dataclass(frozen=True)
 class Tiles:
-    """For each heavy key, into how many parts either side is dealt. ``grid`` is None without any."""
+    """``grid`` says into how many parts either side of each heavy key is dealt, if there is one."""
 
     keys: list[str]
     grid: DataFrame | None = None

@@ -98,7 +98,7 @@ class StoredTable(_CommittedTable):
         self._commit({"all": self._write(rows)}, rows.schema, {**notes, "partition_by": None})
 
     def replace_partitions(self, rows: DataFrame, by: str, values: Iterable[str], **notes) -> None:
-        """Write the rows once, and commit them as the parts for some non-empty ``values`` of ``by``.
+        """Write the rows once, and commit them as the parts for non-empty ``values`` of ``by``.
 
         A filter on that column then reads only its own folders. Threads may write side by side.
         """

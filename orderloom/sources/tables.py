@@ -38,8 +38,13 @@ class Tables:
         unknown = sorted(frames.keys() - SCHEMAS.keys())
         if unknown:
             raise ValueError(f"no such tables: {', '.join(unknown)}")
-        known = self._opened | frames
-        return Tables(lambda table: known[table] if table in known else self.read(table))
+
+        def read(table: str) -> DataFrame:
+            if table in frames:
+                return frames[table]
+            return self[table] if table in SCHEMAS else self.read(table)
+
+        return Tables(read)
 
     def check(self, spark: SparkSession, *tables: str) -> Tables:
         """Open and check several tables now, side by side, as listing large ones takes time."""

@@ -22,7 +22,7 @@ RANGE_FOLDERS = 1024
 
 
 class LabelStream(StreamJob):
-    """``key_prefix`` is what a marketplace puts before its keys in the JSON of orders and stores."""
+    """``key_prefix`` is a marketplace's prefix on its keys in the JSON of orders and stores."""
 
     def __init__(
         self,

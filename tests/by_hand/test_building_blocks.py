@@ -121,7 +121,10 @@ def test_document_gross_profit(report):
             (None, 10, 0, 0, 0),
         ],
         invoices=[f"invoice_no {amounts}", ("R", 10, 0, None, None)],
-        ledger=["trx_no invoice_detail_id amount", ("A", 1, -3.335), ("R", 1, 0.005), (None, 1, -1)],
+        ledger=[
+            "trx_no invoice_detail_id amount",
+            *[("A", 1, "-3.335"), ("R", 1, "0.005"), (None, 1, -1)],
+        ],
     ) == [
         ("invoice", 1, -0.01, 10.005),
         ("order", 1, 3.34, 7.665),

@@ -36,7 +36,10 @@ def test_order_backlog_daily(report):
         "order_backlog_daily",
         "backlog_day open_count overdue_count",
         master=["kind", ("location",)],
-        orders=["location_id due_date", (1, "2024-01-02 23:00"), (1, None), (1, NOON), (None, None)],
+        orders=[
+            "location_id due_date",
+            *[(1, "2024-01-02 23:00"), (1, None), (1, NOON), (None, None)],
+        ],
         log=[
             LOG,
             *[(1, PAID, "2023-12-01"), (1, CANCELLED, "2024-01-03 01:00"), (1, SHIPPED, NOON)],

@@ -16,7 +16,10 @@ def test_daily_channel_sales(report):
             (None, None, "B", 0, True),
             ("2024-01-31", 1, "B", 0, None),
         ],
-        lines=["salesorder_id price qty_in_base", (1, 10, 2), (1, None, 1), (4, 1, None), (5, 9, 9)],
+        lines=[
+            "salesorder_id price qty_in_base",
+            *[(1, 10, 2), (1, None, 1), (4, 1, None), (5, 9, 9)],
+        ],
     ) == [
         (None, None, 1, 1, 1, 0, 0, 1),
         ("2024-01-31", "Shop", 2, 1, 2, 3, 23, 1),

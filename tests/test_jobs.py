@@ -108,8 +108,9 @@ def test_refresh_takes_out_orders_that_are_no_longer_sales(spark, tenant, tmp_pa
     orders[0] |= {"is_canceled": True}
     orders[1] |= {"is_paid": False}
     now = Tables.open(spark, small_shop(tenant, orders))
+    new_statuses = now.salesorder_status.where("salesorder_id < 3")
     for batch in ("late", "late", "the same rows again"):
-        stored.merge(batch, now, now.salesorder_status.where("salesorder_id < 3"), now.item_movement)
+        stored.merge(batch, now, new_statuses, now.item_movement)
     marks = stored.read().select("doc_no", "refreshed").collect()
     assert sorted(marks) == [("SO-3", True), ("SO-4", False)]
     stored.compact()
