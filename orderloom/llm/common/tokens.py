@@ -11,7 +11,9 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
+# Words are told apart within a slab of texts, which is cut and put together a chunk at a time.
 SLAB_BYTES = 16 << 20
+CHUNK_BYTES = 1 << 18
 _WORDS_PER_CALL = 2_000
 
 
@@ -33,10 +35,27 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
 
 
 def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bounds and the bytes of an array of large strings or binaries."""
+    """The bounds, from 0, and the bytes of an array of strings or binaries."""
+    values = values.cast(pa.large_binary())
     _, offsets, data = values.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(values) + 1, values.offset * 8)
-    return bounds, np.frombuffer(data or b"", np.uint8)
+    return bounds - bounds[0], np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
+
+
+def _portions(texts: pa.Array, size: int) -> list[pa.Array]:
+    """Consecutive texts of about ``size`` bytes."""
+    firsts = np.flatnonzero(np.diff(_buffers(texts)[0][:-1] // size, prepend=-1))
+    return [texts[first:end] for first, end in pairwise([*firsts, len(texts)])]
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of the texts, without copying them, and the bounds of each text among them."""
+    text_bounds, data = _buffers(texts)
+    is_bound = _word_starts(data)
+    is_bound[text_bounds] = True
+    bounds = np.flatnonzero(is_bound).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+    return words, np.searchsorted(bounds, text_bounds)
 
 
 def _encodes_words_alone(settings: dict) -> bool:
@@ -72,32 +91,26 @@ class Encoder:
         if not self._by_word:
             yield from (self._ids(text.as_py()).tobytes() for text in texts)
             return
-        bounds, data = _buffers(texts.cast(pa.large_string()))
-        slab_starts = np.flatnonzero(np.diff(bounds[:-1] // SLAB_BYTES, prepend=-1))
-        for first, end in pairwise([*slab_starts, len(texts)]):
-            slab = bounds[first : end + 1]
-            yield from self._encode_slab(data[slab[0] : slab[-1]], slab - slab[0])
-
-    def _encode_slab(self, data: np.ndarray, text_bounds: np.ndarray) -> Iterator[bytes]:
-        is_bound = _word_starts(data)
-        is_bound[text_bounds] = True
-        word_bounds = np.flatnonzero(is_bound)
-        words = pa.LargeStringArray.from_buffers(
-            len(word_bounds) - 1, pa.py_buffer(word_bounds), pa.py_buffer(data)
-        ).dictionary_encode()
-        id_bounds, ids = _buffers(self._word_ids(words.dictionary).take(words.indices))
-        for start, end in pairwise(id_bounds[np.searchsorted(word_bounds, text_bounds)].tolist()):
-            yield ids[start:end].tobytes()
+        for slab in _portions(texts, SLAB_BYTES):
+            yield from self._encode_slab(slab)
+
+    def _encode_slab(self, texts: pa.Array) -> Iterator[bytes]:
+        chunks, text_bounds = zip(*map(_words, _portions(texts, CHUNK_BYTES)))
+        coded = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
+        distinct, codes = coded.dictionary, coded.indices
+        calls = range(0, max(len(distinct), 1), _WORDS_PER_CALL)
+        known = pa.concat_arrays(self._word_ids(distinct[at:][:_WORDS_PER_CALL]) for at in calls)
+        for bounds in text_bounds:
+            id_bounds, ids = _buffers(known.take(codes[: bounds[-1]]))
+            codes = codes[bounds[-1] :]
+            yield from (ids[start:end].tobytes() for start, end in pairwise(id_bounds[bounds]))
 
     def _word_ids(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False)
-        joinable = np.array([word[0] in " \n" and not word[-1].isspace() for word in words], bool)
-        ids = np.empty(len(words), object)
-        for at in np.flatnonzero(~joinable):
-            ids[at] = self._ids(words[at]).tobytes()
-        for group in np.array_split(np.flatnonzero(joinable), len(words) // _WORDS_PER_CALL + 1):
-            ids[group] = np.array(self._ids_of_joined(words[group].tolist()), object)
-        return pa.array(ids, pa.large_binary())
+        words = distinct.to_numpy(zero_copy_only=False).tolist()
+        joinable = [word for word in words if word[0] in " \n" and not word[-1].isspace()]
+        ids = dict(zip(joinable, self._ids_of_joined(joinable)))
+        every = [ids.get(word) or self._ids(word).tobytes() for word in words]
+        return pa.array(every, pa.large_binary())
 
     def _ids_of_joined(self, words: list[str]) -> list[bytes]:
         """Encode many words in one call, and part their ids again by counting bytes."""
