@@ -69,6 +69,14 @@ class LanguageModel:
     languages: list[str]
     frequencies: dict[int, _Frequencies]
 
+    @classmethod
+    def of(cls, names: list[str], counts: pd.DataFrame) -> LanguageModel:
+        """From the ``count`` per ``order``, ``key`` and ``language``, a position in ``names``."""
+        learnt, renumbered = np.unique(counts["language"], return_inverse=True)
+        counts = counts.assign(language=renumbered)
+        tables = {order: _Frequencies.of(counts[counts["order"] == order]) for order in BACKOFF}
+        return cls([names[number] for number in learnt], tables)
+
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's language and the probability of it."""
         names = np.array(self.languages or [UNDETERMINED], object)
@@ -125,11 +133,11 @@ def train_language_model(
     The sample is whole texts, at most ``max_rows`` of them with ``max_chars`` characters, which
     bounds the model. Each language gets an equal share of both, plus the text that exceeds it,
     so a rare language is learnt as well as one with most of the rows. Copies count once, and
-    rows with a null language or an empty text not at all.
+    rows with a null language or without words not at all.
     """
     ship_library(docs.sparkSession)
     labelled = docs.select(F.col(lang).cast("string").alias("lang"), whole_text(text).alias("text"))
-    labelled = labelled.where("lang IS NOT NULL AND text != ''")
+    labelled = labelled.where("lang IS NOT NULL")
     sizes = dict(labelled.groupBy("lang").count().limit(max_rows + 1).collect())
     if len(sizes) > max_rows:
         raise ValueError("max_rows must allow for one document of each language")
@@ -150,8 +158,7 @@ def train_language_model(
         .toArrow()
         .to_pandas()
     )
-    tables = {order: _Frequencies.of(counts[counts["order"] == order]) for order in BACKOFF}
-    return LanguageModel(languages, tables)
+    return LanguageModel.of(languages, counts)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, *, text: str = "text") -> DataFrame:

@@ -127,12 +127,14 @@ def pack_documents(
     ``token_ids`` holds the sequence, unpadded, as little-endian unsigned 32-bit integers. Each
     of its ``pieces`` has the ``doc_id``, the ``start`` in the document, the ``length``, the
     ``doc_tokens`` of the whole document and the ``offset`` in the sequence. A ``sequence_id`` is
-    made of the input partition and a counter, so a task that is run again gives the same rows.
+    made of the input partition and a counter. Read from a table, the rows come in a fixed order,
+    and a task that is run again then gives the same sequences.
 
     A document is its ids followed by ``separator_id``, and every id lies in exactly one piece.
     A piece that would leave more than ``max_slack`` tokens of its slot empty is cut to the slot
     of the next class: less slack means less padding and more cuts. ``tokenizer_file`` defaults
-    to ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``; executors need not see it.
+    to ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``; executors need not see it. A text
+    that spells out a special token gets that token's id, as it does from ``tokenizers``.
 
     A null or empty text is the separator alone. A long text fills as many sequences as it
     needs. A repeated row is packed each time, a null id stays null, other columns are ignored,
