@@ -16,6 +16,10 @@ def components(items: DataFrame, bills: DataFrame) -> DataFrame:
     do in the reports.
     """
     bundles = items.where("is_bundle").select("item_id")
+    return skew_join(_coded_entries(items, bills), bundles, "item_id", "left_semi")
+
+
+def _coded_entries(items: DataFrame, bills: DataFrame) -> DataFrame:
     coded = items.where("item_code IS NOT NULL").select(
         *named(
             item_id_bundle="item_id",
@@ -29,12 +33,13 @@ def components(items: DataFrame, bills: DataFrame) -> DataFrame:
         "bom_composition_id",
         *named(item_id="bundle_item_id", item_id_bundle="item_id", component_qty="qty"),
     )
-    return skew_join(skew_join(entries, bundles, "item_id", "left_semi"), coded, "item_id_bundle")
+    return skew_join(entries, coded, "item_id_bundle")
 
 
-def with_components(rows: DataFrame, items: DataFrame, bills: DataFrame) -> DataFrame:
-    """Repeat each row per component of its ``item_id``; without any, keep it once with nulls."""
-    return expand_join(rows, components(items, bills), "item_id")
+def with_components(listed: DataFrame, items: DataFrame, bills: DataFrame) -> DataFrame:
+    """Repeat each ``listed`` item per component; without any, keep it once with nulls."""
+    bundles = expand_join(listed.where("is_bundle"), _coded_entries(items, bills), "item_id")
+    return bundles.unionByName(listed.where("is_bundle IS NOT TRUE"), allowMissingColumns=True)
 
 
 def rows_per_line(items: DataFrame, bills: DataFrame) -> DataFrame:

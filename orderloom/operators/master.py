@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.skew.joins import lookup
+from orderloom.skew.joins import is_small, lookup
 
 
 def entries(master: DataFrame, kind: str, **columns: str) -> DataFrame:
@@ -20,6 +20,8 @@ def with_name(rows: DataFrame, master: DataFrame, kind: str) -> DataFrame:
 def _first_entries(master: DataFrame, kind: str, keys: list[str], **columns: str) -> DataFrame:
     """A list that is not looked up by id. Where keys repeat, the lowest id counts."""
     firsts = [F.min_by(old, "master_id").alias(new) for new, old in columns.items()]
+    # In a single partition a small list is grouped without a shuffle.
+    master = master.coalesce(1) if is_small(master) else master
     return master.where(F.col("kind") == kind).groupBy(keys).agg(*firsts)
 
 

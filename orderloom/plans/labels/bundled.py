@@ -13,9 +13,8 @@ from orderloom.plans.labels import merging
 from orderloom.plans.labels.blocks import printable_items
 from orderloom.plans.labels.workload import Workload
 from orderloom.session import run_together
-from orderloom.skew.fanout import Tiles
 from orderloom.skew.groups import Groups
-from orderloom.skew.joins import cut_down, expand_join, prefilter
+from orderloom.skew.joins import cut_down, prefilter
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Tables
 
@@ -55,7 +54,7 @@ def bundle_labels(tables: Tables, records: DataFrame, brands: BrandRule = BRANDS
     )
     workload = Workload.measure(tables.salesorder_header, records, lines, picks)
     picks = picks_of_known_lines(picks, prefilter(all_lines, picks, "salesorder_detail_id"))
-    lines = _per_picklist(lines, picks, workload.picklist_tiles)
+    lines = _printed_lines(workload.picklist_tiles.left_join(lines, order_picks(picks)))
     district = ("head.district_cd", "record.city_code", "record.district_code")
     rows = workload.record_tiles.join(records, lines, heads).withColumns(
         {
@@ -104,9 +103,9 @@ def _heads(tables: Tables) -> DataFrame:
     )
     orders = tables.salesorder_header
     named_picklists = orders.withColumnRenamed("picked_in", "picklist_id")
+    picks = prefilter(tables.picklist_detail, named_picklists, "picklist_id")
     return merging.order_heads(
-        tables,
-        with_pick_date(orders, prefilter(tables.picklist_detail, named_picklists, "picklist_id")),
+        merging.addressed_orders(tables, with_pick_date(orders, picks)),
         "pick_date",
         *named(
             **payment.bundle_layout_amounts(),
@@ -126,8 +125,7 @@ def _component_lines(tables: Tables) -> DataFrame:
     return expand_lines_once(lines, materialize(catalogue.drop("variation_values")))
 
 
-def _per_picklist(lines: DataFrame, picks: DataFrame, tiles: Tiles) -> DataFrame:
-    lines = expand_join(lines, order_picks(picks), "salesorder_id", tiles.join)
+def _printed_lines(lines: DataFrame) -> DataFrame:
     line = F.struct(
         "item_code",
         "item_id",

@@ -46,10 +46,18 @@ def cut_to_requests(tables: Tables, records: DataFrame) -> Tables:
     return tables.replace(salesorder_header=orders, salesorder_detail=lines, contact=contacts)
 
 
-def order_heads(tables: Tables, orders: DataFrame, *further: Column | str) -> DataFrame:
-    """Each order's numbers, and a ``head`` of the common and the ``further`` fields."""
+def addressed_orders(tables: Tables, orders: DataFrame) -> DataFrame:
+    """The orders with their contacts and stores, partitioned for the join with their lines.
+
+    The costly texts of a head are then made after that shuffle, and so on every core.
+    """
     listed = entries(tables.master_data, "store", listed_store_id="master_id")
     orders = lookup(with_contact(orders, tables.contact), listed, "store_id")
+    return orders.repartition("salesorder_id")
+
+
+def order_heads(orders: DataFrame, *further: Column | str) -> DataFrame:
+    """Of ``addressed_orders``, the numbers and a ``head`` of the common and ``further`` fields."""
     head = F.struct(
         "transaction_date",
         "created_date",

@@ -11,7 +11,7 @@ from orderloom.plans.labels import merging
 from orderloom.plans.labels.blocks import printable_items, with_extra_info
 from orderloom.plans.labels.workload import Workload
 from orderloom.session import run_together
-from orderloom.skew.joins import cut_down, expand_join, skew_join
+from orderloom.skew.joins import cut_down, expand_join, lookup
 from orderloom.sources.tables import Tables
 
 # The columns that the standard label template expects, in its order.
@@ -70,8 +70,7 @@ def standard_labels(tables: Tables, records: DataFrame, key_prefix: str = "") ->
 
 def _heads(tables: Tables, key_prefix: str) -> DataFrame:
     return merging.order_heads(
-        tables,
-        with_extra_info(tables.salesorder_header, key_prefix),
+        with_extra_info(merging.addressed_orders(tables, tables.salesorder_header), key_prefix),
         "buyer_shipping_cost",
         "zone_name",
         "zone_id",
@@ -94,7 +93,7 @@ def _lines(tables: Tables, picks: DataFrame) -> DataFrame:
     # Ids are never null. Saying so lets the picked and the unpicked lines share one shuffle.
     lines = expand_join(tables.salesorder_detail.where(F.isnotnull(_LINE_ID)), picks, _LINE_ID)
     items = cut_down(tables.item, tables.salesorder_detail, "item_id")
-    lines = skew_join(lines, printable_items(items, tables.master_data), "item_id")
+    lines = lookup(lines, printable_items(items, tables.master_data), "item_id", "inner", items)
     line = F.struct(
         "item_code",
         "item_name",

@@ -79,18 +79,16 @@ POSITIONAL_SHIFT = {
     "item_name_bundle": "item_name",
 }
 
-INPUTS = (
-    "salesorder_header",
-    "salesorder_detail",
-    "salesorder_status",
+_ORDER_INPUTS = ("salesorder_header", "salesorder_detail", "salesorder_status")
+_SHARED_INPUTS = (
     "invoice_header",
-    "invoice_detail",
     "item_movement",
     "item",
     "bom_composition",
     "contact",
     "master_data",
 )
+INPUTS = (*_ORDER_INPUTS, "invoice_detail", *_SHARED_INPUTS)
 _MILESTONES = ("finish_pack_date", "paid_date", "rts_date", "start_pick_date")
 _HEADER_COLUMNS = (
     "transaction_date",
@@ -132,12 +130,14 @@ def sales_list_rows(spark: SparkSession, source: Source, scope: Scope = SCOPE) -
 
 def sales_list_orders(spark: SparkSession, source: Source, scope: Scope = SCOPE) -> DataFrame:
     """The order half of the list: the lines of paid, uncancelled orders in scope."""
-    return _list_rows(spark, Tables.open(spark, source), scope, _order_half).select(*HEADINGS)
+    tables = Tables.open(spark, source).check(spark, *_ORDER_INPUTS, *_SHARED_INPUTS)
+    return _list_rows(spark, tables, scope, _order_half).select(*HEADINGS)
 
 
 def sales_list_invoices(spark: SparkSession, source: Source, scope: Scope = SCOPE) -> DataFrame:
     """The invoice half of the list: the invoice lines in scope that come from no order."""
-    return _list_rows(spark, Tables.open(spark, source), scope, _invoice_half).select(*HEADINGS)
+    tables = Tables.open(spark, source).check(spark, "invoice_detail", *_SHARED_INPUTS)
+    return _list_rows(spark, tables, scope, _invoice_half).select(*HEADINGS)
 
 
 def sales_list_positional(spark: SparkSession, source: Source, scope: Scope = SCOPE) -> DataFrame:

@@ -19,6 +19,10 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # One label plan has about as many generated classes as the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Every sort, aggregate and hash table starts with a whole page, by default of up to 64 MB.
+    "spark.buffer.pageSize": "4m",
+    # Java's own case mappings cost less per text, and need no tables built on first use.
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column makes the wide reports slow to declare.

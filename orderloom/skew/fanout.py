@@ -2,7 +2,7 @@
 
 Adaptive execution splits a join by the size of its input, so it leaves 500 rows that meet 600
 others in one task. ``Tiles`` goes by the product instead: both sides of a heavy key are dealt
-into parts, and each pair of parts is joined on its own. The result is that of a plain inner join.
+into parts, and each pair of parts is joined on its own. The result is that of a plain join.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.columns import ColumnOrName, column
 from orderloom.skew.groups import min_hot_rows, shuffle_partitions
-from orderloom.skew.joins import lookup
+from orderloom.skew.joins import lookup, with_unmatched
 from orderloom.sources.scratch import materialize_counting
 
 TILES_PER_PARTITION = 4
@@ -63,6 +63,12 @@ class Tiles:
             sides, on = list(map(self._deal, sides, axes)), self.keys + _AXES
         return reduce(lambda joined, side: joined.join(side, on), sides).drop(*_AXES)
 
+    def left_join(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """``join``, and once with nulls each left row that has no partner."""
+        if self.grid is None:
+            return left.join(right, self.keys, "left")
+        return with_unmatched(self.join(left, right), left, right, self.keys)
+
     def _deal(self, rows: DataFrame, own_axis: str | None) -> DataFrame:
         """Give each row one part on its own axis, and a copy for every part on the other."""
         lot = F.xxhash64(*rows.columns)

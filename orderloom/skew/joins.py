@@ -3,7 +3,7 @@
 A join between two frames that are both unique on the key needs none of this.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,20 +50,18 @@ def skew_join(
     )
 
 
-def expand_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: Keys,
-    inner_join: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-) -> DataFrame:
+def expand_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     """A left join in which one key may also hold a large share of the right side.
 
     Spark cannot split the right side of a left join, so the matches come from an inner join
     and the unmatched rows are added to them.
     """
-    keys = _as_list(on)
-    unmatched = skew_join(left, right.select(keys).distinct(), keys, "left_anti")
-    matched = inner_join(left, right) if inner_join else skew_join(left, right, keys)
+    return with_unmatched(skew_join(left, right, on), left, right, on)
+
+
+def with_unmatched(matched: DataFrame, left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
+    """The left join of two frames, from the ``matched`` rows of their inner join."""
+    unmatched = skew_join(left, right.select(_as_list(on)).distinct(), on, "left_anti")
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
@@ -77,9 +75,15 @@ def is_small(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= int(limit)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
-    """Join a table that is unique on the key: broadcast if it is small, shuffled if not."""
-    if is_small(table):
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", origin: DataFrame | None = None
+) -> DataFrame:
+    """Join a table that is unique on the key: broadcast if it is small, shuffled if not.
+
+    Spark cannot size a table that was joined itself. Its ``origin``, of whose rows it is a subset,
+    is then measured instead.
+    """
+    if is_small(table if origin is None else origin):
         return rows.join(F.broadcast(table), _as_list(on), how)
     return skew_join(rows, table, on, how)
 
