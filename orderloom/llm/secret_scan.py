@@ -133,11 +133,11 @@ def labelled_samples(
 
 
 def _ranges(matches: Column) -> Column:
-    """Each match's start and end as one number, which makes for quick sets of them."""
+    """Each match's start and length as one number, which makes for quick sets of them."""
 
     def packed(found: Column) -> Column:
-        start = found["end"] - F.length(found["match"])
-        return F.shiftleft(start.cast("long"), 32) + found["end"]
+        length = F.length(found["match"]).cast("long")
+        return F.shiftleft(found["end"] - length, 32) + length
 
     return F.transform(matches, packed)
 
@@ -168,8 +168,8 @@ def secret_spans(text: Column, model: RandomnessModel, min_log_ratio: float) ->
 
     def unpacked(ranges: Column, rank: Column) -> Column:
         def span(packed: Column) -> Column:
-            start, end = F.shiftright(packed, 32), packed % (1 << 32)
-            return F.struct(*named(start=start.cast("int"), rank=rank, end=end.cast("int")))
+            start, length = F.shiftright(packed, 32).cast("int"), (packed % (1 << 32)).cast("int")
+            return F.struct(*named(start=start, rank=rank, end=start + length))
 
         return F.transform(ranges, span)
 
