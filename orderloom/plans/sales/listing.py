@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions import money
+from orderloom.functions.columns import named
 from orderloom.functions.text import yes_no
 from orderloom.operators import selection
 from orderloom.operators.allocation import with_allocation
@@ -28,8 +29,10 @@ from orderloom.operators.milestones import with_milestones
 from orderloom.operators.selection import Scope
 from orderloom.plans.defaults import SCOPE
 from orderloom.session import run_together
-from orderloom.skew.joins import is_small, lookup, prefilter, repeat_rows, skew_join
-from orderloom.sources.scratch import materialize
+from orderloom.skew.fanout import joined_rows, repeat_in_place, repeat_rows
+from orderloom.skew.groups import min_hot_rows
+from orderloom.skew.joins import is_small, lookup, prefilter, skew_join
+from orderloom.sources.scratch import materialize, materialize_counting
 from orderloom.sources.tables import Source, Tables
 
 # The list's columns in order, with the headings under which its users know them.
@@ -221,15 +224,21 @@ def _list_rows(spark: SparkSession, tables: Tables, scope: Scope, *halves: _Half
     def needed(table: DataFrame, key: str, header_key: str) -> DataFrame:
         return prefilter(table, headers.withColumnRenamed(header_key, key), key)
 
+    contacts = needed(tables.contact, "contact_id", "contact_id")
+    rows_of = partial(_rows_of_numbers, tables, documents, contacts, lines)
     numbers = _number_totals(documents, lines, needed(tables.item_movement, "trx_no", "doc_no"))
-    if _order_half in halves:
-        numbers = _per_invoice(numbers, needed(tables.invoice_header, "ref_no", "doc_no"))
+    if _order_half not in halves:
+        return rows_of(numbers)
+    return _per_invoice(numbers, needed(tables.invoice_header, "ref_no", "doc_no"), rows_of)
+
+
+def _rows_of_numbers(
+    tables: Tables, documents: DataFrame, contacts: DataFrame, lines: DataFrame, numbers: DataFrame
+) -> DataFrame:
     documents = skew_join(documents, numbers, _NUMBER, null_safe=True).withColumns(
         {"cogs": money.rounded_cost(), "gross_profit": money.gross_profit()}
     )
-    documents = lookup(documents, needed(tables.contact, "contact_id", "contact_id"), "contact_id")
-    rows = skew_join(lines, documents, _DOCUMENT)
-
+    rows = skew_join(lines, lookup(documents, contacts, "contact_id"), _DOCUMENT)
     rows = with_channel_name(rows, tables.master_data)
     for kind in ("store", "location"):
         rows = with_name(rows, tables.master_data, kind)
@@ -237,26 +246,33 @@ def _list_rows(spark: SparkSession, tables: Tables, scope: Scope, *halves: _Half
 
 
 def _number_totals(documents: DataFrame, lines: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Per document number, its ``cost`` and the ``total_gross`` of its lines."""
-    document_gross = lines.groupBy(_DOCUMENT).agg(F.sum(money.gross()).alias("gross"))
+    """Per document number, its ``cost``, its number of ``lines`` and their ``total_gross``."""
+    sums = lines.groupBy(_DOCUMENT).agg(*named(gross=F.sum(money.gross()), lines=F.count("*")))
     return (
-        documents.join(document_gross, _DOCUMENT)
+        documents.join(sums, _DOCUMENT)
         .groupBy(_NUMBER)
-        .agg(F.sum("gross").alias("total_gross"))
+        .agg(*named(total_gross=F.sum("gross"), lines=F.sum("lines")))
         .join(ledger_costs(ledger, "doc_no"), "doc_no", "left")
     )
 
 
-def _per_invoice(numbers: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Repeat an order number's totals per invoice that refers to it, which repeats its lines."""
+def _per_invoice(
+    numbers: DataFrame, invoices: DataFrame, rows_of: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The numbers' finished rows, those of an order repeated per invoice that refers to it.
+
+    Copies are made last and where the row lies. Only a number with very many is dealt out first.
+    """
     billings = invoices.groupBy(F.col("ref_no").alias("doc_no")).count()
-    totals = (
+    is_flood = (F.col("copies") > 1) & (joined_rows("lines", "copies") > min_hot_rows(numbers))
+    numbers, floods = materialize_counting(
         numbers.join(billings, "doc_no", "left")
         .withColumn("copies", F.expr("IF(is_invoice, 1, coalesce(count, 1))"))
-        .selectExpr(*_NUMBER, "cost", "copies", "total_gross * copies AS total_gross")
+        .selectExpr(*_NUMBER, "cost", "lines", "copies", "total_gross * copies AS total_gross"),
+        is_flood,
     )
-    # Spark's size estimate does not see the repetition, so it must not broadcast these rows.
-    return repeat_rows(totals, "copies", _NUMBER).hint("merge")
+    rows = repeat_in_place(rows_of(numbers.where(~is_flood)), "copies")
+    return rows.union(repeat_rows(rows_of(numbers.where(is_flood)), "copies")) if floods else rows
 
 
 def _printed_values() -> dict[str, Column]:

@@ -20,6 +20,7 @@ from orderloom.skew.joins import lookup, with_unmatched
 from orderloom.sources.scratch import materialize_counting
 
 TILES_PER_PARTITION = 4
+COPIES_PER_LOT = 65_536
 _LEFT, _RIGHT = _AXES = ["_left_part", "_right_part"]
 
 
@@ -86,3 +87,16 @@ def fanout_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     counts = sides[0].union(sides[1]).groupBy(*keys)
     counts = counts.agg(F.expr("count_if(is_left) AS left"), F.expr("count_if(!is_left) AS right"))
     return Tiles.plan(counts, keys, "left", "right").join(left, right)
+
+
+def repeat_in_place(rows: DataFrame, times: ColumnOrName) -> DataFrame:
+    """Repeat each row as often as ``times`` says, which must be at least 1, without a shuffle."""
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), times))).drop("_copy")
+
+
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """``repeat_in_place`` for many copies: rows are first cut into lots and dealt to all tasks."""
+    last_lot = F.expr(f"({times} - 1) DIV {COPIES_PER_LOT}")
+    lot_size = F.least(F.col(times) - F.col("_lot") * COPIES_PER_LOT, F.lit(COPIES_PER_LOT))
+    lots = rows.withColumn("_lot", F.explode(F.sequence(F.lit(0), last_lot)))
+    return repeat_in_place(lots.repartition(shuffle_partitions(rows)), lot_size).drop("_lot")

@@ -13,7 +13,6 @@ from orderloom.sources.scratch import materialize
 BROADCAST_LIMIT_SETTING = "spark.orderloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
 PREFILTER_RATIO = 20
-COPIES_PER_TASK = 65_536
 
 Keys = str | Sequence[str]
 
@@ -88,21 +87,6 @@ def lookup(
     return skew_join(rows, table, on, how)
 
 
-def repeat_rows(rows: DataFrame, times: str, keys: Keys) -> DataFrame:
-    """Repeat each row as often as its column ``times`` says, which must be at least 1.
-
-    A row is first cut into lots that go to different tasks, so that no task makes all copies.
-    """
-    last_lot = F.expr(f"({times} - 1) DIV {COPIES_PER_TASK}")
-    lot_size = F.least(F.col(times) - F.col("_lot") * COPIES_PER_TASK, F.lit(COPIES_PER_TASK))
-    return (
-        rows.withColumn("_lot", F.explode(F.sequence(F.lit(0), last_lot)))
-        .repartition(*_as_list(keys), "_lot")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), lot_size)))
-        .drop("_lot", "_copy")
-    )
-
-
 def is_worth_prefiltering(table: DataFrame, wanted: DataFrame, key: str) -> bool:
     """Whether ``wanted`` can be broadcast, and ``table`` cannot and dwarfs the wanted keys."""
     if is_small(table) or not is_small(wanted):

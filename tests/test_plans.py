@@ -79,11 +79,11 @@ def test_catalogue_is_built_once_and_joined_once(all_plans, settings, limit, shu
     assert of_lines.count("SortMergeJoin [item_id") == shuffles_by_item
 
 
-def test_one_week_cuts_ledger_invoices_and_contacts_before_any_shuffle(plan, settings):
+def test_one_week_cuts_ledger_invoices_and_contacts_before_any_shuffle(all_plans, settings):
     week = replace(SCOPE, date_from=date(2024, 3, 4), date_to=date(2024, 3, 11))
     with settings({BROADCAST_LIMIT_SETTING: 100_000}):
-        text = plan(partial(sales_list_rows, scope=week), "sf0.1")
-    *above_scans, _ = re.split(r"/(?:item_movement|invoice_header|contact)\.parquet", text)
+        *_, totals, rows = all_plans(partial(sales_list_rows, scope=week), "sf0.1")
+    *above_scans, _ = re.split(r"/(?:item_movement|invoice_header|contact)\.parquet", totals + rows)
     nearest = [re.findall("Exchange|LeftSemi, BuildRight", above)[-1] for above in above_scans]
     assert nearest == ["LeftSemi, BuildRight"] * 3
 

@@ -1,10 +1,12 @@
 """The sales list on a made-up shop small enough to work out by hand."""
 
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.plans.defaults import SCOPE
 from orderloom.plans.orders.state import reportable_orders
@@ -141,3 +143,21 @@ def test_scope_edges(spark, tenant):
 def test_period_must_not_end_before_it_starts():
     with pytest.raises(ValueError, match="period"):
         replace(SCOPE, date_from=date(2025, 1, 1))
+
+
+def test_copies_for_many_invoices_are_made_in_many_tasks(spark, tenant):
+    line = {"item_id": 1, "price": 1, "qty_in_base": 1, "disc_amount": 0, "tax_amount": 0}
+    order = SALE | {"is_paid": True, "add_fee": 3000}
+    folder = tenant(
+        master_data=MASTER_DATA,
+        item=[{"item_id": 1}],
+        salesorder_header=[order | {"salesorder_id": n, "salesorder_no": str(n)} for n in (0, 1)],
+        salesorder_detail=[
+            line | {"salesorder_detail_id": n, "salesorder_id": min(n, 1)} for n in range(601)
+        ],
+        invoice_header=[{"invoice_id": n, "ref_no": "1"} for n in range(500)],
+    )
+    rows = sales_list_rows(spark, folder).select("net_sales", F.spark_partition_id()).toArrow()
+    amounts, tasks = (Counter(column.to_pylist()) for column in rows.columns)
+    assert amounts == {3001: 1, Decimal("1.01"): 600 * 500}
+    assert max(tasks.values()) < len(rows) / 4

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderloom.discovery import find_queries
 from orderloom.skew import joins
-from orderloom.skew.fanout import fanout_join
+from orderloom.skew.fanout import COPIES_PER_LOT, fanout_join, repeat_rows
 from orderloom.skew.groups import HOT_ROWS_SETTING, Groups
 from tests.comparing import assert_same_rows, defined, final_plan
 
@@ -69,10 +69,10 @@ def test_lookup_broadcasts_only_what_is_small(spark, facts, settings, limit, joi
 
 
 def test_rows_are_repeated_exactly_across_lots(spark):
-    lot = joins.COPIES_PER_TASK
+    lot = COPIES_PER_LOT
     wanted = [1, lot - 1, lot, lot + 1, 2 * lot]
     rows = spark.tvf.explode(F.lit(wanted)).toDF("times")
-    counts = joins.repeat_rows(rows, "times", "times").groupBy("times").count().collect()
+    counts = repeat_rows(rows, "times").groupBy("times").count().collect()
     assert dict(counts) == {times: times for times in wanted}
 
 
