@@ -3,7 +3,7 @@
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -14,6 +14,8 @@ ID_TYPE = np.dtype("<u4")
 # Words are told apart within a slab of texts, which is cut and put together a chunk at a time.
 SLAB_BYTES = 16 << 20
 CHUNK_BYTES = 1 << 18
+# Words and their ids are kept from slab to slab, until they take this much memory.
+KNOWN_BYTES = 32 << 20
 _WORDS_PER_CALL = 2_000
 
 
@@ -73,7 +75,7 @@ def _encodes_words_alone(settings: dict) -> bool:
 
 
 class Encoder:
-    """A ``tokenizers`` tokenizer that encodes a slab's distinct words once, where that is exact."""
+    """A ``tokenizers`` tokenizer that encodes each distinct word once, where that is exact."""
 
     def __init__(self, definition: str):
         # Spark already runs one task per core.
@@ -85,6 +87,11 @@ class Encoder:
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[token_id] = len(token.content.encode())
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known_words = pa.array([], pa.string())
+        self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text, with no special tokens added."""
@@ -93,18 +100,29 @@ class Encoder:
             return
         for slab in _portions(texts, SLAB_BYTES):
             yield from self._encode_slab(slab)
+            if self._known_words.nbytes + self._known_ids.nbytes > KNOWN_BYTES:
+                self._forget()
 
     def _encode_slab(self, texts: pa.Array) -> Iterator[bytes]:
         chunks, text_bounds = zip(*map(_words, _portions(texts, CHUNK_BYTES)))
-        coded = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
-        distinct, codes = coded.dictionary, coded.indices
-        calls = range(0, max(len(distinct), 1), _WORDS_PER_CALL)
-        known = pa.concat_arrays(self._word_ids(distinct[at:][:_WORDS_PER_CALL]) for at in calls)
+        codes = self._learn(chunks)
         for bounds in text_bounds:
-            id_bounds, ids = _buffers(known.take(codes[: bounds[-1]]))
+            id_bounds, ids = _buffers(self._known_ids.take(codes[: bounds[-1]]))
             codes = codes[bounds[-1] :]
             yield from (ids[start:end].tobytes() for start, end in pairwise(id_bounds[bounds]))
 
+    def _learn(self, chunks: Sequence[pa.Array]) -> pa.Array:
+        """Encode the new words of some chunks, and give each word's position among the known."""
+        known = len(self._known_words)
+        coded = pa.chunked_array([self._known_words, *chunks]).dictionary_encode().combine_chunks()
+        self._known_words = coded.dictionary
+        new_ids = [
+            self._word_ids(self._known_words.slice(first, _WORDS_PER_CALL))
+            for first in range(known, len(self._known_words), _WORDS_PER_CALL)
+        ]
+        self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
+        return coded.indices[known:]
+
     def _word_ids(self, distinct: pa.Array) -> pa.Array:
         words = distinct.to_numpy(zero_copy_only=False).tolist()
         joinable = [word for word in words if word[0] in " \n" and not word[-1].isspace()]

@@ -29,7 +29,8 @@ def ids_of():
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_gives_the_ids_of_the_whole_text(name, monkeypatch):
-    monkeypatch.setattr(tokens, "SLAB_BYTES", 1000)
+    for limit, size in {"CHUNK_BYTES": 200, "SLAB_BYTES": 1000, "KNOWN_BYTES": 50_000}.items():
+        monkeypatch.setattr(tokens, limit, size)
     rng = random.Random(1)
     texts = ["".join(rng.choices(AWKWARD, k=number % 50)) for number in range(15_000)]
     texts += ["x" * 500, " " * 500 + "y"] * 2
