@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.columns import constant
 
+PROPRIETARY = "LicenseRef-Proprietary"
+
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
 restriction, including without limitation the rights to use, copy, modify, merge, publish,
@@ -81,7 +83,7 @@ TEXTS = {
     "MPL-2.0": _MOZILLA,
     "Unlicense": _UNLICENSE,
     **{key: _GNU.format(name=name, version=v) for key, (name, v) in _GNU_LICENSES.items()},
-    "LicenseRef-Proprietary": "All rights reserved.",
+    PROPRIETARY: "All rights reserved.",
 }
 
 TITLES = {

@@ -9,10 +9,10 @@ that a third of all files share costs as much as any other.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.columns import let
+from orderloom.functions.columns import ColumnOrName, let
 from orderloom.llm.common.rows import unwrap_rows, wrap_rows
 from orderloom.llm.common.text import whole_text
-from orderloom.llm.license_templates import default_templates
+from orderloom.llm.license_templates import PROPRIETARY, default_templates
 from orderloom.skew.joins import lookup, skew_join
 from orderloom.sources.scratch import checkpoint, materialize
 
@@ -32,20 +32,27 @@ _TOKEN = r"\d+(?:\.\d+)?|[a-z]+"
 _FOLDER = ["repository", "directory"]
 
 
-def _passages(text: Column, is_license_file: Column) -> Column:
-    """The distinct passages that may name a text's licence, each as its tokens."""
+def _tokens(text: ColumnOrName) -> Column:
+    """A text's words and numbers in lower case, without the statement of who holds the rights."""
+    anonymous = F.lower(F.regexp_replace(text, _HOLDER_LINE, ""))
+    return F.array_join(F.regexp_extract_all(anonymous, F.lit(_TOKEN), 0), " ")
+
 
-    def normalised(passage: Column) -> Column:
-        anonymous = F.lower(F.regexp_replace(passage, _HOLDER_LINE, ""))
-        return F.array_join(F.regexp_extract_all(anonymous, F.lit(_TOKEN), 0), " ")
+def _passages(text: Column, is_license_file: Column) -> Column:
+    """Two lists of passages that may name a text's licence: whole ones, and single sentences."""
+
+    def from_fragments(legal: Column) -> Column:
+        whole = F.array(
+            F.array_join(legal, "\n"),
+            F.when(is_license_file, text),
+            F.when(is_license_file, F.regexp_extract(text, _TITLE, 1)),
+        )
+        lists = F.array(F.array_compact(whole), F.filter(legal, lambda own: own.rlike(_MENTION)))
+        empty = F.lit([""])
+        return F.transform(lists, lambda own: F.array_except(F.transform(own, _tokens), empty))
 
     legal = F.filter(F.split(text, _FRAGMENT_END), lambda fragment: fragment.rlike(_LEGAL))
-    passages = F.array(
-        F.when(text.rlike(_MENTION), F.array_join(legal, "\n")),
-        F.when(is_license_file, text),
-        F.when(is_license_file, F.regexp_extract(text, _TITLE, 1)),
-    )
-    return F.array_remove(F.array_distinct(F.transform(F.array_compact(passages), normalised)), "")
+    return let(F.when(text.rlike(_MENTION), legal), from_fragments)
 
 
 def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
@@ -64,8 +71,7 @@ def _template_index(templates: DataFrame) -> tuple[DataFrame, Column]:
 
     Frequencies are counted over licences, so that a file's result does not depend on the others.
     """
-    tokens = F.regexp_extract_all(F.lower("text"), F.lit(_TOKEN), 0)
-    wordings = templates.select("license", F.array_join(tokens, " ").alias("passage"))
+    wordings = templates.select("license", _tokens("text").alias("passage"))
     wordings = wordings.where("license IS NOT NULL AND passage != ''").distinct()
     wordings = wordings.withColumn("template", F.xxhash64("license", "passage"))
     terms = materialize(_term_frequencies(wordings, "license", "template"))
@@ -83,13 +89,13 @@ def _template_index(templates: DataFrame) -> tuple[DataFrame, Column]:
 
 
 def _closest_licenses(passages: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
-    """Per ``digest`` of a file's numbered passages, the best match of any of them, as ``own``."""
+    """Per ``digest`` of a file's passages, the match that counts, as ``own``."""
     index, unseen_idf = _template_index(templates)
-    keys = ["digest", "number"]
+    keys = ["digest", "is_sentence", "number"]
     terms = lookup(_term_frequencies(passages, *keys), index, "term")
     terms = terms.withColumn("tfidf", F.col("tf") * F.coalesce("idf", unseen_idf))
     norms = terms.groupBy(keys).agg(F.sqrt(F.sum(F.col("tfidf") ** 2)).alias("norm"))
-    rank = F.struct((-F.col("cosine")).alias("distance"), "license")
+    rank = F.struct(F.col("license") == PROPRIETARY, "is_sentence", -F.col("cosine"), "license")
     return (
         terms.select(*keys, "tfidf", F.inline("postings"))
         .groupBy(*keys, "license", "template")
@@ -138,6 +144,9 @@ def scan_licenses(
     ``(license, text)`` rows. A licence file that is like none of them is ``NOASSERTION``, and
     passes that on: its terms are unknown, but they are not those from further up.
 
+    Single sentences count where a header as a whole is like no template, and "All rights
+    reserved" counts only where no licence is granted beside it.
+
     Of equally close licences the first by name wins, and of several licence files in a directory
     the closest match, then the first path. A file with a null or empty text can only inherit;
     one with a null repository or path neither inherits nor passes anything on. A long text is
@@ -155,8 +164,9 @@ def scan_licenses(
         passages=let(whole_text(text), lambda bound: _passages(bound, is_license_file)),
     )
     scanned = checkpoint(described.withColumn("row", F.col("row").dropFields(text)))
-    scanned = scanned.withColumn("digest", F.sha2(F.array_join("passages", "\n"), 256))
-    passages = scanned.select("digest", F.posexplode("passages").alias("number", "passage"))
+    scanned = scanned.withColumn("digest", F.sha2(F.to_json("passages"), 256))
+    lists = scanned.select("digest", F.posexplode("passages").alias("is_sentence", "list"))
+    passages = lists.selectExpr("digest", "is_sentence", "posexplode(list) AS (number, passage)")
     matches = materialize(_closest_licenses(passages.distinct(), templates, min_cosine))
     matched = lookup(scanned.drop("passages"), matches, "digest")
     resolved = lookup(matched, materialize(_inherited(matched)), _FOLDER)

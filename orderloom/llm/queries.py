@@ -97,7 +97,7 @@ def in_fold(folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
-def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", *named(held_out=held_out, score="score", predicted=predicted))
 
@@ -106,7 +106,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, learnt from two thirds of the labels."""
     docs, held_out = read_table(spark, folder, "documents"), in_fold(3, 1)
     model = train_toxicity_model(docs, read_table(spark, folder, "labels").where(~held_out))
-    return _verdicts(score_toxicity(docs, model), held_out, MIN_TOXICITY)
+    return _predictions(score_toxicity(docs, model), held_out, MIN_TOXICITY)
 
 
 def quality_model(spark: SparkSession, folder: str) -> AdditiveModel:
@@ -118,7 +118,7 @@ def quality_model(spark: SparkSession, folder: str) -> AdditiveModel:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality by ``quality_model``."""
     scored = score_quality(read_table(spark, folder, "documents"), quality_model(spark, folder))
-    return _verdicts(scored, in_fold(5, 0), MIN_QUALITY)
+    return _predictions(scored, in_fold(5, 0), MIN_QUALITY)
 
 
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:

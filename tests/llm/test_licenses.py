@@ -17,6 +17,7 @@ FILES = "repository string, path string, text string"
 TEMPLATES = "license string, text string"
 # The holder is made up for the test.
 HOLDER = "Copyright (c) 2019 Example Widget Makers\n\n"
+WORDY_NOTICE = "Licensed under the MIT License. See LICENSE.txt in the project root for details."
 
 
 def test_licences_are_recognised_as_files_and_as_rewrapped_headers(frame):
@@ -28,6 +29,8 @@ def test_licences_are_recognised_as_files_and_as_rewrapped_headers(frame):
     rows += [
         ("Apache-2.0", "a.c", "// SPDX-License-Identifier: Apache-2.0\nint main() {}"),
         ("CC-BY-SA-4.0", "b.md", f"{prose(random.Random(1), 90_000)} Licensed under CC BY-SA 4.0."),
+        ("MIT", "c.ts", f"// {HOLDER}// All rights reserved.\n// {WORDY_NOTICE}"),
+        ("BSD-3-Clause", "COPYING", f"{HOLDER}All rights reserved.\n\n{TEXTS['BSD-3-Clause']}"),
         ("GPL-2.0", "COPYING", f"\n GNU GENERAL PUBLIC LICENSE\n Version 2, June 1991\n\n{HOLDER}"),
     ]
     found = scan_licenses(frame(rows, FILES)).collect()
