@@ -1,33 +1,29 @@
 """Getting code and models to the Python workers."""
 
-import io
 import zipfile
 from collections.abc import Callable
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
 
-from pyspark import Broadcast
+from pyspark import Broadcast, SparkFiles
 from pyspark.sql import Column, SparkSession
 
 import orderloom
-from orderloom.sources.files import Folder
-from orderloom.sources.scratch import shared_root
 
 
 @cache
 def ship_library(spark: SparkSession) -> None:
-    """Make the library importable on executors that do not have it installed."""
+    """Make the library importable on executors that do not have it installed.
+
+    Spark serves the archive to every executor, also to later ones, and drops it when it stops.
+    """
     package = Path(orderloom.__file__).parent
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as files:
+    archive = Path(SparkFiles.getRootDirectory(), f"orderloom-{uuid4().hex}.zip")
+    with zipfile.ZipFile(archive, "x") as files:
         for module in package.rglob("*.py"):
             files.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = Folder(spark, f"{shared_root(spark)}/orderloom-code-{uuid4().hex}")
-    name = f"orderloom-{uuid4().hex}.zip"
-    folder.write_bytes(name, archive.getvalue())
-    folder.remove_at_exit()
-    spark.sparkContext.addPyFile(f"{folder.path}/{name}")
+    spark.sparkContext.addPyFile(str(archive))
 
 
 def share(spark: SparkSession, model: object) -> Broadcast:
