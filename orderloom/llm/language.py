@@ -2,7 +2,7 @@
 
 A word that any language knows is scored by its log frequency in each language. An unseen word is
 scored by the mean over its longest known n-grams: those of five characters if any is known, or
-else those of four, and so on. A text goes to the language with the highest sum over its words.
+else those of four, and so on. A text goes to the language with the best mean over its words.
 """
 
 from __future__ import annotations
@@ -78,20 +78,24 @@ class LanguageModel:
         return cls([names[number] for number in learnt], tables)
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's language and the probability of it."""
+        """Each text's language, and the probability that its average word is in that language."""
         names = np.array(self.languages or [UNDETERMINED], object)
         totals, has_letter = np.zeros((len(texts), len(names))), np.zeros(len(texts), bool)
+        words = np.zeros(len(texts))
         for block in text_blocks(texts) if self.languages else ():
             lettered = np.logical_or.reduceat(block.kinds < Kind.MARK, block.section_starts)
             has_letter[block.rows[lettered]] = True
-            np.add.at(totals, block.rows, self._section_scores(block.folded()))
+            block = block.folded()
+            starts, ends = runs(block.points != ord(" "))
+            np.add.at(totals, block.rows, self._section_scores(block, starts, ends))
+            np.add.at(words, block.row_at(starts), 1)
+        totals /= np.maximum(words, 1)[:, None]
         certainty = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
         best = names[totals.argmax(axis=1)]
         return np.where(has_letter, best, UNDETERMINED), np.where(has_letter, certainty, 0.0)
 
-    def _section_scores(self, block: TextBlock) -> np.ndarray:
+    def _section_scores(self, block: TextBlock, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         scores = np.zeros(len(block.rows) * len(self.languages))
-        starts, ends = runs(block.points != ord(" "))
         for order in BACKOFF:
             table = self.frequencies[order]
             words, keys = _features(block, starts, ends, order)
@@ -162,8 +166,9 @@ def train_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, *, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and its probability ``score``, from the whole text and without a shuffle.
+    """Add ``lang_pred`` and its ``score``, from the whole text and without a shuffle.
 
+    The score is near 1 for a text in one language, and lower for one that mixes several.
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model has
     no language. A tie, as for a script never seen, goes to the language with most documents.
     Repeated rows are identified each time.

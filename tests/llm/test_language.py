@@ -53,7 +53,7 @@ def test_scores_match_a_plain_backoff(frame, examples, model):
     syllables = [*SYLLABLES["aa"], *SYLLABLES["bb"], "x", "k", "ü"]
     texts = [" ".join(words(rng, 2, syllables)) for _ in range(200)]
     for row in identify_languages(frame(enumerate(texts)), model).collect():
-        odds = np.exp(sum(plain_scores(examples, word) for word in row.text.split()))
+        odds = np.exp(np.mean([plain_scores(examples, word) for word in row.text.split()], axis=0))
         own = odds[list(SYLLABLES).index(row.lang_pred)]
         assert [row.score, own] == pytest.approx([odds.max() / odds.sum(), odds.max()], rel=1e-4)
 
