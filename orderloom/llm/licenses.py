@@ -2,10 +2,13 @@
 
 Headers and licence files are compared with templates by the cosine of sparse TF-IDF vectors. A
 file without a licence of its own takes that of the nearest directory above it that has a licence
-file. Only passages about licences are shuffled, and each distinct one is scored once, so a notice
-that a third of all files share costs as much as any other.
+file. Every line and sentence is weighed against the templates' terms where it is read. Only those
+that could match are shuffled, and each distinct one is scored once, so a notice that a third of
+all files share costs as much as any other.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,51 +21,129 @@ from orderloom.sources.scratch import checkpoint, materialize
 
 UNRECOGNISED = "NOASSERTION"
 LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser|lib))?$"
-# A text has a header only if it has one of these words.
-_MENTION = r"(?i)licen[cs]|rights\W+reserved|permission|redistribut|public\W+domain|commons"
-# The header is then its lines and sentences with one of these, wherever they stand.
-_LEGAL = (
-    f"{_MENTION}|warrant|distribut|software|liab|conditions|disclaim|damages|merchantab|implied"
-    r"|later version|version \d|copyright (holder|notice)|endorse|copies"
-)
-_FRAGMENT_END = r"\n|(?<=\w\w\.) (?=[A-Z])"
+_FRAGMENT_END = r"\n| (?=[A-Z])(?<=\w\w\. |\d\.\d\. )"
 _HOLDER_LINE = r"(?im)^\W{0,20}(copyright|\(c\)|©)\W{0,5}(c\W{1,3})?\d{4}[^.\n]*"
 _TITLE = r"^\s*([^\n]+(\n[^\n]+)?)"
 _TOKEN = r"\d+(?:\.\d+)?|[a-z]+"
+_VERSION_TERM = r"^(version|v|[\d.]+)( (version|v|[\d.]+))?$"
+_DECIMALS = 6
 _FOLDER = ["repository", "directory"]
 
 
-def _tokens(text: ColumnOrName) -> Column:
+def _words(text: ColumnOrName) -> Column:
     """A text's words and numbers in lower case, without the statement of who holds the rights."""
     anonymous = F.lower(F.regexp_replace(text, _HOLDER_LINE, ""))
-    return F.array_join(F.regexp_extract_all(anonymous, F.lit(_TOKEN), 0), " ")
+    return F.regexp_extract_all(anonymous, F.lit(_TOKEN), 0)
+
+
+def _joined(words: Column) -> Column:
+    return F.array_join(words, " ")
+
+
+def _tokens(text: ColumnOrName) -> Column:
+    return _joined(_words(text))
+
+
+def _with_pairs(words: Column) -> Column:
+    pairs = F.transform(words, lambda own, at: F.concat(own, F.lit(" "), F.get(words, at + 1)))
+    return F.concat(words, F.array_compact(pairs))
+
+
+@dataclass(frozen=True)
+class _Vocabulary:
+    """The templates' terms, by their squared idf as a share of that of an unknown term."""
+
+    by_weight: dict[float, list[str]]
+
+    @classmethod
+    def of(cls, index: DataFrame, unseen_idf: Column) -> "_Vocabulary":
+        levels = index.groupBy((F.col("idf") / unseen_idf) ** 2).agg(F.collect_list("term"))
+        return cls(dict(sorted(levels.collect())))
+
+    @property
+    def terms(self) -> list[str]:
+        return [term for terms in self.by_weight.values() for term in terms]
+
+    def _has_word(self, word: Column) -> Column:
+        return word.isin([term for term in self.terms if " " not in term])
+
+    def _weight(self, terms: Column) -> Column:
+        def add(total: Column, term: Column) -> Column:
+            levels = (F.when(term.isin(own), weight) for weight, own in self.by_weight.items())
+            return total + F.coalesce(*levels, F.lit(0.0))
+
+        return F.aggregate(terms, F.lit(0.0), add)
+
+    def could_reach(self, words: Column, min_cosine: float) -> Column:
+        """False only for a passage whose cosine with every template is under ``min_cosine``.
+
+        A squared cosine is at most the share that known terms have in the passage's squared norm.
+        The squared frequency of a term that stands n times lies between 1 and 2n - 1.
+        """
+        least_share = max(min_cosine - 10**-_DECIMALS, 0) ** 2
 
+        def is_enough(terms: Column, known: Column) -> Column:
+            sums = F.transform(F.array(known, F.array_distinct(known)), self._weight)
+            most_known = let(sums, lambda own: 2 * own[0] - own[1])
+            least_unknown = F.size(F.array_except(terms, known))
+            enough = most_known * (1 - least_share) >= least_unknown * least_share
+            return (F.size(known) > 0) & enough
 
-def _passages(text: Column, is_license_file: Column) -> Column:
-    """Two lists of passages that may name a text's licence: whole ones, and single sentences."""
+        def of_terms(terms: Column) -> Column:
+            known = F.filter(terms, lambda term: term.isin(self.terms))
+            return let(known, lambda bound: is_enough(terms, bound))
 
-    def from_fragments(legal: Column) -> Column:
+        return F.exists(words, self._has_word) & let(_with_pairs(words), of_terms)
+
+    def known_end(self, words: Column, side: int) -> Column:
+        """The words before the first unknown one (side 1) or after the last (side -1)."""
+        marked = F.transform(words, lambda word: F.when(self._has_word(word), word))
+        return F.trim(F.substring_index(F.array_join(marked, " ", "|"), "|", side))
+
+
+def _passages(
+    text: Column, is_license_file: Column, vocabulary: _Vocabulary, min_cosine: float
+) -> Column:
+    """Two lists of passages that may name a text's licence: whole ones, and single sentences.
+
+    A header is a run of lines and sentences that could match. It is also read with the known words
+    that adjoin it, as a notice may begin or end within a line, and joined with the text's others.
+    """
+
+    def from_candidates(fragments: Column, is_candidate: Column) -> Column:
+        def run_ends(step: int) -> Column:
+            def place(own: Column, at: Column) -> Column:
+                return F.when(own & ~F.get(is_candidate, at + step).eqNullSafe(True), at)
+
+            return F.array_compact(F.transform(is_candidate, place))
+
+        def readings(first: Column, last: Column) -> Column:
+            run = _joined(F.flatten(F.slice(fragments, first + 1, last - first + 1)))
+            before = vocabulary.known_end(F.get(fragments, first - 1), -1)
+            after = vocabulary.known_end(F.get(fragments, last + 1), 1)
+            return F.array(run, F.trim(F.concat_ws(" ", before, run, after)))
+
+        sentences = F.filter(fragments, lambda _, at: F.get(is_candidate, at))
+        headers = F.flatten(F.zip_with(run_ends(-1), run_ends(1), readings))
         whole = F.array(
-            F.array_join(legal, "\n"),
-            F.when(is_license_file, text),
-            F.when(is_license_file, F.regexp_extract(text, _TITLE, 1)),
+            _joined(F.flatten(sentences)),
+            F.when(is_license_file, _tokens(text)),
+            F.when(is_license_file, _tokens(F.regexp_extract(text, _TITLE, 1))),
         )
-        lists = F.array(F.array_compact(whole), F.filter(legal, lambda own: own.rlike(_MENTION)))
-        empty = F.lit([""])
-        return F.transform(lists, lambda own: F.array_except(F.transform(own, _tokens), empty))
+        lists = F.array(F.concat(headers, F.array_compact(whole)), F.transform(sentences, _joined))
+        return F.transform(lists, lambda own: F.array_except(own, F.lit([""])))
+
+    def from_fragments(fragments: Column) -> Column:
+        is_candidate = F.transform(fragments, lambda own: vocabulary.could_reach(own, min_cosine))
+        return let(is_candidate, lambda bound: from_candidates(fragments, bound))
 
-    legal = F.filter(F.split(text, _FRAGMENT_END), lambda fragment: fragment.rlike(_LEGAL))
-    return let(F.when(text.rlike(_MENTION), legal), from_fragments)
+    fragments = F.transform(F.split(text, _FRAGMENT_END), _words)
+    return let(F.filter(fragments, lambda own: F.size(own) > 0), from_fragments)
 
 
 def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
     """The sublinear frequency ``tf`` of each word and pair of words in each ``passage``."""
-
-    def with_pairs(words: Column) -> Column:
-        pairs = F.transform(words, lambda own, at: F.concat(own, F.lit(" "), F.get(words, at + 1)))
-        return F.concat(words, F.array_compact(pairs))
-
-    terms = passages.withColumn("term", F.explode(let(F.split("passage", " "), with_pairs)))
+    terms = passages.withColumn("term", F.explode(let(F.split("passage", " "), _with_pairs)))
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
@@ -88,24 +169,39 @@ def _template_index(templates: DataFrame) -> tuple[DataFrame, Column]:
     return materialize(index.agg(F.collect_list(posting).alias("postings"))), idf(F.lit(1))
 
 
-def _closest_licenses(passages: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
+def _closest_licenses(
+    passages: DataFrame, index: DataFrame, unseen_idf: Column, min_cosine: float
+) -> DataFrame:
     """Per ``digest`` of a file's passages, the match that counts, as ``own``."""
-    index, unseen_idf = _template_index(templates)
-    keys = ["digest", "is_sentence", "number"]
-    terms = lookup(_term_frequencies(passages, *keys), index, "term")
+    keyed = passages.withColumn("key", F.sha2("passage", 256))
+    # This brings each passage to one task, where all its sums are made without a further shuffle.
+    distinct = keyed.groupBy("key").agg(F.min("passage").alias("passage"))
+    terms = lookup(_term_frequencies(distinct, "key"), index, "term")
     terms = terms.withColumn("tfidf", F.col("tf") * F.coalesce("idf", unseen_idf))
-    norms = terms.groupBy(keys).agg(F.sqrt(F.sum(F.col("tfidf") ** 2)).alias("norm"))
-    rank = F.struct(F.col("license") == PROPRIETARY, "is_sentence", -F.col("cosine"), "license")
-    return (
-        terms.select(*keys, "tfidf", F.inline("postings"))
-        .groupBy(*keys, "license", "template")
-        .agg(F.sum(F.col("tfidf") * F.col("weight")).alias("product"))
-        .join(norms, keys)
-        .withColumn("cosine", F.round(F.col("product") / F.col("norm"), 6))
+    norms = terms.groupBy("key").agg(F.sqrt(F.sum(F.col("tfidf") ** 2)).alias("norm"))
+    is_wording = ~F.col("term").rlike(_VERSION_TERM)
+
+    def best(*preferences: str) -> Column:
+        rank = F.struct(F.col("license") == PROPRIETARY, *preferences, -F.col("cosine"), "license")
+        return F.min_by(F.struct("license", "cosine"), rank).alias("own")
+
+    matches = materialize(
+        terms.select("key", "tfidf", is_wording.alias("is_wording"), F.inline("postings"))
+        .groupBy("key", "license", "template")
+        .agg(
+            F.sum(F.col("tfidf") * F.col("weight")).alias("product"),
+            F.bool_or("is_wording").alias("shares_wording"),
+        )
+        .where("shares_wording")
+        .join(norms, "key")
+        .withColumn("cosine", F.round(F.col("product") / F.col("norm"), _DECIMALS))
         .where(F.col("cosine") >= min_cosine)
-        .groupBy("digest")
-        .agg(F.min_by(F.struct("license", "cosine"), rank).alias("own"))
+        .groupBy("key")
+        .agg(best())
+        .select("key", "own.*")
     )
+    matched = lookup(keyed.drop("passage"), matches, "key").where("license IS NOT NULL")
+    return matched.groupBy("digest").agg(best("is_sentence"))
 
 
 def _inherited(files: DataFrame) -> DataFrame:
@@ -145,7 +241,8 @@ def scan_licenses(
     passes that on: its terms are unknown, but they are not those from further up.
 
     Single sentences count where a header as a whole is like no template, and "All rights
-    reserved" counts only where no licence is granted beside it.
+    reserved" counts only where no licence is granted beside it. A version number alone, as in
+    ``version = 2.0``, names no licence.
 
     Of equally close licences the first by name wins, and of several licence files in a directory
     the closest match, then the first path. A file with a null or empty text can only inherit;
@@ -153,6 +250,8 @@ def scan_licenses(
     searched in full, a repeated row is returned each time, and no rows give no rows.
     """
     templates = default_templates(files.sparkSession) if templates is None else templates
+    index, unseen_idf = _template_index(templates)
+    vocabulary = _Vocabulary.of(index, unseen_idf)
     parts = F.filter(F.split(path, "/"), lambda part: ~part.isin("", "."))
     is_license_file = F.coalesce(F.get(parts, F.size(parts) - 1).rlike(LICENSE_FILE), F.lit(False))
     described = wrap_rows(
@@ -161,13 +260,15 @@ def scan_licenses(
         path=path,
         directory=F.regexp_replace(F.array_join(parts, "/"), "(^|/)[^/]*$", ""),
         is_license_file=is_license_file,
-        passages=let(whole_text(text), lambda bound: _passages(bound, is_license_file)),
+        passages=let(
+            whole_text(text), lambda own: _passages(own, is_license_file, vocabulary, min_cosine)
+        ),
     )
     scanned = checkpoint(described.withColumn("row", F.col("row").dropFields(text)))
     scanned = scanned.withColumn("digest", F.sha2(F.to_json("passages"), 256))
     lists = scanned.select("digest", F.posexplode("passages").alias("is_sentence", "list"))
-    passages = lists.selectExpr("digest", "is_sentence", "posexplode(list) AS (number, passage)")
-    matches = materialize(_closest_licenses(passages.distinct(), templates, min_cosine))
+    passages = lists.selectExpr("digest", "is_sentence", "explode(list) AS passage")
+    matches = materialize(_closest_licenses(passages, index, unseen_idf, min_cosine))
     matched = lookup(scanned.drop("passages"), matches, "digest")
     resolved = lookup(matched, materialize(_inherited(matched)), _FOLDER)
 

@@ -39,6 +39,49 @@ def test_licences_are_recognised_as_files_and_as_rewrapped_headers(frame):
     assert all(row.license_path == row.path for row in found)
 
 
+def test_notices_need_no_particular_word(frame):
+    rng = random.Random(3)
+    notices = {
+        "Released under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Distributed under GPL-3.0.": "GPL-3.0",
+        "Available under Apache-2.0.": "Apache-2.0",
+        f"{prose(rng, 500)} Available under MPL-2.0. {prose(rng, 500)}": "MPL-2.0",
+        'name = "widget"\nversion = "2.0"': "MIT",
+    }
+    rows = [("r", str(n), text) for n, text in enumerate(notices)]
+    found = by_id(scan_licenses(frame([*rows, ("r", "LICENSE", TEXTS["MIT"])], FILES)), "path")
+    assert [found[path].license for _, path, _ in rows] == list(notices.values())
+
+
+def test_wrapped_headers_keep_every_line(frame):
+    rows = [
+        (key, str(width), indent(HOLDER + fill(text, width, break_long_words=False), "# "))
+        for key, text in TEXTS.items()
+        for width in (25, 40, 60)
+    ]
+    opening = "Frobnicator twiddles knobs, dials, levers, cranks, pedals: GNU Lesser"
+    rows += [("LGPL-3.0", "a", f"{opening}\nGeneral Public License, version 3")]
+    body = "\nimport os\n" + "if a in files:\n  print(os.name)\n" * 50
+    files = frame([(key, path, text + body) for key, path, text in rows], FILES)
+    found = scan_licenses(files).collect()
+    assert [row for row in found if row.license != row.repository or row.cosine < 0.999] == []
+
+
+def test_no_line_that_reaches_the_least_cosine_is_passed_over(frame):
+    rng = random.Random(4)
+    wordings = [(f"L{n}", " ".join(rng.choices("abcdef", k=4))) for n in range(5)]
+    lines = [" ".join(rng.choices("abcdefghij", k=rng.randint(1, 9))) for _ in range(400)]
+    files = frame([("r", str(n), line) for n, line in enumerate(lines)], FILES)
+
+    def matches(min_cosine):
+        found = scan_licenses(files, frame(wordings, TEMPLATES), min_cosine=min_cosine)
+        return sorted(found.where("cosine >= 0.5").collect())
+
+    expected = matches(0)
+    assert len(expected) > 20
+    assert matches(0.5) == expected
+
+
 def test_cosines_match_a_plain_calculation(frame):
     rng = random.Random(2)
     texts = [" ".join(["license", *rng.choices("abcdefgh", k=12)]) for _ in range(30)]
