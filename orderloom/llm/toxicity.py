@@ -7,6 +7,7 @@ is on its own, even for pairs that it never saw together.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,12 +22,13 @@ from orderloom.llm.common.sampling import labelled_texts, within_budget
 from orderloom.llm.common.text import runs, text_blocks, whole_text
 from orderloom.llm.common.workers import once, share, ship_library
 from orderloom.llm.learning.factorization import FactorizationMachine
+from orderloom.llm.learning.interactions import PairSearch
 from orderloom.sources.scratch import materialize
 
 STEM_LENGTHS = (4, 5, 6)
 # The likelihood-ratio statistic that chance exceeds once in a thousand times.
 SIGNIFICANT = 10.83
-# A term in this many rows, and this share of them, may matter through its pairs alone.
+# A term in this many rows, and this share of them, is learnt from without any test.
 COMMON_ROWS, COMMON_SHARE = 50, 0.05
 
 
@@ -69,22 +71,71 @@ class ToxicityModel:
         return self.machine.probabilities(rows, features, len(texts))
 
 
-def _telling_terms(sample: DataFrame) -> DataFrame:
-    """The terms that go with one label more than chance explains, or that are common."""
-    total, positive = sample.agg(F.count("*"), F.zeroifnull(F.sum("label"))).first()
+def _fit(hits: Column, rows: Column) -> Column:
+    return sum(F.when(n > 0, n * F.log(n / rows)).otherwise(0) for n in (hits, rows - hits))
 
-    def fit(hits: Column, rows: Column) -> Column:
-        return sum(F.when(n > 0, n * F.log(n / rows)).otherwise(0) for n in (hits, rows - hits))
 
-    hits, rows = F.col("hits"), F.col("rows")
-    gain = fit(hits, rows) + fit(positive - hits, total - rows) - fit(F.lit(positive), F.lit(total))
+def _term_index(counts: DataFrame) -> pd.Index:
+    return pd.Index(np.sort(counts.select("term").toArrow()["term"].to_numpy()))
+
+
+def _cells(sample: DataFrame, terms: pd.Index, max_cells: int) -> tuple[np.ndarray, ...]:
+    """Of the rows within the budget: how many of the terms each has, which, and its label."""
+    known = share(sample.sparkSession, terms)
+
+    @F.arrow_udf("array<int>")
+    def positions(lists: pa.Array) -> pa.Array:
+        found = (known.value.get_indexer(own.values.to_numpy()) for own in lists)
+        return pa.array([at[at >= 0] for at in found], pa.list_(pa.int32()))
+
+    narrowed = materialize(sample.select(positions("terms").alias("features"), "label"))
+    rows = within_budget(narrowed, F.size("features"), max_cells).toArrow()
     return (
+        pc.list_value_length(rows["features"]).to_numpy(),
+        pc.list_flatten(rows["features"]).to_numpy(),
+        rows["label"].to_numpy(),
+    )
+
+
+def _paired_terms(
+    sample: DataFrame, terms: pd.Index, settled: pd.Index, least: float, max_cells: int
+) -> pd.Index:
+    """The terms, unless ``settled``, that tell more with another of them than either does alone."""
+    spark, open_places = sample.sparkSession, np.flatnonzero(~terms.isin(settled))
+    if not len(open_places):
+        return terms[:0]
+    sizes, features, labels = _cells(sample, terms, max_cells)
+    features = features.astype(np.min_scalar_type(len(terms)))
+    shared = share(spark, (PairSearch(sizes, features, labels, len(terms)), open_places))
+
+    @F.arrow_udf("boolean")
+    def has_partner(numbers: pa.Array) -> pa.Array:
+        search, places = shared.value
+        found = [search.has_partner(at, least) for at in places[numbers.to_numpy()]]
+        return pa.array(found, pa.bool_())
+
+    paired = spark.range(len(open_places)).where(has_partner("id")).toArrow()
+    return terms[open_places[paired["id"].to_numpy()]]
+
+
+def _telling_terms(sample: DataFrame, max_cells: int) -> pd.Index:
+    """The terms that are common, or go with one label beyond chance, alone or in a pair."""
+    total, positive = sample.agg(F.count("*"), F.zeroifnull(F.sum("label"))).first()
+    counts = materialize(
         sample.select(F.explode("terms").alias("term"), "label")
         .groupBy("term")
         .agg(F.sum("label").alias("hits"), F.count("*").alias("rows"))
-        .where((2 * gain >= SIGNIFICANT) | (rows >= max(COMMON_ROWS, COMMON_SHARE * total)))
-        .select("term")
     )
+    hits, rows = F.col("hits"), F.col("rows")
+    apart = _fit(hits, rows) + _fit(positive - hits, total - rows)
+    gain = apart - _fit(F.lit(positive), F.lit(total))
+    is_common = rows >= max(COMMON_ROWS, COMMON_SHARE * total)
+    alone = _term_index(counts.where((2 * gain >= SIGNIFICANT) | is_common))
+    # Every term is tried as a partner, so a pair must show more to be as unlikely by chance.
+    least = SIGNIFICANT + 2 * math.log(max(counts.count(), 1))
+    # No partner can show more than one that divides a term's rows exactly by their labels.
+    possible = _term_index(counts.where(-2 * _fit(hits, rows) >= least))
+    return alone.union(_paired_terms(sample, possible, alone, least, max_cells))
 
 
 def train_toxicity_model(
@@ -100,8 +151,9 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the whole texts of a sample of at most ``max_rows`` labelled documents.
 
-    Spark hashes their terms and tests each against the label. The machine is then fitted on the
-    terms that pass, for as many of the documents as have ``max_cells`` such terms between them.
+    Spark hashes their terms and tests each against the label, alone and paired with every other.
+    The machine is then fitted on the terms that pass. The test of pairs and the fit each use as
+    many of the documents as have ``max_cells`` of the terms in question between them.
 
     Labels other than 0 and 1, and labels without a document, are ignored, and a repeated id
     counts once. With one label only, the model gives that label; with none, it scores 0.5.
@@ -111,22 +163,8 @@ def train_toxicity_model(
     examples = labelled_texts(docs, labels, label, max_rows, id_column, text)
     hashed = F.arrow_udf(_distinct_terms, "array<long>")("text")
     sample = materialize(examples.select(hashed.alias("terms"), "label"))
-    terms = pd.Index(np.sort(_telling_terms(sample).toArrow()["term"].to_numpy()))
-    known = share(spark, terms)
-
-    @F.arrow_udf("array<int>")
-    def positions(lists: pa.Array) -> pa.Array:
-        found = (known.value.get_indexer(own.values.to_numpy()) for own in lists)
-        return pa.array([at[at >= 0] for at in found], pa.list_(pa.int32()))
-
-    narrowed = materialize(sample.select(positions("terms").alias("features"), "label"))
-    rows = within_budget(narrowed, F.size("features"), max_cells).toArrow()
-    machine = FactorizationMachine.fit(
-        pc.list_value_length(rows["features"]).to_numpy(),
-        pc.list_flatten(rows["features"]).to_numpy(),
-        rows["label"].to_numpy(),
-        rank,
-    )
+    terms = _telling_terms(sample, max_cells)
+    machine = FactorizationMachine.fit(*_cells(sample, terms, max_cells), rank)
     used = (machine.weights != 0) | machine.factors.any(axis=1)
     pruned = FactorizationMachine(machine.bias, machine.weights[used], machine.factors[used])
     return ToxicityModel(terms[used], pruned)

@@ -46,6 +46,18 @@ def test_pairs_are_learnt_that_weights_alone_miss(comments):
     assert held_out_accuracy(rank=8) > 0.97
 
 
+def test_rare_words_that_matter_only_as_a_pair_are_learnt(frame):
+    """Each of the two words is in 4% of the rows, and an eighth of those are toxic, as of all."""
+    rng, pair = random.Random(5), f"{INSULTS[1]} {GROUPS[1]}"
+    marks = [(pair, 1), *[(INSULTS[1], 0), (GROUPS[1], 0)] * 7, *[(INSULTS[3], 1)] * 24]
+    marks += [("", 0)] * (200 - len(marks))
+    rows = [(n, f"{prose(rng, 8)} {mark}", toxic) for n, (mark, toxic) in enumerate(marks * 40)]
+    docs = frame(rows, LABELLED)
+    model = train_toxicity_model(docs, docs.where("doc_id < 6000"))
+    scored = score_toxicity(docs.where("doc_id >= 6000"), model).collect()
+    assert [row.text for row in scored if (row.score >= 0.7) != row.toxic] == []
+
+
 def test_odd_rows(frame):
     rng = random.Random(3)
     examples = [
