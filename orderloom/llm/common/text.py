@@ -121,6 +121,35 @@ def runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return changes[::2], changes[1::2]
 
 
+@dataclass(frozen=True)
+class TextRuns:
+    """The words or the lines of one text of any length, which is read a block at a time."""
+
+    sums: np.ndarray
+    scales: np.ndarray
+
+    @classmethod
+    def of(cls, text: str, separator: Kind) -> TextRuns:
+        """The stretches of characters whose kind comes before ``separator``."""
+        sums, scales, carried, inside = [], [], np.uint64(0), False
+        for start in range(0, len(text) + 1, BLOCK_CHARS):
+            piece = (text[start : start + BLOCK_CHARS] + "\n")[:BLOCK_CHARS]
+            points = np.frombuffer(piece.encode("utf-32-le"), "<u4")
+            mask = _kinds().take(points, mode="clip") < separator
+            edges = np.flatnonzero(np.diff(mask, prepend=inside))
+            ahead, back = (np.uint64(pow(_HASH_BASE, n, 1 << 64)) for n in (start, -start))
+            before = np.cumsum(np.append(carried, points * _powers(1)[: len(points)] * ahead))
+            sums.append(before[edges])
+            scales.append(_powers(-1)[edges[mask[edges]]] * back)
+            carried, inside = before[-1], mask[-1]
+        return cls(np.concatenate(sums), np.concatenate(scales))
+
+    def hashes(self, length: int = 1) -> np.ndarray:
+        """As ``TextBlock.hashes``, for every ``length`` runs in a row and what is between them."""
+        ends = self.sums[2 * length - 1 :: 2]
+        return ((ends - self.sums[: 2 * len(ends) : 2]) * self.scales[: len(ends)]).view(np.int64)
+
+
 def _sections(text: str) -> Iterator[str]:
     start = 0
     while len(text) - start > BLOCK_CHARS:

@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.common.rows import unwrap_rows, wrap_rows
 from orderloom.llm.common.sampling import labelled_texts
-from orderloom.llm.common.text import Kind, TextBlock, runs, text_blocks, whole_text
+from orderloom.llm.common.text import (
+    BLOCK_CHARS,
+    Kind,
+    TextBlock,
+    TextRuns,
+    runs,
+    text_blocks,
+    whole_text,
+)
 from orderloom.llm.common.workers import once, share, ship_library
 from orderloom.llm.learning.additive import AdditiveModel
 
@@ -76,12 +84,32 @@ def _section_counts(block: TextBlock) -> dict[str, np.ndarray]:
     return counts | {"characters": np.diff(bounds)}
 
 
+def _spanning_counts(text: str) -> dict[str, int]:
+    """The counts that are not the sum of those of a text's sections."""
+
+    def repeats(hashes: np.ndarray) -> int:
+        return np.count_nonzero(np.diff(np.sort(hashes)) == 0)
+
+    lines = TextRuns.of(text, Kind.NEWLINE).hashes()
+    words = TextRuns.of(text, Kind.SPACE)
+    return {
+        "lines": len(lines),
+        "doubled_words": np.count_nonzero(np.diff(words.hashes()) == 0),
+        "repeated_words": repeats(words.hashes()),
+        "repeated_phrases": repeats(words.hashes(PHRASE_WORDS)),
+        "repeated_lines": repeats(lines),
+    }
+
+
 def measure(texts: pa.Array) -> np.ndarray:
     """One row of ``MEASURES`` per text. The end of a text counts as a line break."""
     counts = defaultdict(lambda: np.zeros(len(texts)))
     for block in text_blocks(texts):
         for name, per_section in _section_counts(block).items():
             np.add.at(counts[name], block.rows, per_section)
+    for row in np.flatnonzero(counts["characters"] > BLOCK_CHARS):
+        for name, count in _spanning_counts(texts[row].as_py()).items():
+            counts[name][row] = count
     return np.column_stack([counts[part] / np.maximum(counts[of], 1) for part, of in MEASURES])
 
 
@@ -123,7 +151,7 @@ def score_quality(docs: DataFrame, model: AdditiveModel, *, text: str = "text")
     """Add ``score``, the probability that the document is good, without a shuffle.
 
     A null or empty text is scored as a text without words. A long text is measured in full, with
-    repeats sought within each section of ``BLOCK_CHARS``. Repeated rows are scored each time.
+    repeats counted however far apart they stand. Repeated rows are scored each time.
     """
     shared = share(docs.sparkSession, model)
 

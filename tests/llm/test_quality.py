@@ -1,9 +1,11 @@
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from orderloom.llm.common.text import BLOCK_CHARS
 from orderloom.llm.learning.additive import AdditiveModel
 from orderloom.llm.quality import (
     MEASURES,
@@ -54,6 +56,23 @@ def test_measures_worked_out_by_hand():
     assert {part: found[part] for part in expected} == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("length", [BLOCK_CHARS + 1, 2 * BLOCK_CHARS, None])
+def test_repeats_are_counted_over_the_whole_text(length):
+    rng = random.Random(5)
+    passage = "".join(f"{prose(rng, 60)} é{n}\n" for n in range(1000))
+    assert len(passage) > BLOCK_CHARS
+    text = (passage * 10)[:length]
+    words, lines = text.split(), text.splitlines()
+    phrases = re.findall(r"(?<!\S)(?=(\S+(?:\s+\S+){3}))", text)
+    measured = measure(pa.array([passage[:500], text, text]))
+    assert (measured[1] == measured[2]).all()
+    found = dict(zip(MEASURES, measured[1]))
+    assert found["repeated_words", "words"] == (len(words) - len(set(words))) / len(words)
+    assert found["repeated_phrases", "words"] == (len(phrases) - len(set(phrases))) / len(words)
+    assert found["repeated_lines", "lines"] == (len(lines) - len(set(lines))) / len(lines)
+    assert found["words", "lines"] == len(words) / len(lines)
+
+
 def test_pair_tables_learn_what_single_ones_cannot():
     values = np.random.default_rng(2).uniform(-1, 1, (4000, 5))
     labels = (values[:, 1] * values[:, 3] > 0).astype(int)
