@@ -73,9 +73,12 @@ def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's findings as ``kind:start:end``, with counts and a digest of the rules'."""
+    """Each document's findings as ``kind:start:end``, with counts and a digest of the rules'.
+
+    A rule's finding is its whole match, so an assignment runs from its name to its value's end.
+    """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    found = find_secrets(docs, RandomnessModel.train(labelled_samples(docs)))
+    found = find_secrets(docs, RandomnessModel.train(labelled_samples(docs)), whole_matches=True)
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long")
