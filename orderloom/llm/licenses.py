@@ -173,34 +173,37 @@ def _closest_licenses(
     passages: DataFrame, index: DataFrame, unseen_idf: Column, min_cosine: float
 ) -> DataFrame:
     """Per ``digest`` of a file's passages, the match that counts, as ``own``."""
-    keyed = passages.withColumn("key", F.sha2("passage", 256))
+    keyed, keys = passages.withColumn("key", F.sha2("passage", 256)), ["key", "is_license_file"]
     # This brings each passage to one task, where all its sums are made without a further shuffle.
-    distinct = keyed.groupBy("key").agg(F.min("passage").alias("passage"))
-    terms = lookup(_term_frequencies(distinct, "key"), index, "term")
+    distinct = keyed.groupBy(keys).agg(F.min("passage").alias("passage"))
+    terms = lookup(_term_frequencies(distinct, *keys), index, "term")
     terms = terms.withColumn("tfidf", F.col("tf") * F.coalesce("idf", unseen_idf))
-    norms = terms.groupBy("key").agg(F.sqrt(F.sum(F.col("tfidf") ** 2)).alias("norm"))
+    norms = terms.groupBy(keys).agg(F.sqrt(F.sum(F.col("tfidf") ** 2)).alias("norm"))
     is_wording = ~F.col("term").rlike(_VERSION_TERM)
+    # A term has the weight 1 only in a template that has no other.
+    is_stray_word = (F.count("*") == 1) & (F.round(F.max("weight"), _DECIMALS) < 1)
 
     def best(*preferences: str) -> Column:
         rank = F.struct(F.col("license") == PROPRIETARY, *preferences, -F.col("cosine"), "license")
         return F.min_by(F.struct("license", "cosine"), rank).alias("own")
 
     matches = materialize(
-        terms.select("key", "tfidf", is_wording.alias("is_wording"), F.inline("postings"))
-        .groupBy("key", "license", "template")
+        terms.select(*keys, "tfidf", is_wording.alias("is_wording"), F.inline("postings"))
+        .groupBy(*keys, "license", "template")
         .agg(
             F.sum(F.col("tfidf") * F.col("weight")).alias("product"),
             F.bool_or("is_wording").alias("shares_wording"),
+            is_stray_word.alias("is_stray_word"),
         )
-        .where("shares_wording")
-        .join(norms, "key")
+        .where("shares_wording AND (is_license_file OR NOT is_stray_word)")
+        .join(norms, keys)
         .withColumn("cosine", F.round(F.col("product") / F.col("norm"), _DECIMALS))
         .where(F.col("cosine") >= min_cosine)
-        .groupBy("key")
+        .groupBy(keys)
         .agg(best())
-        .select("key", "own.*")
+        .select(*keys, "own.*")
     )
-    matched = lookup(keyed.drop("passage"), matches, "key").where("license IS NOT NULL")
+    matched = lookup(keyed.drop("passage"), matches, keys).where("license IS NOT NULL")
     return matched.groupBy("digest").agg(best("is_sentence"))
 
 
@@ -242,7 +245,8 @@ def scan_licenses(
 
     Single sentences count where a header as a whole is like no template, and "All rights
     reserved" counts only where no licence is granted beside it. A version number alone, as in
-    ``version = 2.0``, names no licence.
+    ``version = 2.0``, names no licence. One word of a longer wording names it only in a licence
+    file: elsewhere it may be prose, as "Mit." is in German.
 
     Of equally close licences the first by name wins, and of several licence files in a directory
     the closest match, then the first path. A file with a null or empty text can only inherit;
@@ -265,9 +269,12 @@ def scan_licenses(
         ),
     )
     scanned = checkpoint(described.withColumn("row", F.col("row").dropFields(text)))
-    scanned = scanned.withColumn("digest", F.sha2(F.to_json("passages"), 256))
-    lists = scanned.select("digest", F.posexplode("passages").alias("is_sentence", "list"))
-    passages = lists.selectExpr("digest", "is_sentence", "explode(list) AS passage")
+    evidence = F.to_json(F.struct("is_license_file", "passages"))
+    scanned = scanned.withColumn("digest", F.sha2(evidence, 256))
+    lists = scanned.select(
+        "digest", "is_license_file", F.posexplode("passages").alias("is_sentence", "list")
+    )
+    passages = lists.withColumn("passage", F.explode("list")).drop("list")
     matches = materialize(_closest_licenses(passages, index, unseen_idf, min_cosine))
     matched = lookup(scanned.drop("passages"), matches, "digest")
     resolved = lookup(matched, materialize(_inherited(matched)), _FOLDER)

@@ -53,6 +53,21 @@ def test_notices_need_no_particular_word(frame):
     assert [found[path].license for _, path, _ in rows] == list(notices.values())
 
 
+def test_one_word_of_a_wording_counts_only_in_a_licence_file(frame):
+    cases = [
+        ("a.txt", "Mit oder ohne Zucker?\nMit.", None),
+        ("b.txt", "Mit, mit.", None),
+        ("c.txt", "MIT", None),
+        ("LICENSE", "MIT", "MIT"),
+        ("README.md", "## License\n\nMIT", "MIT"),
+        ("d.txt", "Mit.\nDas war alles.\nAvailable under Apache-2.0.", "Apache-2.0"),
+        ("e.c", "// Unlicense", "Unlicense"),
+    ]
+    rows = [(path, path, text) for path, text, _ in cases]
+    found = by_id(scan_licenses(frame(rows, FILES)), "path")
+    assert [(path, text, found[path].license) for path, text, _ in cases] == cases
+
+
 def test_wrapped_headers_keep_every_line(frame):
     rows = [
         (key, str(width), indent(HOLDER + fill(text, width, break_long_words=False), "# "))
